@@ -83,6 +83,7 @@ def _train_shard(
 ) -> Iterator[pd.DataFrame]:
     """Mini-batch Adam over one shard, repeating the rows of a shard too small to converge on."""
     optimizer = adam.at_rest(weights[None])
+    updater = adam.Updater(optimizer)
     passes = math.ceil(pooling.min_updates / math.ceil(expected_rows / pooling.batch_rows))
     updates = seen = 0
     for frame in frames:
@@ -93,7 +94,7 @@ def _train_shard(
             gradient = networks.gradient(step[..., :-1], step[..., -1], 1 / len(batch))
             remaining = max(1 - seen / (expected_rows * passes), 0.01)
             updates, seen = updates + 1, seen + len(batch)
-            adam.update(optimizer, gradient, *adam.corrected(updates, pooling.rates[epoch] * remaining))
+            updater.apply(gradient, *adam.corrected(updates, pooling.rates[epoch] * remaining))
     indexes = np.arange(len(weights), dtype=np.int32)
     yield pd.DataFrame({"index": indexes, "weight": optimizer[0, 0], "row_count": seen // passes})
 

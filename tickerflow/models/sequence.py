@@ -79,7 +79,8 @@ def _update(learners: list[_Learner], windows: list[np.ndarray]) -> None:
     gradient = networks.gradient(examples[..., :-1], examples[..., -1], shares)
     remaining = np.array([[1 - learner.seen_rows / learner.planned_rows] for learner in learners])
     steps = np.array([[learner.updates + 1] for learner in learners])
-    adam.update(optimizer, gradient, *np.float32(adam.corrected(steps, FIRST_RATE * remaining)))
+    rate, epsilon = np.float32(adam.corrected(steps, FIRST_RATE * remaining))
+    adam.Updater(optimizer).apply(gradient, rate, epsilon)
     for index, (learner, window) in enumerate(zip(learners, windows)):
         learner.optimizer, learner.state = optimizer[:, index], networks.state[:, index]
         learner.seen_rows += len(window)

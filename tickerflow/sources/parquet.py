@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickerflow.operators.keyed import latest_per_key
 from tickerflow.sources import files
 
-# A table is rewritten as one version once readers have to combine this many.
+# A table is rewritten as one version once readers have to apply this many updates to it.
 COMPACT_AFTER = 24
 
 
@@ -47,7 +47,9 @@ class ParquetTable:
         """The rows as of now; later writes do not change the returned frame."""
         rows = None
         for (kind, *arguments), run in groupby(self._live_versions(), _operation):
-            parts = [self._scan(f"{self.location}/{version}") for version in run]
+            folders = [f"{self.location}/{version}" for version in run]
+            in_one_scan = kind == "append" and not self.partition_by
+            parts = [self._scan(*folders)] if in_one_scan else list(map(self._scan, folders))
             rows = _COMBINE[kind](rows, parts, *arguments)
         if rows is not None:
             return rows
@@ -92,9 +94,9 @@ class ParquetTable:
         full = [index for index, name in enumerate(versions) if _operation(name) == ["full"]]
         return versions[max(full, default=0) :]
 
-    def _scan(self, folder: str) -> DataFrame:
+    def _scan(self, *folders: str) -> DataFrame:
         reader = self.spark.read
-        return (reader.schema(self.schema) if self.schema else reader).parquet(folder)
+        return (reader.schema(self.schema) if self.schema else reader).parquet(*folders)
 
     def _commit(self, rows: DataFrame, *operation: str) -> DataFrame:
         live = self._live_versions()
@@ -105,7 +107,8 @@ class ParquetTable:
         folder = f"{self.location}/{version}"
         rows.write.parquet(folder, partitionBy=self.partition_by or None)
         files.make_folder(self.spark, f"{self._commits}/{version}")
-        if operation != ("full",) and len(live) + 1 >= COMPACT_AFTER:
+        updates = [name for name in (*live, version) if _operation(name)[0] in ("upsert", "range")]
+        if version in updates and len(updates) >= COMPACT_AFTER:
             self.overwrite(self.read())
         return self.spark.read.schema(rows.schema).parquet(folder)
 
@@ -124,18 +127,19 @@ def _operation(version: str) -> list[str]:
 
 
 def _with_added(rows: DataFrame | None, parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts if rows is None else [rows, *parts])
+    every = parts if rows is None else [rows, *parts]
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), every)
 
 
 def _with_upserted(rows: DataFrame | None, parts: list[DataFrame], *key: str) -> DataFrame:
     changes = parts[0]
     if len(parts) > 1:
         numbered = [part.withColumn("_write", F.lit(index)) for index, part in enumerate(parts)]
-        changes = latest_per_key(_with_added(None, numbered), key, ["_write"])
-        changes = changes.select(parts[0].columns)
+        every = _with_added(None, numbered)
+        changes = latest_per_key(every, key, ["_write"]).select(every.columns).drop("_write")
     if rows is None:
         return changes
-    return changes.unionByName(rows.join(changes, list(key), "anti")).select(rows.columns)
+    return _with_added(rows.join(changes, list(key), "anti").select(rows.columns), [changes])
 
 
 def _with_range(

@@ -66,7 +66,7 @@ class WebProvider:
                     yield part.append_column("body", pa.array(bodies, pa.string()))
 
         schema = requests.withColumn("body", F.lit(None).cast("string")).schema
-        return requests.repartition(self.connections, "ticker").mapInArrow(fetch_all, schema)
+        return requests.repartition(self.connections).mapInArrow(fetch_all, schema)
 
     def url(self, request: str) -> str:
         """The full address of a request. The access key is added only here, and never stored."""

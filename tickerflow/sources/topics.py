@@ -14,16 +14,14 @@ from tickerflow import schemas
 from tickerflow.sources import files
 
 # These bound a micro-batch, and with it what one key can bring to a stateful task at a time.
-BYTES_PER_TRIGGER = "1g"
+BYTES_PER_TRIGGER = 2**30
 MESSAGES_PER_TRIGGER = 1_000_000
 
 
 def stream_folder(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """The Parquet files that arrive anywhere below a folder, as a stream."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_TRIGGER).parquet(
-        location
-    )
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+    return reader.parquet(location, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -115,3 +113,12 @@ class KafkaTopic:
 
 
 Topic = FolderTopic | KafkaTopic
+
+
+def open_topic(address: str) -> Topic:
+    """The topic at ``kafka://servers/name``, or at ``folder#name``."""
+    if address.startswith("kafka://"):
+        servers, _, name = address.removeprefix("kafka://").partition("/")
+        return KafkaTopic(servers, name)
+    location, _, name = address.partition("#")
+    return FolderTopic(location, name or None)
