@@ -46,7 +46,8 @@ def instant(days: float) -> datetime:
 
 def bar(number: int, close: float | None, **fields) -> dict:
     """A whole bar of the day with that number."""
-    return {"o": 9.5, "h": 99.0, "l": 1.0, "c": close, "n": 7, "v": 1e3, "t": millis(number)} | fields
+    prices = {"o": 9.5, "h": 99.0, "l": 1.0, "c": close}
+    return prices | {"n": 7, "v": 1e3, "t": millis(number)} | fields
 
 
 def delivered(bar_id: int, number: int, close: float | None, ticker="AAA", **fields) -> dict:

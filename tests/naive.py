@@ -51,7 +51,8 @@ def prices(scaled: np.ndarray, by: dict[str, float]) -> np.ndarray:
 
 def current_models(data_dir: str) -> dict[str, dict]:
     current = {}
-    for model in pq.read_table(dataset_path(data_dir, "close_models")).sort_by("model_id").to_pylist():
+    saved = pq.read_table(dataset_path(data_dir, "close_models"))
+    for model in saved.sort_by("model_id").to_pylist():
         numbers = [*(model["weights"] or []), *(model["scaler"] or {}).values()]
         if len(numbers) == 1297 + 6 and np.isfinite(np.array(numbers, float)).all():
             current[model["ticker"]] = model | {"weights": np.array(model["weights"])}

@@ -15,7 +15,7 @@ TICKERS = ["AAA", "aaa", "AAA ", "B/Ä.Z", "X:QUVORAUSD", "😀", "ｚ"]
 DAYS = 191
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -3.5]
 ODD_FIELDS = [{"c": "12"}, {"c": None}, {"t": 1.7e12}, {"n": 3.0}, {"o": [1]}, {"v": "NaN"}]
-ODD_ARRAYS = ["", " ", "null", "[]", "[null]", "[7]", "[[]]", "[{", '[{"c":1,"t":2}] x', "{}", "<p>"]
+ODD_ARRAYS = ["", " ", "null", "[]", "[null]", "[7]", "[[]]", "[{", '[{"c":1,"t":2}]x', "{}", "<p>"]
 ODD_DATES = [None, "", "2024-02-30", "29/02/2024", " 2024-02-01", "2024-2-1 00:00", "2024-02-05 x"]
 
 
@@ -105,7 +105,8 @@ def _raw_bars(draw: random.Random) -> list[dict]:
 def _quotes(draw: random.Random) -> list[dict]:
     rows = []
     for quote_id in range(200):
-        fields = {"open": _price(draw), "stock_splits": _price(draw, draw.choice([0.0] * 9 + [2.0]))}
+        ratio = draw.choice([0.0] * 9 + [2.0])
+        fields = {"open": _price(draw), "stock_splits": _price(draw, ratio)}
         if draw.random() < 0.2:
             fields["quote_date"] = draw.choice(ODD_DATES)
         number = draw.randrange(100, DAYS + 2)
@@ -116,7 +117,8 @@ def _quotes(draw: random.Random) -> list[dict]:
 def _messages(draw: random.Random) -> list[dict]:
     rows = []
     for offset in draw.sample(range(300), 200):
-        value = draw.choice([_bar_array(draw).encode()] * 18 + [None, b'[{"c":1,"t":2,"x":"\xff"}]'])
+        unreadable = [None, b'[{"c":1,"t":2,"x":"\xff"}]']
+        value = draw.choice([_bar_array(draw).encode()] * 18 + unreadable)
         fields = {
             "msg_partition": draw.choice([0, 0, 0, 5]),
             "msg_time": make.instant(draw.randrange(60) / 96),

@@ -69,11 +69,13 @@ def test_scalers_use_the_population_and_map_constants_to_zero(spark, values, sta
 
 
 def test_unscaling_does_not_clip(spark):
-    assert evaluate(spark, "double", [1.2], scaling.inverse_minmax("x", F.lit(10), F.lit(60))) == [70]
+    unscaled = scaling.inverse_minmax("x", F.lit(10), F.lit(60))
+    assert evaluate(spark, "double", [1.2], unscaled) == [70]
 
 
 def test_text_that_is_not_exactly_one_document_is_no_json(spark):
-    texts = ["", " ", "[] x", "[]]", "[],[]", "[{'c':1}]", '[{"c":NaN}]', '[{"c":01}]', "[1,]", None]
+    texts = [None, "", " ", "[] x", "[]]", "[],[]"]
+    texts += ["[{'c':1}]", '[{"c":NaN}]', '[{"c":01}]', "[1,]"]
     assert evaluate(spark, "string", texts, read_bars("x")) == [(False, None)] * len(texts)
 
 

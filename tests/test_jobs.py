@@ -50,7 +50,7 @@ def load(odd, tmp_path) -> dict[str, str]:
     }
 
 
-def test_a_load_stopped_between_its_writes_is_simply_run_again(spark, odd, load, tmp_path, stop_before):
+def test_a_load_stopped_between_its_writes_can_run_again(spark, odd, load, tmp_path, stop_before):
     stop_before(price_etl, load["predictions"])
     with pytest.raises(Stopped):
         price_etl.price_etl(spark, **load, quarantine=f"{tmp_path}/aside")
@@ -174,10 +174,11 @@ def test_merging_and_filling_again_change_no_value(spark, odd):
 
 def test_a_backfill_empties_months_without_bars_and_touches_no_other(spark, tmp_path):
     folders = {name: f"{tmp_path}/{name}" for name in ("history", "bars")}
-    overwrite_table(make.history(spark, {"AAA": [(1.0, 1.0)] * 75}), f"{tmp_path}/flat")
+    flat = f"{tmp_path}/flat"
+    overwrite_table(make.history(spark, {"AAA": [(1.0, 1.0)] * 75}), flat)
     feed = [make.delivered(number, number, 5.0) for number in (8, 9, 70)]
     overwrite_table(frame(spark, schemas.RAW_BARS, feed), folders["bars"])
-    stored = maintenance.store_by_month(spark, history=f"{tmp_path}/flat", output=folders["history"])
+    stored = maintenance.store_by_month(spark, history=flat, output=folders["history"])
     for _ in range(2):
         table = maintenance.backfill_months(spark, **folders, first_month=202309, last_month=202310)
         counts = tuples(table.groupBy("month", "close").count())

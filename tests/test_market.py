@@ -1,7 +1,6 @@
 """Correlations, groups, clusters and sketches against exact computations."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tests import builders as make
@@ -100,7 +99,8 @@ def test_no_cluster_is_empty_with_few_distinct_points(spark, distinct):
         (
             outcomes.approx_forecast_error_quantiles,
             "SELECT ticker, prediction / close - 1 FROM (SELECT DISTINCT * FROM forecast_log) "
-            "JOIN winners USING (ticker, date_numeric) WHERE isfinite(prediction * close) AND close > 0",
+            "JOIN winners USING (ticker, date_numeric) "
+            "WHERE isfinite(prediction * close) AND close > 0",
         ),
     ],
     ids=["moves", "forecast errors"],
@@ -129,8 +129,9 @@ def test_coverage_estimates_are_close(spark, data_dir):
 
 
 def test_no_heavy_ticker_is_missed_and_no_light_one_named(spark, data_dir):
-    counts = run_sql(f"SELECT {RECEIVED_MONTH} AS month, ticker FROM raw_bars", data_dir).to_pandas()
+    counts = run_sql(f"SELECT {RECEIVED_MONTH} AS month, * FROM raw_bars", data_dir).to_pandas()
     shares = counts.groupby("month").ticker.value_counts(normalize=True)
     heavy = quality.approx_heavy_tickers(spark, data_dir).toPandas().set_index(["month", "ticker"])
-    assert set(shares[shares >= 0.01].index) <= set(heavy.index) <= set(shares[shares >= 0.008].index)
+    assert set(shares[shares >= 0.01].index) <= set(heavy.index)
+    assert shares[heavy.index].min() >= 0.008
     assert (heavy.estimated_rows / heavy.month_rows - shares[heavy.index]).abs().max() <= 0.002

@@ -21,7 +21,8 @@ def finite_differences(loss, weights: np.ndarray) -> np.ndarray:
 
 
 def learner_from(weights: np.ndarray) -> stepwise.Learner:
-    return stepwise.Learner(adam.at_rest(weights[stepwise.block_layout(lstm.hidden_units(weights))]))
+    layout = stepwise.block_layout(lstm.hidden_units(weights))
+    return stepwise.Learner(adam.at_rest(weights[layout]))
 
 
 def test_fixed_weights_give_the_hand_computed_outputs():
@@ -40,6 +41,18 @@ def test_outputs_follow_the_equations(hidden):
     assert as_sequence(weights, rows) == pytest.approx(naive.outputs(weights, rows, carry=True))
 
 
+def test_networks_without_feedback_run_in_one_go():
+    stack, rows = np.stack([lstm.initial_weights(4, seed) for seed in range(3)]), random_rows(50)
+    by_row = np.column_stack([naive.outputs(weights, rows) for weights in stack])
+    assert lstm.run_without_feedback(stack, rows[:, :2]) == pytest.approx(by_row)
+    lstm.layers(stack).recurrent[...] = 0
+    cell = np.zeros((3, 4))
+    segments = np.split(rows[:, :2], [0, 21])
+    parts = [lstm.run_without_feedback(stack, segment, cell) for segment in segments]
+    carried = np.column_stack([naive.outputs(weights, rows, carry=True) for weights in stack])
+    assert np.concatenate(parts) == pytest.approx(carried)
+
+
 def test_outputs_stay_finite_for_huge_inputs():
     inputs = np.array([[np.inf, -np.inf], [1e308, 1e308]])
     assert np.isfinite(lstm.score_rows(lstm.initial_weights(16, 0), inputs)).all()
@@ -87,7 +100,8 @@ def test_leaving_idle_weights_to_a_shared_path_changes_nothing(epochs):
     stepwise.train([learner], [rows], [epochs])
     expected, _ = naive.train(lstm.initial_weights(16, 3), rows, epochs)
     assert len(learner.epochs) == epochs
-    assert start.vectors(learner.epochs[-1:], [learner.steps])[0] == pytest.approx(expected, abs=1e-4)
+    (weights,) = start.vectors(learner.epochs[-1:], [learner.steps])
+    assert weights == pytest.approx(expected, abs=1e-4)
 
 
 @pytest.mark.parametrize("hidden", [5, 8, 16])

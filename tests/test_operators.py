@@ -12,7 +12,7 @@ from tests.builders import frame, tuples
 from tickerflow import schemas
 from tickerflow.operators import averages, bars, features, history, messages, quality, quotes
 from tickerflow.operators.evaluation import regression_error
-from tickerflow.operators.ordering import OrderedGroups
+from tickerflow.operators.ordering import over_ordered_groups
 from tickerflow.operators.predictions import forecast_calendar
 from tickerflow.operators.responses import inspect_responses, response_bars
 
@@ -37,7 +37,8 @@ def test_the_last_bar_to_arrive_wins_whole(spark):
 
 
 def test_a_response_becomes_daily_closes_and_their_average(spark):
-    body = [make.bar(0, 10), make.bar(1, 99), make.bar(1, 20, t=make.millis(2) - 1), make.bar(2, 60)]
+    last_millisecond = make.bar(1, 20, t=make.millis(2) - 1)
+    body = [make.bar(0, 10), make.bar(1, 99), last_millisecond, make.bar(2, 60)]
     inspected = inspect_responses(frame(spark, schemas.BAR_RESPONSES, [make.response(1, body)]))
     days = bars.last_bar_per_day(response_bars(inspected), ["response_id", "pos"])
     assert tuples(averages.cumulative_moving_average(days), "date_numeric", "close", "cma") == [
@@ -55,7 +56,8 @@ def test_a_body_is_parsed_once_however_it_is_filtered(spark, odd):
 
 def test_the_average_skips_closes_that_are_not_finite(spark):
     rows = daily(spark, [None, 10.0, math.nan, 20.0, math.inf, 60.0])
-    assert in_day_order(averages.cumulative_moving_average(rows), "cma") == [None, 10, 10, 15, 15, 30]
+    averaged = averages.cumulative_moving_average(rows)
+    assert in_day_order(averaged, "cma") == [None, 10, 10, 15, 15, 30]
 
 
 @pytest.mark.parametrize("span", [2, 20])
@@ -75,7 +77,8 @@ def test_the_last_three_tenths_are_test_rows(spark, rows, test_rows):
 
 def test_a_quote_follows_the_bar_of_its_day_without_a_stored_order(spark):
     polled = frame(spark, schemas.DAY_QUOTES, [make.quote(1, 1, 61.0, volume=5000)])
-    rows = history.append_quotes(daily(spark, [1.0, 2.0]).drop("row_id"), quotes.latest_quotes(polled))
+    loaded = daily(spark, [1.0, 2.0]).drop("row_id")
+    rows = history.append_quotes(loaded, quotes.latest_quotes(polled))
     latest = history.latest_bar(history.with_row_order(rows))
     assert rows.count() == 3
     assert tuples(latest, "date_numeric", "open", "trading_volume") == [(20230824, 61.0, 0.0)]
@@ -103,8 +106,9 @@ def test_decoding_undoes_encoding(spark):
         make.delivered(5, 0, math.inf, "Å/ "),
     ]
     sent = messages.encode_bar_messages(frame(spark, schemas.RAW_BARS, feed)).first()
-    topic = frame(spark, schemas.BAR_MESSAGES, [make.message(0, sent.msg_value, msg_key=sent.msg_key)])
-    decoded = messages.decode_bar_messages(messages.usable_messages(messages.inspect_messages(topic)))
+    received = [make.message(0, sent.msg_value, msg_key=sent.msg_key)]
+    inspected = messages.inspect_messages(frame(spark, schemas.BAR_MESSAGES, received))
+    decoded = messages.decode_bar_messages(messages.usable_messages(inspected))
     assert tuples(decoded, "pos", "ticker", *schemas.BAR_FIELDS) == [
         (pos, "Å/ ", *bar.values()) for pos, bar in enumerate(sound)
     ]
@@ -132,8 +136,12 @@ def test_ordered_groups_give_the_same_scan_whatever_their_size(spark, cut_groups
         for row_id in draw.sample([*range(-50, 200), 2**62, 2**62 + 1], 252)
     )
     table = spark.createDataFrame(rows, "name string, day int, id long")
-    groups = OrderedGroups(table, ["name"], ["day", "id"])
-    scanned = groups.scan(table, {"days": F.col("day")}, neighbour=F.col("id"))
+    scanned = over_ordered_groups(
+        table,
+        ["name"],
+        ["day", "id"],
+        lambda part, groups: groups.scan(part, {"days": F.col("day")}, neighbour=F.col("id")),
+    )
     expected = []
     for name in "Hab":
         group = [row for row in rows if row[0] == name]

@@ -3,15 +3,22 @@
 import io
 import json
 import math
+import sys
 import urllib.error
 import urllib.request
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from tests import builders as make
 from tests.builders import tuples
@@ -19,7 +26,7 @@ from tickerflow import workspace
 from tickerflow.sources import parquet
 from tickerflow.sources.database import Database, DatabaseTable, embedded_database
 from tickerflow.sources.parquet import ParquetTable
-from tickerflow.sources.providers import WebProvider
+from tickerflow.sources.providers import QUOTE_PACKAGE, WebProvider, open_provider
 from tickerflow.sources.tables import overwrite_table, read_table
 from tickerflow.sources.topics import FolderTopic, KafkaTopic, open_topic
 
@@ -186,3 +193,14 @@ def test_only_passing_faults_are_retried(monkeypatch, replies, body):
     assert provider.fetch("/ticker/X:Å ?/day?sort=asc") == body
     url = "https://bars.example/ticker/X:%C3%85%20%3F/day?sort=asc&apiKey=k%26y"
     assert asked == [url] * len(replies)
+
+
+def test_the_quote_package_keeps_the_local_day_and_isolates_failures(monkeypatch):
+    midnight = pd.Timestamp("2023-08-28", tz="Asia/Tokyo")
+    today = pd.DataFrame({"Open": [5.0], "Volume": [7]}, [midnight])
+    known = {"AAA": SimpleNamespace(history=lambda period: today)}
+    monkeypatch.setitem(sys.modules, QUOTE_PACKAGE, SimpleNamespace(Ticker=known.__getitem__))
+    provider = open_provider(QUOTE_PACKAGE)
+    expected = {"Date": "2023-08-28T00:00:00+09:00", "Open": 5.0, "Volume": 7}
+    assert provider.fetch("AAA") == json.dumps([expected])
+    assert provider.fetch("UNKNOWN") is None

@@ -67,7 +67,12 @@ ORDER_FREE_JOBS = {
         [],
         streams.STREAM_MOVING_AVERAGE_SQL,
     ),
-    "activity": (topic.stream_topic_activity, ["bar_messages"], [], streams.STREAM_TOPIC_ACTIVITY_SQL),
+    "activity": (
+        topic.stream_topic_activity,
+        ["bar_messages"],
+        [],
+        streams.STREAM_TOPIC_ACTIVITY_SQL,
+    ),
     "history": (
         history.stream_history,
         ["raw_bars", "day_quotes"],
@@ -86,7 +91,8 @@ SET_ASIDE = {
     "dead_letters": f"WITH {sql.MESSAGES} SELECT msg_offset, msg_key, msg_value FROM messages "
     f"WHERE ticker IS NULL OR ({sql.CONSUMABLE}) IS NOT TRUE",
     "quarantine": f"WITH {sql.QUOTES} SELECT 'bar' AS source, bar_id AS source_id FROM raw_bars "
-    "WHERE t IS NULL UNION SELECT 'quote', quote_id FROM day_quotes ANTI JOIN quotes USING (quote_id)",
+    "WHERE t IS NULL "
+    "UNION SELECT 'quote', quote_id FROM day_quotes ANTI JOIN quotes USING (quote_id)",
     "closes": f"WITH {sql.WINNERS} SELECT bar_id, close FROM winners",
 }
 
@@ -171,7 +177,8 @@ def test_a_correction_rewrites_its_day_and_all_later_ones(spark, tmp_path):
 
 def test_frozen_days_still_count_but_take_no_room(spark, tmp_path):
     live = LiveAverages(spark, tmp_path, "--retention-days=2")
-    assert len(live.send(make.message(0, [make.bar(number, 1) for number in range(9, -1, -1)]))) == 10
+    newest_first = [make.bar(number, 1) for number in range(9, -1, -1)]
+    assert len(live.send(make.message(0, newest_first))) == 10
     room = live.state_bytes()
     late = make.message(1, [make.bar(6, 99), make.bar(7, 9)])
     assert live.send(late) == [(9, 2), (1, 17 / 9), (1, 1.8)]

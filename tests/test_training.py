@@ -53,7 +53,8 @@ def test_a_forecast_run_follows_its_method(spark, odd, tmp_path, cut_groups, met
         method=method,
     )
     report = run.report().toPandas().sort_values("date_numeric")
-    curve = read_table(spark, f"{tmp_path}/training_curve").toPandas().set_index(["ticker", "epoch"])
+    curve = read_table(spark, f"{tmp_path}/training_curve").toPandas()
+    curve = curve.set_index(["ticker", "epoch"])
     backtest = read_table(spark, f"{tmp_path}/backtest").toPandas().set_index("row_id")
     series = naive.series(naive.table(odd, "price_history"))
     assert len(report) == len(naive.table(odd, "prediction_days").groupby(["ticker", "date"]))
@@ -78,6 +79,17 @@ def test_a_forecast_run_follows_its_method(spark, odd, tmp_path, cut_groups, met
         assert list(days.prediction) == pytest.approx(forecast, **near)
 
 
+@pytest.mark.parametrize("segment_rows", [1000, 32])
+def test_the_curve_stays_right_once_the_recurrent_weights_are_gone(spark, cut_groups, segment_rows):
+    cut_groups(segment_rows)
+    history = make.history(spark, {"AAA": WAVE})
+    model = close_forecast.train_and_track(split_history(history), Training(40), PER_SPLIT).first()
+    assert not naive.parts(np.array(model.weights))[1].any()
+    for name, rows in naive.splits(history.toPandas()).items():
+        expected = naive.error(model.weights, naive.examples(rows, naive.scaler(rows)), carry=True)
+        assert model[f"{name}_curve"][39] == pytest.approx(expected, rel=1e-5)
+
+
 @pytest.mark.parametrize("fit", [fit_close_models, fit_sequence_models])
 def test_weights_depend_only_on_the_seed_and_the_train_rows(spark, fit):
     def weights(series, **settings):
@@ -127,7 +139,8 @@ def test_stored_weights_fit_their_train_rows(spark, market, long_series, query,
     for model in of_long_series(query(spark, market), long_series).itertuples():
         train = long_series[model.ticker]["train"]
         examples = naive.examples(train, naive.scaler(train))
-        assert model.train_rmse == pytest.approx(naive.error(model.weights, examples, carry), abs=1e-9)
+        expected = naive.error(model.weights, examples, carry)
+        assert model.train_rmse == pytest.approx(expected, abs=1e-9)
         close_fits.append(model.train_rmse < examples[:, 2].std() / 2)
     assert len(close_fits) == len(long_series)
     assert np.mean(close_fits) >= 0.85
@@ -205,9 +218,10 @@ def test_the_pooled_network_is_as_good_as_a_plane(spark, data_dir):
 def test_pooled_training_resumes_and_ignores_test_prices(spark, tmp_path):
     def train(name, prices, rates):
         history = stored_history(spark, tmp_path / "history", {"AAA": prices, "B": WAVE[:40]})
-        pooling = pooled.Pooling(rates, shard_rows=40, min_updates=20)
-        experiments.train_pooled(spark, history=history, weights=f"{tmp_path}/{name}", pooling=pooling)
-        return tuples(read_table(spark, f"{tmp_path}/{name}"), "epoch", "weights")
+        pooling = pooled.Pooling(rates, shards=3, min_updates=20)
+        weights = f"{tmp_path}/{name}"
+        experiments.train_pooled(spark, history=history, weights=weights, pooling=pooling)
+        return tuples(read_table(spark, weights), "epoch", "weights")
 
     straight = train("straight", WAVE, (0.02, 0.01))
     assert train("stopped", OTHER_TEST_PRICES, (0.02,)) == straight[:1]

@@ -86,9 +86,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line, run its job, and store or show what the job returns."""
     options = build_parser().parse_args(argv)
     spark = session_builder().getOrCreate()
-    result = options.job(
-        **{name: _argument(spark, parameter, options) for name, parameter in _parameters(options.job)}
-    )
+    parameters = _parameters(options.job)
+    arguments = {name: _argument(spark, parameter, options) for name, parameter in parameters}
+    result = options.job(**arguments)
     if isinstance(result, close_forecast.ForecastRun):
         result = result.report()
     if isinstance(result, list):

@@ -96,6 +96,7 @@ def _well_typed_fields(element: Column) -> Column:
     for name in schemas.BAR_FIELDS:
         integer = name in schemas.INTEGER_BAR_FIELDS
         value = F.try_variant_get(element, f"$.{name}", "variant")
-        fits = F.schema_of_variant(value).rlike("^BIGINT" if integer else "^(BIGINT|DECIMAL|DOUBLE)")
+        accepted = "^BIGINT" if integer else "^(BIGINT|DECIMAL|DOUBLE)"
+        fits = F.schema_of_variant(value).rlike(accepted)
         fields.append(F.when(fits, value.try_cast("long" if integer else "double")).alias(name))
     return F.struct(*fields)

@@ -16,7 +16,8 @@ TICKERS_PER_TASK = 200_000
 
 def move_profiles(moves: DataFrame) -> DataFrame:
     """Mean and population deviation of the moves of each ticker that has enough of them."""
-    profiles = moves.groupBy("ticker").agg(F.count("*").alias("n"), *feature_moments("move", "move"))
+    moments = feature_moments("move", "move")
+    profiles = moves.groupBy("ticker").agg(F.count("*").alias("n"), *moments)
     return profiles.where(F.col("n") >= MIN_MOVES).select(
         "ticker", F.col("move_mean").alias("mean_move"), "move_std"
     )

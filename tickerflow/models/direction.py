@@ -18,6 +18,8 @@ RECENT_DAYS = 20
 MIN_TYPICAL_MOVE = 0.002
 PENALTY = 0.001
 
+_DIGITS = 6
+
 
 @dataclass(frozen=True)
 class DirectionModel:
@@ -72,7 +74,9 @@ def fit_direction_model(examples: DataFrame) -> DirectionModel:
     labelled = examples.select(array_to_vector(F.array(*FEATURES)), F.col("up").cast("double"))
     regression = LogisticRegression(regParam=PENALTY, family="binomial")
     fitted = regression.fit(labelled.toDF("features", "label"))
-    return DirectionModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+    # The last digits depend on the order in which tasks finish, and would differ between runs.
+    coefficients = fitted.coefficients.toArray().round(_DIGITS).tolist()
+    return DirectionModel(round(fitted.intercept, _DIGITS), tuple(coefficients))
 
 
 def _squashed(change: Column) -> Column:

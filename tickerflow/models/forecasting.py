@@ -11,6 +11,7 @@ from tickerflow.models.registry import NETWORK_COLUMNS, attach_model_of_the_day
 from tickerflow.models.scoring import RESET, score_close_models, score_days
 from tickerflow.operators.evaluation import regression_error, rmse_by_split
 from tickerflow.operators.features import TICKER, is_train, order_series
+from tickerflow.operators.predictions import attach_latest_open
 from tickerflow.schemas import DAY_KEY
 
 
@@ -50,36 +51,36 @@ def held_out_errors(split: DataFrame, models: DataFrame, keys: Sequence[str] = T
         without_noise(root_mean_square(F.col(guess) - F.col("actual"))).alias(name)
         for name, guess in guesses.items()
     ]
-    return scored.groupBy(*keys, "hidden", "train_rows").agg(F.count("*").alias("test_rows"), *errors)
+    test_rows = F.count("*").alias("test_rows")
+    return scored.groupBy(*keys, "hidden", "train_rows").agg(test_rows, *errors)
 
 
 def score_as_of(history: DataFrame, usable: DataFrame) -> DataFrame:
-    """Every row with a finite open, ``predicted`` by the model of its day; null before the first."""
+    """Every row with a finite open, ``predicted`` by the model of its day if there was one."""
     columns = ["row_id", *DAY_KEY, "close"]
     rows = order_series(history.where(is_finite("open")).select(*columns, "open"))
     assigned = attach_model_of_the_day(rows.drop("series_rows"), usable)
-    scored = score_close_models(
-        assigned, usable.select(NETWORK_COLUMNS), keys=["ticker", "model_id"]
-    )
-    unscored = assigned.where(F.col("model_id").isNull()).select(columns)
-    return scored.select(*columns, "model_id", "predicted").unionByName(
-        unscored, allowMissingColumns=True
-    )
+    networks = usable.select(NETWORK_COLUMNS)
+    scored = score_close_models(assigned, networks, keys=["ticker", "model_id"], keep_unscored=True)
+    return scored.select(*columns, "model_id", "predicted")
 
 
 def forecast_close(
-    days: DataFrame, models: DataFrame, state: str = RESET, scale_days_apart: bool = False
+    days: DataFrame,
+    history: DataFrame,
+    networks: DataFrame,
+    state: str = RESET,
+    scale_days_apart: bool = False,
 ) -> DataFrame:
-    """A ``prediction`` for each of the distinct days that has an ``open`` and a model.
+    """Give each distinct day its ticker's latest ``open`` and the ``prediction`` made from it.
 
     With ``scale_days_apart`` a ticker's days are standardized among themselves, like one more
     split. A single day then enters the network as (0, 0), whatever its date and open.
     """
-    inputs = days.where(F.col("open").isNotNull()).select(*DAY_KEY, "open")
-    networks = models.select("ticker", "scaler", "weights")
+    inputs = attach_latest_open(days, history).drop("open_date_numeric")
     if scale_days_apart:
-        moments = F.struct(*feature_moments("date_numeric", "date"), *feature_moments("open", "open"))
-        own = inputs.groupBy("ticker").agg(moments.alias("own"))
-        scaler = F.struct("own.*", "scaler.close_min", "scaler.close_max")
-        networks = networks.join(own, "ticker").select("ticker", scaler.alias("scaler"), "weights")
-    return score_days(inputs, networks, state).select(*DAY_KEY, F.col("predicted").alias("prediction"))
+        moments = [*feature_moments("date_numeric", "date"), *feature_moments("open", "open")]
+        own = inputs.groupBy("ticker").agg(F.struct(*moments).alias("own"))
+        scaler = F.struct("own.*", "scaler.close_min", "scaler.close_max").alias("scaler")
+        networks = networks.join(own, "ticker").select(*networks.drop("scaler").columns, scaler)
+    return score_days(inputs, networks, state)

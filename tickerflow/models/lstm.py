@@ -13,6 +13,8 @@ import numpy as np
 HIDDEN = 16
 INPUTS = 2
 
+_ROWS_IN_CACHE = 16
+
 
 class Layers(NamedTuple):
     """The parts of one weight vector, or of a stack of them."""
@@ -32,7 +34,7 @@ def weight_count(hidden: int) -> int:
 
 def hidden_units(weights: np.ndarray) -> int:
     """The number of units, from the length of the weight vector."""
-    return (math.isqrt(16 * weights.shape[-1] + 273) - 17) // 8
+    return max(math.isqrt(16 * weights.shape[-1] + 273) - 17, 0) // 8
 
 
 def initial_weights(hidden: int, seed: int) -> np.ndarray:
@@ -46,7 +48,8 @@ def layers(weights: np.ndarray) -> Layers:
     gates = 4 * hidden
     ends = np.cumsum([gates * INPUTS, gates * hidden, gates, gates, hidden])
     inputs, recurrent, *vectors = np.split(weights, ends, axis=-1)
-    return Layers(inputs.reshape(*stack, gates, -1), recurrent.reshape(*stack, gates, -1), *vectors)
+    matrices = inputs.reshape(*stack, gates, INPUTS), recurrent.reshape(*stack, gates, hidden)
+    return Layers(*matrices, *vectors)
 
 
 def bounded(inputs: np.ndarray, dtype: type) -> np.ndarray:
@@ -64,6 +67,31 @@ def score_rows(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     return (hidden * net.output).sum(axis=1) + net.output_bias
 
 
+def run_without_feedback(
+    weights: np.ndarray, inputs: np.ndarray, cell: np.ndarray | None = None
+) -> np.ndarray:
+    """Outputs (row x network) over shared rows where no gate sees the hidden state.
+
+    All gates are then known beforehand. That holds from zero state, and along a sequence if the
+    recurrent weights are zero; pass such a sequence's ``cell`` values, which are updated in place.
+    """
+    net = layers(weights)
+    affine = np.concatenate([net.inputs, (net.input_bias + net.recurrent_bias)[..., None]], axis=-1)
+    by_gate = [part.transpose(1, 0, 2).reshape(INPUTS + 1, -1) for part in _quarters(affine.mT)]
+    joined = np.column_stack([inputs, np.ones(len(inputs), inputs.dtype)])
+    outputs = []
+    for rows in np.split(joined, range(_ROWS_IN_CACHE, len(joined), _ROWS_IN_CACHE)):
+        shape = (len(rows), *net.output.shape)
+        let_in, keep, candidate, let_out = ((rows @ part).reshape(shape) for part in by_gate)
+        cells = _sigmoid(let_in) * np.tanh(candidate)
+        if cell is not None:
+            for current, kept in zip(cells, _sigmoid(keep)):
+                current += kept * cell
+                cell[...] = current
+        outputs.append(np.vecdot(_sigmoid(let_out) * np.tanh(cells), net.output))
+    return np.concatenate(outputs) + net.output_bias.T
+
+
 class Networks:
     """A stack of networks that step together, each through ``batch`` sequences of its own.
 
@@ -104,7 +132,7 @@ class Networks:
         return outputs + self._net.output_bias[:count]
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        """Run on, and return the gradient of ``sum(shares * (output - target) ** 2)`` through time."""
+        """Run on, and differentiate ``sum(shares * (output - target) ** 2)`` through time."""
         trace = []
         slopes = 2 * shares * (self.run(inputs, trace) - targets)
         output, drives = self._net.output[:, None], []

@@ -21,19 +21,26 @@ from tickerflow.workspace import cached
 EPOCH_SCHEMA = "epoch int, hidden int, weights array<double>"
 
 _EXAMPLE_COLUMNS = ["date_z", "open_z", "close_scaled"]
+_ROWS_OF_A_SINGLE_SHARD = 2_500
+_MIN_BATCH_ROWS, _MAX_BATCH_ROWS = 32, 1024
 
 
 @dataclass(frozen=True)
 class Pooling:
-    """How to train. There is one epoch per rate, and each rate falls to zero within its epoch."""
+    """How to train. There is one epoch per rate, and each rate falls to zero within its epoch.
+
+    A shard makes at least ``min_updates`` updates per epoch, repeating its rows if it has too few.
+    """
 
     rates: tuple[float, ...] = (0.03, 0.01, 0.003)
     hidden: int = lstm.HIDDEN
     seed: int = 0
-    batch_rows: int = 64
-    shard_rows: int = 20_000
-    max_shards: int = 10_000
-    min_updates: int = 400
+    min_updates: int = 300
+    shards: int | None = None
+
+    def shard_count(self, rows: int) -> int:
+        """By default, both the number of shards and their size grow with the root of the rows."""
+        return self.shards or math.ceil(math.sqrt(rows / _ROWS_OF_A_SINGLE_SHARD))
 
 
 def fit_pooled_model(scaled: DataFrame, epochs: ParquetTable, pooling: Pooling) -> np.ndarray:
@@ -46,7 +53,7 @@ def fit_pooled_model(scaled: DataFrame, epochs: ParquetTable, pooling: Pooling)
         count = examples.count()
         if count == 0:
             return weights
-        shard_count = min(math.ceil(count / pooling.shard_rows), pooling.max_shards)
+        shard_count = pooling.shard_count(count)
         shuffled = examples.repartition(shard_count, "draw").sortWithinPartitions("draw")
         with cached(shuffled.drop("draw")) as shards:
             for epoch in range(finished, len(pooling.rates)):
@@ -81,20 +88,21 @@ def _train_shard(
     expected_rows: float,
     frames: Iterable[pd.DataFrame],
 ) -> Iterator[pd.DataFrame]:
-    """Mini-batch Adam over one shard, repeating the rows of a shard too small to converge on."""
+    """One epoch of mini-batch Adam over one shard."""
     optimizer = adam.at_rest(weights[None])
     updater = adam.Updater(optimizer)
-    passes = math.ceil(pooling.min_updates / math.ceil(expected_rows / pooling.batch_rows))
+    batch_rows = np.clip(expected_rows // pooling.min_updates, _MIN_BATCH_ROWS, _MAX_BATCH_ROWS)
+    passes = math.ceil(pooling.min_updates / math.ceil(expected_rows / batch_rows))
     updates = seen = 0
     for frame in frames:
-        batches = np.array_split(frame.to_numpy(), math.ceil(len(frame) / pooling.batch_rows))
+        batches = np.array_split(frame.to_numpy(), math.ceil(len(frame) / batch_rows))
         for batch in batches * passes:
             step = batch[None, None]
             networks = lstm.Networks(optimizer[0], batch=len(batch))
             gradient = networks.gradient(step[..., :-1], step[..., -1], 1 / len(batch))
-            remaining = max(1 - seen / (expected_rows * passes), 0.01)
+            rate = pooling.rates[epoch] * max(1 - seen / (expected_rows * passes), 0.01)
             updates, seen = updates + 1, seen + len(batch)
-            updater.apply(gradient, *adam.corrected(updates, pooling.rates[epoch] * remaining))
+            updater.apply(gradient, *adam.corrected(updates, rate))
     indexes = np.arange(len(weights), dtype=np.int32)
     yield pd.DataFrame({"index": indexes, "weight": optimizer[0, 0], "row_count": seen // passes})
 

@@ -23,13 +23,15 @@ def score_close_models(
     state: str = RESET,
     keys: Sequence[str] = TICKER,
     restart_on: Sequence[str] = (),
+    keep_unscored: bool = False,
 ) -> DataFrame:
-    """Score each row with every model that shares its ``keys``; rows without one are left out.
+    """Score each row with every model that shares its ``keys``.
 
     ``rows`` need ``pos``, ``date_numeric`` and ``open``, and ``models`` need ``scaler`` and
     ``weights``. Other columns of both are kept. Added are the network's ``output``, that output in
     price units as ``predicted``, and the scaled ``target`` if the rows have a close. Under carry
-    there is one model per key, and each value of ``restart_on`` is a sequence of its own.
+    there is one model per key, and each value of ``restart_on`` is a sequence of its own. Rows
+    without a model are left out, or get nulls with ``keep_unscored``.
     """
     if state not in _SCORERS:
         raise ValueError(f"The state must be one of {sorted(_SCORERS)}.")
@@ -38,7 +40,7 @@ def score_close_models(
     segments = (
         rows.groupBy(*sequence, segment_number(rows).alias("segment"))
         .agg(packed(columns).alias("rows"))
-        .join(models, list(keys))
+        .join(models, list(keys), "left" if keep_unscored else "inner")
         .withColumn("resumes", F.lit(False))
     )
     if state == CARRY:
@@ -56,22 +58,25 @@ def score_close_models(
     )
     unpacked = (
         scored.select("*", F.inline(F.arrays_zip("rows", "outputs")).alias("row", "output"))
-        .select("*", "row.*", close_price("output").alias("predicted"))
+        .select("*", "row.*")
+        .withColumn("output", F.when(F.col("open").isNotNull(), F.col("output")))
+        .withColumn("predicted", close_price("output"))
         .withColumns({"target": scaled_close()} if "close" in columns else {})
     )
     return unpacked.drop("rows", "outputs", "row", "scaler")
 
 
 def score_days(days: DataFrame, models: DataFrame, state: str = RESET) -> DataFrame:
-    """Score rows that are unique per ticker and day, so that the calendar gives their position."""
+    """Add a ``prediction`` to rows that are unique per ticker and day; null without a model."""
     placed = days.withColumn("pos", F.unix_date(key_to_date("date_numeric")))
-    return score_close_models(placed, models, state).drop("pos")
+    scored = score_close_models(placed, models, state, keep_unscored=True)
+    return scored.drop("pos", "output").withColumnRenamed("predicted", "prediction")
 
 
 class _ResetScorer:
     def __call__(self, cohort: Cohort) -> dict[str, list]:
-        weights, inputs = cohort.arrays("weights"), cohort.arrays("inputs", lstm.INPUTS)
-        return {"outputs": list(map(lstm.score_rows, weights, inputs))}
+        pairs = zip(cohort.arrays("weights"), cohort.arrays("inputs", lstm.INPUTS))
+        return {"outputs": [lstm.score_rows(net, rows) if net.size else [] for net, rows in pairs]}
 
 
 class _CarryScorer:
@@ -82,9 +87,9 @@ class _CarryScorer:
         weights, inputs = cohort.arrays("weights"), cohort.arrays("inputs", lstm.INPUTS)
         zeros = [np.zeros((2, 1, lstm.hidden_units(vector))) for vector in weights]
         self._states = cohort.continuing(zeros, self._states)
-        outputs = [None] * len(weights)
+        outputs = [[] for _ in weights]
         longest_first = sorted(range(len(weights)), key=lambda lane: -len(inputs[lane]))
-        for size in {len(vector) for vector in weights}:
+        for size in {len(vector) for vector in weights if vector.size}:
             lanes = [lane for lane in longest_first if len(weights[lane]) == size]
             networks = lstm.Networks(
                 np.stack([weights[lane] for lane in lanes]),

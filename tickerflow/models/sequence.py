@@ -59,7 +59,8 @@ class _SequenceFitter:
             for lane in np.flatnonzero(live & opens_series & (places == 0)):
                 learners[lane].state[...] = 0
             lanes = np.flatnonzero(live)
-            _update([learners[lane] for lane in lanes], [windows[lane][places[lane]] for lane in lanes])
+            due = [windows[lane][places[lane]] for lane in lanes]
+            _update([learners[lane] for lane in lanes], due)
         return {"weights": [learner.optimizer[0].astype(np.float64) for learner in learners]}
 
     def _new_learner(self, train_rows: int) -> _Learner:
@@ -75,7 +76,8 @@ def _update(learners: list[_Learner], windows: list[np.ndarray]) -> None:
         examples[: len(window), index, 0] = window
         shares[: len(window), index] = 1 / ROWS_PER_UPDATE
     optimizer = np.stack([learner.optimizer for learner in learners], axis=1)
-    networks = lstm.Networks(optimizer[0], np.stack([learner.state for learner in learners], axis=1))
+    state = np.stack([learner.state for learner in learners], axis=1)
+    networks = lstm.Networks(optimizer[0], state)
     gradient = networks.gradient(examples[..., :-1], examples[..., -1], shares)
     remaining = np.array([[1 - learner.seen_rows / learner.planned_rows] for learner in learners])
     steps = np.array([[learner.updates + 1] for learner in learners])

@@ -16,7 +16,7 @@ from tickerflow.functions.dates import (
 )
 from tickerflow.functions.numeric import all_of, finite_or_null, is_finite
 from tickerflow.operators.keyed import latest_per_key
-from tickerflow.operators.ordering import OrderedGroups
+from tickerflow.operators.ordering import OrderedGroups, over_ordered_groups
 from tickerflow.schemas import BAR_FIELDS, DAY_KEY, PRICE_COLUMNS
 
 _VALUE_FIELDS = [name for name in BAR_FIELDS if name != "t"]
@@ -68,22 +68,7 @@ def last_bar_per_day(
 def bar_versions(bars: DataFrame) -> DataFrame:
     """Every run of equal values in a day's arrivals, numbered, with its period of validity."""
     dated = with_bar_day(bars).select("ticker", "date", "bar_id", "received_at", *_VALUE_FIELDS)
-    days = OrderedGroups(dated, ["ticker", "date"], ["bar_id"])
-    values = F.struct(*_VALUE_FIELDS)
-    arrivals = days.scan(distinct_bars(dated), {"arrival": F.lit(1)}, neighbour=values)
-    changes = arrivals.where(~F.col("previous").eqNullSafe(values)).drop("previous", "following")
-    versions = days.scan(changes, {"version": F.lit(1)}, F.struct("arrival", "received_at"))
-    next_arrival = F.coalesce("following.arrival", F.col("arrival_total") + 1)
-    return versions.select(
-        "ticker",
-        "date",
-        F.col("version").cast("int"),
-        *_VALUE_FIELDS,
-        F.col("bar_id").alias("from_bar_id"),
-        F.col("received_at").alias("valid_from"),
-        F.col("following.received_at").alias("valid_to"),
-        (next_arrival - F.col("arrival")).alias("arrivals"),
-    )
+    return over_ordered_groups(dated, ["ticker", "date"], ["bar_id"], _number_versions)
 
 
 def roll_up_months(daily: DataFrame) -> DataFrame:
@@ -98,3 +83,22 @@ def roll_up_months(daily: DataFrame) -> DataFrame:
         F.coalesce(F.sum("num_of_trans"), F.lit(0)).alias("num_of_trans"),
         F.coalesce(F.sum(finite_or_null("trading_volume")), F.lit(0.0)).alias("trading_volume"),
     )
+
+
+def _number_versions(bars: DataFrame, days: OrderedGroups) -> DataFrame:
+    values = F.struct(*_VALUE_FIELDS)
+    distinct = bars.dropDuplicates([*days.partition, "bar_id"])
+    arrivals = days.scan(distinct, {"arrival": F.lit(1)}, neighbour=values)
+    changes = arrivals.where(~F.col("previous").eqNullSafe(values)).drop("previous", "following")
+    versions = days.scan(changes, {"version": F.lit(1)}, F.struct("arrival", "received_at"))
+    next_arrival = F.coalesce("following.arrival", F.col("arrival_total") + 1)
+    return versions.select(
+        "ticker",
+        "date",
+        F.col("version").cast("int"),
+        *_VALUE_FIELDS,
+        F.col("bar_id").alias("from_bar_id"),
+        F.col("received_at").alias("valid_from"),
+        F.col("following.received_at").alias("valid_to"),
+        (next_arrival - F.col("arrival")).alias("arrivals"),
+    )

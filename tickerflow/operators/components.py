@@ -11,7 +11,7 @@ from tickerflow.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Pair each ``node`` of an edge list with the smallest ``root`` it reaches, if that is another."""
+    """Every ``node`` of an edge list but each component's smallest, with that one as ``root``."""
     first, second = edges.columns
     downward = edges.where(F.col(first) != F.col(second)).select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
@@ -39,5 +39,6 @@ def _small_star(downward: DataFrame) -> DataFrame:
 def _is_forest_of_stars(downward: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other edge."""
     ends = downward.select(F.posexplode(F.array("root", "node")).alias("is_upper", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.max("is_upper").alias("upper"))
+    counts = F.count("*").alias("edges"), F.max("is_upper").alias("upper")
+    degrees = ends.groupBy("node").agg(*counts)
     return degrees.where((F.col("upper") == 1) & (F.col("edges") > 1)).isEmpty()

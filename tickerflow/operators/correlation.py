@@ -42,7 +42,9 @@ class _Tile(NamedTuple):
         return [self, _Tile(self.right, self.left, self.common_days.T, self.correlation.T)]
 
 
-def closest_peers(moves: DataFrame, count: int = 5, block_tickers: int = BLOCK_TICKERS) -> DataFrame:
+def closest_peers(
+    moves: DataFrame, count: int = 5, block_tickers: int = BLOCK_TICKERS
+) -> DataFrame:
     """For each ticker, the ``count`` others that correlate with it most, ranked from 1."""
     candidates = _map_tiles(
         moves,
@@ -88,7 +90,9 @@ def _map_tiles(
 ) -> DataFrame:
     """Apply a function to every tile. ``moves`` has one row per day, which bounds a series."""
     days = F.sort_array(F.collect_list(F.struct("date_numeric", "move")))
-    packed = moves.groupBy("ticker").agg(days["date_numeric"].alias("days"), days["move"].alias("moves"))
+    packed = moves.groupBy("ticker").agg(
+        days["date_numeric"].alias("days"), days["move"].alias("moves")
+    )
     series = materialize(packed.where(F.size("days") >= MIN_COMMON_DAYS), "move-series")
     cores = moves.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(series.count() / block_tickers), math.ceil(math.sqrt(cores)))

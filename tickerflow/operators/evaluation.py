@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.numeric import mean_square, root_mean_square
 from tickerflow.functions.scaling import feature_moments, is_constant, standardize, target_range
-from tickerflow.operators.features import TICKER, is_train, join_summary, summarize_series
-from tickerflow.operators.ordering import OrderedGroups
+from tickerflow.operators.features import (
+    TICKER,
+    is_train,
+    join_summary,
+    split_counts,
+    summarize_series,
+)
+from tickerflow.operators.ordering import OrderedGroups, over_ordered_groups
 
 MIN_PLANE_ROWS = 10
 # Features that correlate beyond this do not determine a plane.
@@ -63,7 +69,7 @@ def least_squares_planes(split: DataFrame) -> DataFrame:
 
 
 def feature_drift(split: DataFrame) -> DataFrame:
-    """How far each ticker's test prices have left the range and distribution of its train prices."""
+    """How far each ticker's test prices have left the range and spread of its train prices."""
     train = summarize_series(
         split.where(is_train()),
         TICKER,
@@ -108,11 +114,13 @@ def _fit_planes(train: DataFrame) -> DataFrame:
 
 def _distribution_distance(split: DataFrame) -> DataFrame:
     """The Kolmogorov-Smirnov distance between the opens of each ticker's two splits."""
+
+    def shares_apart(rows: DataFrame, by_price: OrderedGroups) -> DataFrame:
+        prices = split_counts(rows, [*by_price.partition, "open"])
+        running = by_price.scan(prices, {"train": F.col("train_rows"), "test": F.col("test_rows")})
+        apart = F.try_divide("train", "train_total") - F.try_divide("test", "test_total")
+        return running.select("ticker", F.abs(apart).alias("apart"))
+
     # Prices spread over orders of magnitude, so long series are cut on a logarithmic ruler.
-    by_price = OrderedGroups(split, TICKER, ["open"], ruler=F.asinh("open"))
-    prices = split.groupBy("ticker", "open").agg(
-        F.count_if(is_train()).alias("in_train"), F.count_if(~is_train()).alias("in_test")
-    )
-    running = by_price.scan(prices, {"train": F.col("in_train"), "test": F.col("in_test")})
-    distance = F.abs(F.try_divide("train", "train_total") - F.try_divide("test", "test_total"))
-    return running.groupBy("ticker").agg(F.max(distance).alias("ks_distance"))
+    apart = over_ordered_groups(split, TICKER, ["open"], shares_apart, ruler=F.asinh("open"))
+    return apart.groupBy("ticker").agg(F.max("apart").alias("ks_distance"))

@@ -1,6 +1,6 @@
 """From a price history to a model's input: order, split and scale each ticker's series.
 
-``keys`` name a series. That is the ticker, plus for instance a fold where one ticker yields several.
+``keys`` name a series: the ticker, and for instance a fold where one ticker yields several.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickerflow.functions.numeric import is_finite, whole_quotient
 from tickerflow.functions.scaling import fitted_scaler, scaled_close, scaled_date, scaled_open
 from tickerflow.operators.history import SERIES_ORDER
-from tickerflow.operators.ordering import OrderedGroups, max_group_rows
+from tickerflow.operators.ordering import OrderedGroups, max_group_rows, over_ordered_groups
 
 TEST_SIZE = 0.3
 TICKER = ("ticker",)
@@ -30,8 +30,11 @@ def select_features(history: DataFrame) -> DataFrame:
 
 def order_series(rows: DataFrame, order: Sequence[str] = tuple(SERIES_ORDER)) -> DataFrame:
     """Add each row's ``pos`` in its ticker's series, from 0, and the length ``series_rows``."""
-    numbered = OrderedGroups(rows, TICKER, order).scan(rows, {"pos": F.lit(1)})
-    return numbered.withColumn("pos", F.col("pos") - 1).withColumnRenamed("pos_total", "series_rows")
+
+    def number(part: DataFrame, series: OrderedGroups) -> DataFrame:
+        return series.scan(part, {"pos": F.lit(1)}).withColumnRenamed("pos_total", "series_rows")
+
+    return over_ordered_groups(rows, TICKER, order, number).withColumn("pos", F.col("pos") - 1)
 
 
 def chronological_split(ordered: DataFrame, test_size: float = TEST_SIZE) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.numeric import is_finite
 from tickerflow.functions.payloads import field_text, incomplete_flags, read_bars, writable_bar
-from tickerflow.operators.bars import with_bar_day
+from tickerflow.operators.bars import last_bar_per_day, with_bar_day
 from tickerflow.operators.keyed import earliest_per_key, latest_per_key
 from tickerflow.schemas import DAY_KEY, MESSAGE_KEY
 
@@ -80,6 +80,12 @@ def decode_bar_messages(usable: DataFrame) -> DataFrame:
     return elements.select("ticker", *BAR_ORDER, "bar.*")
 
 
+def latest_closes(inspected: DataFrame) -> DataFrame:
+    """The last close to arrive for each ticker and day, with the message that brought it."""
+    bars = decode_bar_messages(usable_messages(inspected))
+    return last_bar_per_day(bars.select("ticker", *BAR_ORDER, *CONSUMED_FIELDS), BAR_ORDER)
+
+
 def _messages(rows: DataFrame, id_column: str, payload: Column) -> DataFrame:
     return rows.select(
         F.col(id_column).alias("message_id"),

@@ -6,7 +6,7 @@ are cut into blocks of consecutive rows. Each block gets its own window, and a s
 one summary row per block supplies what came before and after it. The result is the same.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from tickerflow.workspace import materialize
 # About 45 years of daily rows, so that ordinary series stay whole.
 MAX_GROUP_ROWS = 16_384
 MAX_GROUP_ROWS_SETTING = "spark.tickerflow.maxGroupRows"
+# A list of large groups is broadcast up to this length, and joined by a shuffle beyond it.
+MAX_BROADCAST_GROUPS = 200_000
 
 _MAX_CUTS = 10_000
 
@@ -36,53 +38,21 @@ def whole_group(window: WindowSpec) -> WindowSpec:
 
 
 class OrderedGroups:
-    """The groups of a table by ``keys``, each sorted by ``order``, measured once on creation.
+    """Groups that each fit one task. Rows that agree on ``partition`` lie together."""
 
-    Large groups are cut at each value of the leading order columns, which should be coarse, such
-    as a day, and at equal steps of ``ruler``: a number that never falls as the last order column
-    rises, by default that column itself.
-    """
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        ruler: Column | None = None,
-    ):
-        self.keys = list(keys)
+    def __init__(self, partition: Sequence[str], order: Sequence[str]):
+        self.partition = list(partition)
         self.order = list(order)
-        self._ruler = F.col(order[-1]).cast("double") if ruler is None else ruler
-        cuts = F.least(F.ceil(F.count("*") / max_group_rows(rows)), F.lit(_MAX_CUTS))
-        sizes = rows.groupBy(*keys).agg(
-            cuts.alias("_cuts"), F.min(self._ruler).alias("_low"), F.max(self._ruler).alias("_high")
-        )
-        large = sizes.where(F.col("_cuts") > 1)
-        self._large = None if large.isEmpty() else materialize(large, "large-groups")
 
     def scan(
         self, rows: DataFrame, sums: Mapping[str, Column], neighbour: Column | None = None
     ) -> DataFrame:
-        """Add running sums and neighbours to the measured rows, or to fewer derived from them.
+        """Add running sums and neighbours within each group.
 
         Each name in ``sums`` becomes the sum up to and including the row, and ``<name>_total``
         the sum over its group. A non-null ``neighbour`` value adds ``previous`` and ``following``.
         """
-        if self._large is None:
-            return self._windowed(rows, self.keys, sums, neighbour)
-        small = self._windowed(rows.join(self._large, self.keys, "anti"), self.keys, sums, neighbour)
-        step = F.coalesce(F.width_bucket(self._ruler, "_low", "_high", "_cuts"), F.lit(0))
-        blocks = (
-            rows.join(self._large, self.keys)
-            .withColumn("_block", F.struct(*self.order[:-1], step.alias("step")))
-            .drop("_low", "_high", "_cuts")
-        )
-        return small.unionByName(self._stitched(blocks, sums, neighbour).select(small.columns))
-
-    def _windowed(
-        self, rows: DataFrame, keys: list[str], sums: Mapping[str, Column], neighbour: Column | None
-    ) -> DataFrame:
-        window = Window.partitionBy(*keys).orderBy(*self.order)
+        window = Window.partitionBy(*self.partition).orderBy(*self.order)
         added = {}
         for name, value in sums.items():
             added[name] = F.sum(value).over(up_to_current(window))
@@ -92,24 +62,65 @@ class OrderedGroups:
             added["following"] = F.lead(neighbour).over(window)
         return rows.withColumns(added)
 
-    def _stitched(
-        self, blocks: DataFrame, sums: Mapping[str, Column], neighbour: Column | None
+
+class _CutGroups(OrderedGroups):
+    """Groups that are cut into blocks; the last ``partition`` column names the block."""
+
+    def scan(
+        self, rows: DataFrame, sums: Mapping[str, Column], neighbour: Column | None = None
     ) -> DataFrame:
-        block_keys = [*self.keys, "_block"]
-        across = Window.partitionBy(*self.keys).orderBy("_block")
+        *keys, block = self.partition
+        across = Window.partitionBy(*keys).orderBy(block)
         earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-        outside, corrected = [], {}
+        outside, corrected = {}, {}
         for name, value in sums.items():
-            outside.append(F.sum(F.sum(value)).over(earlier).alias(f"_{name}_before"))
-            outside.append(F.sum(F.sum(value)).over(whole_group(across)).alias(f"_{name}_total"))
+            outside[f"_{name}_before"] = F.sum(F.sum(value)).over(earlier)
+            outside[f"_{name}_total"] = F.sum(F.sum(value)).over(whole_group(across))
             corrected[name] = F.col(name) + F.coalesce(f"_{name}_before", F.lit(0))
             corrected[f"{name}_total"] = F.col(f"_{name}_total")
         if neighbour is not None:
             place = F.struct(*self.order)
-            outside.append(F.lag(F.max_by(neighbour, place)).over(across).alias("_previous"))
-            outside.append(F.lead(F.min_by(neighbour, place)).over(across).alias("_following"))
+            outside["_previous"] = F.lag(F.max_by(neighbour, place)).over(across)
+            outside["_following"] = F.lead(F.min_by(neighbour, place)).over(across)
             corrected["previous"] = F.coalesce("previous", "_previous")
             corrected["following"] = F.coalesce("following", "_following")
-        summaries = blocks.groupBy(*block_keys).agg(*outside)
-        within = self._windowed(blocks, block_keys, sums, neighbour)
-        return within.join(summaries, block_keys).withColumns(corrected)
+        summaries = rows.groupBy(*self.partition).agg(
+            *(column.alias(name) for name, column in outside.items())
+        )
+        within = super().scan(rows, sums, neighbour)
+        return within.join(summaries, self.partition).withColumns(corrected).drop(*outside)
+
+
+def over_ordered_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    work: Callable[[DataFrame, OrderedGroups], DataFrame],
+    ruler: Column | None = None,
+) -> DataFrame:
+    """Apply ``work`` to the rows of the small groups and of the large ones, and unite the results.
+
+    This runs a small job at once to count the groups' rows. Large groups are cut at each value of
+    the leading order columns, which should be coarse, such as a day, and at equal steps of
+    ``ruler``: a number that never falls as the last order column rises, by default that column.
+    """
+    keys = list(keys)
+    ruler = F.col(order[-1]).cast("double") if ruler is None else ruler
+    cuts = F.least(F.ceil(F.count("*") / max_group_rows(rows)), F.lit(_MAX_CUTS))
+    extents = cuts.alias("_cuts"), F.min(ruler).alias("_low"), F.max(ruler).alias("_high")
+    large = rows.groupBy(*keys).agg(*extents).where(F.col("_cuts") > 1)
+    if large.isEmpty():
+        return _worked(rows, OrderedGroups(keys, order), work)
+    large = materialize(large, "large-groups")
+    if large.count() <= MAX_BROADCAST_GROUPS:
+        large = F.broadcast(large)
+    step = F.coalesce(F.width_bucket(ruler, "_low", "_high", "_cuts"), F.lit(0))
+    block = F.struct(*order[:-1], step.alias("step")).alias("_block")
+    blocks = rows.join(large, keys).select(*rows.columns, block)
+    whole = _worked(rows.join(large, keys, "anti"), OrderedGroups(keys, order), work)
+    cut = _worked(blocks, _CutGroups([*keys, "_block"], order), work)
+    return whole.unionByName(cut.drop("_block"))
+
+
+def _worked(rows: DataFrame, groups: OrderedGroups, work: Callable) -> DataFrame:
+    return work(rows.repartition(*groups.partition), groups)

@@ -38,12 +38,8 @@ def relative_errors(forecast_log: DataFrame, daily_bars: DataFrame) -> DataFrame
 
 
 def trade_returns(forecast_log: DataFrame, daily_bars: DataFrame) -> DataFrame:
-    """What each ticker earned by trading from open to close in the forecast's direction.
-
-    Forecasts issued after their day could not have been traded on, so they are left out.
-    """
-    timely = forecast_log.where(date_key(utc_date("issued_at")) <= F.col("date_numeric"))
-    days = newest_forecasts(timely).join(with_move(daily_bars), DAY_KEY)
+    """What each ticker earned by trading from open to close in the forecast's direction."""
+    days = _tradable_days(forecast_log, daily_bars)
     buy, sell = F.col("prediction") > F.col("open"), F.col("prediction") < F.col("open")
     earned = F.when(buy, F.col("move")).when(sell, -F.col("move")).otherwise(0.0)
     return days.groupBy("ticker").agg(
@@ -54,3 +50,23 @@ def trade_returns(forecast_log: DataFrame, daily_bars: DataFrame) -> DataFrame:
         F.sum(earned).alias("total_return"),
         F.sum("move").alias("always_buy_return"),
     )
+
+
+def skill_over_open(forecast_log: DataFrame, daily_bars: DataFrame) -> DataFrame:
+    """The share of the error of guessing the open that each ticker's forecasts remove.
+
+    Both are measured on the same days. Below zero, the forecasts did worse than no model.
+    """
+    days = _tradable_days(forecast_log, daily_bars)
+    errors = days.groupBy("ticker").agg(
+        F.count("*").alias("days"),
+        root_mean_square(F.col("prediction") - F.col("close")).alias("forecast_rmse"),
+        root_mean_square(F.col("open") - F.col("close")).alias("naive_rmse"),
+    )
+    return errors.withColumn("skill", 1 - F.try_divide("forecast_rmse", "naive_rmse"))
+
+
+def _tradable_days(forecast_log: DataFrame, daily_bars: DataFrame) -> DataFrame:
+    """Priced days with their newest forecast, leaving out forecasts issued after the day."""
+    timely = forecast_log.where(date_key(utc_date("issued_at")) <= F.col("date_numeric"))
+    return newest_forecasts(timely).join(with_move(daily_bars), DAY_KEY)

@@ -1,5 +1,7 @@
 """Checks on the feeds: faulty bars, missing days, disagreeing providers and lost messages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +17,16 @@ from tickerflow.functions.numeric import (
     any_of,
     finite_or_null,
     is_finite,
+    is_price,
     relative_change,
 )
+from tickerflow.operators.averages import by_day
 from tickerflow.operators.bars import with_bar_day
 from tickerflow.schemas import BAR_FIELDS, DAY_KEY, MESSAGE_KEY
 
 LATE_AFTER_DAYS = 7
+SPIKE_FACTOR = 1.5
+RETENTION_DAYS = (1, 7, 30, 90, 365)
 
 _PRICE_FIELDS = ("o", "h", "l", "c")
 
@@ -77,6 +83,50 @@ def reconcile_quotes(daily_quotes: DataFrame, daily_bars: DataFrame) -> DataFram
     )
 
 
+def price_spikes(daily: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """The days whose close lies a ``factor`` above, or below, both neighbouring closes.
+
+    One such tick stretches a min-max scaler over its whole split. A stock split is no spike, since
+    its new level holds. ``daily`` has one row per ticker and day.
+    """
+    neighbours = {
+        "previous_close": F.lag("close").over(by_day()),
+        "next_close": F.lead("close").over(by_day()),
+    }
+    days = daily.where(is_finite("close")).select(*DAY_KEY, "close").withColumns(neighbours)
+    close = F.col("close")
+    in_line = close.between(F.least(*neighbours) / factor, F.greatest(*neighbours) * factor)
+    return days.where(all_of(map(is_price, neighbours)) & ~in_line)
+
+
+def missed_revisions(versions: DataFrame, retentions: Sequence[int] = RETENTION_DAYS) -> DataFrame:
+    """For each retention period, how many revisions of a bar came after it had run out."""
+    delay = F.date_diff(utc_date("valid_from"), "date").alias("delay")
+    delays = versions.where(F.col("version") > 1).groupBy(delay).count()
+    missed = F.when(F.col("delay") > F.col("retention_days"), F.col("count")).otherwise(0)
+    totals = (
+        delays.withColumn("retention_days", F.explode(F.lit(list(retentions))))
+        .groupBy("retention_days")
+        .agg(F.sum("count").alias("revisions"), F.sum(missed).alias("missed"))
+    )
+    return totals.withColumn("missed_share", F.col("missed") / F.col("revisions"))
+
+
+def reconcile_topic(topic_days: DataFrame, feed_days: DataFrame) -> DataFrame:
+    """For each ticker, the days that only one of topic and feed has, or on which they disagree."""
+    topic, feed = F.col("topic"), F.col("feed")
+    paired = topic_days.select(*DAY_KEY, F.struct("close").alias("topic")).join(
+        feed_days.select(*DAY_KEY, F.struct("close").alias("feed")), DAY_KEY, "full"
+    )
+    return paired.groupBy("ticker").agg(
+        F.count_if(topic == feed).alias("agreeing"),
+        F.count_if(topic != feed).alias("differing"),
+        F.count_if(feed.isNull()).alias("topic_only"),
+        F.count_if(topic.isNull()).alias("feed_only"),
+        F.min(F.when(topic != feed, F.col("date_numeric"))).alias("first_difference"),
+    )
+
+
 def message_sizes(messages: DataFrame) -> DataFrame:
     """Deliveries without their bytes: whether each is ``keyless``, and its ``value_bytes``."""
     return messages.select(

@@ -50,8 +50,10 @@ def heavy_tickers(bars: DataFrame, share: float = 0.01, slack: float = 0.001) ->
     most = F.call_function(
         "approx_top_k", F.col("ticker"), F.lit(int(2 / threshold)), F.lit(TRACKED_TICKERS)
     )
-    months = bars.groupBy(_received_month()).agg(F.count("*").alias("month_rows"), most.alias("top"))
-    counted = months.select("month", F.inline("top").alias("ticker", "estimated_rows"), "month_rows")
+    month_rows = F.count("*").alias("month_rows")
+    months = bars.groupBy(_received_month()).agg(month_rows, most.alias("top"))
+    estimates = F.inline("top").alias("ticker", "estimated_rows")
+    counted = months.select("month", estimates, "month_rows")
     return counted.where(F.col("estimated_rows") >= F.col("month_rows") * threshold)
 
 

@@ -69,17 +69,20 @@ def search_hidden_size(
     """
     rows = read_history(spark, history)
     seen = split_history(rows).where(is_train() & (F.col("series_rows") >= MIN_SERIES_ROWS))
-    split = chronological_split(seen.withColumn("series_rows", F.col("train_rows")), VALIDATION_SIZE)
+    shortened = seen.withColumn("series_rows", F.col("train_rows"))
+    split = chronological_split(shortened, VALIDATION_SIZE)
     sized = training.sized_for(rows)
     fits = [
-        fit_close_models(split, replace(sized.share(size / sum(sizes)), hidden=size)) for size in sizes
+        fit_close_models(split, replace(sized.share(size / sum(sizes)), hidden=size))
+        for size in sizes
     ]
     candidates = materialize(reduce(DataFrame.unionByName, fits), "size-candidates")
     best_first = Window.partitionBy("ticker").orderBy("model_rmse", "hidden")
     errors = held_out_errors(split, candidates).drop("naive_rmse")
     judged = materialize(errors.withColumn("chosen", F.row_number().over(best_first) == 1), "sizes")
     _replace_models(candidates.join(judged.where("chosen"), ["ticker", "hidden"], "semi"), models)
-    return judged.withColumnsRenamed({"test_rows": "validation_rows", "model_rmse": "validation_rmse"})
+    renamed = {"test_rows": "validation_rows", "model_rmse": "validation_rmse"}
+    return judged.withColumnsRenamed(renamed)
 
 
 def train_sequences(

@@ -15,7 +15,6 @@ from tickerflow.models.scoring import RESET, score_close_models
 from tickerflow.models.training import Training, continue_training, fit_close_models
 from tickerflow.operators.evaluation import rmse_by_split
 from tickerflow.operators.features import is_train, split_history
-from tickerflow.operators.predictions import attach_latest_open, attach_predictions
 from tickerflow.plans.inputs import in_instalments, read_days_to_predict, read_history
 from tickerflow.plans.maintenance import merge_into_history
 from tickerflow.sources.parquet import ParquetTable
@@ -49,7 +48,8 @@ def fit_models(
     table = ParquetTable(spark, models, FITTED_MODELS)
     pending = read_history(spark, history).join(table.read_or_empty(), "ticker", "anti")
     sized = training.sized_for(pending)
-    parts = math.ceil(sized.tasks / TASKS_PER_CORE_AND_WRITE / spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    parts = math.ceil(sized.tasks / (cores * TASKS_PER_CORE_AND_WRITE))
     for rows in in_instalments(pending, parts):
         fitted = fit_close_models(split_history(rows), sized.share(1 / parts))
         table.append(registry.as_new_versions(fitted, table.read_or_empty()))
@@ -61,21 +61,23 @@ def forecast_from_saved(
 ) -> DataFrame:
     """Fill the prediction table from each ticker's current network and latest finite open.
 
-    Networks that cannot be run are listed at ``report``. Returns the written days with the
-    ``open`` and ``model_id`` behind each.
+    Each day also keeps the ``open`` and ``model_id`` behind its prediction. Networks that cannot
+    be run are listed at ``report``.
     """
     saved = read_table(spark, models, schemas.CLOSE_MODELS)
     overwrite_table(registry.unusable_models(saved), report)
-    current = registry.current_models(saved)
-    opens = read_history(spark, history).where(is_finite("open"))
-    days = read_days_to_predict(spark, predictions)
-    filled = attach_predictions(days, forecast_close(attach_latest_open(days, opens), current))
-    written = overwrite_table(filled.select(schemas.PREDICTION_COLUMNS), predictions)
-    model_ids = current.select("ticker", "model_id")
-    return attach_latest_open(written, opens).join(model_ids, "ticker", "left")
+    forecasts = forecast_close(
+        read_days_to_predict(spark, predictions),
+        read_history(spark, history).where(is_finite("open")),
+        registry.current_models(saved).select(registry.NETWORK_COLUMNS),
+    )
+    filled = forecasts.select(*schemas.PREDICTION_COLUMNS, "open", "model_id")
+    return overwrite_table(filled, predictions)
 
 
-def promote_models(spark: SparkSession, *, history: Location, models: str, current: str) -> DataFrame:
+def promote_models(
+    spark: SparkSession, *, history: Location, models: str, current: str
+) -> DataFrame:
     """Test every saved network on its ticker's test rows and store each ticker's best."""
     saved = registry.with_fault(read_table(spark, models, schemas.CLOSE_MODELS))
     networks = saved.where(F.col("fault").isNull()).select(registry.NETWORK_COLUMNS)
@@ -152,7 +154,7 @@ def retrain_degraded(
 
 
 def model_health(split: DataFrame, current: DataFrame, limits: Degradation) -> DataFrame:
-    """Each ticker's drift and price errors under its model, and the ``reason`` to retrain, if any."""
+    """Each ticker's drift and price errors under its model, and any ``reason`` to retrain."""
     networks = current.select(*registry.NETWORK_COLUMNS, F.col("scaler").alias("trained_on"))
     far = F.abs(scaled_open(scaler="trained_on")) > limits.drift_deviations
     earlier_rmse, recent_rmse = rmse_by_split(F.col("predicted") - F.col("close"))
@@ -175,4 +177,5 @@ def model_health(split: DataFrame, current: DataFrame, limits: Degradation) -> D
 
 
 def _price_errors(scored: DataFrame, by: str, name: str) -> DataFrame:
-    return scored.groupBy(by).agg(root_mean_square(F.col("predicted") - F.col("actual")).alias(name))
+    rmse = root_mean_square(F.col("predicted") - F.col("actual"))
+    return scored.groupBy(by).agg(rmse.alias(name))

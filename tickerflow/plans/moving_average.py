@@ -10,7 +10,7 @@ from tickerflow.operators.bars import last_bar_per_day
 from tickerflow.operators.responses import inspect_responses, quarantine_rows
 from tickerflow.sources.tables import Location, overwrite_table, read_table
 from tickerflow.sources.topics import Topic
-from tickerflow.workspace import cached
+from tickerflow.workspace import cached, materialize
 
 
 def moving_average(
@@ -26,9 +26,10 @@ def moving_average(
     watched = read_table(spark, watchlist, schemas.WATCHLIST)
     saved = read_table(spark, responses, schemas.BAR_RESPONSES).join(watched, "ticker", "semi")
     has_results = F.col("bar_count").isNotNull()
-    with cached(inspect_responses(saved).drop("bars")) as inspected:
-        overwrite_table(quarantine_rows(inspected.where(~has_results)), f"{quarantine}/responses")
-        topic.publish(messages.encode_response_messages(inspected.where(has_results)))
+    columns = ["response_id", "ticker", "status", "bar_count", "body"]
+    judged = materialize(inspect_responses(saved).select(columns), "judged-responses")
+    overwrite_table(quarantine_rows(judged.where(~has_results)), f"{quarantine}/responses")
+    topic.publish(messages.encode_response_messages(judged.where(has_results)))
     with cached(messages.inspect_messages(topic.read(spark))) as inspected:
         overwrite_table(messages.dead_letters(inspected), f"{quarantine}/messages")
         return overwrite_table(_first_message_averages(inspected), output)

@@ -9,8 +9,8 @@ from tickerflow.queries.common import daily_bars, daily_closes
 _SIDES = f"""{sql.CLOSES},
 sides AS (
     SELECT *, avg(close) OVER ({sql.BY_DAY}) AS cma,
-           CASE WHEN close > cma * (1 + 1e-9) THEN 'up' WHEN close < cma * (1 - 1e-9) THEN 'down' END
-               AS direction
+           CASE WHEN close > cma * (1 + 1e-9) THEN 'up'
+                WHEN close < cma * (1 - 1e-9) THEN 'down' END AS direction
     FROM closes)"""
 
 
@@ -35,8 +35,8 @@ def rolling_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 ROLLING_MOVING_AVERAGES_SQL = f"""
 WITH {sql.CLOSES}
 SELECT *,
-       CASE WHEN count(*) OVER days >= 20 THEN avg(close) OVER (days ROWS 19 PRECEDING) END AS ma_20,
-       CASE WHEN count(*) OVER days >= 50 THEN avg(close) OVER (days ROWS 49 PRECEDING) END AS ma_50,
+       if(count(*) OVER days >= 20, avg(close) OVER (days ROWS 19 PRECEDING), NULL) AS ma_20,
+       if(count(*) OVER days >= 50, avg(close) OVER (days ROWS 49 PRECEDING), NULL) AS ma_50,
        avg(close) OVER (days RANGE INTERVAL 29 DAY PRECEDING) AS ma_30_days
 FROM closes WINDOW days AS (PARTITION BY ticker ORDER BY {sql.DATE})
 """

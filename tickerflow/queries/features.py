@@ -30,7 +30,8 @@ _SCALED = """(date_numeric - date_mean) / coalesce(nullif(date_std, 0), 1) AS da
 def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last row of each ticker's history, from which a forecast starts."""
     stored = read_dataset(spark, data_dir, "price_history")
-    return history.latest_bar(stored).select(*stored.columns, history.from_quote().alias("from_quote"))
+    latest = history.latest_bar(stored)
+    return latest.select(*stored.columns, history.from_quote().alias("from_quote"))
 
 
 LATEST_BAR_SQL = f"""
@@ -158,7 +159,8 @@ train AS (
 shares AS (
     SELECT *, count_if(split = 'train') OVER below / count_if(split = 'train') OVER series
               - count_if(split = 'test') OVER below / count_if(split = 'test') OVER series AS apart
-    FROM splits WINDOW series AS (PARTITION BY ticker), below AS (PARTITION BY ticker ORDER BY open))
+    FROM splits
+    WINDOW series AS (PARTITION BY ticker), below AS (PARTITION BY ticker ORDER BY open))
 SELECT ticker,
        avg((open - mean) / deviation) FILTER (split = 'test' AND open_min < open_max) AS open_shift,
        avg((open NOT BETWEEN open_min AND open_max)::INTEGER) FILTER (split = 'test')

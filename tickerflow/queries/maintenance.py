@@ -99,7 +99,8 @@ earlier AS (
     SELECT * FROM bars WHERE epoch(received_at) < {int(LAST_REFRESH.timestamp())}
     QUALIFY bar_id = max(bar_id) OVER (PARTITION BY ticker, date)),
 stored AS (
-    SELECT ticker, date, bar_id AS old_bar_id, avg({sql.FINITE_CLOSE}) OVER ({sql.BY_DAY}) AS old_cma
+    SELECT ticker, date, bar_id AS old_bar_id,
+           avg({sql.FINITE_CLOSE}) OVER ({sql.BY_DAY}) AS old_cma
     FROM earlier)
 SELECT ticker, date, {sql.FINITE_CLOSE} AS close, old_cma,
        avg({sql.FINITE_CLOSE}) OVER ({sql.BY_DAY}) AS cma
@@ -125,7 +126,8 @@ ratios AS (
 SELECT row_id, ticker, date_numeric, factor, open / factor AS open, high / factor AS high,
        low / factor AS low, close / factor AS close, trading_volume * factor AS trading_volume
 FROM (SELECT *, coalesce((SELECT product(ratio) FROM ratios r
-                          WHERE r.ticker = p.ticker AND r.date_numeric > p.date_numeric), 1) AS factor
+                          WHERE r.ticker = p.ticker AND r.date_numeric > p.date_numeric), 1)
+                    AS factor
       FROM price_history p)
 """
 
@@ -140,10 +142,12 @@ WITH arrivals AS (
     SELECT DISTINCT *, {sql.day_of("t")} AS date, {{o: o, h: h, l: l, c: c, n: n, v: v}} AS bar
     FROM raw_bars WHERE t IS NOT NULL),
 flagged AS (
-    SELECT *, bar IS DISTINCT FROM lag(bar) OVER (PARTITION BY ticker, date ORDER BY bar_id) AS differs
+    SELECT *, bar IS DISTINCT FROM lag(bar) OVER (PARTITION BY ticker, date ORDER BY bar_id)
+                  AS differs
     FROM arrivals),
 numbered AS (
-    SELECT *, (count_if(differs) OVER (PARTITION BY ticker, date ORDER BY bar_id))::INTEGER AS version
+    SELECT *, (count_if(differs) OVER (PARTITION BY ticker, date ORDER BY bar_id))::INTEGER
+                  AS version
     FROM flagged)
 SELECT ticker, date, version, o, h, l, c, n, v, min(bar_id) AS from_bar_id,
        make_timestamp(epoch_us(arg_min(received_at, bar_id))) AS valid_from,
@@ -162,7 +166,8 @@ def history_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 HISTORY_RELOAD_DIFF_SQL = f"""
 WITH {sql.WINNERS},
 stored AS (
-    SELECT * FROM price_history QUALIFY row_id = max(row_id) OVER (PARTITION BY ticker, date_numeric))
+    SELECT * FROM price_history
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY ticker, date_numeric))
 SELECT ticker, date_numeric,
        CASE WHEN row_id IS NULL THEN 'added' WHEN bar_id IS NULL THEN 'removed' ELSE 'changed' END
            AS change,

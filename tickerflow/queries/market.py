@@ -61,8 +61,8 @@ def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_TOP_MOVERS_SQL = f"""
 WITH {sql.MOVES}
 SELECT date_numeric, CASE WHEN move > 0 THEN 'gain' ELSE 'loss' END AS side,
-       (row_number() OVER (PARTITION BY date_numeric, side ORDER BY abs(move) DESC, ticker))::INTEGER
-           AS rank,
+       CAST(row_number() OVER (PARTITION BY date_numeric, side ORDER BY abs(move) DESC, ticker)
+            AS INTEGER) AS rank,
        ticker, open, close, move
 FROM moves WHERE move <> 0 QUALIFY rank <= 10
 """

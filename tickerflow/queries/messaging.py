@@ -89,7 +89,7 @@ FROM message_bars WHERE arrival = 1 GROUP BY ticker, date, msg_partition, msg_of
 
 
 def moving_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The watched tickers' responses, sent through a topic and averaged from their first message."""
+    """Each watched ticker's responses, sent through a topic and averaged from the first message."""
     folder = scratch_folder(spark, "moving-average")
     written = moving_average.moving_average(
         spark,

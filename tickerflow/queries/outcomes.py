@@ -8,6 +8,15 @@ from tickerflow.queries import sql
 from tickerflow.queries.common import daily_bars
 from tickerflow.sources.tables import read_dataset
 
+_TRADES = f"""{sql.WINNERS},
+timely AS (
+    SELECT ticker, date_numeric, arg_max(prediction, forecast_id) AS prediction FROM forecast_log
+    WHERE isfinite(prediction) AND {sql.day_of("epoch_ms(issued_at)")} <= {sql.DATE} GROUP BY ALL),
+trades AS (
+    SELECT *, sign(prediction - open) AS side, close / open - 1 AS move
+    FROM timely JOIN winners USING (ticker, date_numeric)
+    WHERE isfinite(open) AND isfinite(close) AND open > 0 AND close > 0)"""
+
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged forecasts against the closes that came true, per ticker and month."""
@@ -35,14 +44,7 @@ def forecast_trade_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FORECAST_TRADE_RETURNS_SQL = f"""
-WITH {sql.WINNERS},
-timely AS (
-    SELECT ticker, date_numeric, arg_max(prediction, forecast_id) AS prediction FROM forecast_log
-    WHERE isfinite(prediction) AND {sql.day_of("epoch_ms(issued_at)")} <= {sql.DATE} GROUP BY ALL),
-trades AS (
-    SELECT ticker, sign(prediction - open) AS side, close / open - 1 AS move
-    FROM timely JOIN winners USING (ticker, date_numeric)
-    WHERE isfinite(open) AND isfinite(close) AND open > 0 AND close > 0)
+WITH {_TRADES}
 SELECT ticker, count(*) FILTER (side = 1) AS buys, count(*) FILTER (side = -1) AS sells,
        count(*) FILTER (side = 0) AS holds, count(*) FILTER (side * move > 0) AS wins,
        sum(side * move) AS total_return, sum(move) AS always_buy_return
@@ -50,6 +52,21 @@ FROM trades GROUP BY ticker
 """
 
 
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each ticker's logged forecasts beat guessing that the close equals the open."""
+    log = read_dataset(spark, data_dir, "forecast_log")
+    return outcomes.skill_over_open(log, daily_bars(spark, data_dir))
+
+
+FORECAST_SKILL_SQL = f"""
+WITH {_TRADES}
+SELECT ticker, count(*) AS days, sqrt(avg((prediction - close) ** 2)) AS forecast_rmse,
+       sqrt(avg((open - close) ** 2)) AS naive_rmse,
+       1 - forecast_rmse / nullif(naive_rmse, 0) AS skill
+FROM trades GROUP BY ticker
+"""
+
+
 def approx_forecast_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each ticker's band of relative errors, to put around its next prediction."""
     log = read_dataset(spark, data_dir, "forecast_log")

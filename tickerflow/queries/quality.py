@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.operators import quality, sketches
+from tickerflow.operators.bars import bar_versions
+from tickerflow.operators.history import last_row_per_day
+from tickerflow.operators.messages import inspect_messages, latest_closes
 from tickerflow.operators.quotes import last_quote_per_day
 from tickerflow.queries import sql
-from tickerflow.queries.common import daily_bars
+from tickerflow.queries.common import KEYLESS_TICKER, daily_bars
+from tickerflow.queries.maintenance import BAR_VERSION_HISTORY_SQL
 from tickerflow.sources.tables import read_dataset
 
 
@@ -88,6 +92,56 @@ FROM messages GROUP BY msg_partition
 """
 
 
+def topic_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the topic's consumers end up with the same daily closes as the feed's."""
+    inspected = inspect_messages(read_dataset(spark, data_dir, "bar_messages"), KEYLESS_TICKER)
+    return quality.reconcile_topic(latest_closes(inspected), daily_bars(spark, data_dir))
+
+
+TOPIC_FEED_RECONCILIATION_SQL = f"""
+WITH {sql.WINNERS}, {sql.MESSAGE_BARS},
+consumed AS (SELECT ticker, date, arg_max(c, (arrival, pos)) AS c FROM message_bars GROUP BY ALL)
+SELECT ticker, count(*) FILTER (c = close) AS agreeing, count(*) FILTER (differs) AS differing,
+       count(*) FILTER (bar_id IS NULL) AS topic_only, count(*) FILTER (c IS NULL) AS feed_only,
+       min(date_numeric) FILTER (differs) AS first_difference
+FROM (SELECT *, bar_id IS NOT NULL AND c IS NOT NULL AND c IS DISTINCT FROM close AS differs
+      FROM consumed FULL JOIN winners USING (ticker, date))
+GROUP BY ticker
+"""
+
+
+def history_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single bad ticks in the history that would distort a model's scaler."""
+    return quality.price_spikes(last_row_per_day(read_dataset(spark, data_dir, "price_history")))
+
+
+HISTORY_PRICE_SPIKES_SQL = f"""
+WITH days AS (
+    SELECT ticker, date_numeric, close FROM price_history
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY ticker, date_numeric))
+SELECT *, lag(close) OVER ({sql.BY_DAY}) AS previous_close,
+       lead(close) OVER ({sql.BY_DAY}) AS next_close
+FROM days WHERE isfinite(close)
+QUALIFY previous_close > 0 AND next_close > 0
+    AND (close > greatest(previous_close, next_close) * 1.5
+         OR close < least(previous_close, next_close) / 1.5)
+"""
+
+
+def retention_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the feed's revisions each retention period would miss, to choose one."""
+    return quality.missed_revisions(bar_versions(read_dataset(spark, data_dir, "raw_bars")))
+
+
+RETENTION_TRADEOFF_SQL = f"""
+SELECT retention_days, count(*) AS revisions,
+       count(*) FILTER (valid_from::DATE - date > retention_days) AS missed,
+       missed / revisions AS missed_share
+FROM (SELECT *, unnest([1, 7, 30, 90, 365]) AS retention_days FROM ({BAR_VERSION_HISTORY_SQL}))
+WHERE version > 1 GROUP BY retention_days
+"""
+
+
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the tickers and ticker-days that the feed delivers each month, and so far."""
     return sketches.feed_coverage(read_dataset(spark, data_dir, "raw_bars"))

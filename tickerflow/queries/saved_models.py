@@ -102,7 +102,8 @@ errors AS (
     SELECT model_id, ticker, sqrt(avg((predicted - close) ** 2)) AS test_rmse
     FROM ({sql.zero_state_outputs("tests", "row_id, ticker, close")}) GROUP BY ALL),
 tied AS (
-    SELECT * FROM errors QUALIFY test_rmse <= min(test_rmse) OVER (PARTITION BY ticker) * (1 + 1e-12))
+    SELECT * FROM errors
+    QUALIFY test_rmse <= min(test_rmse) OVER (PARTITION BY ticker) * (1 + 1e-12))
 SELECT model_id, ticker, test_rmse,
        CASE WHEN model_id NOT IN (SELECT model_id FROM usable) THEN 'broken'
             WHEN test_rmse IS NULL THEN 'untested'

@@ -82,7 +82,8 @@ WITH {sql.MESSAGE_BARS},
 timely AS (
     SELECT * FROM message_bars
     QUALIFY date + 30 >= coalesce(max(date) OVER (
-        PARTITION BY ticker ORDER BY arrival RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), date))
+        PARTITION BY ticker ORDER BY arrival
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), date))
 SELECT *, avg(close) OVER (PARTITION BY ticker ORDER BY date) AS cma
 FROM (SELECT ticker, date, arg_max(c, (arrival, pos)) AS close FROM timely GROUP BY ALL)
 """
@@ -125,7 +126,8 @@ def stream_quote_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_QUOTE_FORECAST_SQL = f"""
 WITH {sql.QUOTES}, {sql.MODELS},
 days AS (
-    SELECT ticker, date_numeric, max(quote_id) AS quote_id, arg_max(open, quote_id) AS open, model_id
+    SELECT ticker, date_numeric, max(quote_id) AS quote_id, arg_max(open, quote_id) AS open,
+           model_id
     FROM quotes LEFT JOIN newest USING (ticker) WHERE isfinite(open) GROUP BY ALL)
 SELECT days.*, predicted AS prediction
 FROM days LEFT JOIN ({sql.zero_state_outputs("days", "quote_id")}) USING (quote_id)

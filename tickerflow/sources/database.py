@@ -1,4 +1,4 @@
-"""History and prediction tables in a relational database, read and written in parallel over JDBC."""
+"""Tables in a relational database, read and written in parallel over JDBC."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field

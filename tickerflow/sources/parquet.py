@@ -70,7 +70,7 @@ class ParquetTable:
         return self._commit(rows, "append")
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Let ``rows``, unique on ``key``, replace those with the same key. Only they are written."""
+        """Write only ``rows``, unique on ``key``, and let them replace those with the same key."""
         return self._commit(rows, "upsert", *key)
 
     def replace_range(self, rows: DataFrame, column: str, first: int, last: int) -> DataFrame:

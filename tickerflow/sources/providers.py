@@ -1,12 +1,14 @@
 """Price providers. Requests are a table, and the executors fetch the answers in parallel."""
 
 import http.client
+import importlib
+import json
 import logging
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -22,6 +24,7 @@ from tickerflow.sources.tables import read_table
 BAR_REQUEST = "/v2/aggs/ticker/%s/range/1/day/%s/%s?adjusted=true&sort=asc"
 QUOTE_REQUEST = "/quotes/%s/history?period=1d"
 KEY_PARAMETER = "apiKey"
+QUOTE_PACKAGE = "yfinance"
 
 # The quote provider's field names, and the columns and types they become.
 QUOTE_FIELDS = {
@@ -57,16 +60,7 @@ class WebProvider:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Add the ``body`` that answers each ``request``; null if none came."""
-
-        def fetch_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, len(batch), _ANSWERS_PER_BATCH):
-                    part = batch.slice(start, _ANSWERS_PER_BATCH)
-                    bodies = [self.fetch(request) for request in part["request"].to_pylist()]
-                    yield part.append_column("body", pa.array(bodies, pa.string()))
-
-        schema = requests.withColumn("body", F.lit(None).cast("string")).schema
-        return requests.repartition(self.connections).mapInArrow(fetch_all, schema)
+        return _fetched(requests, "request", self.fetch, self.connections)
 
     def url(self, request: str) -> str:
         """The full address of a request. The access key is added only here, and never stored."""
@@ -79,11 +73,12 @@ class WebProvider:
 
     def fetch(self, request: str) -> str | None:
         """Ask, with growing pauses after passing faults. A failure gives None and never raises."""
+        url = self.url(request)
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
             try:
-                with urllib.request.urlopen(self.url(request), timeout=self.timeout_seconds) as reply:
+                with urllib.request.urlopen(url, timeout=self.timeout_seconds) as reply:
                     return reply.read().decode("utf-8", "replace")
             except (OSError, http.client.HTTPException) as error:
                 _log.info("No answer to %s: %s", request, type(error).__name__)
@@ -110,13 +105,35 @@ class SavedProvider:
         return requests.join(newest, "ticker", "left")
 
 
-Provider = WebProvider | SavedProvider
+@dataclass(frozen=True)
+class QuotePackage:
+    """Quotes through the optional ``yfinance`` package, which the executors must have."""
+
+    connections: int = 8
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Add each ticker's current day as a JSON ``body``; null if there is none."""
+        return _fetched(requests, "ticker", self.fetch, self.connections)
+
+    def fetch(self, ticker: str) -> str | None:
+        """One ticker's answer. Only a missing package raises."""
+        package = importlib.import_module(QUOTE_PACKAGE)
+        try:
+            days = package.Ticker(ticker).history(period="1d").to_dict("index")
+        except Exception as error:
+            _log.info("No quote for %s: %s", ticker, type(error).__name__)
+            return None
+        return json.dumps([{"Date": day.isoformat(), **values} for day, values in days.items()])
+
+
+Provider = WebProvider | SavedProvider | QuotePackage
 
 
 def open_provider(address: str, access_key: str | None = None) -> Provider:
-    """The provider at an address; anything but a web address is a table of saved responses."""
-    is_web = address.startswith(("http://", "https://"))
-    return WebProvider(address, access_key) if is_web else SavedProvider(address)
+    """The provider at a web address, the quote package by its name, or else saved responses."""
+    if address.startswith(("http://", "https://")):
+        return WebProvider(address, access_key)
+    return QuotePackage() if address == QUOTE_PACKAGE else SavedProvider(address)
 
 
 def bar_requests(watchlist: DataFrame) -> DataFrame:
@@ -149,3 +166,17 @@ def read_latest_quotes(watchlist: DataFrame, provider: Provider) -> DataFrame:
     quotes = F.inline(F.from_json("body", f"array<struct<{fields}>>"))
     columns = [column for column, _ in QUOTE_FIELDS.values()]
     return provider.answer(requests).select("ticker", quotes.alias(*columns))
+
+
+def _fetched(
+    requests: DataFrame, column: str, fetch: Callable[[str], str | None], connections: int
+) -> DataFrame:
+    def fetch_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _ANSWERS_PER_BATCH):
+                part = batch.slice(start, _ANSWERS_PER_BATCH)
+                bodies = [fetch(value) for value in part[column].to_pylist()]
+                yield part.append_column("body", pa.array(bodies, pa.string()))
+
+    schema = requests.withColumn("body", F.lit(None).cast("string")).schema
+    return requests.repartition(connections).mapInArrow(fetch_all, schema)

@@ -55,7 +55,9 @@ class FolderTopic:
             "msg_value",
         )
         if files.exists(spark, self.location):
-            records = records.join(self.read(spark), "msg_offset", "anti")
+            lowest = messages.agg(F.min("message_id")).first()[0]
+            recent = self.read(spark).where(F.col("msg_offset") >= F.lit(lowest))
+            records = records.join(recent, "msg_offset", "anti")
         records.write.mode("append").parquet(self.location)
 
     def _own(self, messages: DataFrame) -> DataFrame:

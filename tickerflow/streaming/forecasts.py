@@ -1,6 +1,6 @@
 """Forecasting on streams: from each new quote, against each new bar, and learning from it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,12 +39,8 @@ def stream_quote_forecast(
 
     def forecast(batch: DataFrame) -> None:
         saved = read_table(batch.sparkSession, models, schemas.CLOSE_MODELS)
-        networks = current_models(saved).select(NETWORK_COLUMNS)
-        with cached(batch) as days:
-            scored = score_days(days, networks).select(
-                *DAY_KEY, "model_id", F.col("predicted").alias("prediction")
-            )
-            upsert(days.join(scored, DAY_KEY, "left"), output, DAY_KEY)
+        scored = score_days(batch, current_models(saved).select(NETWORK_COLUMNS))
+        upsert(scored.select(*batch.columns, "model_id", "prediction"), output, DAY_KEY)
 
     opens = last_quote_per_day(quotes.where(is_finite("open")))
     return [runner.each_batch("forecasts", opens.select(*DAY_KEY, "quote_id", "open"), forecast)]
@@ -63,8 +59,7 @@ def stream_forecast_outcomes(
     def match(batch: DataFrame) -> None:
         close_table = ParquetTable(batch.sparkSession, closes, CLOSES)
         outcome_table = ParquetTable(batch.sparkSession, output, OUTCOMES)
-        # The calendar bounds this list, and it lets the scans skip the files of all other days.
-        in_batch = F.col("date_numeric").isin(batch.agg(F.collect_set("date_numeric")).first()[0])
+        in_batch = _on_days_of(batch)
         arrived = batch.where(F.col("bar_id").isNotNull()).select(_CLOSE_COLUMNS)
         touched = batch.select(*DAY_KEY).distinct()
         known = close_table.read_or_empty().where(in_batch).join(touched, DAY_KEY, "semi")
@@ -73,7 +68,8 @@ def stream_forecast_outcomes(
         earlier = outcome_table.read_or_empty().where(in_batch).join(days, DAY_KEY, "semi")
         due = batch.select(_FORECAST_COLUMNS).unionByName(earlier.select(_FORECAST_COLUMNS))
         outcomes = with_outcome(distinct_forecasts(due), days)
-        outcome_table.upsert(outcomes.select(*_FORECAST_COLUMNS, "actual", "error"), ["forecast_id"])
+        restated = outcomes.select(*_FORECAST_COLUMNS, "actual", "error")
+        outcome_table.upsert(restated, ["forecast_id"])
 
     events = forecasts.select(_FORECAST_COLUMNS).unionByName(
         normalize_bars(bars).select(_CLOSE_COLUMNS), allowMissingColumns=True
@@ -107,8 +103,8 @@ def stream_online_training(
         with cached(distinct_bars(unseen)) as rows:
             reached = rows.groupBy("ticker").agg(F.max("bar_id").alias("last_bar_id"))
             advanced = current.drop("last_bar_id").join(reached, "ticker")
-            trained = continue_training(order_series(rows, ["bar_id"]), advanced, Training(epochs=1))
-            table.upsert(trained, ["ticker"])
+            ordered = order_series(rows, ["bar_id"])
+            table.upsert(continue_training(ordered, advanced, Training(epochs=1)), ["ticker"])
 
     examples = normalize_bars(bars).where(is_finite("open") & is_finite("close"))
     columns = ["bar_id", *DAY_KEY, "open", "close", "received_at"]
@@ -119,3 +115,9 @@ def online_errors(learning_models: DataFrame) -> DataFrame:
     """For each network that has learned: its error on bars that it had not yet seen."""
     rmse = F.sqrt(F.col("squared_error") / F.col("updates")).alias("rmse")
     return learning_models.where(F.col("updates") > 0).select("ticker", "model_id", "updates", rmse)
+
+
+def _on_days_of(batch: DataFrame) -> Column:
+    """A filter that lets scans skip the files of all other days. The calendar bounds its list."""
+    days = batch.agg(F.collect_set("date_numeric")).first()[0]
+    return F.expr(f"date_numeric IN ({', '.join(map(str, days)) or 'NULL'})")

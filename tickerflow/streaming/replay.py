@@ -12,7 +12,10 @@ from tickerflow.sources import files
 from tickerflow.streaming.runner import Runner, await_all
 
 MIN_BATCHES = 3
-ROWS_PER_BATCH = 5_000_000
+# This bounds a micro-batch, and with it what one key can bring to a stateful task at a time.
+MAX_BATCH_ROWS = 10_000_000
+
+_MIN_FILE_ROWS = 5_000
 
 
 class Log(NamedTuple):
@@ -23,7 +26,10 @@ class Log(NamedTuple):
 
 
 def replay(
-    start: Callable[..., Sequence[StreamingQuery]], folder: str, *logs: Log, batches: int = MIN_BATCHES
+    start: Callable[..., Sequence[StreamingQuery]],
+    folder: str,
+    *logs: Log,
+    batches: int = MIN_BATCHES,
 ) -> None:
     """Feed all rows of the logs, unchanged and in order, to ``start(*streams, runner=...)``.
 
@@ -33,15 +39,23 @@ def replay(
     spark = logs[0].rows.sparkSession
     streams, releases = [], []
     for number, log in enumerate(logs):
-        waiting, released = f"{folder}/waiting/{number}", f"{folder}/released/{number}"
-        count = max(batches, math.ceil(log.rows.count() / ROWS_PER_BATCH))
-        ranges = log.rows.repartitionByRange(count, *log.arrival)
-        ranges.write.option("maxRecordsPerFile", 0).parquet(waiting)
-        parts = [name for name in files.child_names(spark, waiting) if name.startswith("part-")]
-        releases.append([(f"{waiting}/{part}", f"{released}/{part}") for part in parts])
+        releases.append(_write_ranges(log, f"{folder}/waiting/{number}", batches))
+        released = f"{folder}/released/{number}"
         files.make_folder(spark, released)
         streams.append(spark.readStream.schema(log.rows.schema).parquet(released))
-    for release in zip_longest(*releases):
-        for source, target in filter(None, release):
-            files.move(spark, source, target)
+    for release in zip_longest(*releases, fillvalue=[]):
+        for part in (f"{number}/{name}" for number, names in enumerate(release) for name in names):
+            files.move(spark, f"{folder}/waiting/{part}", f"{folder}/released/{part}")
         await_all(start(*streams, runner=Runner(f"{folder}/checkpoint")))
+
+
+def _write_ranges(log: Log, folder: str, min_batches: int) -> list[list[str]]:
+    """Write a log as files whose names sort by arrival, and return the names of each batch."""
+    spark, rows = log.rows.sparkSession, log.rows.count()
+    batches = max(min_batches, math.ceil(rows / MAX_BATCH_ROWS))
+    width = min(rows // batches // _MIN_FILE_ROWS + 1, spark.sparkContext.defaultParallelism)
+    ranges = log.rows.repartitionByRange(batches * width, *log.arrival)
+    ranges.write.option("maxRecordsPerFile", 0).parquet(folder)
+    parts = [name for name in files.child_names(spark, folder) if name.startswith("part-")]
+    parts.sort(key=lambda name: int(name.split("-")[1]))
+    return [parts[first : first + width] for first in range(0, len(parts), width)]

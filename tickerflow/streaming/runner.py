@@ -38,7 +38,9 @@ class Runner:
         """Keep a table current with a stream whose batches are unique on ``key``."""
         return self.each_batch(name, rows, lambda batch: upsert(batch, table, key))
 
-    def set_aside(self, name: str, rows: DataFrame, table: str, key: Sequence[str]) -> StreamingQuery:
+    def set_aside(
+        self, name: str, rows: DataFrame, table: str, key: Sequence[str]
+    ) -> StreamingQuery:
         """Keep each of a stream's rejected rows once, however often it is delivered."""
         return self.each_batch(
             name, rows, lambda batch: upsert(batch.dropDuplicates(list(key)), table, key)

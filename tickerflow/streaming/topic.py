@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.operators import messages as codec
-from tickerflow.operators.bars import last_bar_per_day
 from tickerflow.operators.quality import message_sizes
 from tickerflow.operators.responses import inspect_responses, is_accepted, quarantine_rows
 from tickerflow.schemas import MESSAGE_KEY
@@ -39,11 +38,10 @@ def stream_daily_close(
 ) -> list[StreamingQuery]:
     """Keep the latest-arriving close of each ticker and day, and the messages that were skipped."""
     inspected = codec.inspect_messages(messages, default_ticker)
-    bars = codec.decode_bar_messages(codec.usable_messages(inspected))
-    closes = last_bar_per_day(bars.select("ticker", *codec.BAR_ORDER, "c", "t"), codec.BAR_ORDER)
     key = ["ticker", "date"]
+    closes = codec.latest_closes(inspected).select(*key, "close", *MESSAGE_KEY)
     return [
-        runner.upsert("closes", closes.select(*key, "close", *MESSAGE_KEY), output, key),
+        runner.upsert("closes", closes, output, key),
         runner.set_aside("skipped", codec.skipped_messages(inspected), dead_letters, MESSAGE_KEY),
     ]
 
