@@ -16,37 +16,39 @@ from tickerflow.queries import sql, streams
 from tickerflow.queries.common import KEYLESS_TICKER
 from tickerflow.sources.parquet import ParquetTable
 from tickerflow.sources.tables import dataset_path, read_dataset, read_table
-from tickerflow.sources.topics import FolderTopic
+from tickerflow.sources.topics import FolderTopic, stream_folder
 from tickerflow.streaming import averages, forecasts, history, topic
 from tickerflow.streaming.replay import Log, replay
-from tickerflow.streaming.runner import Runner, await_all
+from tickerflow.streaming.runner import Sink, run_streams
 
 
-class CrashingRunner(Runner):
+def crashing(sink: Sink) -> Sink:
     """Fails after a batch's writes and before its checkpoint, the worst moment for a stop."""
 
-    def each_batch(self, name, rows, handle):
-        def handle_and_crash(batch):
-            handle(batch)
-            raise RuntimeError("made-up crash")
+    def handle_and_crash(batch):
+        sink.handle(batch)
+        raise RuntimeError("made-up crash")
 
-        return super().each_batch(name, rows, handle_and_crash)
+    return sink._replace(handle=handle_and_crash)
 
 
 def run_with_a_crash(spark, folder: Path, job, *parts: list) -> None:
     """Run a job on each input's first part, crash it on the second, and restart it."""
+    inputs = {f"{folder}/input{number}": part for number, part in enumerate(parts)}
 
-    def land(step: int) -> list:
-        for number, part in enumerate(parts):
-            part[step].write.mode("append").parquet(f"{folder}/in/{number}")
-        reader = spark.readStream
-        return [reader.schema(p[0].schema).parquet(f"{folder}/in/{n}") for n, p in enumerate(parts)]
+    def land(step: int) -> None:
+        for location, part in inputs.items():
+            part[step].write.mode("append").parquet(location)
 
-    await_all(job(*land(0), runner=Runner(f"{folder}/checkpoint")))
-    inputs = land(1)
+    def sinks() -> list[Sink]:
+        return job(*(stream_folder(spark, place, part[0].schema) for place, part in inputs.items()))
+
+    land(0)
+    run_streams(sinks(), f"{folder}/checkpoint")
+    land(1)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        await_all(job(*inputs, runner=CrashingRunner(f"{folder}/checkpoint")))
-    await_all(job(*inputs, runner=Runner(f"{folder}/checkpoint")))
+        run_streams(list(map(crashing, sinks())), f"{folder}/checkpoint", interval="1 second")
+    run_streams(sinks(), f"{folder}/checkpoint")
 
 
 def shuffled_and_overlapping(rows) -> list:
@@ -191,8 +193,8 @@ def test_frozen_days_still_count_but_take_no_room(spark, tmp_path):
 def test_a_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
     batches = []
 
-    def job(stream, runner):
-        return [runner.each_batch("ids", stream, lambda batch: batches.append(tuples(batch)))]
+    def job(stream):
+        return [Sink("ids", stream, lambda batch: batches.append(tuples(batch)))]
 
     replay(job, str(tmp_path), Log(spark.range(100).repartition(5), ["id"]), batches=4)
     assert len(batches) == 4

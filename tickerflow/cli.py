@@ -32,7 +32,7 @@ from tickerflow.sources.providers import Provider, open_provider
 from tickerflow.sources.tables import Location, overwrite_table
 from tickerflow.sources.topics import Topic, open_topic, stream_folder
 from tickerflow.streaming import averages, forecasts, history, topic
-from tickerflow.streaming.runner import await_all
+from tickerflow.streaming.runner import Sink, run_streams
 
 JOBS = [
     fetch.fetch_daily_bars,
@@ -91,8 +91,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = options.job(**arguments)
     if isinstance(result, close_forecast.ForecastRun):
         result = result.report()
-    if isinstance(result, list):
-        await_all(result)
+    if _is_streaming(options.job):
+        run_streams(result, options.checkpoint, options.interval)
     elif result is not None and options.result:
         overwrite_table(result, _location(options.result, options))
     elif result is not None:
@@ -111,12 +111,20 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for name, parameter in _parameters(job):
             _add_options(command, name, parameter.annotation, parameter.default)
-        command.add_argument("--result", help="table for the job's result; otherwise it is shown")
-        command.add_argument("--database-url", help="JDBC address of the db: tables")
-        command.add_argument("--database-user")
+        if _is_streaming(job):
+            command.add_argument("--checkpoint", required=True)
+            command.add_argument("--interval", help="keep running, and look for input this often")
+        else:
+            command.add_argument("--result", help="table for the result; otherwise it is shown")
+            command.add_argument("--database-url", help="JDBC address of the db: tables")
+            command.add_argument("--database-user")
     return parser
 
 
+def _is_streaming(job: Callable) -> bool:
+    return inspect.signature(job).return_annotation == list[Sink]
+
+
 def _parameters(function: Callable):
     return inspect.signature(function).parameters.items()
 

@@ -22,10 +22,14 @@ def is_train() -> Column:
     return F.col("split") == "train"
 
 
+def is_usable() -> Column:
+    """Whether a model can learn from a row."""
+    return is_finite("open") & is_finite("close")
+
+
 def select_features(history: DataFrame) -> DataFrame:
-    """The rows a model can learn from: date and open are its features, the close its target."""
-    usable = history.where(is_finite("open") & is_finite("close"))
-    return usable.select("row_id", "ticker", "date_numeric", "open", "close")
+    """The usable rows: date and open are a model's features, and the close is its target."""
+    return history.where(is_usable()).select("row_id", "ticker", "date_numeric", "open", "close")
 
 
 def order_series(rows: DataFrame, order: Sequence[str] = tuple(SERIES_ORDER)) -> DataFrame:
@@ -39,10 +43,14 @@ def order_series(rows: DataFrame, order: Sequence[str] = tuple(SERIES_ORDER)) ->
 
 def chronological_split(ordered: DataFrame, test_size: float = TEST_SIZE) -> DataFrame:
     """Add ``split``: the last ``ceil(test_size * n)`` rows of a series are test, the rest train."""
+    return split_after(ordered, train_row_count(F.col("series_rows"), test_size))
+
+
+def train_row_count(series_rows: Column, test_size: float) -> Column:
+    """How many rows of a series of that length are train rows."""
     if not 0 < test_size < 1:
         raise ValueError("The test size must lie strictly between 0 and 1.")
-    train_rows = F.col("series_rows") - F.ceil(F.col("series_rows") * test_size)
-    return split_after(ordered, train_rows)
+    return series_rows - F.ceil(series_rows * test_size)
 
 
 def split_after(ordered: DataFrame, train_rows: Column) -> DataFrame:

@@ -6,6 +6,10 @@ SUGGESTED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting the Python call site of every expression costs more than most plans take to analyze.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every start of a stream compiles its code anew and launches its own Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Split a hot ticker's side of a join even where that takes one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

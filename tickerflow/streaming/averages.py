@@ -11,13 +11,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickerflow.functions.numeric import finite_or_null
 from tickerflow.operators import messages as codec
 from tickerflow.operators.bars import with_bar_day
-from tickerflow.streaming.runner import Runner
+from tickerflow.streaming.runner import Sink, table_sink
 
 _STATE = "frozen_sum double, frozen_count bigint, open_days binary"
 _OUTPUT = "ticker string, day int, close double, cma double"
@@ -38,10 +37,9 @@ def stream_moving_average(
     messages: DataFrame,
     *,
     output: str,
-    runner: Runner,
     default_ticker: str | None = None,
     retention_days: int | None = None,
-) -> list[StreamingQuery]:
+) -> list[Sink]:
     """Keep each ticker's closes and averages, rewriting them from the earliest changed day on.
 
     Without ``retention_days`` no bar is too late and messages may be read in any order. With it,
@@ -64,7 +62,7 @@ def stream_moving_average(
         partial(_advance, retention_days), _OUTPUT, _STATE, "update", GroupStateTimeout.NoTimeout
     )
     rows = changed.select("ticker", F.date_from_unix_date("day").alias("date"), "close", "cma")
-    return [runner.upsert("averages", rows, output, ["ticker", "date"])]
+    return [table_sink("averages", rows, output, ["ticker", "date"])]
 
 
 def _thin_out(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow import schemas
 from tickerflow.functions.numeric import is_finite
@@ -10,7 +9,7 @@ from tickerflow.models.registry import NETWORK_COLUMNS, current_models
 from tickerflow.models.scoring import score_days
 from tickerflow.models.training import Training, continue_training
 from tickerflow.operators.bars import distinct_bars, normalize_bars
-from tickerflow.operators.features import order_series
+from tickerflow.operators.features import is_usable, order_series
 from tickerflow.operators.keyed import latest_per_key
 from tickerflow.operators.outcomes import with_outcome
 from tickerflow.operators.predictions import distinct_forecasts
@@ -18,7 +17,7 @@ from tickerflow.operators.quotes import last_quote_per_day
 from tickerflow.schemas import DAY_KEY
 from tickerflow.sources.parquet import ParquetTable
 from tickerflow.sources.tables import read_table
-from tickerflow.streaming.runner import Runner, upsert
+from tickerflow.streaming.runner import Sink, upsert
 from tickerflow.workspace import cached
 
 CLOSES = f"{schemas.DAYS}, bar_id bigint, close double"
@@ -32,9 +31,7 @@ _CLOSE_COLUMNS = [*DAY_KEY, "bar_id", "close"]
 _FORECAST_COLUMNS = ["forecast_id", *DAY_KEY, "prediction"]
 
 
-def stream_quote_forecast(
-    quotes: DataFrame, *, models: str, output: str, runner: Runner
-) -> list[StreamingQuery]:
+def stream_quote_forecast(quotes: DataFrame, *, models: str, output: str) -> list[Sink]:
     """Keep a forecast of each day's close from its latest quoted open and the current network."""
 
     def forecast(batch: DataFrame) -> None:
@@ -43,12 +40,12 @@ def stream_quote_forecast(
         upsert(scored.select(*batch.columns, "model_id", "prediction"), output, DAY_KEY)
 
     opens = last_quote_per_day(quotes.where(is_finite("open")))
-    return [runner.each_batch("forecasts", opens.select(*DAY_KEY, "quote_id", "open"), forecast)]
+    return [Sink("forecasts", opens.select(*DAY_KEY, "quote_id", "open"), forecast)]
 
 
 def stream_forecast_outcomes(
-    forecasts: DataFrame, bars: DataFrame, *, output: str, closes: str, runner: Runner
-) -> list[StreamingQuery]:
+    forecasts: DataFrame, bars: DataFrame, *, output: str, closes: str
+) -> list[Sink]:
     """Keep every forecast beside its day's close and its error, whichever arrives first.
 
     A join of the two streams would pair each forecast with every version of its bar. Instead the
@@ -74,12 +71,10 @@ def stream_forecast_outcomes(
     events = forecasts.select(_FORECAST_COLUMNS).unionByName(
         normalize_bars(bars).select(_CLOSE_COLUMNS), allowMissingColumns=True
     )
-    return [runner.each_batch("outcomes", events, match)]
+    return [Sink("outcomes", events, match)]
 
 
-def stream_online_training(
-    bars: DataFrame, *, models: str, output: str, runner: Runner
-) -> list[StreamingQuery]:
+def stream_online_training(bars: DataFrame, *, models: str, output: str) -> list[Sink]:
     """Let each ticker's network predict, and then learn, every bar received since it was trained.
 
     The table ``output`` starts as a copy of the current models and is all the state there is: the
@@ -106,9 +101,9 @@ def stream_online_training(
             ordered = order_series(rows, ["bar_id"])
             table.upsert(continue_training(ordered, advanced, Training(epochs=1)), ["ticker"])
 
-    examples = normalize_bars(bars).where(is_finite("open") & is_finite("close"))
+    examples = normalize_bars(bars).where(is_usable())
     columns = ["bar_id", *DAY_KEY, "open", "close", "received_at"]
-    return [runner.each_batch("learning", examples.select(columns), learn)]
+    return [Sink("learning", examples.select(columns), learn)]
 
 
 def online_errors(learning_models: DataFrame) -> DataFrame:

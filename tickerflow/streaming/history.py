@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.functions.dates import leading_iso_date
 from tickerflow.operators.bars import normalize_bars
@@ -10,12 +9,12 @@ from tickerflow.operators.history import tag_source
 from tickerflow.operators.keyed import latest_per_key
 from tickerflow.operators.quotes import normalize_quotes
 from tickerflow.schemas import DAY_KEY, HISTORY_COLUMNS
-from tickerflow.streaming.runner import Runner
+from tickerflow.streaming.runner import Sink, quarantine_sink, table_sink
 
 
 def stream_history(
-    bars: DataFrame, quotes: DataFrame, *, output: str, quarantine: str, runner: Runner
-) -> list[StreamingQuery]:
+    bars: DataFrame, quotes: DataFrame, *, output: str, quarantine: str
+) -> list[Sink]:
     """Keep one row per ticker and day: its last bar, or its last quote until a bar arrives."""
     candidates = tag_source(normalize_bars(bars), "bar", "bar_id").unionByName(
         tag_source(normalize_quotes(quotes), "quote", "quote_id")
@@ -26,8 +25,8 @@ def stream_history(
         _as_text(quotes.where(leading_iso_date("quote_date").isNull()), "quote", "quote_id")
     )
     return [
-        runner.upsert("days", days.select(*HISTORY_COLUMNS, "source"), output, DAY_KEY),
-        runner.set_aside("undated", undated, quarantine, ["source", "source_id"]),
+        table_sink("days", days.select(*HISTORY_COLUMNS, "source"), output, DAY_KEY),
+        quarantine_sink("undated", undated, quarantine, ["source", "source_id"]),
     ]
 
 

@@ -6,10 +6,9 @@ from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.sources import files
-from tickerflow.streaming.runner import Runner, await_all
+from tickerflow.streaming.runner import Sink, run_streams
 
 MIN_BATCHES = 3
 # This bounds a micro-batch, and with it what one key can bring to a stateful task at a time.
@@ -26,12 +25,9 @@ class Log(NamedTuple):
 
 
 def replay(
-    start: Callable[..., Sequence[StreamingQuery]],
-    folder: str,
-    *logs: Log,
-    batches: int = MIN_BATCHES,
+    job: Callable[..., Sequence[Sink]], folder: str, *logs: Log, batches: int = MIN_BATCHES
 ) -> None:
-    """Feed all rows of the logs, unchanged and in order, to ``start(*streams, runner=...)``.
+    """Feed all rows of the logs, unchanged and in order, to a job that takes one stream per log.
 
     Each log is cut into ranges of arrival, which are released one at a time. The job is started
     from its checkpoint for every release and stops when it has caught up. ``folder`` must be new.
@@ -43,10 +39,11 @@ def replay(
         released = f"{folder}/released/{number}"
         files.make_folder(spark, released)
         streams.append(spark.readStream.schema(log.rows.schema).parquet(released))
+    sinks = job(*streams)
     for release in zip_longest(*releases, fillvalue=[]):
         for part in (f"{number}/{name}" for number, names in enumerate(release) for name in names):
             files.move(spark, f"{folder}/waiting/{part}", f"{folder}/released/{part}")
-        await_all(start(*streams, runner=Runner(f"{folder}/checkpoint")))
+        run_streams(sinks, f"{folder}/checkpoint")
 
 
 def _write_ranges(log: Log, folder: str, min_batches: int) -> list[list[str]]:

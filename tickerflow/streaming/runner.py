@@ -1,7 +1,7 @@
-"""Starting streams and waiting for them."""
+"""A streaming job is a list of sinks. This module builds the common ones and runs them."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,40 +11,15 @@ from tickerflow.sources.parquet import ParquetTable
 _POLL_SECONDS = 1
 
 
-@dataclass(frozen=True)
-class Runner:
-    """Where a job keeps its checkpoints, and how often it looks for input.
+class Sink(NamedTuple):
+    """A stream, and what to do with the new or changed rows of each of its micro-batches.
 
-    Without an ``interval``, such as ``30 seconds``, it works off what is there and stops. A batch
-    that was cut short is run again after a restart, so every handler must be safe to repeat.
+    A batch that was cut short is run again after a restart, so ``handle`` must be safe to repeat.
     """
 
-    checkpoint: str
-    interval: str | None = None
-
-    def each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame], object]
-    ) -> StreamingQuery:
-        """Call ``handle`` on the new or changed rows of every micro-batch."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            rows.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: handle(batch))
-            .trigger(**trigger)
-            .start(checkpointLocation=f"{self.checkpoint}/{name}")
-        )
-
-    def upsert(self, name: str, rows: DataFrame, table: str, key: Sequence[str]) -> StreamingQuery:
-        """Keep a table current with a stream whose batches are unique on ``key``."""
-        return self.each_batch(name, rows, lambda batch: upsert(batch, table, key))
-
-    def set_aside(
-        self, name: str, rows: DataFrame, table: str, key: Sequence[str]
-    ) -> StreamingQuery:
-        """Keep each of a stream's rejected rows once, however often it is delivered."""
-        return self.each_batch(
-            name, rows, lambda batch: upsert(batch.dropDuplicates(list(key)), table, key)
-        )
+    name: str
+    rows: DataFrame
+    handle: Callable[[DataFrame], object]
 
 
 def upsert(rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
@@ -52,12 +27,37 @@ def upsert(rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
     return ParquetTable(rows.sparkSession, table).upsert(rows, key)
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all of a job's streams have ended. If one fails, stop the others and raise."""
-    running = list(queries)
+def table_sink(name: str, rows: DataFrame, table: str, key: Sequence[str]) -> Sink:
+    """Keep a table current with a stream whose batches are unique on ``key``."""
+    return Sink(name, rows, lambda batch: upsert(batch, table, key))
+
+
+def quarantine_sink(name: str, rows: DataFrame, table: str, key: Sequence[str]) -> Sink:
+    """Keep each of a stream's rejected rows once, however often it is delivered."""
+    return Sink(name, rows, lambda batch: upsert(batch.dropDuplicates(list(key)), table, key))
+
+
+def run_streams(sinks: Sequence[Sink], checkpoint: str, interval: str | None = None) -> None:
+    """Run a job from where its checkpoint left off. If one sink fails, the others are stopped.
+
+    Without an ``interval``, such as ``30 seconds``, it works off what has arrived and returns.
+    """
+    running = []
     try:
+        for sink in sinks:
+            running.append(_start(sink, checkpoint, interval))
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in running:
             query.stop()
+
+
+def _start(sink: Sink, checkpoint: str, interval: str | None) -> StreamingQuery:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        sink.rows.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, _: sink.handle(batch))
+        .trigger(**trigger)
+        .start(checkpointLocation=f"{checkpoint}/{sink.name}")
+    )

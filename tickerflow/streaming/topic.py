@@ -2,20 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.operators import messages as codec
 from tickerflow.operators.quality import message_sizes
 from tickerflow.operators.responses import inspect_responses, is_accepted, quarantine_rows
 from tickerflow.schemas import MESSAGE_KEY
 from tickerflow.sources.topics import Topic
-from tickerflow.streaming.runner import Runner, upsert
+from tickerflow.streaming.runner import Sink, quarantine_sink, table_sink, upsert
 from tickerflow.workspace import cached
 
 
-def stream_publish_responses(
-    responses: DataFrame, *, topic: Topic, quarantine: str, runner: Runner
-) -> list[StreamingQuery]:
+def stream_publish_responses(responses: DataFrame, *, topic: Topic, quarantine: str) -> list[Sink]:
     """Publish the bars of every arriving response that a consumer can use; set the rest aside."""
 
     def publish(batch: DataFrame) -> None:
@@ -25,30 +22,23 @@ def stream_publish_responses(
 
     inspected = inspect_responses(responses, codec.CONSUMED_FIELDS)
     judged = inspected.select("response_id", "ticker", "status", "body")
-    return [runner.each_batch("publish", judged, publish)]
+    return [Sink("publish", judged, publish)]
 
 
 def stream_daily_close(
-    messages: DataFrame,
-    *,
-    output: str,
-    dead_letters: str,
-    runner: Runner,
-    default_ticker: str | None = None,
-) -> list[StreamingQuery]:
+    messages: DataFrame, *, output: str, dead_letters: str, default_ticker: str | None = None
+) -> list[Sink]:
     """Keep the latest-arriving close of each ticker and day, and the messages that were skipped."""
     inspected = codec.inspect_messages(messages, default_ticker)
     key = ["ticker", "date"]
     closes = codec.latest_closes(inspected).select(*key, "close", *MESSAGE_KEY)
     return [
-        runner.upsert("closes", closes, output, key),
-        runner.set_aside("skipped", codec.skipped_messages(inspected), dead_letters, MESSAGE_KEY),
+        table_sink("closes", closes, output, key),
+        quarantine_sink("skipped", codec.skipped_messages(inspected), dead_letters, MESSAGE_KEY),
     ]
 
 
-def stream_topic_activity(
-    messages: DataFrame, *, output: str, runner: Runner
-) -> list[StreamingQuery]:
+def stream_topic_activity(messages: DataFrame, *, output: str) -> list[Sink]:
     """Keep the count and size of each partition's messages per UTC hour, redeliveries aside."""
     hours = (
         message_sizes(messages)
@@ -60,4 +50,4 @@ def stream_topic_activity(
             F.sum("value_bytes").alias("value_bytes"),
         )
     )
-    return [runner.upsert("hours", hours, output, ["window_start", "msg_partition"])]
+    return [table_sink("hours", hours, output, ["window_start", "msg_partition"])]
