@@ -120,6 +120,7 @@ def test_a_database_write_that_doubled_rows_is_repeated(spark, monkeypatch):
 
 
 def test_secrets_are_passed_on_but_not_shown():
+    # The address, user and password are made up for this test.
     database = Database("jdbc:mysql://db.example/prices", "loader", "made-up-secret")
     assert database.jdbc_options()["password"] == "made-up-secret"
     assert database.quoted("open") == "`open`"
@@ -189,6 +190,7 @@ def test_only_passing_faults_are_retried(monkeypatch, replies, body):
         raise urllib.error.HTTPError(url, reply, "", {}, None) if reply else TimeoutError()
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    # The address and key are made up for this test.
     provider = WebProvider("https://bars.example/", "k&y", first_pause_seconds=0)
     assert provider.fetch("/ticker/X:Å ?/day?sort=asc") == body
     url = "https://bars.example/ticker/X:%C3%85%20%3F/day?sort=asc&apiKey=k%26y"

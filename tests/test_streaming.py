@@ -199,3 +199,11 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
     replay(job, str(tmp_path), Log(spark.range(100).repartition(5), ["id"]), batches=4)
     assert len(batches) == 4
     assert sum(batches, []) == [(number,) for number in range(100)]
+
+
+def test_a_small_stream_keeps_few_partitions_and_leaves_the_session_alone(spark, tmp_path):
+    spark.range(10).write.parquet(f"{tmp_path}/ids")
+    counts = stream_folder(spark, f"{tmp_path}/ids", "id long").groupBy("id").count()
+    run_streams([Sink("counts", counts, tuples)], str(tmp_path), max_partitions=2)
+    assert spark.read.format("state-metadata").load(f"{tmp_path}/counts").first().numPartitions == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

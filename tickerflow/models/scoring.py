@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickerflow.functions.dates import key_to_date
 from tickerflow.functions.scaling import close_price, scaled_close, scaled_date, scaled_open
 from tickerflow.models import lstm
-from tickerflow.models.segments import NUMBERS, Cohort, map_cohorts, packed, segment_number
+from tickerflow.models.segments import NUMBERS, Cohort, Worker, map_cohorts, packed, segment_number
 from tickerflow.operators.features import TICKER
 
 # Under reset every row steps from zero state; under carry it continues from the row before.
@@ -50,12 +50,8 @@ def score_close_models(
     inputs = F.transform(
         "rows", lambda row: F.array(scaled_date(row["date_numeric"]), scaled_open(row["open"]))
     )
-    scored = map_cohorts(
-        segments.withColumn("inputs", F.flatten(inputs)),
-        _SCORERS[state],
-        consumed=["inputs", "weights", "segment"],
-        results={"outputs": NUMBERS},
-    )
+    scaled = segments.withColumn("inputs", F.flatten(inputs))
+    scored = map_cohorts(scaled, _SCORERS[state](), consumed=["inputs", "weights", "segment"])
     unpacked = (
         scored.select("*", F.inline(F.arrays_zip("rows", "outputs")).alias("row", "output"))
         .select("*", "row.*")
@@ -73,17 +69,21 @@ def score_days(days: DataFrame, models: DataFrame, state: str = RESET) -> DataFr
     return scored.drop("pos", "output").withColumnRenamed("predicted", "prediction")
 
 
-class _ResetScorer:
-    def __call__(self, cohort: Cohort) -> dict[str, list]:
+class _ResetScorer(Worker):
+    results = {"outputs": NUMBERS}
+
+    def work(self, cohort: Cohort) -> dict[str, list]:
         pairs = zip(cohort.arrays("weights"), cohort.arrays("inputs", lstm.INPUTS))
         return {"outputs": [lstm.score_rows(net, rows) if net.size else [] for net, rows in pairs]}
 
 
-class _CarryScorer:
+class _CarryScorer(Worker):
+    results = {"outputs": NUMBERS}
+
     def __init__(self):
         self._states = []
 
-    def __call__(self, cohort: Cohort) -> dict[str, list]:
+    def work(self, cohort: Cohort) -> dict[str, list]:
         weights, inputs = cohort.arrays("weights"), cohort.arrays("inputs", lstm.INPUTS)
         zeros = [np.zeros((2, 1, lstm.hidden_units(vector))) for vector in weights]
         self._states = cohort.continuing(zeros, self._states)

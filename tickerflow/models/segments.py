@@ -5,19 +5,22 @@ instead of once per row. An ordinary series is a single segment. A longer one pa
 task segment by segment and is never held whole. Tasks work on cohorts of segments at a time.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from tickerflow.functions.numeric import whole_quotient
 from tickerflow.operators.ordering import max_group_rows
 
-# The arrays of this many networks still fit into a processor's cache.
-COHORT_SEGMENTS = 128
+# A packed training example is the two inputs and the target.
+EXAMPLE_WIDTH = 3
 
 NUMBER = pa.float64()
 NUMBERS = pa.list_(NUMBER)
@@ -56,40 +59,45 @@ class Cohort:
         return [previous[-1], *fresh[1:]] if self._batch["resumes"][0].as_py() else fresh
 
 
-Worker = Callable[[Cohort], Mapping[str, Sequence]]
+class Worker(ABC):
+    """What a task does with its cohorts. Each task has its own copy, which may keep state."""
 
+    results: Mapping[str, pa.DataType]
+    # The arrays of this many networks should still fit into a processor's cache.
+    cohort_segments = 128
 
-def map_cohorts(
-    segments: DataFrame,
-    make_worker: Callable[[], Worker],
-    consumed: Sequence[str],
-    results: Mapping[str, pa.DataType],
-) -> DataFrame:
-    """Replace the ``consumed`` columns by a worker's results, of which there is one per segment.
+    def start(self) -> None:
+        """Prepare, inside the task, whatever is too large to be sent to it."""
 
-    Each task makes one worker. A segment flagged ``resumes`` must directly follow the one that it
-    continues.
+    @abstractmethod
+    def work(self, cohort: Cohort) -> Mapping[str, Sequence]:
+        """For each of the ``results``, one value per segment."""
+
+
+def map_cohorts(segments: DataFrame, worker: Worker, consumed: Sequence[str]) -> DataFrame:
+    """Replace the ``consumed`` columns by the worker's results.
+
+    A segment flagged ``resumes`` must directly follow the one that it continues.
     """
-    kept = segments.drop("resumes", *consumed)
-    names, schema = kept.columns, kept.schema
-    for name, kind in results.items():
-        schema = schema.add(name, from_arrow_type(kind))
+    kept = segments.drop("resumes", *consumed, *worker.results)
+    names = kept.columns
+    added = [StructField(name, from_arrow_type(kind)) for name, kind in worker.results.items()]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        worker = make_worker()
-        for batch in _cohort_batches(batches):
-            computed = worker(Cohort(batch))
+        worker.start()
+        for batch in _cohort_batches(batches, worker.cohort_segments):
+            computed = worker.work(Cohort(batch))
             output = batch.select(names)
-            for name, kind in results.items():
+            for name, kind in worker.results.items():
                 output = output.append_column(name, pa.array(computed[name], kind))
             yield output
 
-    return segments.mapInArrow(run, schema)
+    return segments.mapInArrow(run, StructType([*kept.schema, *added]))
 
 
-def _cohort_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cohort_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         resumed = np.flatnonzero(batch["resumes"].to_numpy(zero_copy_only=False))
-        starts = np.union1d(np.arange(0, len(batch), COHORT_SEGMENTS), resumed).tolist()
-        for start, stop in zip(starts, [*starts[1:], len(batch)]):
+        starts = np.union1d(np.arange(0, len(batch), size), resumed).tolist()
+        for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)

@@ -5,15 +5,14 @@ state that it is given when scored as a sequence. Here the state is carried thro
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.models import adam, lstm
-from tickerflow.models.segments import Cohort
-from tickerflow.models.training import EXAMPLE_WIDTH, Training, describe_series, run_schedules
+from tickerflow.models.segments import EXAMPLE_WIDTH, NUMBERS, Cohort, Worker
+from tickerflow.models.training import Training, describe_series, train_series
 from tickerflow.operators.features import TICKER
 
 EPOCHS = 20
@@ -25,7 +24,7 @@ FIRST_RATE = 0.02
 def fit_sequence_models(split: DataFrame, training: Training) -> DataFrame:
     """One network per ticker with train rows, beside the series' description."""
     series = describe_series(split).drop("test_scaler")
-    fitted = run_schedules(split, series, TICKER, training, partial(_SequenceFitter, training))
+    fitted = train_series(split, series, TICKER, training, _SequenceFitter(training))
     return fitted.withColumn("hidden", F.lit(training.hidden))
 
 
@@ -38,13 +37,15 @@ class _Learner:
     updates: int = 0
 
 
-class _SequenceFitter:
+class _SequenceFitter(Worker):
+    results = {"weights": NUMBERS}
+
     def __init__(self, training: Training):
         self._training = training
         self._start = lstm.initial_weights(training.hidden, training.seed).astype(np.float32)
         self._learners = []
 
-    def __call__(self, cohort: Cohort) -> dict[str, list]:
+    def work(self, cohort: Cohort) -> dict[str, list]:
         fresh = [self._new_learner(rows) for rows in cohort.values("train_rows")]
         self._learners = learners = cohort.continuing(fresh, self._learners)
         windows = [

@@ -34,6 +34,9 @@ VALIDATION_SIZE = 0.2
 # Each walk-forward fold tests on one of this many equal periods of a series.
 PERIODS = 10
 
+# The fixed cost of a training step is about that of this many hidden units.
+_STEP_OVERHEAD_UNITS = 12
+
 
 def walk_forward(
     spark: SparkSession, *, history: Location, folds: int = 3, training: Training = Training()
@@ -72,9 +75,10 @@ def search_hidden_size(
     shortened = seen.withColumn("series_rows", F.col("train_rows"))
     split = chronological_split(shortened, VALIDATION_SIZE)
     sized = training.sized_for(rows)
+    work = {size: size + _STEP_OVERHEAD_UNITS for size in sizes}
     fits = [
-        fit_close_models(split, replace(sized.share(size / sum(sizes)), hidden=size))
-        for size in sizes
+        fit_close_models(split, replace(sized.share(work[size] / sum(work.values())), hidden=size))
+        for size in work
     ]
     candidates = materialize(reduce(DataFrame.unionByName, fits), "size-candidates")
     best_first = Window.partitionBy("ticker").orderBy("model_rmse", "hidden")

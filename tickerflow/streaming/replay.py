@@ -15,6 +15,7 @@ MIN_BATCHES = 3
 MAX_BATCH_ROWS = 10_000_000
 
 _MIN_FILE_ROWS = 5_000
+_ROWS_PER_PARTITION = 250_000
 
 
 class Log(NamedTuple):
@@ -33,9 +34,11 @@ def replay(
     from its checkpoint for every release and stops when it has caught up. ``folder`` must be new.
     """
     spark = logs[0].rows.sparkSession
+    sizes = [log.rows.count() for log in logs]
+    partitions = max(spark.sparkContext.defaultParallelism, sum(sizes) // _ROWS_PER_PARTITION)
     streams, releases = [], []
     for number, log in enumerate(logs):
-        releases.append(_write_ranges(log, f"{folder}/waiting/{number}", batches))
+        releases.append(_write_ranges(log, sizes[number], f"{folder}/waiting/{number}", batches))
         released = f"{folder}/released/{number}"
         files.make_folder(spark, released)
         streams.append(spark.readStream.schema(log.rows.schema).parquet(released))
@@ -43,12 +46,12 @@ def replay(
     for release in zip_longest(*releases, fillvalue=[]):
         for part in (f"{number}/{name}" for number, names in enumerate(release) for name in names):
             files.move(spark, f"{folder}/waiting/{part}", f"{folder}/released/{part}")
-        run_streams(sinks, f"{folder}/checkpoint")
+        run_streams(sinks, f"{folder}/checkpoint", max_partitions=partitions)
 
 
-def _write_ranges(log: Log, folder: str, min_batches: int) -> list[list[str]]:
+def _write_ranges(log: Log, rows: int, folder: str, min_batches: int) -> list[list[str]]:
     """Write a log as files whose names sort by arrival, and return the names of each batch."""
-    spark, rows = log.rows.sparkSession, log.rows.count()
+    spark = log.rows.sparkSession
     batches = max(min_batches, math.ceil(rows / MAX_BATCH_ROWS))
     width = min(rows // batches // _MIN_FILE_ROWS + 1, spark.sparkContext.defaultParallelism)
     ranges = log.rows.repartitionByRange(batches * width, *log.arrival)

@@ -1,14 +1,16 @@
 """A streaming job is a list of sinks. This module builds the common ones and runs them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.sources.parquet import ParquetTable
 
 _POLL_SECONDS = 1
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Sink(NamedTuple):
@@ -37,15 +39,23 @@ def quarantine_sink(name: str, rows: DataFrame, table: str, key: Sequence[str])
     return Sink(name, rows, lambda batch: upsert(batch.dropDuplicates(list(key)), table, key))
 
 
-def run_streams(sinks: Sequence[Sink], checkpoint: str, interval: str | None = None) -> None:
+def run_streams(
+    sinks: Sequence[Sink],
+    checkpoint: str,
+    interval: str | None = None,
+    max_partitions: int | None = None,
+) -> None:
     """Run a job from where its checkpoint left off. If one sink fails, the others are stopped.
 
     Without an ``interval``, such as ``30 seconds``, it works off what has arrived and returns.
+    Spark never merges the partitions of a stream's state, and each costs files in every batch, so
+    a small job can hold their number below the session's with ``max_partitions``.
     """
     running = []
     try:
         for sink in sinks:
-            running.append(_start(sink, checkpoint, interval))
+            with _shuffle_partitions_at_most(sink.rows.sparkSession, max_partitions):
+                running.append(_start(sink, checkpoint, interval))
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
@@ -61,3 +71,14 @@ def _start(sink: Sink, checkpoint: str, interval: str | None) -> StreamingQuery:
         .trigger(**trigger)
         .start(checkpointLocation=f"{checkpoint}/{sink.name}")
     )
+
+
+@contextmanager
+def _shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """Lower the session's setting for just as long as a starting stream needs to copy it."""
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), limit or int(configured)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
