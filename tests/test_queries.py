@@ -1,8 +1,12 @@
 """Every ready-made query against its SQL statement, and the shape of its plan."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
+from tickerflow.operators.features import scale_per_split, split_history
 from tickerflow.queries.catalog import QUERIES, run_query, statement_of
 
 STATED = [name for name in QUERIES if statement_of(name)]
@@ -64,6 +68,43 @@ def test_moving_average_reads_four_columns_and_reduces_before_it_shuffles(spark,
     assert plan.count("Exchange") == 2
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plan as for tables of which no side is small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def shuffle_keys(rows) -> set[tuple[str, ...]]:
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(rows))
+    return {tuple(re.findall(r"(\w+)#", keys)) for keys in shuffles}
+
+
+@pytest.mark.parametrize(
+    "name", ["scale_per_split", "linear_close_baseline", "feature_drift", "score_models_carry"]
+)
+def test_ordinary_series_stay_where_one_shuffle_put_them(spark, odd, no_broadcasts, name):
+    assert shuffle_keys(QUERIES[name](spark, odd)) == {("ticker",)}
+
+
+def test_a_hot_ticker_is_spread_over_tasks(spark, no_broadcasts, cut_groups, request):
+    cut_groups(100)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.enabled"))
+    one_day = spark.range(8000).selectExpr(
+        "id AS row_id",
+        "if(id < 7990, 'HOT', 'COLD') AS ticker",
+        "20240229 + id div 7999 * 72 AS date_numeric",
+        "id / 7 AS open",
+        "id / 9 AS close",
+    )
+    scaled = scale_per_split(split_history(one_day))
+    tasks = scaled.groupBy(F.spark_partition_id()).agg(F.count("close_scaled")).collect()
+    assert sum(rows for _, rows in tasks) == 8000
+    assert max(rows for _, rows in tasks) < 2000
+
+
 def test_unknown_query_is_refused(spark, odd):
     with pytest.raises(ValueError, match="cumulative_moving_average"):
         run_query(spark, name="nothing", data_dir=odd)

@@ -15,16 +15,22 @@ from tickerflow.operators.predictions import attach_latest_open
 from tickerflow.schemas import DAY_KEY
 
 
+def score_splits(split: DataFrame, networks: DataFrame, state: str, *kept: str) -> DataFrame:
+    """Score both splits, each from zero state, taking along only the ``kept`` further columns."""
+    rows = split.select("ticker", "split", "pos", "date_numeric", "open", *kept)
+    return score_close_models(rows, networks, state, restart_on=["split"])
+
+
 def scaled_errors(split: DataFrame, models: DataFrame, state: str) -> DataFrame:
     """Each ticker's ``train_rmse`` and ``test_rmse`` in the units of its model's scaler."""
     networks = models.select("ticker", "scaler", "weights")
-    scored = score_close_models(split, networks, state, restart_on=["split"])
+    scored = score_splits(split, networks, state, "close")
     return scored.groupBy("ticker").agg(*rmse_by_split(F.col("output") - F.col("target")))
 
 
 def errors_by_split(split: DataFrame, networks: DataFrame, state: str) -> DataFrame:
     """One row of scaled errors for each ticker's saved network and each of its splits."""
-    scored = score_close_models(split, networks, state, restart_on=["split"])
+    scored = score_splits(split, networks, state, "close")
     by = ["ticker", "split", "state", "model_id"]
     labelled = scored.withColumn("state", F.lit(state))
     return regression_error(labelled, by, F.col("output") - F.col("target"))
@@ -59,7 +65,7 @@ def score_as_of(history: DataFrame, usable: DataFrame) -> DataFrame:
     """Every row with a finite open, ``predicted`` by the model of its day if there was one."""
     columns = ["row_id", *DAY_KEY, "close"]
     rows = order_series(history.where(is_finite("open")).select(*columns, "open"))
-    assigned = attach_model_of_the_day(rows.drop("series_rows"), usable)
+    assigned = attach_model_of_the_day(rows.drop("series_rows", "salt"), usable)
     networks = usable.select(NETWORK_COLUMNS)
     scored = score_close_models(assigned, networks, keys=["ticker", "model_id"], keep_unscored=True)
     return scored.select(*columns, "model_id", "predicted")

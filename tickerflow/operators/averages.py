@@ -39,20 +39,18 @@ def revised_averages(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     A day is touched if it is new or gets a later bar. That moves the average of every later day,
     so the result runs from each ticker's earliest touched day on.
     """
-    new = arrived.select(*DAY_KEY, F.struct("bar_id", "close").alias("new"))
-    old = stored.join(new, "ticker", "semi").select(
-        *DAY_KEY, F.struct("bar_id", "close").alias("old"), F.col("cma").alias("old_cma")
+    columns = [*DAY_KEY, "date", "bar_id", "close"]
+    old = stored.join(arrived.select("ticker").distinct(), "ticker", "semi").select(
+        *columns, F.col("bar_id").alias("old_bar_id"), F.col("cma").alias("old_cma")
     )
-    touched = F.col("old").isNull() | (F.col("new.bar_id") > F.col("old.bar_id"))
-    days = old.join(new, DAY_KEY, "full").withColumns(
-        {
-            "bar": F.when(touched, F.col("new")).otherwise(F.col("old")),
-            "affected": F.bool_or(touched).over(up_to_current(by_day())),
-        }
-    )
-    series = days.select(
-        *DAY_KEY, key_to_date("date_numeric").alias("date"), "bar.*", "old_cma", "affected"
+    both = old.unionByName(arrived.select(columns), allowMissingColumns=True).repartition("ticker")
+    days = both.groupBy(*DAY_KEY, "date").agg(
+        F.max_by("close", "bar_id").alias("close"),
+        *(F.max(name).alias(name) for name in ("bar_id", "old_bar_id", "old_cma")),
     )
+    touched = ~F.col("bar_id").eqNullSafe(F.col("old_bar_id"))
+    affected = F.bool_or(touched).over(up_to_current(by_day())).alias("affected")
+    series = days.select(*columns, "old_cma", affected)
     return cumulative_moving_average(series).where("affected").drop("affected")
 
 

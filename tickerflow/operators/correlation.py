@@ -1,9 +1,9 @@
 """Exact correlations between tickers' daily moves, without a row for every pair.
 
 Each pair is correlated over its own common days, so no sketch of a single series can rule a pair
-out, and the arithmetic is quadratic in the tickers. The data moved is not: tickers are hashed into
-blocks, two blocks meet in one *tile*, and a tile is a few matrix products of bounded size that
-emit a fixed number of rows per ticker, even where thousands of tickers move as one.
+out, and the arithmetic is quadratic in the tickers. To keep that cheap, tickers are hashed into
+blocks, and a series is copied once per block. Two blocks meet in one *tile*: a few matrix products
+of bounded size that emit a fixed number of rows per ticker, even where thousands move as one.
 """
 
 import math

@@ -64,7 +64,7 @@ def least_squares_planes(split: DataFrame) -> DataFrame:
         - F.col("open_coef") * (F.col("open") - F.col("open_mean"))
     )
     constants = [F.max(name).alias(name) for name in ("train_rows", "date_coef", "open_coef")]
-    fitted = join_summary(eligible, planes, TICKER)
+    fitted = join_summary(eligible, planes)
     return fitted.groupBy("ticker").agg(*constants, *rmse_by_split(residual))
 
 
@@ -84,7 +84,7 @@ def feature_drift(split: DataFrame) -> DataFrame:
 
     shift = F.try_divide(F.avg(F.col("open") - F.col("open_mean")), F.max("open_std"))
     ranges = (
-        join_summary(split.where(~is_train()), train, TICKER)
+        join_summary(split.where(~is_train()), train)
         .groupBy("ticker")
         .agg(shift.alias("open_shift"), share_outside("open"), share_outside("close"))
     )

@@ -33,12 +33,18 @@ def select_features(history: DataFrame) -> DataFrame:
 
 
 def order_series(rows: DataFrame, order: Sequence[str] = tuple(SERIES_ORDER)) -> DataFrame:
-    """Add each row's ``pos`` in its ticker's series, from 0, and the length ``series_rows``."""
+    """Add each row's ``pos`` in its ticker's series, from 0, and the length ``series_rows``.
+
+    A ``salt`` spreads the rows of a very long series in later joins. Without any such series it is
+    a constant, which the optimizer removes, so those joins reuse the partitioning by ticker.
+    """
 
     def number(part: DataFrame, series: OrderedGroups) -> DataFrame:
-        return series.scan(part, {"pos": F.lit(1)}).withColumnRenamed("pos_total", "series_rows")
+        salt = whole_quotient("pos", max_group_rows(rows)) if series.are_cut else F.lit(0)
+        counted = series.scan(part, {"pos": F.lit(1)}).withColumnRenamed("pos_total", "series_rows")
+        return counted.withColumns({"pos": F.col("pos") - 1, "salt": salt.cast("long")})
 
-    return over_ordered_groups(rows, TICKER, order, number).withColumn("pos", F.col("pos") - 1)
+    return over_ordered_groups(rows, TICKER, order, number)
 
 
 def chronological_split(ordered: DataFrame, test_size: float = TEST_SIZE) -> DataFrame:
@@ -84,33 +90,32 @@ def summarize_series(ordered: DataFrame, by: Sequence[str], *aggregates: Column)
     return ordered.groupBy(*by).agg(F.max("series_rows").alias("series_rows"), *aggregates)
 
 
-def join_summary(ordered: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join rows to their group's summary, salted so that a very long series spreads over tasks."""
-    size = max_group_rows(ordered)
-    salts = F.sequence(F.lit(0), whole_quotient("series_rows", size))
-    salted = summary.withColumn("_salt", F.explode(salts)).drop("series_rows")
-    rows = ordered.withColumn("_salt", whole_quotient("pos", size))
-    return rows.join(salted, [*by, "_salt"]).drop("_salt")
+def join_summary(ordered: DataFrame, summary: DataFrame) -> DataFrame:
+    """Join rows to their ticker's summary, which is copied once for each salt of its series."""
+    salts = F.sequence(F.lit(0), whole_quotient("series_rows", max_group_rows(ordered)))
+    salted = summary.withColumn("salt", F.explode(salts)).drop("series_rows")
+    return ordered.join(salted, ["ticker", "salt"])
 
 
-def apply_scaler(rows: DataFrame) -> DataFrame:
-    """Add ``date_z``, ``open_z`` and ``close_scaled`` by each row's ``scaler``."""
-    return rows.withColumns(
-        {"date_z": scaled_date(), "open_z": scaled_open(), "close_scaled": scaled_close()}
-    )
+def scale_with(split: DataFrame, scalers: DataFrame) -> DataFrame:
+    """Add ``date_z``, ``open_z`` and ``close_scaled``. Tickers without a scaler are left out."""
+    return _scaled(join_summary(split, scalers.drop("row_count")))
 
 
-def scale_with(split: DataFrame, scalers: DataFrame, by: Sequence[str] = TICKER) -> DataFrame:
-    """Scale rows by fitted scalers. Groups without one are left out."""
-    return apply_scaler(join_summary(split, scalers.drop("row_count"), by))
+def scale_on_train(split: DataFrame) -> DataFrame:
+    """Scale both splits by the train split's statistics, so that no test row leaks into them."""
+    return scale_with(split, fit_scalers(split.where(is_train()), TICKER))
 
 
 def scale_per_split(split: DataFrame) -> DataFrame:
     """Scale each split by its own statistics. Test prices then shape the test inputs."""
-    by = ["ticker", "split"]
-    return scale_with(split, fit_scalers(split, by), by)
+    both = fitted_scaler(is_train()).alias("on_train"), fitted_scaler(~is_train()).alias("on_test")
+    rows = join_summary(split, summarize_series(split, TICKER, *both))
+    own = F.when(is_train(), F.col("on_train")).otherwise(F.col("on_test"))
+    return _scaled(rows.withColumn("scaler", own).drop("on_train", "on_test"))
 
 
-def scale_on_train(split: DataFrame, keys: Sequence[str] = TICKER) -> DataFrame:
-    """Scale both splits by the train split's statistics, so that no test row leaks into them."""
-    return scale_with(split, fit_scalers(split.where(is_train()), keys), keys)
+def _scaled(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {"date_z": scaled_date(), "open_z": scaled_open(), "close_scaled": scaled_close()}
+    )

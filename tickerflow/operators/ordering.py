@@ -40,6 +40,8 @@ def whole_group(window: WindowSpec) -> WindowSpec:
 class OrderedGroups:
     """Groups that each fit one task. Rows that agree on ``partition`` lie together."""
 
+    are_cut = False
+
     def __init__(self, partition: Sequence[str], order: Sequence[str]):
         self.partition = list(partition)
         self.order = list(order)
@@ -66,6 +68,8 @@ class OrderedGroups:
 class _CutGroups(OrderedGroups):
     """Groups that are cut into blocks; the last ``partition`` column names the block."""
 
+    are_cut = True
+
     def scan(
         self, rows: DataFrame, sums: Mapping[str, Column], neighbour: Column | None = None
     ) -> DataFrame:

@@ -10,8 +10,8 @@ from tickerflow import schemas
 from tickerflow.functions.numeric import is_finite, root_mean_square
 from tickerflow.functions.scaling import scaled_open
 from tickerflow.models import registry
-from tickerflow.models.forecasting import backtest, forecast_close, scaled_errors
-from tickerflow.models.scoring import RESET, score_close_models
+from tickerflow.models.forecasting import backtest, forecast_close, scaled_errors, score_splits
+from tickerflow.models.scoring import RESET
 from tickerflow.models.training import Training, continue_training, fit_close_models
 from tickerflow.operators.evaluation import rmse_by_split
 from tickerflow.operators.features import is_train, split_history
@@ -159,7 +159,7 @@ def model_health(split: DataFrame, current: DataFrame, limits: Degradation) -> D
     far = F.abs(scaled_open(scaler="trained_on")) > limits.drift_deviations
     earlier_rmse, recent_rmse = rmse_by_split(F.col("predicted") - F.col("close"))
     measured = (
-        score_close_models(split, networks)
+        score_splits(split, networks, RESET, "close")
         .groupBy("ticker", "model_id")
         .agg(
             F.avg(F.when(~is_train(), far.cast("double"))).alias("drift_share"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.models import forecasting, registry
-from tickerflow.models.scoring import CARRY, RESET, score_close_models
+from tickerflow.models.scoring import CARRY, RESET
 from tickerflow.plans import model_cycle
 from tickerflow.queries import sql
 from tickerflow.queries.common import split_rows, working_copy
@@ -15,7 +15,7 @@ from tickerflow.workspace import scratch_folder
 def score_models_carry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current network's output for every history row, each split run as one sequence."""
     split, networks = split_rows(spark, data_dir), _current_networks(spark, data_dir)
-    scored = score_close_models(split, networks, CARRY, restart_on=["split"])
+    scored = forecasting.score_splits(split, networks, CARRY, "row_id")
     return scored.select("row_id", "ticker", "split", "model_id", "output")
 
 
