@@ -99,6 +99,17 @@ def test_every_job_has_a_command(capsys):
     assert "--retention-days" in capsys.readouterr().out
 
 
+def test_starting_a_day_keeps_the_watched_tickers(spark, tmp_path):
+    command = ["watch-tickers", f"--watchlist={tmp_path}"]
+    cli.main([*command, "--as-of=2023-08-23", "--tickers", "AAA", "X:BBBUSD", "AAA"])
+    cli.main([*command, "--as-of=2023-08-24", "--tickers", "AAA", "--horizon-days=3"])
+    cli.main([*command, "--as-of=2023-08-25"])
+    assert tuples(read_table(spark, str(tmp_path))) == [
+        ("AAA", "stock", make.day(2), 3),
+        ("X:BBBUSD", "crypto", make.day(2), 1),
+    ]
+
+
 def test_a_refresh_asks_only_for_bars_that_have_not_landed(spark, tmp_path):
     def serve(path: str, answer) -> None:
         file = tmp_path / "site" / path

@@ -11,6 +11,7 @@ from types import SimpleNamespace
 
 import pandas as pd
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
@@ -111,12 +112,22 @@ def test_a_database_table_can_be_replaced_by_rows_read_from_it(spark):
 
 def test_a_database_write_that_doubled_rows_is_repeated(spark, monkeypatch):
     counts = iter([2, 1, 2, 2, 2])
-    monkeypatch.setattr(DatabaseTable, "row_count", lambda _: next(counts))
+    monkeypatch.setattr(DatabaseTable, "row_count", lambda *_: next(counts))
     location = embedded_database(spark, "tests").table("retried")
     rows = make.history(spark, {"AAA": [(1.0, 1.0)]})
     assert overwrite_table(rows, location).count() == 1
     with pytest.raises(RuntimeError, match="does not hold"):
-        overwrite_table(rows, location)
+        overwrite_table(rows.withColumn("ticker", F.lit("BBB")), location)
+    assert tuples(read_table(spark, location), "ticker") == [("AAA",)]
+
+
+def test_a_failed_swap_leaves_the_old_database_table(spark, monkeypatch):
+    location = embedded_database(spark, "tests").table("prices.swapped")
+    overwrite_table(make.history(spark, {"OLD": [(1.0, 1.0)]}), location)
+    monkeypatch.setattr(Database, "renaming", lambda *_: "no statement")
+    with pytest.raises(Py4JJavaError):
+        overwrite_table(make.history(spark, {"NEW": [(1.0, 1.0)]}), location)
+    assert tuples(read_table(spark, location), "ticker") == [("OLD",)]
 
 
 def test_secrets_are_passed_on_but_not_shown():

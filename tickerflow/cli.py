@@ -25,7 +25,7 @@ from tickerflow.plans import (
     moving_average,
     price_etl,
 )
-from tickerflow.queries.catalog import run_query
+from tickerflow.queries.catalog import QUERIES, run_query
 from tickerflow.session import session_builder
 from tickerflow.sources.database import Database
 from tickerflow.sources.providers import Provider, open_provider
@@ -35,6 +35,7 @@ from tickerflow.streaming import averages, forecasts, history, topic
 from tickerflow.streaming.runner import Sink, run_streams
 
 JOBS = [
+    fetch.watch_tickers,
     fetch.fetch_daily_bars,
     fetch.refresh_from_providers,
     price_etl.price_etl,
@@ -101,12 +102,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser("tickerflow", description=__doc__)
+    layout = argparse.RawDescriptionHelpFormatter
+    parser = argparse.ArgumentParser("tickerflow", description=__doc__, formatter_class=layout)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
-        text = inspect.getdoc(job)
         command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=text.splitlines()[0], description=text
+            job.__name__.replace("_", "-"),
+            help=_summary(job),
+            description=inspect.getdoc(job),
+            epilog=_query_list() if job is run_query else None,
+            formatter_class=layout,
         )
         command.set_defaults(job=job)
         for name, parameter in _parameters(job):
@@ -121,6 +126,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _query_list() -> str:
+    return "\n".join(f"{name}\n    {_summary(query)}" for name, query in QUERIES.items())
+
+
 def _is_streaming(job: Callable) -> bool:
     return inspect.signature(job).return_annotation == list[Sink]
 

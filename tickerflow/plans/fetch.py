@@ -1,6 +1,8 @@
 """Fetching from the providers into the tables that the daily load reads."""
 
 import math
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +15,35 @@ from tickerflow.sources.providers import Provider, bar_requests, read_daily_bars
 from tickerflow.sources.tables import Location, read_table
 
 LANDED_RESPONSES = f"{schemas.BAR_RESPONSES}, request string, outcome string, bar_count int"
+# The bar provider marks currency pairs with this prefix.
+CRYPTO_PREFIX = "X:"
 # Answers are landed after this many requests, so a stop repeats no more than that.
 REQUESTS_PER_LANDING = 100_000
 
 
+def watch_tickers(
+    spark: SparkSession,
+    *,
+    watchlist: str,
+    tickers: Sequence[str] = (),
+    horizon_days: int = 1,
+    as_of: str | None = None,
+) -> DataFrame:
+    """Start a day: move the watchlist on to ``as_of``, today if not given, and add any tickers."""
+    table = ParquetTable(spark, watchlist, schemas.WATCHLIST)
+    names = F.array_distinct(F.lit(list(tickers)).cast("array<string>"))
+    asset_class = F.when(F.col("ticker").startswith(CRYPTO_PREFIX), "crypto").otherwise("stock")
+    named = (
+        spark.range(1)
+        .select(F.explode(names).alias("ticker"))
+        .withColumns({"asset_class": asset_class, "horizon_days": F.lit(horizon_days)})
+    )
+    others = table.read_or_empty().join(named, "ticker", "anti")
+    day = F.lit(date.fromisoformat(as_of) if as_of else date.today())
+    watched = others.unionByName(named, allowMissingColumns=True)
+    return table.overwrite(watched.withColumn("as_of", day))
+
+
 def fetch_daily_bars(
     spark: SparkSession,
     *,

@@ -1,6 +1,7 @@
 """Tables in a relational database, read and written in parallel over JDBC."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -13,6 +14,9 @@ MIN_TEXT_WIDTH = 64
 WRITE_ATTEMPTS = 3
 ROWS_PER_CALL = 10_000
 
+_MYSQL = ("jdbc:mysql:", "jdbc:mariadb:")
+_DERBY = "jdbc:derby:"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -35,9 +39,16 @@ class Database:
 
     def quoted(self, column: str) -> str:
         """A column name as this database wants it quoted."""
-        mark = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+        mark = "`" if self.url.startswith(_MYSQL) else '"'
         return f"{mark}{column}{mark}"
 
+    def renaming(self, old: str, new: str) -> str:
+        """The statement that renames a table within its schema."""
+        target = new if self.url.startswith(_MYSQL) else new.rpartition(".")[2]
+        if self.url.startswith(_DERBY):
+            return f"RENAME TABLE {old} TO {target}"
+        return f"ALTER TABLE {old} RENAME TO {target}"
+
 
 @dataclass(frozen=True)
 class DatabaseLocation:
@@ -54,7 +65,7 @@ def embedded_database(spark: SparkSession, name: str) -> Database:
         raise RuntimeError("Executors in other processes cannot reach an embedded database.")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return Database(f"jdbc:derby:memory:{name};create=true")
+    return Database(f"{_DERBY}memory:{name};create=true")
 
 
 class DatabaseTable:
@@ -69,7 +80,7 @@ class DatabaseTable:
     def read(self) -> DataFrame:
         """Scan the table over several connections; filters and projections reach the database."""
         column = self.database.quoted(self.split_on)
-        low, high = self._single_row(f"MIN({column}) AS lowest, MAX({column}) AS highest")
+        low, high = self._single_row(f"MIN({column}) AS low, MAX({column}) AS high", self.name)
         reader = self._reader().options(dbtable=self.name, fetchsize=ROWS_PER_CALL)
         if low is not None:
             reader = reader.options(
@@ -83,37 +94,63 @@ class DatabaseTable:
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table, storing NaN and infinities as null, and return it read back.
 
-        The rows are staged first, since they may come from the very table that is dropped. A task
-        that is lost after its commit inserts its rows twice, so the count is checked afterwards.
+        The rows fill a second table that then takes this one's name. So they may come from the
+        table they replace, and a stop while they are written leaves it as it was.
         """
         doubles = {name: finite_or_null(name) for name, kind in rows.dtypes if kind == "double"}
-        staged = materialize(rows.withColumns(doubles), "database-stage")
-        texts = [name for name, kind in staged.dtypes if kind == "string"]
-        expected, *widths = staged.agg(
-            F.count("*"), *(F.max(F.octet_length(name)) for name in texts)
-        ).first()
-        types = dict(staged.dtypes)
+        incoming = f"{self.name}_incoming"
+        self._fill(incoming, materialize(rows.withColumns(doubles), "database-stage"))
+        self._swap_in(incoming)
+        return self.read()
+
+    def row_count(self, table: str) -> int:
+        """The number of rows of a table, counted by the database."""
+        return self._single_row("COUNT(*) AS row_count", table)[0]
+
+    def _fill(self, table: str, rows: DataFrame) -> None:
+        """A task that is lost after its commit inserts its rows twice, so the count is checked."""
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        longest = [F.max(F.octet_length(name)) for name in texts]
+        expected, *widths = rows.agg(F.count("*"), *longest).first()
+        types = dict(rows.dtypes)
         for name, width in zip(texts, widths):
             types[name] = f"varchar({max(width or 0, MIN_TEXT_WIDTH)})"
-        writer = staged.write.format("jdbc").options(
+        writer = rows.write.format("jdbc").options(
             **self.database.jdbc_options(),
-            dbtable=self.name,
+            dbtable=table,
             createTableColumnTypes=", ".join(f"`{name}` {kind}" for name, kind in types.items()),
             numPartitions=self.database.connections,
             batchsize=ROWS_PER_CALL,
         )
         for _ in range(WRITE_ATTEMPTS):
             writer.mode("overwrite").save()
-            if self.row_count() == expected:
-                return self.read()
-        raise RuntimeError(f"{self.name} does not hold the {expected} rows written to it.")
-
-    def row_count(self) -> int:
-        """The number of rows, counted by the database."""
-        return self._single_row("COUNT(*) AS row_count")[0]
+            if self.row_count(table) == expected:
+                return
+        raise RuntimeError(f"{table} does not hold the {expected} rows written to it.")
+
+    def _swap_in(self, incoming: str) -> None:
+        """Most databases drop and rename as one. MySQL lacks the table for a moment in between."""
+        # Not every database can drop a table only if it exists, so make sure that it does.
+        placeholder = self.spark.range(0).write.format("jdbc").mode("ignore")
+        placeholder.save(**self.database.jdbc_options(), dbtable=self.name)
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                statement = connection.createStatement()
+                statement.execute(f"DROP TABLE {self.name}")
+                statement.execute(self.database.renaming(incoming, self.name))
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _connect(self):
+        properties = self.spark._jvm.java.util.Properties()
+        for name, value in self.database.jdbc_options().items():
+            properties.setProperty(name, value)
+        return self.spark._jvm.java.sql.DriverManager.getConnection(self.database.url, properties)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self.database.jdbc_options())
 
-    def _single_row(self, aggregates: str) -> tuple:
-        return self._reader().load(query=f"SELECT {aggregates} FROM {self.name}").first()
+    def _single_row(self, aggregates: str, table: str) -> tuple:
+        return self._reader().load(query=f"SELECT {aggregates} FROM {table}").first()
