@@ -228,6 +228,14 @@ def test_pooled_training_resumes_and_ignores_test_prices(spark, tmp_path):
     assert train("stopped", OTHER_TEST_PRICES, (0.5, 0.01)) == straight
 
 
+def test_an_overflowing_ticker_does_not_spoil_the_pooled_network(spark, tmp_path):
+    series = {"AAA": WAVE, "HUGE": [(1e308, -1e308), (-1e308, 1e308)] * 5}
+    history = stored_history(spark, tmp_path / "history", series)
+    scored = experiments.train_pooled(spark, history=history, weights=f"{tmp_path}/weights")
+    sound = scored.where("ticker = 'AAA' AND split = 'train'").toPandas()
+    assert naive.rmse(sound.output - sound.target) < 0.05
+
+
 def test_the_direction_classifier_ranks_up_days_higher(spark, market):
     scored = training.close_direction_classifier(spark, market).toPandas()
     ups, downs = scored.up.sum(), (~scored.up).sum()

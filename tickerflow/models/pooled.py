@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.functions.numeric import all_of, is_finite
 from tickerflow.models import adam, lstm
 from tickerflow.sources.parquet import ParquetTable
 from tickerflow.workspace import cached
@@ -49,7 +50,9 @@ def fit_pooled_model(scaled: DataFrame, epochs: ParquetTable, pooling: Pooling)
     if finished >= len(pooling.rates):
         return weights
     draw = F.xxhash64("ticker", "pos", F.lit(pooling.seed)).alias("draw")
-    with cached(scaled.select(draw, *_EXAMPLE_COLUMNS)) as examples:
+    # One ticker whose statistics overflow must not spoil the network that all others share.
+    learnable = scaled.where(all_of(map(is_finite, _EXAMPLE_COLUMNS)))
+    with cached(learnable.select(draw, *_EXAMPLE_COLUMNS)) as examples:
         count = examples.count()
         if count == 0:
             return weights

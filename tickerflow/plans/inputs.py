@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tickerflow import schemas
 from tickerflow.operators.history import with_row_order
+from tickerflow.operators.messages import inspect_messages
 from tickerflow.operators.predictions import days_to_predict
 from tickerflow.sources.database import DatabaseLocation
-from tickerflow.sources.tables import Location, read_table
+from tickerflow.sources.tables import Location, read_table, spread_over_cores
+from tickerflow.sources.topics import Topic
 from tickerflow.workspace import materialize
 
 
@@ -24,6 +26,16 @@ def read_days_to_predict(spark: SparkSession, location: Location) -> DataFrame:
     return days_to_predict(read_table(spark, location, schemas.DAYS))
 
 
+def read_responses(spark: SparkSession, location: str) -> DataFrame:
+    """The saved responses, laid out for parsing."""
+    return spread_over_cores(read_table(spark, location, schemas.BAR_RESPONSES), "response_id")
+
+
+def read_messages(spark: SparkSession, topic: Topic, default_ticker: str | None) -> DataFrame:
+    """Every delivery of a topic from its earliest offset on, parsed and judged."""
+    return inspect_messages(spread_over_cores(topic.read(spark), "msg_offset"), default_ticker)
+
+
 def in_instalments(rows: DataFrame, count: int) -> Iterator[DataFrame]:
     """All rows, in so many parts of whole tickers, for a long job to store one after another."""
     if count <= 1:

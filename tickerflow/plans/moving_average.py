@@ -8,6 +8,7 @@ from tickerflow.operators import messages
 from tickerflow.operators.averages import cumulative_moving_average
 from tickerflow.operators.bars import last_bar_per_day
 from tickerflow.operators.responses import inspect_responses, quarantine_rows
+from tickerflow.plans.inputs import read_messages, read_responses
 from tickerflow.sources.tables import Location, overwrite_table, read_table
 from tickerflow.sources.topics import Topic
 from tickerflow.workspace import cached, materialize
@@ -24,13 +25,13 @@ def moving_average(
 ) -> DataFrame:
     """Publish the watched tickers' responses, then average each ticker's first usable message."""
     watched = read_table(spark, watchlist, schemas.WATCHLIST)
-    saved = read_table(spark, responses, schemas.BAR_RESPONSES).join(watched, "ticker", "semi")
+    saved = read_responses(spark, responses).join(watched, "ticker", "semi")
     has_results = F.col("bar_count").isNotNull()
     columns = ["response_id", "ticker", "status", "bar_count", "body"]
     judged = materialize(inspect_responses(saved).select(columns), "judged-responses")
     overwrite_table(quarantine_rows(judged.where(~has_results)), f"{quarantine}/responses")
     topic.publish(messages.encode_response_messages(judged.where(has_results)))
-    with cached(messages.inspect_messages(topic.read(spark))) as inspected:
+    with cached(read_messages(spark, topic, default_ticker=None)) as inspected:
         overwrite_table(messages.dead_letters(inspected), f"{quarantine}/messages")
         return overwrite_table(_first_message_averages(inspected), output)
 
@@ -45,7 +46,7 @@ def average_first_messages(
     spark: SparkSession, *, topic: Topic, output: Location, default_ticker: str | None = None
 ) -> DataFrame:
     """Replay the topic and write the closes and averages of each ticker's first usable message."""
-    inspected = messages.inspect_messages(topic.read(spark), default_ticker)
+    inspected = read_messages(spark, topic, default_ticker)
     return overwrite_table(_first_message_averages(inspected), output)
 
 
@@ -53,7 +54,7 @@ def collect_dead_letters(
     spark: SparkSession, *, topic: Topic, output: str, default_ticker: str | None = None
 ) -> DataFrame:
     """Replay the topic and write the messages that no consumer can use, bytes unchanged."""
-    inspected = messages.inspect_messages(topic.read(spark), default_ticker)
+    inspected = read_messages(spark, topic, default_ticker)
     return overwrite_table(messages.dead_letters(inspected), output)
 
 

@@ -80,7 +80,7 @@ class WebProvider:
             try:
                 with urllib.request.urlopen(url, timeout=self.timeout_seconds) as reply:
                     return reply.read().decode("utf-8", "replace")
-            except (OSError, http.client.HTTPException) as error:
+            except (OSError, ValueError, http.client.HTTPException) as error:
                 _log.info("No answer to %s: %s", request, type(error).__name__)
                 if not self._may_pass(error):
                     break

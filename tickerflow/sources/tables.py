@@ -19,6 +19,14 @@ def overwrite_table(rows: DataFrame, location: Location) -> DataFrame:
     return _open(rows.sparkSession, location, None).overwrite(rows)
 
 
+def spread_over_cores(rows: DataFrame, id_column: str) -> DataFrame:
+    """Shuffle rows that are costly to parse, but only if a few small files would idle the cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 0 < len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores:
+        return rows.repartition(cores, id_column)
+    return rows
+
+
 def dataset_path(data_dir: str, name: str) -> str:
     """Where a folder of market data keeps one of the tables in ``schemas.DATASETS``."""
     return f"{data_dir}/{name}.parquet"
