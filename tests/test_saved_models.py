@@ -10,6 +10,7 @@ from tests import naive
 from tests.builders import frame, tuples
 from tickerflow import schemas
 from tickerflow.models import lstm, registry
+from tickerflow.models.forecasting import forecast_close
 from tickerflow.models.training import Training
 from tickerflow.plans import model_cycle
 from tickerflow.queries import saved_models, streams
@@ -104,6 +105,26 @@ def test_each_unusable_model_is_reported_with_its_fault(spark, odd):
     assert [fault for _, fault in tuples(report, "model_id", "fault")] == faults
 
 
+@pytest.mark.parametrize("state", ["reset", "carry"])
+def test_networks_of_different_sizes_forecast_side_by_side(spark, state):
+    scaler = dict(zip(schemas.SCALER_FIELDS, [20230825.0, 2.0, 10.0, 1.0, 9.0, 12.0]))
+    weights = {"SMALL": lstm.initial_weights(8, 0), "LARGE": lstm.initial_weights(32, 0)}
+    saved = [
+        {"model_id": number, "ticker": ticker, "scaler": scaler, "weights": vector}
+        for number, (ticker, vector) in enumerate(weights.items())
+    ]
+    networks = registry.current_models(frame(spark, schemas.CLOSE_MODELS, saved), sizes=(8, 32))
+    history = make.history(spark, dict.fromkeys([*weights, "NO MODEL"], [(11.0, 10.0)] * 3))
+    days = history.select(*schemas.DAY_KEY)
+    forecasts = forecast_close(days, history, networks, state).orderBy("date_numeric").toPandas()
+    assert forecasts.prediction.isna().equals(forecasts.ticker == "NO MODEL")
+    for ticker, vector in weights.items():
+        rows = forecasts[forecasts.ticker == ticker].assign(close=0.0)
+        outputs = naive.outputs(vector, naive.examples(rows, scaler), carry=state == "carry")
+        assert list(rows.prediction) == pytest.approx(naive.prices(outputs, scaler))
+    assert len(forecasts) == 9
+
+
 def test_promotion_stores_the_winners(spark, odd, tmp_path):
     judged = model_cycle.promote_models(
         spark,

@@ -1,5 +1,7 @@
 """The table of saved networks: which are usable, which is current, which deserves to be."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from tickerflow.operators.history import join_periods
 from tickerflow.operators.keyed import latest_per_key, with_next_ids
 from tickerflow.schemas import MODEL_COLUMNS, SCALER_FIELDS
 
+# The numbers of hidden units that a saved network may have, unless a job names others.
+STANDARD_SIZES = (lstm.HIDDEN,)
 # What scoring needs of a saved network.
 NETWORK_COLUMNS = ["ticker", "model_id", "scaler", "weights"]
 # Errors this close to each other, relatively, are a tie.
@@ -18,32 +22,32 @@ TIE_TOLERANCE = 1e-12
 _AFTER_ALL_DAYS = 99_999_999
 
 
-def with_fault(models: DataFrame, hidden: int = lstm.HIDDEN) -> DataFrame:
-    """Add the ``fault`` that makes a saved network of that size unusable; null if it is sound."""
+def with_fault(models: DataFrame, sizes: Sequence[int] = STANDARD_SIZES) -> DataFrame:
+    """Add the ``fault`` that makes a saved network unusable; null if it is sound."""
     scaler = F.array(*(f"scaler.{name}" for name in SCALER_FIELDS))
     fault = (
         F.when(F.col("weights").isNull(), "no_weights")
-        .when(F.size("weights") != lstm.weight_count(hidden), "wrong_size")
+        .when(~F.size("weights").isin(*map(lstm.weight_count, sizes)), "wrong_size")
         .when(~_all_finite(F.col("weights")), "bad_weight")
         .when(~_all_finite(scaler), "bad_scaler")
     )
     return models.withColumn("fault", fault)
 
 
-def usable_models(models: DataFrame, hidden: int = lstm.HIDDEN) -> DataFrame:
+def usable_models(models: DataFrame, sizes: Sequence[int] = STANDARD_SIZES) -> DataFrame:
     """The saved networks that can be run."""
-    return with_fault(models, hidden).where(F.col("fault").isNull()).drop("fault")
+    return with_fault(models, sizes).where(F.col("fault").isNull()).drop("fault")
 
 
-def unusable_models(models: DataFrame, hidden: int = lstm.HIDDEN) -> DataFrame:
+def unusable_models(models: DataFrame, sizes: Sequence[int] = STANDARD_SIZES) -> DataFrame:
     """A report of the saved networks that cannot be run."""
-    faulty = with_fault(models, hidden).where(F.col("fault").isNotNull())
+    faulty = with_fault(models, sizes).where(F.col("fault").isNotNull())
     return faulty.select("model_id", "ticker", "trained_at", "fault")
 
 
-def current_models(models: DataFrame, hidden: int = lstm.HIDDEN) -> DataFrame:
+def current_models(models: DataFrame, sizes: Sequence[int] = STANDARD_SIZES) -> DataFrame:
     """Each ticker's newest usable network."""
-    return latest_per_key(usable_models(models, hidden), ["ticker"], ["model_id"])
+    return latest_per_key(usable_models(models, sizes), ["ticker"], ["model_id"])
 
 
 def attach_model_of_the_day(rows: DataFrame, usable: DataFrame) -> DataFrame:

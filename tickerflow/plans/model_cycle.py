@@ -1,6 +1,7 @@
 """The life of saved networks: fit, forecast with, train on, promote and replace them."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +58,13 @@ def fit_models(
 
 
 def forecast_from_saved(
-    spark: SparkSession, *, history: Location, models: str, predictions: Location, report: str
+    spark: SparkSession,
+    *,
+    history: Location,
+    models: str,
+    predictions: Location,
+    report: str,
+    sizes: Sequence[int] = registry.STANDARD_SIZES,
 ) -> DataFrame:
     """Fill the prediction table from each ticker's current network and latest finite open.
 
@@ -65,21 +72,26 @@ def forecast_from_saved(
     be run are listed at ``report``.
     """
     saved = read_table(spark, models, schemas.CLOSE_MODELS)
-    overwrite_table(registry.unusable_models(saved), report)
+    overwrite_table(registry.unusable_models(saved, sizes), report)
     forecasts = forecast_close(
         read_days_to_predict(spark, predictions),
         read_history(spark, history).where(is_finite("open")),
-        registry.current_models(saved).select(registry.NETWORK_COLUMNS),
+        registry.current_models(saved, sizes).select(registry.NETWORK_COLUMNS),
     )
     filled = forecasts.select(*schemas.PREDICTION_COLUMNS, "open", "model_id")
     return overwrite_table(filled, predictions)
 
 
 def promote_models(
-    spark: SparkSession, *, history: Location, models: str, current: str
+    spark: SparkSession,
+    *,
+    history: Location,
+    models: str,
+    current: str,
+    sizes: Sequence[int] = registry.STANDARD_SIZES,
 ) -> DataFrame:
     """Test every saved network on its ticker's test rows and store each ticker's best."""
-    saved = registry.with_fault(read_table(spark, models, schemas.CLOSE_MODELS))
+    saved = registry.with_fault(read_table(spark, models, schemas.CLOSE_MODELS), sizes)
     networks = saved.where(F.col("fault").isNull()).select(registry.NETWORK_COLUMNS)
     scored = backtest(split_history(read_history(spark, history)), networks)
     errors = _price_errors(scored, "model_id", "test_rmse")
@@ -135,7 +147,7 @@ def retrain_degraded(
     split = split_history(rows, degradation.recent)
     table = ParquetTable(spark, models, schemas.CLOSE_MODELS)
     saved = table.read()
-    current = registry.current_models(saved, training.hidden)
+    current = registry.current_models(saved, [*registry.STANDARD_SIZES, training.hidden])
     health = materialize(model_health(split, current, degradation), "model-health")
     ailing = split.join(health.where(F.col("reason").isNotNull()), "ticker", "semi")
     candidates = materialize(fit_close_models(ailing, training.sized_for(rows)), "candidates")

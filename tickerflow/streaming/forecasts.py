@@ -18,7 +18,7 @@ from tickerflow.schemas import DAY_KEY
 from tickerflow.sources.parquet import ParquetTable
 from tickerflow.sources.tables import read_table
 from tickerflow.streaming.runner import Sink, upsert
-from tickerflow.workspace import cached
+from tickerflow.workspace import cached, materialize
 
 CLOSES = f"{schemas.DAYS}, bar_id bigint, close double"
 OUTCOMES = f"forecast_id bigint, {schemas.DAYS}, prediction double, actual double, error double"
@@ -32,11 +32,15 @@ _FORECAST_COLUMNS = ["forecast_id", *DAY_KEY, "prediction"]
 
 
 def stream_quote_forecast(quotes: DataFrame, *, models: str, output: str) -> list[Sink]:
-    """Keep a forecast of each day's close from its latest quoted open and the current network."""
+    """Keep a forecast of each day's close from its latest quoted open and the current network.
+
+    The networks are chosen when the job starts; a restart picks up newer ones.
+    """
+    saved = read_table(quotes.sparkSession, models, schemas.CLOSE_MODELS)
+    networks = materialize(current_models(saved).select(NETWORK_COLUMNS), "current-networks")
 
     def forecast(batch: DataFrame) -> None:
-        saved = read_table(batch.sparkSession, models, schemas.CLOSE_MODELS)
-        scored = score_days(batch, current_models(saved).select(NETWORK_COLUMNS))
+        scored = score_days(batch, networks)
         upsert(scored.select(*batch.columns, "model_id", "prediction"), output, DAY_KEY)
 
     opens = last_quote_per_day(quotes.where(is_finite("open")))
@@ -79,7 +83,8 @@ def stream_online_training(bars: DataFrame, *, models: str, output: str) -> list
 
     The table ``output`` starts as a copy of the current models and is all the state there is: the
     weights, the optimizer's moments, the error so far and the last bar learned. That last id makes
-    a repeated batch or bar harmless. Batches must follow the order of ``bar_id``.
+    a repeated batch or bar harmless. Batches must follow the order of ``bar_id``, since a bar
+    below that id is taken for a repeat.
     """
     spark = bars.sparkSession
     learning = ParquetTable(spark, output, LEARNING_MODELS)
