@@ -17,7 +17,7 @@ from tickerflow.queries.common import KEYLESS_TICKER
 from tickerflow.sources.parquet import ParquetTable
 from tickerflow.sources.tables import dataset_path, read_dataset, read_table
 from tickerflow.sources.topics import FolderTopic, stream_folder
-from tickerflow.streaming import averages, forecasts, history, topic
+from tickerflow.streaming import averages, forecasts, history, retention, topic
 from tickerflow.streaming.replay import Log, replay
 from tickerflow.streaming.runner import Sink, run_streams
 
@@ -118,6 +118,16 @@ def test_quote_forecasts_survive_a_crash(spark, odd, tmp_path):
     assert_same_rows(read_table(spark, tables["output"]), expected)
 
 
+def test_no_frozen_day_is_counted_twice(spark, odd, tmp_path):
+    tables = {name: f"{tmp_path}/{name}" for name in ("output", "memory")}
+    job = partial(retention.stream_retained_average, **tables, default_ticker=KEYLESS_TICKER)
+    messages, time = read_dataset(spark, odd, "bar_messages"), F.col("msg_time")
+    parts = [messages.where(time < make.instant(0.1)), messages.where(time > make.instant(0.02))]
+    run_with_a_crash(spark, tmp_path, job, parts)
+    expected = run_sql(streams.STREAM_MOVING_AVERAGE_RETENTION_SQL, odd)
+    assert_same_rows(read_table(spark, tables["output"]), expected)
+
+
 def test_no_bar_is_learned_twice(spark, odd, tmp_path):
     tables = {"models": dataset_path(odd, "close_models"), "output": f"{tmp_path}/output"}
     bars = read_dataset(spark, odd, "raw_bars")
@@ -149,10 +159,10 @@ def test_a_published_payload_is_the_responses_array(spark, data_dir):
 
 
 class LiveAverages:
-    """Sends messages to a topic and runs the averaging command on whatever is new."""
+    """Sends messages to a topic and runs an averaging command on whatever is new."""
 
-    def __init__(self, spark, folder: Path, *options: str):
-        self.spark, self.folder, self.options = spark, folder, options
+    def __init__(self, spark, folder: Path, *command: str):
+        self.spark, self.folder, self.command = spark, folder, command
         self.table = ParquetTable(spark, f"{folder}/output")
 
     def send(self, *messages: dict) -> list[tuple]:
@@ -160,17 +170,13 @@ class LiveAverages:
         rows = frame(self.spark, schemas.BAR_MESSAGES, list(messages))
         rows.write.mode("append").parquet(f"{self.folder}/messages")
         places = [f"--{name}={self.folder}/{name}" for name in ("messages", "output", "checkpoint")]
-        cli.main(["stream-moving-average", *places, *self.options])
+        cli.main([*self.command, *places])
         written = self.spark.read.parquet(f"{self.table.location}/{self.table.versions()[-1]}")
         return [row[1:] for row in tuples(written, "date", "close", "cma")]
 
-    def state_bytes(self) -> int:
-        state = self.spark.read.format("statestore").load(f"{self.folder}/checkpoint/averages")
-        return len(state.first().value.groupState.open_days)
-
 
 def test_a_correction_rewrites_its_day_and_all_later_ones(spark, tmp_path):
-    live = LiveAverages(spark, tmp_path)
+    live = LiveAverages(spark, tmp_path, "stream-moving-average")
     first = make.message(0, [make.bar(0, 10), make.bar(1, 99), make.bar(1, 20), make.bar(2, 60)])
     assert live.send(first) == [(10, 10), (20, 15), (60, 30)]
     assert live.send(make.message(1, [{"c": 50, "t": make.millis(1)}])) == [(50, 30), (60, 40)]
@@ -178,16 +184,21 @@ def test_a_correction_rewrites_its_day_and_all_later_ones(spark, tmp_path):
 
 
 def test_frozen_days_still_count_but_take_no_room(spark, tmp_path):
-    live = LiveAverages(spark, tmp_path, "--retention-days=2")
+    def frozen_and_open_days() -> list[tuple]:
+        memory = read_table(spark, f"{tmp_path}/memory")
+        return tuples(memory.select("frozen_count", F.size("open_days").alias("open")))
+
+    command = "stream-retained-average", f"--memory={tmp_path}/memory", "--retention-days=2"
+    live = LiveAverages(spark, tmp_path, *command)
     newest_first = [make.bar(number, 1) for number in range(9, -1, -1)]
     assert len(live.send(make.message(0, newest_first))) == 10
-    room = live.state_bytes()
+    assert frozen_and_open_days() == [(7, 3)]
     late = make.message(1, [make.bar(6, 99), make.bar(7, 9)])
     assert live.send(late) == [(9, 2), (1, 17 / 9), (1, 1.8)]
     later = make.message(2, [make.bar(number, 1.8) for number in range(10, 400)])
     rewritten = live.send(late, later, make.message(3, [make.bar(9, 99)]))
     assert rewritten == [pytest.approx((1.8, 1.8))] * 390
-    assert live.state_bytes() == room
+    assert frozen_and_open_days() == [(397, 3)]
 
 
 def test_a_replay_delivers_every_row_once_and_in_order(spark, tmp_path):

@@ -31,7 +31,7 @@ from tickerflow.sources.database import Database
 from tickerflow.sources.providers import Provider, open_provider
 from tickerflow.sources.tables import Location, overwrite_table
 from tickerflow.sources.topics import Topic, open_topic, stream_folder
-from tickerflow.streaming import averages, forecasts, history, topic
+from tickerflow.streaming import averages, forecasts, history, retention, topic
 from tickerflow.streaming.runner import Sink, run_streams
 
 JOBS = [
@@ -66,6 +66,7 @@ JOBS = [
     topic.stream_daily_close,
     topic.stream_topic_activity,
     averages.stream_moving_average,
+    retention.stream_retained_average,
     history.stream_history,
     forecasts.stream_quote_forecast,
     forecasts.stream_forecast_outcomes,

@@ -10,7 +10,7 @@ from tickerflow.queries import sql
 from tickerflow.queries.common import KEYLESS_TICKER
 from tickerflow.sources.tables import dataset_path, read_dataset, read_table
 from tickerflow.sources.topics import FolderTopic
-from tickerflow.streaming import averages, forecasts, history, topic
+from tickerflow.streaming import averages, forecasts, history, retention, topic
 from tickerflow.streaming.replay import Log, replay
 from tickerflow.workspace import scratch_folder
 
@@ -72,7 +72,10 @@ def stream_moving_average_retention(
 ) -> DataFrame:
     """The same average with bounded state: days older than the retention can no longer change."""
     job = partial(
-        averages.stream_moving_average, default_ticker=KEYLESS_TICKER, retention_days=retention_days
+        retention.stream_retained_average,
+        memory=scratch_folder(spark, "average-memory"),
+        retention_days=retention_days,
+        default_ticker=KEYLESS_TICKER,
     )
     return _final_table(spark, data_dir, job, "bar_messages")
 

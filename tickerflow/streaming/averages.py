@@ -1,11 +1,10 @@
-"""The cumulative moving average of a message stream.
+"""The cumulative moving average of a message stream, in which no bar is too late.
 
 Spark allows no ordered window on a stream, and correcting one day changes the average of all later
-days. So each ticker's state holds its open days, and the sum and count of the days that are frozen.
+days. So each ticker's state holds its last close of every day, which the calendar bounds.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,7 +17,7 @@ from tickerflow.operators import messages as codec
 from tickerflow.operators.bars import with_bar_day
 from tickerflow.streaming.runner import Sink, table_sink
 
-_STATE = "frozen_sum double, frozen_count bigint, open_days binary"
+_STATE = "days binary"
 _OUTPUT = "ticker string, day int, close double, cma double"
 _CLOSE = np.dtype(
     [
@@ -30,24 +29,12 @@ _CLOSE = np.dtype(
         ("pos", "<i4"),
     ]
 )
-_MESSAGE_ORDER, _BAR_ORDER = codec.MESSAGE_ORDER, codec.BAR_ORDER
 
 
 def stream_moving_average(
-    messages: DataFrame,
-    *,
-    output: str,
-    default_ticker: str | None = None,
-    retention_days: int | None = None,
+    messages: DataFrame, *, output: str, default_ticker: str | None = None
 ) -> list[Sink]:
-    """Keep each ticker's closes and averages, rewriting them from the earliest changed day on.
-
-    Without ``retention_days`` no bar is too late and messages may be read in any order. With it,
-    a day freezes once an earlier message has shown a day more than that much newer. A ticker's
-    state then has a fixed size, and batches must follow the order of arrival.
-    """
-    if retention_days is not None and retention_days < 0:
-        raise ValueError("The retention cannot be negative.")
+    """Keep each ticker's closes and averages, rewriting them from the earliest changed day on."""
     usable = codec.usable_messages(codec.inspect_messages(messages, default_ticker))
     fields = {
         "day": F.unix_date("date"),
@@ -56,43 +43,38 @@ def stream_moving_average(
     }
     bars = with_bar_day(codec.decode_bar_messages(usable))
     closes = bars.withColumns(fields).select("ticker", *_CLOSE.names)
-    if retention_days is None:
-        closes = closes.mapInPandas(_thin_out, closes.schema)
-    changed = closes.groupBy("ticker").applyInPandasWithState(
-        partial(_advance, retention_days), _OUTPUT, _STATE, "update", GroupStateTimeout.NoTimeout
+    changed = (
+        closes.mapInPandas(_thin_out, closes.schema)
+        .groupBy("ticker")
+        .applyInPandasWithState(_advance, _OUTPUT, _STATE, "update", GroupStateTimeout.NoTimeout)
+        .select("ticker", F.date_from_unix_date("day").alias("date"), "close", "cma")
     )
-    rows = changed.select("ticker", F.date_from_unix_date("day").alias("date"), "close", "cma")
-    return [table_sink("averages", rows, output, ["ticker", "date"])]
+    return [table_sink("averages", changed, output, ["ticker", "date"])]
 
 
 def _thin_out(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Drop overtaken closes before the shuffle; a stream allows no aggregate in this place."""
     for frame in frames:
-        yield frame.sort_values(_BAR_ORDER).drop_duplicates(["ticker", "day"], keep="last")
+        yield frame.sort_values(codec.BAR_ORDER).drop_duplicates(["ticker", "day"], keep="last")
 
 
 def _advance(
-    retention: int | None, key: tuple, frames: Iterable[pd.DataFrame], state: GroupState
+    key: tuple, frames: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    frozen_sum, frozen_count, remembered = state.getOption or (0.0, 0, b"")
+    """Fold one ticker's new closes into its state, frame by frame, and emit what they change."""
+    (remembered,) = state.getOption or (b"",)
     days = known = np.frombuffer(remembered, _CLOSE)
-    arrivals = map(_records, frames)
-    if retention is not None:
-        arrivals = [_timely(np.concatenate(list(arrivals)), known, retention)]
-    for arrived in arrivals:
-        days = _last_per_day(np.concatenate([days, arrived]))
-    sums = np.nancumsum(np.append(frozen_sum, days["close"]))
-    counts = np.cumsum(np.append(frozen_count, ~np.isnan(days["close"])))
-    frozen = 0 if retention is None else np.searchsorted(days["day"], days["day"][-1] - retention)
-    state.update((float(sums[frozen]), int(counts[frozen]), days[frozen:].tobytes()))
-
+    for frame in frames:
+        days = _last_per_day(np.concatenate([days, _records(frame)]))
+    state.update((days.tobytes(),))
     before = days[: len(known)]
     unchanged = (before["day"] == known["day"]) & (before["close"] == known["close"])
     first = np.argmin(np.append(unchanged, False))
     if first < len(days):
-        averages = sums[1:] / np.where(counts[1:] > 0, counts[1:], np.nan)
-        columns = {"day": days["day"], "close": days["close"], "cma": averages}
-        yield pd.DataFrame({"ticker": key[0], **{name: c[first:] for name, c in columns.items()}})
+        counts = np.cumsum(~np.isnan(days["close"]))
+        cma = np.nancumsum(days["close"]) / np.where(counts > 0, counts, np.nan)
+        changed = {"day": days["day"][first:], "close": days["close"][first:], "cma": cma[first:]}
+        yield pd.DataFrame({"ticker": key[0], **changed})
 
 
 def _records(frame: pd.DataFrame) -> np.ndarray:
@@ -102,21 +84,6 @@ def _records(frame: pd.DataFrame) -> np.ndarray:
     return records
 
 
-def _sorted(closes: np.ndarray, order: list[str]) -> np.ndarray:
-    return closes[np.lexsort([closes[name] for name in reversed(order)])]
-
-
 def _last_per_day(closes: np.ndarray) -> np.ndarray:
-    ordered = _sorted(closes, ["day", *_BAR_ORDER])
+    ordered = closes[np.lexsort([closes[name] for name in reversed(["day", *codec.BAR_ORDER])])]
     return ordered[np.append(np.diff(ordered["day"]) > 0, True)]
-
-
-def _timely(arrived: np.ndarray, known: np.ndarray, retention: int) -> np.ndarray:
-    """The closes whose day was not yet frozen by the messages before their own."""
-    ordered = _sorted(arrived, _BAR_ORDER)
-    messages = ordered[_MESSAGE_ORDER]
-    opens_message = np.append(True, messages[1:] != messages[:-1])
-    newest_known = known["day"][-1] if len(known) else -np.inf
-    newest_before = np.maximum.accumulate(np.append(newest_known, ordered["day"][:-1]))
-    newest = newest_before[opens_message][np.cumsum(opens_message) - 1]
-    return ordered[ordered["day"] >= newest - retention]
