@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
+from tickerflow.operators import ordering
 from tickerflow.operators.features import scale_per_split, split_history
 from tickerflow.queries.catalog import QUERIES, run_query, statement_of
 
@@ -105,6 +106,17 @@ def test_a_hot_ticker_is_spread_over_tasks(spark, no_broadcasts, cut_groups, req
     assert max(rows for _, rows in tasks) < 2000
 
 
+def test_a_long_list_of_large_groups_is_not_broadcast(
+    spark, odd, no_broadcasts, cut_groups, monkeypatch
+):
+    cut_groups(9)
+    assert "BroadcastExchange" in plan_of(QUERIES["chronological_split"](spark, odd))
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_GROUPS", 0)
+    rows = QUERIES["chronological_split"](spark, odd)
+    assert "BroadcastExchange" not in plan_of(rows)
+    assert_same_rows(rows, run_sql(statement_of("chronological_split"), odd))
+
+
 def test_unknown_query_is_refused(spark, odd):
     with pytest.raises(ValueError, match="cumulative_moving_average"):
         run_query(spark, name="nothing", data_dir=odd)

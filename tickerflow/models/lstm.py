@@ -33,7 +33,7 @@ def weight_count(hidden: int) -> int:
 
 
 def hidden_units(weights: np.ndarray) -> int:
-    """The number of units, from the length of the weight vector."""
+    """The number of units: ``weight_count``, which is 4h^2 + 17h + 1, solved for h."""
     return max(math.isqrt(16 * weights.shape[-1] + 273) - 17, 0) // 8
 
 
