@@ -18,6 +18,7 @@ from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceWriter,
+    SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
@@ -30,6 +31,7 @@ from tickerflow.sources.parquet import ParquetTable
 from tickerflow.sources.providers import QUOTE_PACKAGE, WebProvider, open_provider
 from tickerflow.sources.tables import overwrite_table, read_table
 from tickerflow.sources.topics import FolderTopic, KafkaTopic, open_topic
+from tickerflow.streaming.runner import Sink, run_streams
 
 PAIRS = "id int, text string"
 
@@ -164,6 +166,20 @@ def test_kafka_messages_keep_their_order_and_columns(spark, tmp_path):
             for offset, (key, number) in enumerate(json.loads(self.path.read_text())):
                 yield key.encode(), number.encode(), self.path.name, 0, offset, None
 
+    class Tail(SimpleDataSourceStreamReader):
+        def __init__(self, options):
+            self.log = Log(options)
+
+        def initialOffset(self):
+            return {"next": 0}
+
+        def read(self, start):
+            messages = list(self.log.read(None))
+            return iter(messages[start["next"] :]), {"next": len(messages)}
+
+        def readBetweenOffsets(self, start, end):
+            return iter(list(self.log.read(None))[start["next"] : end["next"]])
+
     class Broker(DataSource):
         def schema(self):
             return (
@@ -177,12 +193,19 @@ def test_kafka_messages_keep_their_order_and_columns(spark, tmp_path):
         def writer(self, schema, overwrite):
             return Log(self.options)
 
+        def simpleStreamReader(self, schema):
+            return Tail(self.options)
+
     spark.dataSource.register(Broker)
     topic = KafkaTopic(str(tmp_path), "bars", connector="Broker")
     topic.publish(outgoing(spark, 9, 3, 5))
     assert tuples(topic.read(spark), "msg_offset", "topic", "msg_key", "msg_value") == [
         (offset, "bars", b"AAA", number) for offset, number in enumerate([b"3", b"5", b"9"])
     ]
+    streamed = []
+    sink = Sink("messages", topic.subscribe(spark), lambda batch: streamed.extend(tuples(batch)))
+    run_streams([sink], f"{tmp_path}/checkpoint")
+    assert streamed == tuples(topic.read(spark))
     assert open_topic("kafka://a:9092,b:9092/bars") == KafkaTopic("a:9092,b:9092", "bars")
 
 

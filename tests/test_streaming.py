@@ -134,7 +134,8 @@ def test_no_bar_is_learned_twice(spark, odd, tmp_path):
     parts = [bars.where("bar_id < 200"), bars.where("bar_id > 100")]
     run_with_a_crash(spark, tmp_path, partial(forecasts.stream_online_training, **tables), parts)
     learned = read_table(spark, tables["output"], forecasts.LEARNING_MODELS)
-    assert_same_rows(forecasts.online_errors(learned), streams.stream_online_training(spark, odd))
+    uninterrupted = streams.stream_online_training(spark, odd)
+    assert_same_rows(forecasts.online_errors(learned), uninterrupted, tolerance=0)
 
 
 def test_each_response_is_published_exactly_once(spark, odd, tmp_path):
