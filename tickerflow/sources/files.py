@@ -17,6 +17,12 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def file_bytes(spark: SparkSession, location: str) -> int:
+    """The size of one file, named by its URI."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless they are there."""
     system, path = _resolve(spark, location)

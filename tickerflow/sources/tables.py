@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow import schemas
+from tickerflow.sources import files
 from tickerflow.sources.database import DatabaseLocation, DatabaseTable
 from tickerflow.sources.parquet import ParquetTable
 
 Location = str | DatabaseLocation
 
+_SMALL_BYTES_PER_CORE = 8 << 20
+
 
 def read_table(spark: SparkSession, location: Location, schema: str | None = None) -> DataFrame:
     """Scan a table. Files are read with the declared ``schema``; a database knows its own."""
@@ -21,10 +24,12 @@ def overwrite_table(rows: DataFrame, location: Location) -> DataFrame:
 
 def spread_over_cores(rows: DataFrame, id_column: str) -> DataFrame:
     """Shuffle rows that are costly to parse, but only if a few small files would idle the cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 0 < len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores:
-        return rows.repartition(cores, id_column)
-    return rows
+    spark, names = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(names) < cores:
+        return rows
+    size = sum(files.file_bytes(spark, name) for name in names)
+    return rows.repartition(cores, id_column) if size <= cores * _SMALL_BYTES_PER_CORE else rows
 
 
 def dataset_path(data_dir: str, name: str) -> str:
