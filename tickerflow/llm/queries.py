@@ -5,14 +5,33 @@ and ``embeddings`` (vec_id, embedding) as ``<name>.parquet``. Bulky results are
 so that two runs can be compared cheaply.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tickerflow.llm import byte_pairs, packing, token_counts
+from tickerflow.llm import (
+    byte_pairs,
+    chat,
+    licenses,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    repeated_lines,
+    token_counts,
+    toxicity,
+)
 from tickerflow.llm.columns import text_or_empty
 from tickerflow.sources.tables import dataset_path, spread_over_cores
 
 TOKEN_LIMIT = 1024
+QUERY_SPACING = 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +39,21 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the quarter whose labels are kept for judging a classifier."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a classifier may learn from."""
+    return read_corpus(spark, data_dir, "labels").where(~is_held_out())
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it is the one of them to keep."""
+    return near_duplicates.find_near_duplicates(_documents(spark, data_dir))
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again: its token count and digests of ids and bytes."""
     encoded = byte_pairs.encode_texts(_documents(spark, data_dir), offsets=False)
@@ -31,11 +65,47 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, by inner product, for each with an id divisible by 20."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    asked = vectors.where(F.col("vec_id") % QUERY_SPACING == 0)
+    return neighbours.nearest_neighbours(asked, vectors)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout of all documents in sequences of 2,048 tokens, with a checksum of each piece."""
     return packing.pack_pieces(packing.cut_into_pieces(_documents(spark, data_dir)).drop("ids"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels marked ``held_out``."""
+    documents = _documents(spark, data_dir)
+    model = toxicity.fit_toxicity(documents, training_labels(spark, data_dir))
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes, and where."""
+    return licenses.scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "n_base",
+        "first_word",
+        "last_word",
+        F.array_join("base_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        "spans",
+    )
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the runs of lines that came earlier, and how many those are."""
+    cleaned = repeated_lines.remove_repeated_lines(_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
     return token_counts.count_prefix_tokens(_documents(spark, data_dir)).select(
@@ -46,5 +116,50 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, its distance from its like, and whether it is fit for training."""
+    return quality.judge_quality(_documents(spark, data_dir)).drop("row_hash")
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format conversations and read them back: sizes and digests of their turns and loss text.
+
+    A conversation in several parts is digested as they stream by, so it is never held whole.
+    """
+    newline = F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, newline, turn.text, newline))
+    parts = chat.read_chats(chat.format_chats(turns)).withColumns(
+        {
+            "n_turns": F.array_size("turns").cast("long"),
+            "transcript": F.array_join(lines, ""),
+            "loss_chars": F.length("loss_text").cast("long"),
+            "formatted_chars": F.length("formatted").cast("long"),
+        }
+    )
+    sizes = "n_turns", "loss_chars", "formatted_chars"
+    digested = {"turns_sha256": "transcript", "loss_sha256": "loss_text"}
+    whole = (
+        parts.where(F.col("n_parts") == 1)
+        .withColumns({name: F.sha2(text, 256) for name, text in digested.items()})
+        .select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", sizes[-1])
+    )
+    schema = to_arrow_schema(whole.schema)
+
+    def digest_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for conv_id, own_parts in groupby(rows, itemgetter("conv_id")):
+            totals, digests = dict.fromkeys(sizes, 0), {name: hashlib.sha256() for name in digested}
+            for part in own_parts:
+                totals = {name: totals[name] + part[name] for name in sizes}
+                for name, text in digested.items():
+                    digests[name].update(part[text].encode())
+            finished = {name: digest.hexdigest() for name, digest in digests.items()}
+            yield pa.RecordBatch.from_pylist([{"conv_id": conv_id} | totals | finished], schema)
+
+    divided = parts.where(F.col("n_parts") > 1).select("conv_id", "part", *sizes, *digested.values())
+    in_order = divided.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.union(in_order.mapInArrow(digest_in_order, whole.schema))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_over_cores(read_corpus(spark, data_dir, "documents"), "doc_id")
