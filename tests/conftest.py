@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests import odd_market
+from tickerflow.operators.joins import MAX_BROADCAST_VALUES_SETTING
 from tickerflow.operators.ordering import MAX_GROUP_ROWS_SETTING
 from tickerflow.session import session_builder
 
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def market() -> str:
     """About fifty tickers with two years of prices."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the tables' folder sf0.01.", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -59,3 +62,19 @@ def cut_groups(spark):
     """A function that makes groups above a tiny size take the path of a hot ticker."""
     yield lambda rows: spark.conf.set(MAX_GROUP_ROWS_SETTING, rows)
     spark.conf.unset(MAX_GROUP_ROWS_SETTING)
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes a setting of the session until the test ends."""
+    changed = []
+    yield lambda name, value: (changed.append(name), spark.conf.set(name, value))
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def no_broadcasts(configure):
+    """Plan as for tables of which no side is small."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(MAX_BROADCAST_VALUES_SETTING, -1)
