@@ -57,8 +57,8 @@ def find_near_duplicates(
     other columns are ignored.
     """
     texts = documents.select(F.col(id_column).alias("doc_id"), text_or_empty(text).alias("text"))
-    sketcher = _Sketcher(shingle_words, 2 * halves_per_side, hashes_per_half, seed)
-    sketch = in_slices(F.col("text"), lambda: sketcher.sketch, _Sketcher.RESULT)
+    sketcher = Sketcher(shingle_words, 2 * halves_per_side, hashes_per_half, seed)
+    sketch = in_slices(F.col("text"), lambda: sketcher.sketch, Sketcher.RESULT)
     sketches = texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*")
     sketches = materialize(sketches, "minhash-sketches")
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
@@ -67,7 +67,8 @@ def find_near_duplicates(
     originals = linkable.join(broadcast_if_small(copies), ["doc_id", "digest"], "anti")
     members = materialize(_bucket_members(originals, halves_per_side), "minhash-buckets")
 
-    wanted = materialize(members.select("doc_id").distinct(), "minhash-candidates")
+    wanted = members.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
+    wanted = materialize(wanted, "minhash-candidates")
     shingles = in_slices(F.col("text"), lambda: sketcher.shingle_sets, "array<long>")
     sets = texts.join(broadcast_if_small(wanted), "doc_id", "semi")
     sets = materialize(sets.select("doc_id", shingles.alias("shingles")), "minhash-sets")
@@ -191,7 +192,7 @@ def _pairs_by_rare_shingles(documents: DataFrame, percent: int) -> DataFrame:
     ).select(other.doc_id, one.doc_id)
 
 
-class _Sketcher:
+class Sketcher:
     """Shingle sets and MinHash half keys of Arrow texts."""
 
     RESULT = "n_shingles long, digest binary, halves array<long>"

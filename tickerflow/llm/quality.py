@@ -185,9 +185,11 @@ def _words_in_repeated_windows(words: Column) -> Column:
         starts = let(F.sort_array(placed), repeated_starts)
         return F.when(all_differ, 0).otherwise(let(starts, covered))
 
+    def window_hash(first: Column, at: Column) -> Column:
+        return F.xxhash64(first, *(words[at + step] for step in range(1, WINDOW_WORDS)))
+
     firsts = F.slice(words, 1, F.greatest(F.array_size(words) - WINDOW_WORDS + 1, F.lit(0)))
-    hashes = F.transform(firsts, lambda _, at: F.xxhash64(F.slice(words, at + 1, WINDOW_WORDS)))
-    return let(hashes, count)
+    return let(F.transform(firsts, window_hash), count)
 
 
 def _beside(points: DataFrame, per_group: DataFrame, key: str) -> DataFrame:

@@ -78,8 +78,12 @@ def _fingerprints(lines: Column, min_lines: int, min_words: int) -> Column:
     """Each window minimum once: its ``fingerprint``, the lines ``around`` it and its ``place``."""
     lengths = F.sequence(F.lit(1), F.lit(min_lines))
 
+    def stretch(first: Column, last: Column) -> Column:
+        """Unlike ``slice``, this does not copy all of a document's lines for each stretch."""
+        return F.array_compact(F.transform(F.sequence(first, last), lambda at: F.get(lines, at)))
+
     def minimum_from(_: Column, start: Column) -> Column:
-        stretches = F.transform(lengths, lambda length: F.slice(lines, start + 1, length))
+        stretches = F.transform(lengths, lambda length: stretch(start, start + length - 1))
         window = F.get(F.filter(stretches, lambda each: _is_run(each, min_lines, min_words)), 0)
         place = let(window["hash"], lambda hashes: F.array_position(hashes, F.array_min(hashes)))
         return start + place.cast("int") - 1
@@ -88,7 +92,7 @@ def _fingerprints(lines: Column, min_lines: int, min_words: int) -> Column:
         first = F.greatest(index - min_lines + 1, F.lit(0))
         return F.struct(
             lines[index]["hash"].alias("fingerprint"),
-            F.slice(lines, first + 1, index - first + min_lines).alias("around"),
+            stretch(first, index + min_lines - 1).alias("around"),
             (index - first).alias("place"),
         )
 
@@ -121,14 +125,12 @@ def _later_matches(positions: DataFrame, min_lines: int, min_words: int) -> Data
 def _without_lines(text: str, numbers: Column) -> Column:
     """The text without the numbered lines, beside its counts."""
 
-    def between(lines: Column, cuts: Column) -> Column:
-        """The stretches between consecutive cuts, which takes one pass however many there are."""
-        after, before = F.array_prepend(cuts, -1), F.array_append(cuts, F.array_size(lines))
-        return F.zip_with(after, before, lambda low, high: F.slice(lines, low + 2, high - low - 1))
+    def rest_of(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), numbers)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     lines = F.split(text, "\n")
-    rest = let(lines, lambda each: let(F.sort_array(numbers), lambda cuts: between(each, cuts)))
-    cleaned = F.when(numbers.isNull(), F.col(text)).otherwise(F.array_join(F.flatten(rest), "\n"))
+    cleaned = F.when(numbers.isNull(), F.col(text)).otherwise(let(lines, rest_of))
     return F.struct(
         cleaned.alias(text),
         F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
