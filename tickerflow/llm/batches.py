@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 
 Step = Callable[[pa.Array], pa.Array]
 
@@ -34,6 +34,12 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def is_among(data: np.ndarray, characters: str) -> np.ndarray:
+    """For each byte, whether it is one of these ASCII characters."""
+    table = bytes(chr(byte) in characters for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
 def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """The stretches of ``data`` between consecutive bounds, without copying them."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]

@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from tickerflow.llm.batches import Step, bounds_of, cut_list, in_slices
 from tickerflow.llm.byte_pairs import SPLIT_PATTERN, token_bytes
 from tickerflow.llm.columns import text_or_empty
-from tickerflow.llm.vocabulary import ChunkTable, read_vocabulary
+from tickerflow.llm.vocabulary import INTEGER_LISTS, ChunkTable, read_vocabulary
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# The bytes of each token, the pairs of ids that are merged in order, and the special strings.
+Model = tuple[list[bytes], list[tuple[int, int]], list[str]]
+
 _REMEMBERED_PAIRS = 300_000
 
 
@@ -39,14 +42,8 @@ def count_prefix_tokens(
     others stay. Nothing is shuffled.
     """
     definition = read_vocabulary(tokenizer_path, TOKENIZER_FILE)
-    model = rows.sparkSession.sparkContext.broadcast(_read_model(definition))
-
-    def make_step() -> Step:
-        counter = PrefixCounter(*model.value)
-        table = ChunkTable(lambda chunks: list(map(counter.counts, chunks)))
-        return lambda texts: _across_chunks(*table.look_up(texts))
-
-    counts = in_slices(text_or_empty(text), make_step, "array<int>")
+    model = rows.sparkSession.sparkContext.broadcast(read_model(definition))
+    counts = in_slices(text_or_empty(text), lambda: prefix_counting(model.value), "array<int>")
     total = tokens_in_prefix(F.array_size("prefix_tokens"))
     return rows.withColumn("prefix_tokens", counts).withColumn("n_tokens", total)
 
@@ -71,7 +68,26 @@ def truncated_to(budget: Column | int, text: str = "text", counts: str = "prefix
     return F.left(text_or_empty(text), characters_within(budget, counts))
 
 
-class PrefixCounter:
+def read_model(definition: str) -> Model:
+    """What the dynamic programme needs of a ``tokenizers`` definition."""
+    settings = json.loads(definition)
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    is_plain = splitter.get("use_regex") and not splitter.get("add_prefix_space")
+    if settings["normalizer"] or model.get("ignore_merges") or not is_plain:
+        raise ValueError("Prefix counts need a plain byte-level BPE tokenizer.")
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    merges = [(model["vocab"][left], model["vocab"][right]) for left, right in pairs]
+    return token_bytes(definition), merges, [added["content"] for added in settings["added_tokens"]]
+
+
+def prefix_counting(model: Model) -> Step:
+    """A function from Arrow texts to their prefix counts, which works on each distinct chunk once."""
+    counts = _PrefixCounter(*model).counts
+    table = ChunkTable(lambda unseen: pa.array(map(counts, unseen.to_numpy(False)), INTEGER_LISTS))
+    return lambda texts: _across_chunks(*table.look_up(texts))
+
+
+class _PrefixCounter:
     """The dynamic programme for one vocabulary."""
 
     def __init__(self, tokens: list[bytes], merges: list[tuple[int, int]], specials: list[str]):
@@ -79,8 +95,9 @@ class PrefixCounter:
         self._fits = _NeighbourTest(merges, [self._ids[tokens[a] + tokens[b]] for a, b in merges])
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._space_runs = regex.compile(r"\s{2,}").finditer
-        self._specials = regex.compile(r"\L<names>" if specials else "(?!)\\L<names>", names=specials)
-        self._is_unusual = regex.compile(rf"\s\s|{self._specials.pattern}", names=specials).search
+        longest_first = sorted(specials, key=len, reverse=True)
+        self._specials = regex.compile("|".join(["(?!)", *map(regex.escape, longest_first)]))
+        self._is_unusual = regex.compile(rf"\s\s|{self._specials.pattern}").search
 
     def counts(self, text: str) -> list[int]:
         """The tokens of each non-empty prefix of ``text``."""
@@ -161,17 +178,6 @@ class _NeighbourTest(dict):
         return False
 
 
-def _read_model(definition: str) -> tuple[list[bytes], list[tuple[int, int]], list[str]]:
-    settings = json.loads(definition)
-    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
-    is_plain = splitter.get("use_regex") and not splitter.get("add_prefix_space")
-    if settings["normalizer"] or model.get("ignore_merges") or not is_plain:
-        raise ValueError("Prefix counts need a plain byte-level BPE tokenizer.")
-    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    merges = [(model["vocab"][left], model["vocab"][right]) for left, right in pairs]
-    return token_bytes(definition), merges, [added["content"] for added in settings["added_tokens"]]
-
-
 def _across_chunks(
     counts: np.ndarray, chunk_bounds: np.ndarray, text_bounds: np.ndarray
 ) -> pa.ListArray:

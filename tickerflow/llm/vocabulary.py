@@ -1,26 +1,34 @@
 """Loading vocabularies, and running a tokenizer once per distinct chunk of text.
 
-A chunk is a run of white space and the run of other characters after it. The split patterns of
-byte-level and word-level BPE never match across the start of a chunk, so the tokens of a text are
-those of its chunks in turn. Most chunks repeat, which spares about nine tenths of the work.
+A chunk starts where white space does, or where a comma or the like follows a letter. The split
+patterns of byte-level and word-level BPE never match across such a place, so the tokens of a text
+are those of its chunks in turn. Most chunks repeat, which spares about nine tenths of the work.
 """
 
 import os
-from collections.abc import Callable, Sequence
+from array import array
+from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tickerflow.llm.batches import cut_bytes, cut_list, flat_values, utf8_bytes
+from tickerflow.llm.batches import bounds_of, cut_bytes, cut_list, flat_values, is_among, utf8_bytes
 from tickerflow.llm.columns import WHITE_SPACE
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # A task remembers chunks and their results up to this size. Frequent chunks come early.
 MEMORY_BYTES = 32 << 20
+INTEGER_LISTS = pa.list_(pa.int32())
 
-_CHUNKS_PER_CALL = 4096
+_RUN_CHARACTERS = 512
+_CLAUSE_MARKS = ".,;:!?"
 # The last two UTF-8 bytes of each white-space character beyond ASCII, of which U+3000 is the last.
 _WIDE_SPACE_ENDS = [
     int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
@@ -42,26 +50,25 @@ def read_vocabulary(path: str | None, default_name: str) -> str:
 class ChunkTable:
     """A list of integers for each chunk, computed when the chunk is first seen."""
 
-    def __init__(self, compute: Callable[[list[str]], Sequence[Sequence[int]]]):
+    def __init__(self, compute: Callable[[pa.StringArray], pa.ListArray]):
         self._compute = compute
         self._chunks = pa.array([], pa.binary())
-        self._lists = pa.array([], pa.list_(pa.int32()))
+        self._lists = pa.array([], INTEGER_LISTS)
 
     def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The integers of all chunks end to end, with the bounds of each chunk and of each text."""
         chunks, first_chunks = _cut_into_chunks(texts)
-        known = len(self._chunks)
-        # A dictionary lists values in the order of their first appearance: known chunks first.
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        parts = [self._lists]
-        for start in range(known, len(coded.dictionary), _CHUNKS_PER_CALL):
-            unseen = coded.dictionary[start : start + _CHUNKS_PER_CALL].cast(pa.string())
-            computed = self._compute(unseen.to_numpy(zero_copy_only=False).tolist())
-            parts.append(pa.array(computed, self._lists.type))
-        lists = pa.concat_arrays(parts)
-        if coded.dictionary.nbytes + lists.nbytes <= MEMORY_BYTES:
-            self._chunks, self._lists = coded.dictionary, lists
-        values, chunk_bounds = flat_values(lists.take(coded.indices[known:]))
+        coded = chunks.dictionary_encode()
+        # The known chunks are probed against this slice's, since those make the smaller hash table.
+        seen_again = pc.index_in(self._chunks, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[seen_again[seen_again >= 0]] = np.flatnonzero(seen_again >= 0)
+        unseen = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(unseen))
+        lists = pa.concat_arrays([self._lists, self._compute(unseen.cast(pa.string()))])
+        if self._chunks.nbytes + unseen.nbytes + lists.nbytes <= MEMORY_BYTES:
+            self._chunks, self._lists = pa.concat_arrays([self._chunks, unseen]), lists
+        values, chunk_bounds = flat_values(lists.take(places[coded.indices.to_numpy()]))
         return values, chunk_bounds, chunk_bounds[first_chunks]
 
 
@@ -74,15 +81,12 @@ class Encoder:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-
-        def encode_all(chunks: list[str]) -> list[list[int]]:
-            encodings = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-            return [encoding.ids for encoding in encodings]
-
+        tokenizer.post_processor = None
         probe = ["One", " two,", "  three.", "\n\nFour"]
-        if sum(encode_all(probe), []) != encode_all(["".join(probe)])[0]:
+        *apart, together = (each.ids for each in tokenizer.encode_batch([*probe, "".join(probe)]))
+        if sum(apart, []) != together:
             raise ValueError("The tokenizer must split texts before white space.")
-        self._table = ChunkTable(encode_all)
+        self._table = ChunkTable(partial(_encode_chunks, tokenizer))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
@@ -90,14 +94,38 @@ class Encoder:
         return cut_list(ids, bounds)
 
 
+def _encode_chunks(tokenizer: Tokenizer, chunks: pa.StringArray) -> pa.ListArray:
+    """Encode runs of chunks as one text, which halves the cost, and part the ids by their offsets.
+
+    A text's first chunk may lack its white space and its last may end in some. These end a run.
+    """
+    edges = bounds_of(pc.utf8_length(chunks).to_numpy())
+    pattern = rf"(?s)^[{WHITE_SPACE}].*[^\pZ\pC]$"
+    is_inner = pc.match_substring_regex(chunks, pattern).to_numpy(zero_copy_only=False)
+    goes_on = np.zeros(len(edges), bool)
+    goes_on[1:-1] = is_inner[:-1] & is_inner[1:] & (np.diff(edges[:-1] // _RUN_CHARACTERS) == 0)
+    run_edges = edges[~goes_on]
+
+    text, ids, starts, sizes = utf8_bytes(chunks)[0].tobytes().decode(), array("i"), array("i"), []
+    for start, end in pairwise(run_edges.tolist()):
+        encoding = tokenizer.encode(text[start:end])
+        ids.fromlist(encoding.ids)
+        starts.extend(map(itemgetter(0), encoding.offsets))
+        sizes.append(len(encoding))
+    starts = np.repeat(run_edges[:-1], sizes) + np.asarray(starts)
+    return cut_list(np.asarray(ids), np.searchsorted(starts, edges))
+
+
 def _cut_into_chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     """All chunks in order, and the bounds of each text among them."""
     data, bounds = utf8_bytes(texts)
-    blank = data <= ord(" ")
-    cuts = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
-    before = data[np.maximum(cuts - 2, 0)].astype(np.int32) << 8 | data[cuts - 1]
-    safe = np.isin(data[cuts], list(WHITE_SPACE.encode())) & ~np.isin(before, _WIDE_SPACE_ENDS)
+    cuts = np.flatnonzero(is_among(data[1:], WHITE_SPACE + _CLAUSE_MARKS)) + 1
+    before = data[cuts - 1]
+    two_before = data[np.maximum(cuts - 2, 0)].astype(np.int32) << 8 | before
+    after_blank = (before <= ord(" ")) | np.isin(two_before, _WIDE_SPACE_ENDS)
+    at_mark = is_among(data[cuts], _CLAUSE_MARKS)
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[cuts[safe]] = is_edge[bounds] = True
+    is_edge[cuts] = np.where(at_mark, is_among(before, ascii_letters), ~after_blank)
+    is_edge[bounds] = True
     edges = np.flatnonzero(is_edge)
     return cut_bytes(data, edges), np.searchsorted(edges, bounds)

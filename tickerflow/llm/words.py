@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tickerflow.llm.batches import bounds_of, cut_bytes, utf8_bytes
+from tickerflow.llm.batches import bounds_of, cut_bytes, is_among, utf8_bytes
 
 # Every ASCII character but the letters and digits.
 PUNCTUATION = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
@@ -31,8 +31,7 @@ class Words(NamedTuple):
 def split_words(texts: pa.Array, separators: str) -> Words:
     """The runs of characters between the given ASCII ``separators``."""
     data, bounds = utf8_bytes(texts)
-    classes = bytes(chr(byte) not in separators for byte in range(256))
-    in_word = np.frombuffer(data.tobytes().translate(classes), bool)
+    in_word = ~is_among(data, separators)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = in_word[:-1] & in_word[1:]
     joined[bounds] = False
