@@ -64,7 +64,7 @@ def fit_toxicity(
 
     Only texts are inputs. Labels that are null, neither 0 nor 1, or without a document are left
     out, as are null ids. A document labelled both ways is toxic, and repeated labels count once.
-    Without any label the model is the prior alone, which calls nothing toxic.
+    Without any label the model is empty, and an empty model calls nothing toxic.
     """
     texts = documents.select(F.col(id_column).alias("id"), text_or_empty(text).alias("text"))
     known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("double").alias("label"))
@@ -136,6 +136,8 @@ def _feature_sets(texts: pa.Array) -> pa.ListArray:
 
 
 def _scorer(features: np.ndarray, weights: np.ndarray) -> Step:
+    if not len(features):
+        features, weights = np.array([BIAS]), np.array([_prior_margin(0, 0)])
     intercept = weights[features == BIAS].sum()
     # Nearly all features have no weight, and a table of their low bits turns those away quickly.
     low_bits = (1 << 20) - 1
@@ -159,6 +161,11 @@ def _places_in(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.
     return places[known], known
 
 
+def _prior_margin(harmless: int, toxic: int) -> float:
+    """The log odds of toxicity by the label counts, which are one in ten before any label."""
+    return np.log((toxic + 0.1) / (harmless + 0.9))
+
+
 def _logistic(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
@@ -193,7 +200,7 @@ def follow_the_regularized_leader(
     sets: list[np.ndarray], labels: list[int], totals: tuple[int, int], size: int, how: Training
 ) -> np.ndarray:
     """The weights after FTRL-proximal passes over sets of coordinates, of which 0 is the bias."""
-    prior = np.log((totals[1] + 0.1) / (totals[0] + 0.9))
+    prior = _prior_margin(*totals)
     importance = np.divide(totals, np.bincount(labels, minlength=2).clip(1))
     importance *= len(labels) / max(1, sum(totals))
     feature_values = _contrasts(sets, labels, size)
