@@ -20,8 +20,8 @@ SCHEMAS = {
 # Pieces that sit at the edges of split patterns, byte tables and normalisation.
 FRAGMENTS = [
     *"a e the ing S 0 42 . , ! ' 's 're 've 'll é ß İ Σ 日本 語 🙂 \\ < |> <|endoftext|>".split(),
-    *[" ", "  ", "\n", "\t", "\r\n", "\x0b", "\x00", "\x1c", "\x85", "\xa0", " ", "　"],
-    *["́", "‍", "﻿", "<|startoftext|>", "<|im_end|>", "<\\|im_start|>"],
+    *[" ", "  ", "\n", "\t", "\r\n", "\x0b", "\x00", "\x1c", "\x85", "\xa0", "\u2028", "\u3000"],
+    *["\u0301", "\u200d", "\ufeff", "<|startoftext|>", "<|im_end|>", "<\\|im_start|>"],
 ]
 awkward_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 

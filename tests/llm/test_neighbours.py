@@ -19,7 +19,8 @@ def by_all_pairs(vectors: np.ndarray, asked: range, k: int = 20) -> dict[tuple,
     scores = vectors.astype(float)[asked] @ vectors.astype(float).T
     scores[range(len(asked)), asked] = -np.inf
     best = np.argsort(-scores, kind="stable")[:, :k]
-    return {(query, other): row[other] for query, row, own in zip(asked, scores, best) for other in own}
+    each_query = zip(asked, scores, best)
+    return {(query, other): row[other] for query, row, own in each_query for other in own}
 
 
 def test_the_tree_gives_every_point_in_order_of_distance():

@@ -47,7 +47,8 @@ def test_every_token_of_odd_texts_comes_back_from_the_sequences(spark):
         assert len(row["ids"]) == (row["n_tokens"] if row["n_tokens"].bit_count() == 1 else 100)
         assert set(row["ids"][row["n_tokens"] :]) <= {-1}
         for piece in row["pieces"]:
-            found[piece["doc_id"]][piece["start"]] = row["ids"][piece["offset"] :][: piece["length"]]
+            own = row["ids"][piece["offset"] :][: piece["length"]]
+            found[piece["doc_id"]][piece["start"]] = own
     for doc_id, ids in enumerate(encoded(odd_texts())):
         assert [token for _, part in sorted(found[doc_id].items()) for token in part] == ids
 
@@ -61,10 +62,8 @@ def test_null_and_repeated_ids_are_documents_too(spark):
 
 def test_groups_stay_small_and_ignore_the_partitioning(spark):
     one_long = "if(id < 2000, 0, id) AS doc_id", "id AS start", "1 + id % 7 * 300 AS length"
-    layouts = [
-        tuples(pack_pieces(spark.range(0, 6000, 1, parts).selectExpr(*one_long), pieces_per_group=500))
-        for parts in (1, 5)
-    ]
+    pieces = spark.range(6000).selectExpr(*one_long)
+    layouts = [tuples(pack_pieces(pieces.repartition(n), pieces_per_group=500)) for n in (1, 5)]
     assert layouts[0] == layouts[1]
     assert np.bincount([row[3] >> 32 for row in layouts[0]]).max() < 600
 

@@ -20,7 +20,7 @@ def counted(doc_id: int, text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if re.search(WORD, line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     times = Counter(windows)
-    repeated = {at + step for at, each in enumerate(windows) if times[each] > 1 for step in range(5)}
+    repeated = {at + n for at, each in enumerate(windows) if times[each] > 1 for n in range(5)}
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
     sizes = len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)

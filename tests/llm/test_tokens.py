@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import awkward_texts, column, documents, odd_texts, plan_of, stored
 from tickerflow.llm import byte_pairs, packing, queries, token_counts, vocabulary
 from tickerflow.llm.byte_pairs import decode_ids, encode_texts
-from tickerflow.llm.token_counts import count_prefix_tokens
+from tickerflow.llm.token_counts import count_prefix_tokens, tokens_in_prefix, truncated_to
 from tickerflow.llm.vocabulary import Encoder, read_vocabulary
 
 
@@ -83,7 +83,8 @@ def test_odd_texts_get_the_librarys_ids_and_offsets_and_come_back(spark):
     assert "Exchange" not in plan_of(result)
     for text, row in zip(texts, result.toArrow().sort_by("doc_id").to_pylist(), strict=True):
         assert row["ids"] == ranked().encode_ordinary(text)
-        assert (row["decoded_text"], row["decoded_bytes"], row["_record"]) == (text, text.encode(), 2)
+        assert (row["decoded_text"], row["decoded_bytes"]) == (text, text.encode())
+        assert row["_record"] == 2
         if "<|" not in text:
             assert list(zip(row["starts"], row["ends"])) == library().encode(text).offsets
 
@@ -100,7 +101,8 @@ def test_the_round_trip_query_digests_every_document(spark, market):
     expected = []
     for row in stored(market, "documents"):
         ids = ranked().encode_ordinary(row["text"])
-        digests = (hashlib.sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), row["text"]))
+        contents = " ".join(map(str, ids)), row["text"]
+        digests = (hashlib.sha256(content.encode()).hexdigest() for content in contents)
         expected.append((row["doc_id"], len(ids), *digests))
     assert sorted(queries.byte_pair_round_trip(spark, market).collect()) == sorted(expected)
 
@@ -125,7 +127,7 @@ def test_budgets_are_answered_from_the_stored_counts(spark):
     budgets = F.explode(F.sequence(F.lit(0), F.lit(len(text) + 1)))
     asked = count_prefix_tokens(documents(spark, [text])).withColumn("n", budgets)
     number = F.col("n")
-    answers = asked.select("n", token_counts.truncated_to(number), token_counts.tokens_in_prefix(number))
+    answers = asked.select("n", truncated_to(number), tokens_in_prefix(number))
     for n, truncated, tokens in answers.collect():
         assert truncated == text[: max(end for end, count in enumerate(counts) if count <= n)]
         assert tokens == counts[min(n, len(text))]
@@ -134,5 +136,7 @@ def test_budgets_are_answered_from_the_stored_counts(spark):
 def test_the_count_query_agrees_with_the_library(spark, market):
     rows = stored(market, "documents")
     sizes = map(len, library().encode_batch_fast([row["text"] for row in rows]))
-    expected = [(row["doc_id"], len(row["text"].encode()), n, n > 1024) for row, n in zip(rows, sizes)]
+    expected = [
+        (row["doc_id"], len(row["text"].encode()), n, n > 1024) for row, n in zip(rows, sizes)
+    ]
     assert sorted(queries.document_token_counts(spark, market).collect()) == sorted(expected)

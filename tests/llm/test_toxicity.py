@@ -11,7 +11,7 @@ from tests.llm.corpus import SCHEMAS, column, documents, plan_of, prose, stored,
 from tickerflow.llm import queries, toxicity
 from tickerflow.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
 
-# Made-up abuse: a word, a pair of words, and a pair around any word. Their parts alone are harmless.
+# Made-up abuse: a word, a pair of words, and a pair around any word. The pairs' parts are harmless.
 ABUSE = ["zork", "wet blanket", "you {} lot"]
 HARMLESS = ["fine", "blanket {} wet", "lot you"]
 
@@ -22,7 +22,8 @@ def text_of(number: int) -> str:
 
 
 def labels(spark, pairs):
-    return frame(spark, SCHEMAS["labels"], [{"doc_id": key, "toxic": value} for key, value in pairs])
+    rows = [{"doc_id": key, "toxic": value} for key, value in pairs]
+    return frame(spark, SCHEMAS["labels"], rows)
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +82,6 @@ def test_the_query_is_accurate_on_labels_that_it_never_reads(spark, market, tmp_
     held_out = {key for key in truth if zlib.crc32(str(key).encode()) % 4 == 2}
     flipped = [{"doc_id": key, "toxic": value ^ (key in held_out)} for key, value in truth.items()]
     folder = write_corpus(tmp_path, documents=stored(market, "documents"), labels=flipped)
-    scored = [row for row in queries.toxicity_scores(spark, folder).collect() if row.doc_id in truth]
+    scored = queries.toxicity_scores(spark, folder).where(F.col("doc_id").isin(*truth)).collect()
     assert {row.doc_id for row in scored if row.held_out} == held_out
     assert np.mean([row.predicted == truth[row.doc_id] for row in scored if row.held_out]) > 0.92

@@ -151,9 +151,10 @@ def _take_apart(parts: pa.StructArray, decoder: Decoder, first_reserved: int) ->
 
     is_content = ids < first_reserved
     roles, texts = segments_after(_START, is_content), segments_after(_SEPARATOR, is_content)
+    turns = pa.StructArray.from_arrays([roles, texts], ["role", "text"])
     first_turns = bounds_of(ids == first_reserved + _START)[bounds]
     fields = {
-        "turns": cut_list(pa.StructArray.from_arrays([roles, texts], ["role", "text"]), first_turns),
+        "turns": cut_list(turns, first_turns),
         "loss_text": pc.binary_join(
             cut_list(segments_after(_SEPARATOR, is_content & mask), first_turns), ""
         ),

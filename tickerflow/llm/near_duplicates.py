@@ -82,11 +82,13 @@ def find_near_duplicates(
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, *, id_column: str = "doc_id", **options
+) -> DataFrame:
     """The documents that ``find_near_duplicates`` keeps, with all their columns."""
     found = find_near_duplicates(documents, id_column=id_column, **options)
     name = unused_name(documents, "dropped")
-    dropped = materialize(found.where(~F.col("kept")).select(F.col("doc_id").alias(name)), "dropped")
+    dropped = materialize(found.where(~F.col("kept")).select("doc_id").toDF(name), "dropped")
     return documents.join(broadcast_if_small(dropped), F.col(id_column) == F.col(name), "anti")
 
 
@@ -182,7 +184,7 @@ def _pairs_by_rare_shingles(documents: DataFrame, percent: int) -> DataFrame:
     # The smaller set of a pair must have room to match a set of its own size.
     roomy = _is_enough(F.col("holder.room"), 2 * F.col("holder.size"), percent)
     meets = F.explode(F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True])))
-    smaller = rare.where(roomy).select("key", F.col("holder").alias("other"), meets.alias("in_largest"))
+    smaller = rare.where(roomy).select("key", "holder", meets).toDF("key", "other", "in_largest")
     pairs = join_salted(rare, smaller, ["key", "in_largest"], ["holder.doc_id"])
     one, other = F.col("holder"), F.col("other")
     return pairs.where(
@@ -222,7 +224,8 @@ class Sketcher:
                 half[filled] = chain_hashes(half[filled], least)
         digests = pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
         rows = cut_list(halves.ravel().view(np.int64), np.arange(len(sets) + 1) * halves.shape[1])
-        return pa.StructArray.from_arrays([sizes, digests, rows], ["n_shingles", "digest", "halves"])
+        names = ["n_shingles", "digest", "halves"]
+        return pa.StructArray.from_arrays([sizes, digests, rows], names)
 
     def _sets(self, texts: pa.Array) -> list[np.ndarray]:
         words = split_words(pc.ascii_lower(texts), WHITE_SPACE)

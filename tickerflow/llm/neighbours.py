@@ -119,7 +119,8 @@ class ProjectedIndex:
         for rows, reach in self._tree.nearest_first(query / norm @ self._directions):
             products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
             better = (products >= worst) & (self._ids[rows] != own_id)
-            ids, scores = np.append(ids, self._ids[rows[better]]), np.append(scores, products[better])
+            ids = np.append(ids, self._ids[rows[better]])
+            scores = np.append(scores, products[better])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             if len(ids) == k:

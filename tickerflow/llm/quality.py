@@ -91,7 +91,8 @@ def judge_quality(
     sizes = measured.where(~F.col("base_failed")).groupBy("own_group").count()
     large = sizes.where(F.col("count") >= min_group_rows).withColumn("group", F.col("own_group"))
     grouped = _beside(measured, materialize(large.drop("count"), "quality-groups"), "own_group")
-    grouped = materialize(grouped.withColumn("group", F.coalesce("group", "pool")), "quality-points")
+    grouped = grouped.withColumn("group", F.coalesce("group", "pool"))
+    grouped = materialize(grouped, "quality-points")
 
     estimates = robust_estimates(grouped.where(~F.col("base_failed")), coverage, min_group_rows)
     distance = F.when(~F.col("base_failed"), F.sqrt(_squared_distance()))
@@ -200,7 +201,9 @@ def _beside(points: DataFrame, per_group: DataFrame, key: str) -> DataFrame:
 
 def _from_quartiles(points: DataFrame, min_group_rows: int) -> DataFrame:
     """A first estimate: the medians, and independent statistics as wide as their middle halves."""
-    quartiles = (F.percentile_approx(name, [0.25, 0.5, 0.75], 500).alias(name) for name in STATISTICS)
+    quartiles = (
+        F.percentile_approx(name, [0.25, 0.5, 0.75], 500).alias(name) for name in STATISTICS
+    )
     groups = points.groupBy("group").agg(F.count("*").alias("size"), *quartiles)
     # The middle half of a normal variable spans 1.349 deviations.
     variances = [f"pow(({name}[2] - {name}[0]) / 1.349, 2)" for name in STATISTICS]

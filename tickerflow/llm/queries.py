@@ -156,7 +156,8 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
             finished = {name: digest.hexdigest() for name, digest in digests.items()}
             yield pa.RecordBatch.from_pylist([{"conv_id": conv_id} | totals | finished], schema)
 
-    divided = parts.where(F.col("n_parts") > 1).select("conv_id", "part", *sizes, *digested.values())
+    needed = "conv_id", "part", *sizes, *digested.values()
+    divided = parts.where(F.col("n_parts") > 1).select(*needed)
     in_order = divided.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return whole.union(in_order.mapInArrow(digest_in_order, whole.schema))
 

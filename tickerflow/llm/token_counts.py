@@ -81,7 +81,7 @@ def read_model(definition: str) -> Model:
 
 
 def prefix_counting(model: Model) -> Step:
-    """A function from Arrow texts to their prefix counts, which works on each distinct chunk once."""
+    """A function from Arrow texts to their prefix counts, which works on a chunk only once."""
     counts = _PrefixCounter(*model).counts
     table = ChunkTable(lambda unseen: pa.array(map(counts, unseen.to_numpy(False)), INTEGER_LISTS))
     return lambda texts: _across_chunks(*table.look_up(texts))
@@ -163,7 +163,7 @@ class _NeighbourTest(dict):
         return answer
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        """Undo the merges at the seam, latest first, and look for one across it that came sooner."""
+        """Undo the merges at the seam, latest first, and look for an earlier one across it."""
         undone = inf
         while self._rank_of_pair.get((left, right), inf) >= undone:
             left_rank = self._rank_of_token.get(left, -1)

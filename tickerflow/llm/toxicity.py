@@ -214,7 +214,8 @@ def follow_the_regularized_leader(
     for _ in range(how.epochs):
         for row in random.permutation(len(sets)):
             active = sets[row].astype(np.intp)
-            values, own_linear, own_squares = feature_values[active], linear[active], squares[active]
+            values = feature_values[active]
+            own_linear, own_squares = linear[active], squares[active]
             roots = np.sqrt(own_squares)
             weights = weights_of(own_linear, roots)
             error = _logistic(prior + weights @ values) - labels[row]
