@@ -76,9 +76,27 @@ def test_unscaling_does_not_clip(spark):
 def test_text_that_is_not_exactly_one_document_is_no_json(spark):
     texts = [None, "", " ", "[] x", "[]]", "[],[]"]
     texts += ["[{'c':1}]", '[{"c":NaN}]', '[{"c":01}]', "[1,]"]
+    texts += ['[{"c":1,"t":5}]],"x":[1', '[]],"documents":[[]', "[]]}", '["\\q"]']
     assert evaluate(spark, "string", texts, read_bars("x")) == [(False, None)] * len(texts)
 
 
+def test_a_response_cannot_close_its_own_envelope(spark):
+    texts = ['{"results":[{"c":1,"t":5}]}],"x":[1', '{"results":"[{}]"}', '"{\\"results\\":[]}"']
+    expected = [(False, None), (True, None), (True, None)]
+    assert evaluate(spark, "string", texts, read_bars("x", "results")) == expected
+
+
+def test_the_last_of_a_repeated_key_counts(spark):
+    texts = [
+        '[{"c":1,"t":5,"o":"x","z":1,"z":2}]',
+        '[{"c":"a\\":","c":1,"t":5,"x":["y", ":"]}]',
+        '[{"c":1,"c":"x","t":5}]',
+        '["{\\"c\\":1,\\"t\\":5}"]',
+    ]
+    bars = [reading.bars[0] for reading in evaluate(spark, "string", texts, read_bars("x"))]
+    assert [(bar.c, bar.t) for bar in bars] == [(1, 5), (1, 5), (None, 5), (None, None)]
+
+
 VALUES = st.one_of(
     st.integers(-(2**64), 2**64),
     st.floats(allow_nan=False, allow_infinity=False),

@@ -1,24 +1,34 @@
-"""Strict reading and writing of JSON arrays of bars.
+"""Strict reading and writing of JSON arrays of bars and other flat records.
 
 Strict means that quoted digits are no number, ``2.0`` is no integer and nothing may follow the
-document. A document is read once with a typed schema. Only if that reports a fault is it read
-again as a variant, which tells broken syntax from a single field of the wrong type.
+document. Of a repeated key the last counts. A document is read once with a typed schema. Only if
+that reports a fault is it read again as text, level by level, which tells broken syntax from a
+single field of the wrong type.
 """
 
-from collections.abc import Callable, Iterable
+import secrets
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickerflow import schemas
-from tickerflow.functions.numeric import ColumnOrName, any_of, as_column, finite_or_null
+from tickerflow.functions.numeric import ColumnOrName, all_of, any_of, as_column, finite_or_null
 
-_BARS = f"array<struct<{schemas.BAR}>>"
+_BAR_TYPES = {
+    name: "bigint" if name in schemas.INTEGER_BAR_FIELDS else "double"
+    for name in schemas.BAR_FIELDS
+}
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# A number that no text can know, with which an envelope is sealed at both ends.
+_SEAL = secrets.randbits(62)
+# Each JSON string that is no key, after all that lies between it and the one before.
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_STRING_VALUE = rf'\G((?:[^"]++|"{_CHARACTERS}"(?=\s*+:))*+)"({_CHARACTERS})"'
 
 
 def read_bars(text: ColumnOrName, field: str | None = None) -> Column:
@@ -27,15 +37,34 @@ def read_bars(text: ColumnOrName, field: str | None = None) -> Column:
     ``bars`` is null if there is no such array. Otherwise it has one struct per element, in which
     every missing or wrongly typed field is null.
     """
+    return read_records(text, _BAR_TYPES, field, "bars")
+
+
+def read_records(
+    text: ColumnOrName, types: Mapping[str, str], field: str | None, name: str
+) -> Column:
+    """Like ``read_bars``, for records of string, double and at least one bigint field."""
+    marked = next(each for each, kind in types.items() if kind == "bigint")
+    document_type, seal = f"array<{_struct_of(types)}>", f'[{{"{marked}":{_SEAL}}}]'
+    if field:
+        document_type, seal = _struct_of({field: document_type}), f'{{"{field}":{seal}}}'
+
+    def records_of(document: Column) -> Column:
+        return document[field] if field else document
+
+    def reading(is_json: Column, records: Column) -> Column:
+        return F.struct(is_json.alias("is_json"), F.when(is_json, records).alias(name))
+
+    def inspected(loose: Column) -> Column:
+        sound = _is_sound(loose, lambda end: end == str(_SEAL))
+        return reading(sound, _well_typed_records(as_column(text), types, field))
 
     def typed_or_inspected(typed: Column) -> Column:
-        document = F.get(typed["documents"], 0)
-        bars = document[field] if field else document
-        inspected = _let(_enclosed(text, "variant"), lambda loose: _inspected(loose, field))
-        return F.when(_is_sound(typed), _reading(F.lit(True), bars)).otherwise(inspected)
+        sound = _is_sound(typed, lambda end: F.get(records_of(end), 0)[marked] == _SEAL)
+        as_typed = reading(F.lit(True), records_of(F.get(typed["documents"], 1)))
+        return F.when(sound, as_typed).otherwise(_let(_enclosed(text, "string", _SEAL), inspected))
 
-    document_type = f"struct<{field}: {_BARS}>" if field else _BARS
-    return _let(_enclosed(text, document_type), typed_or_inspected)
+    return _let(_enclosed(text, document_type, seal), typed_or_inspected)
 
 
 def opens_object(text: ColumnOrName) -> Column:
@@ -68,35 +97,45 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _enclosed(text: ColumnOrName, document_type: str) -> Column:
-    """Parse the text inside an envelope, since ``from_json`` overlooks text after a document."""
-    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    schema = f"documents array<{document_type}>, closed boolean, fault string"
-    return F.from_json(envelope, schema, _STRICT)
+def _struct_of(types: Mapping[str, str]) -> str:
+    return f"struct<{', '.join(f'`{name}`: {kind}' for name, kind in types.items())}>"
+
+
+def _enclosed(text: ColumnOrName, document_type: str, seal: str | int) -> Column:
+    """Parse the text between two seals, since ``from_json`` overlooks text after a document."""
+    envelope = F.concat(F.lit(f'{{"documents":[{seal},'), text, F.lit(f",{seal}]}}"))
+    return F.from_json(envelope, f"documents array<{document_type}>, fault string", _STRICT)
 
 
-def _is_sound(envelope: Column) -> Column:
-    sound = envelope["fault"].isNull() & envelope["closed"] & (F.size(envelope["documents"]) == 1)
-    return F.coalesce(sound, F.lit(False))
+def _is_sound(envelope: Column, is_seal: Callable[[Column], Column]) -> Column:
+    """Whether exactly one document was read, and without a fault, between the two seals."""
+    documents = envelope["documents"]
+    sealed = all_of(is_seal(F.get(documents, place)) for place in (0, 2))
+    return F.coalesce(envelope["fault"].isNull() & (F.size(documents) == 3) & sealed, F.lit(False))
 
 
-def _reading(is_json: Column, bars: Column) -> Column:
-    return F.struct(is_json.alias("is_json"), bars.alias("bars"))
+def _well_typed_records(document: Column, types: Mapping[str, str], field: str | None) -> Column:
+    """The records of a valid document, whatever types their fields have.
+
+    Read as text, a string looks like the number or array that it spells. So every string gets an
+    apostrophe in front, with which no other JSON value starts.
+    """
+    tagged = F.regexp_replace(document, _STRING_VALUE, '$1"\'$2"')
+    array = field_text(tagged, field) if field else F.btrim(tagged, F.lit(" \t\r\n"))
 
+    def typed(value: Column, kind: str) -> Column:
+        if kind == "string":
+            return F.when(value.startswith("'"), F.substr(value, F.lit(2)))
+        # A number beyond the range of doubles is read as a quoted infinity.
+        return F.btrim(value, F.lit('"')).try_cast(kind)
 
-def _inspected(envelope: Column, field: str | None) -> Column:
-    sound = _is_sound(envelope)
-    path = f"$.{field}" if field else "$"
-    elements = F.try_variant_get(F.get(envelope["documents"], 0), path, "array<variant>")
-    return _reading(sound, F.when(sound, F.transform(elements, _well_typed_fields)))
+    def record(values: Column) -> Column:
+        return F.struct(*(typed(values[name], kind).alias(name) for name, kind in types.items()))
 
+    def records(array: Column) -> Column:
+        as_texts = _struct_of(dict.fromkeys(types, "string"))
+        elements = F.when(array.startswith("["), F.from_json(array, "array<string>", _STRICT))
+        parsed = F.transform(elements, lambda element: F.from_json(element, as_texts, _STRICT))
+        return F.transform(parsed, record)
 
-def _well_typed_fields(element: Column) -> Column:
-    fields = []
-    for name in schemas.BAR_FIELDS:
-        integer = name in schemas.INTEGER_BAR_FIELDS
-        value = F.try_variant_get(element, f"$.{name}", "variant")
-        accepted = "^BIGINT" if integer else "^(BIGINT|DECIMAL|DOUBLE)"
-        fits = F.schema_of_variant(value).rlike(accepted)
-        fields.append(F.when(fits, value.try_cast("long" if integer else "double")).alias(name))
-    return F.struct(*fields)
+    return _let(array, records)
