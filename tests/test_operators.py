@@ -12,6 +12,7 @@ from tests.builders import frame, tuples
 from tickerflow import schemas
 from tickerflow.operators import averages, bars, features, history, messages, quality, quotes
 from tickerflow.operators.evaluation import regression_error
+from tickerflow.operators.joins import join_salted, with_group_summary
 from tickerflow.operators.ordering import over_ordered_groups
 from tickerflow.operators.predictions import forecast_calendar
 from tickerflow.operators.responses import inspect_responses, response_bars
@@ -148,3 +149,25 @@ def test_ordered_groups_give_the_same_scan_whatever_their_size(spark, cut_groups
         sums, ids = list(accumulate(row[1] for row in group)), [None, *(r[2] for r in group), None]
         expected += [(*row, sums[i], sums[-1], ids[i], ids[i + 2]) for i, row in enumerate(group)]
     assert tuples(scanned) == expected
+
+
+def test_no_spread_of_ids_makes_a_block_too_large(spark, cut_groups):
+    cut_groups(1000)
+    bursty = "if(id = 0, -1e18, id div 30000 * 1e12 + id)::long AS id"
+    rows = spark.range(100_000).selectExpr("'HOT' AS name", bursty)
+    sizes = over_ordered_groups(
+        rows, ["name"], ["id"], lambda part, groups: part.groupBy(groups.partition).count()
+    )
+    assert sizes.agg(F.max("count"), F.sum("count")).first() == (1000, 100_000)
+
+
+def test_salted_joins_spread_a_hot_key_and_lose_no_row(spark, no_broadcasts, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    rows = spark.range(8000).selectExpr("id", "if(id < 7998, 0, nullif(id, 7999)) AS key")
+    names = spark.createDataFrame([(0, "hot"), (5, "unused")], "key long, name string")
+    joined = join_salted(rows, names, ["key"], ["id"], "left")
+    assert tuples(joined.groupBy("name").count()) == [(None, 2), ("hot", 7998)]
+    summed = with_group_summary(rows, ["key"], ["id"], {"n": F.count("*")}, F.col("n") > 1)
+    assert tuples(summed.groupBy("n").count()) == [(7998, 7998)]
+    for result in (joined, summed):
+        assert max(n for _, n in result.groupBy(F.spark_partition_id()).count().collect()) < 2000

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerflow.functions.numeric import finite_or_null, relative_change
 from tickerflow.operators.averages import by_day
 from tickerflow.operators.history import last_row_per_day
+from tickerflow.operators.joins import join_salted
 from tickerflow.schemas import DAY_KEY
 
 FEATURES = ("opening_gap", "last_move", "stretch", "up_tilt")
@@ -55,7 +56,7 @@ def direction_examples(split: DataFrame) -> DataFrame:
         F.avg(F.abs(move)).over(recent).alias("typical_move"),
         F.avg(up.cast("double") - 0.5).over(recent).alias("up_tilt"),
     )
-    return split.join(earlier, DAY_KEY).select(
+    return join_salted(split, earlier, DAY_KEY, ["row_id"]).select(
         "row_id",
         *DAY_KEY,
         "split",

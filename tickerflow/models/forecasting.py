@@ -83,7 +83,7 @@ def forecast_close(
     With ``scale_days_apart`` a ticker's days are standardized among themselves, like one more
     split. A single day then enters the network as (0, 0), whatever its date and open.
     """
-    inputs = attach_latest_open(days, history).drop("open_date_numeric")
+    inputs = attach_latest_open(days, history, may_repeat=False).drop("open_date_numeric")
     if scale_days_apart:
         moments = [*feature_moments("date_numeric", "date"), *feature_moments("open", "open")]
         own = inputs.groupBy("ticker").agg(F.struct(*moments).alias("own"))

@@ -53,10 +53,10 @@ def current_models(models: DataFrame, sizes: Sequence[int] = STANDARD_SIZES) ->
 def attach_model_of_the_day(rows: DataFrame, usable: DataFrame) -> DataFrame:
     """Add the ``model_id`` trained last before each row's day began in UTC; null if none was."""
     first_day = date_key(F.date_add(utc_date("trained_at"), 1))
-    changes = usable.groupBy(F.col("ticker").alias("_ticker"), first_day.alias("_from")).agg(
+    changes = usable.groupBy("ticker", first_day.alias("_from")).agg(
         F.max(F.struct("trained_at", "model_id"))["model_id"].alias("model_id")
     )
-    in_order = Window.partitionBy("_ticker").orderBy("_from")
+    in_order = Window.partitionBy("ticker").orderBy("_from")
     until = F.lead("_from", default=_AFTER_ALL_DAYS).over(in_order)
     return join_periods(rows, changes.withColumn("_until", until))
 

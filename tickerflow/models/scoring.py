@@ -10,7 +10,8 @@ from tickerflow.functions.dates import key_to_date
 from tickerflow.functions.scaling import close_price, scaled_close, scaled_date, scaled_open
 from tickerflow.models import lstm
 from tickerflow.models.segments import NUMBERS, Cohort, Worker, map_cohorts, packed, segment_number
-from tickerflow.operators.features import TICKER
+from tickerflow.operators.features import TICKER, are_series_short, mark_series_short
+from tickerflow.operators.joins import join_salted
 
 # Under reset every row steps from zero state; under carry it continues from the row before.
 RESET = "reset"
@@ -37,12 +38,14 @@ def score_close_models(
         raise ValueError(f"The state must be one of {sorted(_SCORERS)}.")
     sequence = [*keys, *restart_on]
     columns = [name for name in rows.columns if name not in (*sequence, "pos")]
-    segments = (
-        rows.groupBy(*sequence, segment_number(rows).alias("segment"))
-        .agg(packed(columns).alias("rows"))
-        .join(models, list(keys), "left" if keep_unscored else "inner")
-        .withColumn("resumes", F.lit(False))
-    )
+    segments = rows.groupBy(*sequence, segment_number(rows).alias("segment"))
+    segments = segments.agg(packed(columns).alias("rows"))
+    how = "left" if keep_unscored else "inner"
+    if state == CARRY or are_series_short(rows):
+        segments = segments.join(models, list(keys), how)
+    else:
+        segments = join_salted(segments, models, keys, ["segment"], how)
+    segments = segments.withColumn("resumes", F.lit(False))
     if state == CARRY:
         in_order = Window.partitionBy(*sequence).orderBy("segment")
         segments = segments.withColumn("resumes", F.row_number().over(in_order) > 1)
@@ -64,7 +67,7 @@ def score_close_models(
 
 def score_days(days: DataFrame, models: DataFrame, state: str = RESET) -> DataFrame:
     """Add a ``prediction`` to rows that are unique per ticker and day; null without a model."""
-    placed = days.withColumn("pos", F.unix_date(key_to_date("date_numeric")))
+    placed = mark_series_short(days.withColumn("pos", F.unix_date(key_to_date("date_numeric"))))
     scored = score_close_models(placed, models, state, keep_unscored=True)
     return scored.drop("pos", "output").withColumnRenamed("predicted", "prediction")
 

@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -65,6 +66,8 @@ class Worker(ABC):
     results: Mapping[str, pa.DataType]
     # The arrays of this many networks should still fit into a processor's cache.
     cohort_segments = 128
+    # The attributes in which a series' progress passes from one cohort to the next.
+    carried: Sequence[str] = ()
 
     def start(self) -> None:
         """Prepare, inside the task, whatever is too large to be sent to it."""
@@ -74,6 +77,31 @@ class Worker(ABC):
         """For each of the ``results``, one value per segment."""
 
 
+class Suspending(Worker):
+    """Lets a worker stop at a series' ``final`` segment, and go on in a later job.
+
+    What it carries leaves as ``progress``, and comes back in that column of the first segment.
+    """
+
+    cohort_segments = 1
+
+    def __init__(self, worker: Worker):
+        self._worker = worker
+        self.results = {**worker.results, "progress": pa.binary()}
+        self._has_started = False
+
+    def work(self, cohort: Cohort) -> Mapping[str, Sequence]:
+        if not self._has_started:
+            self._worker.start()
+            self._has_started = True
+        (progress,), (is_final,) = cohort.values("progress"), cohort.values("final")
+        if progress:
+            vars(self._worker).update(cloudpickle.loads(progress))
+        results = self._worker.work(cohort)
+        carried = {name: getattr(self._worker, name) for name in self._worker.carried}
+        return {**results, "progress": [cloudpickle.dumps(carried) if is_final else None]}
+
+
 def map_cohorts(segments: DataFrame, worker: Worker, consumed: Sequence[str]) -> DataFrame:
     """Replace the ``consumed`` columns by the worker's results.
 

@@ -39,6 +39,7 @@ class _Learner:
 
 class _SequenceFitter(Worker):
     results = {"weights": NUMBERS}
+    carried = ("_learners",)
 
     def __init__(self, training: Training):
         self._training = training

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.dates import (
     LOOKBACK_YEARS,
+    MILLIS_PER_DAY,
     date_key,
     epoch_ms_to_date,
     key_to_date,
@@ -15,6 +16,7 @@ from tickerflow.functions.dates import (
     month_start_ms,
 )
 from tickerflow.functions.numeric import all_of, finite_or_null, is_finite
+from tickerflow.operators.joins import join_lookup
 from tickerflow.operators.keyed import latest_per_key
 from tickerflow.operators.ordering import OrderedGroups, over_ordered_groups
 from tickerflow.schemas import BAR_FIELDS, DAY_KEY, PRICE_COLUMNS
@@ -38,14 +40,28 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
     return bars.dropDuplicates(["bar_id", "ticker"])
 
 
+def distinct_in_days(dated: DataFrame) -> DataFrame:
+    """Like ``distinct_bars``, without a shuffle if each ticker's days lie together."""
+    return dated.dropDuplicates(["ticker", "date", "bar_id"])
+
+
 def filter_lookback(
     rows: DataFrame, watchlist: DataFrame, years: int = LOOKBACK_YEARS
 ) -> DataFrame:
     """Rows of watched tickers whose ``date`` lies in the years ending on the ticker's ``as_of``."""
-    watched = rows.join(watchlist.select("ticker", "as_of"), "ticker")
+    watched = join_lookup(rows, watchlist.select("ticker", "as_of"), ["ticker"], rows.columns)
     return watched.where(F.col("date").between(*lookback_bounds("as_of", years))).drop("as_of")
 
 
+def within_any_lookback(
+    bars: DataFrame, watchlist: DataFrame, years: int = LOOKBACK_YEARS
+) -> DataFrame:
+    """The bars in the span of all look-back periods, by bounds on ``t`` that reach the scan."""
+    start, end = map(F.unix_date, lookback_bounds("as_of", years))
+    first, last = (day or 0 for day in watchlist.agg(F.min(start), F.max(end)).first())
+    return bars.where(F.col("t").between(first * MILLIS_PER_DAY, (last + 1) * MILLIS_PER_DAY - 1))
+
+
 def bars_of_months(bars: DataFrame, first_month: int, last_month: int) -> DataFrame:
     """The bars of a range of UTC months (yyyyMM), by bounds on ``t`` that reach the file scan."""
     start, end = month_start_ms(first_month), month_start_ms(last_month, months_later=1)
@@ -68,7 +84,8 @@ def last_bar_per_day(
 def bar_versions(bars: DataFrame) -> DataFrame:
     """Every run of equal values in a day's arrivals, numbered, with its period of validity."""
     dated = with_bar_day(bars).select("ticker", "date", "bar_id", "received_at", *_VALUE_FIELDS)
-    return over_ordered_groups(dated, ["ticker", "date"], ["bar_id"], _number_versions)
+    days = ["ticker", "date"]
+    return over_ordered_groups(dated, days, ["bar_id"], _number_versions, distinct_in_days)
 
 
 def roll_up_months(daily: DataFrame) -> DataFrame:
@@ -87,8 +104,7 @@ def roll_up_months(daily: DataFrame) -> DataFrame:
 
 def _number_versions(bars: DataFrame, days: OrderedGroups) -> DataFrame:
     values = F.struct(*_VALUE_FIELDS)
-    distinct = bars.dropDuplicates([*days.partition, "bar_id"])
-    arrivals = days.scan(distinct, {"arrival": F.lit(1)}, neighbour=values)
+    arrivals = days.scan(bars, {"arrival": F.lit(1)}, neighbour=values)
     changes = arrivals.where(~F.col("previous").eqNullSafe(values)).drop("previous", "following")
     versions = days.scan(changes, {"version": F.lit(1)}, F.struct("arrival", "received_at"))
     next_arrival = F.coalesce("following.arrival", F.col("arrival_total") + 1)

@@ -115,12 +115,13 @@ def _fit_planes(train: DataFrame) -> DataFrame:
 def _distribution_distance(split: DataFrame) -> DataFrame:
     """The Kolmogorov-Smirnov distance between the opens of each ticker's two splits."""
 
-    def shares_apart(rows: DataFrame, by_price: OrderedGroups) -> DataFrame:
-        prices = split_counts(rows, [*by_price.partition, "open"])
+    def per_price(rows: DataFrame) -> DataFrame:
+        return split_counts(rows, ["ticker", "open"])
+
+    def shares_apart(prices: DataFrame, by_price: OrderedGroups) -> DataFrame:
         running = by_price.scan(prices, {"train": F.col("train_rows"), "test": F.col("test_rows")})
         apart = F.try_divide("train", "train_total") - F.try_divide("test", "test_total")
         return running.select("ticker", F.abs(apart).alias("apart"))
 
-    # Prices spread over orders of magnitude, so long series are cut on a logarithmic ruler.
-    apart = over_ordered_groups(split, TICKER, ["open"], shares_apart, ruler=F.asinh("open"))
+    apart = over_ordered_groups(split, TICKER, ["open"], shares_apart, merge_ties=per_price)
     return apart.groupBy("ticker").agg(F.max("apart").alias("ks_distance"))

@@ -16,6 +16,8 @@ from tickerflow.operators.ordering import OrderedGroups, max_group_rows, over_or
 TEST_SIZE = 0.3
 TICKER = ("ticker",)
 
+_ALL_SHORT = "all_series_short"
+
 
 def is_train() -> Column:
     """Whether a row belongs to the train split."""
@@ -38,13 +40,26 @@ def order_series(rows: DataFrame, order: Sequence[str] = tuple(SERIES_ORDER)) ->
     A ``salt`` spreads the rows of a very long series in later joins. Without any such series it is
     a constant, which the optimizer removes, so those joins reuse the partitioning by ticker.
     """
+    were_cut = []
 
     def number(part: DataFrame, series: OrderedGroups) -> DataFrame:
+        were_cut.append(series.are_cut)
         salt = whole_quotient("pos", max_group_rows(rows)) if series.are_cut else F.lit(0)
         counted = series.scan(part, {"pos": F.lit(1)}).withColumnRenamed("pos_total", "series_rows")
         return counted.withColumns({"pos": F.col("pos") - 1, "salt": salt.cast("long")})
 
-    return over_ordered_groups(rows, TICKER, order, number)
+    ordered = over_ordered_groups(rows, TICKER, order, number)
+    return ordered if any(were_cut) else mark_series_short(ordered)
+
+
+def mark_series_short(ordered: DataFrame) -> DataFrame:
+    """Note on ``pos`` that no series is too long for one task, which spares later steps a check."""
+    return ordered.withMetadata("pos", {_ALL_SHORT: True})
+
+
+def are_series_short(ordered: DataFrame) -> bool:
+    """Whether the rows are known to hold no series that is too long for one task."""
+    return ordered.schema["pos"].metadata.get(_ALL_SHORT, False)
 
 
 def chronological_split(ordered: DataFrame, test_size: float = TEST_SIZE) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.numeric import all_of, is_price
+from tickerflow.operators.joins import join_salted
 from tickerflow.operators.keyed import latest_per_key
 from tickerflow.operators.ordering import up_to_current
 from tickerflow.schemas import BAR_FIELDS, DAY_KEY, HISTORY_COLUMNS, PRICE_COLUMNS
@@ -19,13 +20,14 @@ def from_quote() -> Column:
 
 
 def with_row_order(history: DataFrame) -> DataFrame:
-    """Make sure that ``row_id`` orders the rows of each day.
+    """Make sure that ``row_id`` tells the rows apart and orders those of each day.
 
     A freshly loaded history stores no insertion order. It has at most a bar and a quote for a
-    day, and the quote comes last.
+    day, so a hash of the ticker and day serves, with a last bit that puts the quote last.
     """
     stored = F.col("row_id") if "row_id" in history.columns else F.lit(None)
-    return history.withColumn("row_id", F.coalesce(stored, from_quote().cast("long")))
+    derived = 2 * F.shiftrightunsigned(F.xxhash64(*DAY_KEY), 2) + from_quote().cast("long")
+    return history.withColumn("row_id", F.coalesce(stored, derived))
 
 
 def last_row_per_day(history: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ def adjust_for_splits(history: DataFrame, splits: DataFrame) -> DataFrame:
     """Restate prices and volume in today's shares; ``factor`` is the product of later splits."""
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("date_numeric"))
     periods = splits.select(
-        F.col("ticker").alias("_ticker"),
+        "ticker",
         F.lead("date_numeric", default=0).over(newest_first).alias("_from"),
         F.col("date_numeric").alias("_until"),
         F.product("ratio").over(up_to_current(newest_first)).alias("factor"),
@@ -103,13 +105,17 @@ def adjust_for_splits(history: DataFrame, splits: DataFrame) -> DataFrame:
 def join_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """Left-join each row to the period of its ticker that holds its day.
 
-    ``periods`` has ``_ticker`` and the day keys ``_from`` (included) and ``_until`` (excluded).
-    A ticker's periods do not overlap, so no row is multiplied.
+    ``periods`` has ``ticker`` and the day keys ``_from`` (included) and ``_until`` (excluded). A
+    ticker's periods do not overlap, so the calendar bounds them and no row is multiplied. A hot
+    ticker's rows are dealt over tasks by their ``row_id``.
     """
-    day = F.col("date_numeric")
-    inside = (F.col("ticker") == F.col("_ticker")) & (day >= F.col("_from"))
-    joined = rows.join(periods, inside & (day < F.col("_until")), "left")
-    return joined.drop("_ticker", "_from", "_until")
+    day, values = F.col("date_numeric"), periods.drop("ticker", "_from", "_until").columns
+    period = F.struct("_from", "_until", *values)
+    listed = periods.groupBy("ticker").agg(F.collect_list(period).alias("_periods"))
+    holding = F.filter("_periods", lambda each: (day >= each["_from"]) & (day < each["_until"]))
+    own = F.get(holding, 0)
+    joined = join_salted(rows, listed, ["ticker"], ["row_id"], "left")
+    return joined.select(*rows.columns, *(own[name].alias(name) for name in values))
 
 
 def tag_source(rows: DataFrame, source: str, id_column: str) -> DataFrame:

@@ -58,6 +58,19 @@ def join_salted(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_lookup(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join by a broadcast if the ``stored`` table measures small, and otherwise on a salted key."""
+    if may_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return join_salted(rows, stored, keys, spread_by, how)
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
 

@@ -2,8 +2,9 @@
 
 A window puts each group on one task. That is safe once a ticker has one row per day, since the
 calendar bounds it, but not on rows that may repeat without limit. Here groups above a checked size
-are cut into blocks of consecutive rows. Each block gets its own window, and a second window over
-one summary row per block supplies what came before and after it. The result is the same.
+are sorted across tasks and cut into blocks of at most that many rows, however their values are
+spread. Each block gets its own window, and a second window over one summary row per block supplies
+what came before and after it. The result is the same.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickerflow.functions.numeric import whole_quotient
 from tickerflow.workspace import materialize
 
 # About 45 years of daily rows, so that ordinary series stay whole.
@@ -19,8 +21,6 @@ MAX_GROUP_ROWS_SETTING = "spark.tickerflow.maxGroupRows"
 # A list of large groups is broadcast up to this length, and joined by a shuffle beyond it.
 MAX_BROADCAST_GROUPS = 200_000
 
-_MAX_CUTS = 10_000
-
 
 def max_group_rows(rows: DataFrame) -> int:
     """The size above which a group is cut into pieces, as set for the session of ``rows``."""
@@ -47,12 +47,17 @@ class OrderedGroups:
         self.order = list(order)
 
     def scan(
-        self, rows: DataFrame, sums: Mapping[str, Column], neighbour: Column | None = None
+        self,
+        rows: DataFrame,
+        sums: Mapping[str, Column],
+        neighbour: Column | None = None,
+        peak: Column | None = None,
     ) -> DataFrame:
         """Add running sums and neighbours within each group.
 
         Each name in ``sums`` becomes the sum up to and including the row, and ``<name>_total``
         the sum over its group. A non-null ``neighbour`` value adds ``previous`` and ``following``.
+        A ``peak`` value adds a column of that name: the largest value up to and including the row.
         """
         window = Window.partitionBy(*self.partition).orderBy(*self.order)
         added = {}
@@ -62,6 +67,8 @@ class OrderedGroups:
         if neighbour is not None:
             added["previous"] = F.lag(neighbour).over(window)
             added["following"] = F.lead(neighbour).over(window)
+        if peak is not None:
+            added["peak"] = F.max(peak).over(up_to_current(window))
         return rows.withColumns(added)
 
 
@@ -71,7 +78,11 @@ class _CutGroups(OrderedGroups):
     are_cut = True
 
     def scan(
-        self, rows: DataFrame, sums: Mapping[str, Column], neighbour: Column | None = None
+        self,
+        rows: DataFrame,
+        sums: Mapping[str, Column],
+        neighbour: Column | None = None,
+        peak: Column | None = None,
     ) -> DataFrame:
         *keys, block = self.partition
         across = Window.partitionBy(*keys).orderBy(block)
@@ -88,10 +99,13 @@ class _CutGroups(OrderedGroups):
             outside["_following"] = F.lead(F.min_by(neighbour, place)).over(across)
             corrected["previous"] = F.coalesce("previous", "_previous")
             corrected["following"] = F.coalesce("following", "_following")
+        if peak is not None:
+            outside["_peak"] = F.max(F.max(peak)).over(earlier)
+            corrected["peak"] = F.greatest("peak", "_peak")
         summaries = rows.groupBy(*self.partition).agg(
             *(column.alias(name) for name, column in outside.items())
         )
-        within = super().scan(rows, sums, neighbour)
+        within = super().scan(rows, sums, neighbour, peak)
         return within.join(summaries, self.partition).withColumns(corrected).drop(*outside)
 
 
@@ -100,31 +114,31 @@ def over_ordered_groups(
     keys: Sequence[str],
     order: Sequence[str],
     work: Callable[[DataFrame, OrderedGroups], DataFrame],
-    ruler: Column | None = None,
+    merge_ties: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Apply ``work`` to the rows of the small groups and of the large ones, and unite the results.
 
-    This runs a small job at once to count the groups' rows. Large groups are cut at each value of
-    the leading order columns, which should be coarse, such as a day, and at equal steps of
-    ``ruler``: a number that never falls as the last order column rises, by default that column.
+    This runs a small job at once to count the groups' rows. A cut may part rows that tie on
+    ``order``, so work that counts them as one has ``merge_ties`` aggregate them first.
     """
     keys = list(keys)
-    ruler = F.col(order[-1]).cast("double") if ruler is None else ruler
-    cuts = F.least(F.ceil(F.count("*") / max_group_rows(rows)), F.lit(_MAX_CUTS))
-    extents = cuts.alias("_cuts"), F.min(ruler).alias("_low"), F.max(ruler).alias("_high")
-    large = rows.groupBy(*keys).agg(*extents).where(F.col("_cuts") > 1)
+
+    def on_whole(small: DataFrame) -> DataFrame:
+        return work(merge_ties(small.repartition(*keys)), OrderedGroups(keys, order))
+
+    large = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(rows)).select(keys)
     if large.isEmpty():
-        return _worked(rows, OrderedGroups(keys, order), work)
+        return on_whole(rows)
     large = materialize(large, "large-groups")
     if large.count() <= MAX_BROADCAST_GROUPS:
         large = F.broadcast(large)
-    step = F.coalesce(F.width_bucket(ruler, "_low", "_high", "_cuts"), F.lit(0))
-    block = F.struct(*order[:-1], step.alias("step")).alias("_block")
-    blocks = rows.join(large, keys).select(*rows.columns, block)
-    whole = _worked(rows.join(large, keys, "anti"), OrderedGroups(keys, order), work)
-    cut = _worked(blocks, _CutGroups([*keys, "_block"], order), work)
-    return whole.unionByName(cut.drop("_block"))
+    blocks = _in_blocks(merge_ties(rows.join(large, keys, "semi")), [*keys, *order])
+    cut = work(blocks.repartition(*keys, "_block"), _CutGroups([*keys, "_block"], order))
+    return on_whole(rows.join(large, keys, "anti")).unionByName(cut.drop("_block"))
 
 
-def _worked(rows: DataFrame, groups: OrderedGroups, work: Callable) -> DataFrame:
-    return work(rows.repartition(*groups.partition), groups)
+def _in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number runs of consecutive rows. They are stored, as Spark samples its ranges anew."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    block = whole_quotient(F.monotonically_increasing_id(), max_group_rows(rows))
+    return materialize(in_order.withColumn("_block", block), "blocks")

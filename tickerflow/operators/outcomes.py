@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.dates import date_key, key_to_month, utc_date
 from tickerflow.functions.numeric import finite_or_null, relative_change, root_mean_square
+from tickerflow.operators.joins import join_salted
 from tickerflow.operators.market import with_move
 from tickerflow.operators.predictions import distinct_forecasts, newest_forecasts
 from tickerflow.schemas import DAY_KEY
@@ -13,7 +14,7 @@ from tickerflow.schemas import DAY_KEY
 def with_outcome(forecasts: DataFrame, daily_bars: DataFrame) -> DataFrame:
     """Add the day's finite close as ``actual`` and the ``error``; both are null without one."""
     closes = daily_bars.select(*DAY_KEY, finite_or_null("close").alias("actual"))
-    matched = forecasts.join(closes, DAY_KEY, "left")
+    matched = join_salted(forecasts, closes, DAY_KEY, ["forecast_id"], "left")
     return matched.withColumn("error", F.col("prediction") - F.col("actual"))
 
 
@@ -32,7 +33,7 @@ def monthly_accuracy(forecast_log: DataFrame, daily_bars: DataFrame) -> DataFram
 
 def relative_errors(forecast_log: DataFrame, daily_bars: DataFrame) -> DataFrame:
     """The relative ``error`` of every forecast whose day closed at a price."""
-    outcomes = distinct_forecasts(forecast_log).join(daily_bars, DAY_KEY)
+    outcomes = join_salted(distinct_forecasts(forecast_log), daily_bars, DAY_KEY, ["forecast_id"])
     errors = outcomes.select(*DAY_KEY, relative_change("prediction", "close").alias("error"))
     return errors.where(F.col("error").isNotNull())
 

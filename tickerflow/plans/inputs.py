@@ -9,10 +9,11 @@ from tickerflow import schemas
 from tickerflow.operators.history import with_row_order
 from tickerflow.operators.messages import inspect_messages
 from tickerflow.operators.predictions import days_to_predict
+from tickerflow.sources import files
 from tickerflow.sources.database import DatabaseLocation
 from tickerflow.sources.tables import Location, read_table, spread_over_cores
 from tickerflow.sources.topics import Topic
-from tickerflow.workspace import materialize
+from tickerflow.workspace import materialize, scratch_folder
 
 
 def read_history(spark: SparkSession, location: Location) -> DataFrame:
@@ -37,9 +38,17 @@ def read_messages(spark: SparkSession, topic: Topic, default_ticker: str | None)
 
 
 def in_instalments(rows: DataFrame, count: int) -> Iterator[DataFrame]:
-    """All rows, in so many parts of whole tickers, for a long job to store one after another."""
+    """All rows, in so many parts of whole tickers, for a long job to store one after another.
+
+    The rows are written once, a folder for each part, so that no part reads those of another.
+    """
     if count <= 1:
         yield rows
         return
-    for part in range(count):
-        yield rows.where(F.pmod(F.xxhash64("ticker"), F.lit(count)) == part)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "instalments")
+    parts = rows.withColumn("instalment", F.pmod(F.xxhash64("ticker"), F.lit(count)))
+    parts.hint("rebalance", "instalment").write.partitionBy("instalment").parquet(folder)
+    for name in files.child_names(spark, folder):
+        if name.startswith("instalment="):
+            yield spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
