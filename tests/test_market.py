@@ -5,7 +5,8 @@ import pytest
 
 from tests import builders as make
 from tests.builders import tuples
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
+from tickerflow.models import clusters
 from tickerflow.models.clusters import cluster_profiles
 from tickerflow.operators import correlation
 from tickerflow.operators.components import connected_components
@@ -60,6 +61,16 @@ def test_a_chain_of_links_is_one_group(spark):
     assert tuples(groups) == [(name, "T00", 30, 2 - (name in ends)) for name in sorted(names)]
 
 
+def test_tiles_change_no_peer_and_tasks_grow_with_the_pairs_of_blocks(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    moves = moves_of(spark, {f"T{number:02}": random.normal(size=60) for number in range(40)})
+    whole = correlation.closest_peers(moves).toArrow()
+    monkeypatch.setattr(correlation, "TILE_TICKERS", 4)
+    assert_same_rows(correlation.closest_peers(moves), whole)
+    plan = correlation.closest_peers(moves, block_tickers=1)._jdf.queryExecution().toString()
+    assert f", {40 * 41 // 2 // correlation.BLOCK_PAIRS_PER_TASK})" in plan
+
+
 def test_components_of_a_long_path_and_a_loop(spark):
     path = np.random.default_rng(0).permutation(150).tolist()
     edges = [*zip(path, path[1:]), (201, 200), (202, 201), (200, 202), (300, 300)]
@@ -67,7 +78,9 @@ def test_components_of_a_long_path_and_a_loop(spark):
     assert tuples(roots) == [*((node, 0) for node in range(1, 150)), (201, 200), (202, 200)]
 
 
-def test_every_ticker_is_nearest_to_its_own_clusters_mean(spark, data_dir):
+@pytest.mark.parametrize("steps", [clusters.MAX_ITERATIONS, 1])
+def test_every_ticker_is_nearest_to_its_own_clusters_mean(spark, data_dir, monkeypatch, steps):
+    monkeypatch.setattr(clusters, "MAX_ITERATIONS", steps)
     clustered = market_queries.ticker_clusters(spark, data_dir)
     rows = clustered.toPandas()
     profiles = rows[["mean_move", "move_std"]]

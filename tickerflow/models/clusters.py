@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions.scaling import feature_moments, standardize
@@ -10,6 +10,7 @@ from tickerflow.workspace import materialize
 
 MIN_MOVES = 20
 ATTEMPTS = 10
+# After this many steps, the search goes on by plain aggregates until no ticker moves.
 MAX_ITERATIONS = 300
 TICKERS_PER_TASK = 200_000
 
@@ -31,13 +32,16 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> D
     points, count = _standardized(materialize(profiles, "move-profiles"))
     few = points.select("x", "y").distinct().take(clusters + 1)
     centres = sorted(few) if len(few) <= clusters else _centres(points, count, clusters, seed)
+    placed = points.withColumn("nearest", _nearest(centres or [(0, 0)]))
+    return placed.select(*profiles.columns, "nearest.cluster", "nearest.distance")
+
+
+def _nearest(centres: list) -> Column:
     candidates = [
         F.struct(F.hypot(F.col("x") - float(x), F.col("y") - float(y)), F.lit(label))
-        for label, (x, y) in enumerate(centres or [(0, 0)])
+        for label, (x, y) in enumerate(centres)
     ]
-    nearest = F.array_min(F.array(*candidates)).cast("struct<distance double, cluster int>")
-    placed = points.withColumn("nearest", nearest)
-    return placed.select(*profiles.columns, "nearest.cluster", "nearest.distance")
+    return F.array_min(F.array(*candidates)).cast("struct<distance double, cluster int>")
 
 
 def _standardized(profiles: DataFrame) -> tuple[DataFrame, int]:
@@ -61,7 +65,23 @@ def _centres(points: DataFrame, count: int, clusters: int, seed: int) -> list:
         means = KMeans(
             k=clusters, seed=seed + attempt, initSteps=2 + attempt, tol=0.0, maxIter=MAX_ITERATIONS
         )
-        model = means.fit(features)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return model.clusterCenters()
+        if centres := _settled(points, means.fit(features).clusterCenters()):
+            return centres
     raise RuntimeError(f"Found no {clusters} non-empty clusters in {ATTEMPTS} attempts.")
+
+
+def _settled(points: DataFrame, centres: list) -> list | None:
+    """Move each centre to its cluster's mean until the clusters repeat; None if one runs empty."""
+    cluster, seen = F.col("nearest.cluster"), set()
+    means = [
+        F.array(*(F.avg(F.when(cluster == label, F.col(axis))) for axis in "xy"))
+        for label in range(len(centres))
+    ]
+    while True:
+        placed = points.withColumn("nearest", _nearest(centres))
+        membership, *centres = placed.agg(F.bit_xor(F.xxhash64("ticker", cluster)), *means).first()
+        if [None, None] in centres:
+            return None
+        if membership in seen:
+            return centres
+        seen.add(membership)

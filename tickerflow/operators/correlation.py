@@ -2,13 +2,15 @@
 
 Each pair is correlated over its own common days, so no sketch of a single series can rule a pair
 out, and the arithmetic is quadratic in the tickers. To keep that cheap, tickers are hashed into
-blocks, and a series is copied once per block. Two blocks meet in one *tile*: a few matrix products
-of bounded size that emit a fixed number of rows per ticker, even where thousands move as one.
+blocks, and a series is copied once per block. A task gets a fixed number of pairs of blocks and
+works through each in *tiles*: a few matrix products of bounded size that emit a fixed number of
+rows per ticker, even where thousands move as one.
 """
 
 import math
 from collections.abc import Callable
 from functools import partial
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,9 @@ from tickerflow.operators.components import connected_components
 from tickerflow.workspace import materialize
 
 MIN_COMMON_DAYS = 60
-BLOCK_TICKERS = 1024
+BLOCK_TICKERS = 8192
+TILE_TICKERS = 1024
+BLOCK_PAIRS_PER_TASK = 4
 
 # A variance this small against its sum of squares has lost too many digits to be trusted.
 _CANCELLATION = 1e-4
@@ -96,19 +100,24 @@ def _map_tiles(
     series = materialize(packed.where(F.size("days") >= MIN_COMMON_DAYS), "move-series")
     cores = moves.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(series.count() / block_tickers), math.ceil(math.sqrt(cores)))
-    tiles = blocks * (blocks + 1) // 2
+    pairs = blocks * (blocks + 1) // 2
+    tasks = max(min(pairs, 4 * cores), math.ceil(pairs / BLOCK_PAIRS_PER_TASK))
     copies = (
         series.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .repartition(min(tiles, max(blocks, 4 * cores)), "low", "high")
+        .repartition(tasks, "low", "high")
     )
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("ticker")
-        left = frame[frame.block == frame.low]
-        right = left if (frame.low == frame.high).all() else frame[frame.block == frame.high]
-        return pd.DataFrame() if left.empty or right.empty else reduce_tile(_correlate(left, right))
+        sides = [
+            [block[start : start + TILE_TICKERS] for start in range(0, len(block), TILE_TICKERS)]
+            for block in (frame[frame.block == frame.low], frame[frame.block == frame.high])
+        ]
+        is_own = (frame.low == frame.high).all()
+        tiles = combinations_with_replacement(sides[0], 2) if is_own else product(*sides)
+        return pd.concat([reduce_tile(_correlate(*tile)) for tile in tiles] or [pd.DataFrame()])
 
     return copies.groupBy("low", "high").applyInPandas(run, schema)
 
@@ -123,8 +132,9 @@ def _correlate(left: pd.DataFrame, right: pd.DataFrame) -> _Tile:
         possible = np.triu(possible, 1)
     correlation[~possible] = np.nan
     doubtful = possible & ((var_x <= _CANCELLATION * sum_xx) | (var_y <= _CANCELLATION * sum_yy))
-    for row, column in np.argwhere(doubtful):
-        correlation[row, column] = _two_pass_correlation(left.iloc[row], right.iloc[column])
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        again = doubtful[row]
+        correlation[row, again] = _two_pass_correlations(left.iloc[row], right[again])
     correlation, tickers = correlation.clip(-1, 1), left.ticker.to_numpy()
     if left is right:
         return _Tile(tickers, tickers, n, np.fmax(correlation, correlation.T))
@@ -160,10 +170,16 @@ def _dense(rows: np.ndarray, days: np.ndarray, values: np.ndarray, calendar: np.
     return present, table
 
 
-def _two_pass_correlation(first: pd.Series, second: pd.Series) -> float:
-    _, here, there = np.intersect1d(first.days, second.days, return_indices=True)
-    x, y = first.moves[here], second.moves[there]
-    return np.nan if np.ptp(x) == 0 or np.ptp(y) == 0 else np.corrcoef(x - x[0], y - y[0])[0, 1]
+def _two_pass_correlations(one: pd.Series, others: pd.DataFrame) -> np.ndarray:
+    """One series against several, each pair centred on its own common days; NaN if one is flat."""
+    rows = np.repeat(np.arange(len(others)), others.days.map(len))
+    days, moves = (np.concatenate(list(others[name])) for name in ("days", "moves"))
+    common, y = _dense(rows, days, moves, one.days)
+    both = np.stack([common * one.moves, y])
+    both -= common * np.take_along_axis(both, common.argmax(axis=1)[None, :, None], axis=2)
+    both -= common * both.sum(axis=2, keepdims=True) / common.sum(axis=1, keepdims=True)
+    with np.errstate(invalid="ignore"):
+        return both.prod(axis=0).sum(axis=1) / np.linalg.norm(both, axis=2).prod(axis=0)
 
 
 def _best_peers(count: int, tile: _Tile) -> pd.DataFrame:
