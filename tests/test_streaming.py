@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import builders as make
@@ -14,6 +15,7 @@ from tests.compare import assert_same_rows, run_sql
 from tickerflow import cli, schemas
 from tickerflow.queries import sql, streams
 from tickerflow.queries.common import KEYLESS_TICKER
+from tickerflow.sources import topics
 from tickerflow.sources.parquet import ParquetTable
 from tickerflow.sources.tables import dataset_path, read_dataset, read_table
 from tickerflow.sources.topics import FolderTopic, stream_folder
@@ -138,12 +140,48 @@ def test_no_bar_is_learned_twice(spark, odd, tmp_path):
     assert_same_rows(forecasts.online_errors(learned), uninterrupted, tolerance=0)
 
 
+def newest_files_first(spark, rows, arrival: str, folder: str):
+    """A stream of rows whose files came in the reverse of their order of arrival."""
+    thirds = rows.withColumn("third", F.ntile(3).over(Window.orderBy(F.desc(arrival))))
+    for third in (1, 2, 3):
+        thirds.where(F.col("third") == third).drop("third").write.mode("append").parquet(folder)
+    return stream_folder(spark, folder, rows.schema)
+
+
+def test_a_backlog_is_put_in_order_however_small_a_trigger_is(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "BYTES_PER_TRIGGER", 1)
+    bars, messages = (
+        newest_files_first(spark, read_dataset(spark, odd, name), arrival, f"{tmp_path}/{name}")
+        for name, arrival in (("raw_bars", "bar_id"), ("bar_messages", "msg_time"))
+    )
+    tables = {name: f"{tmp_path}/{name}" for name in ("output", "memory")}
+    models, learned = dataset_path(odd, "close_models"), f"{tmp_path}/learned"
+    sinks = retention.stream_retained_average(messages, **tables, default_ticker=KEYLESS_TICKER)
+    sinks += forecasts.stream_online_training(bars, models=models, output=learned)
+    run_streams(sinks, f"{tmp_path}/checkpoint")
+    expected = run_sql(streams.STREAM_MOVING_AVERAGE_RETENTION_SQL, odd)
+    assert_same_rows(read_table(spark, tables["output"]), expected)
+    errors = forecasts.online_errors(read_table(spark, learned, forecasts.LEARNING_MODELS))
+    assert_same_rows(errors, streams.stream_online_training(spark, odd), tolerance=0)
+
+
+def test_a_bar_that_missed_its_turn_is_set_aside_and_a_redelivery_is_not(spark, odd, tmp_path):
+    places = [f"--{name}={tmp_path}/{name}" for name in ("bars", "output", "checkpoint")]
+    for ids in ([1, 3], [1, 2, 4]):
+        bars = [make.delivered(bar_id, 170, 10.0, "TWO") for bar_id in ids]
+        frame(spark, schemas.RAW_BARS, bars).write.mode("append").parquet(f"{tmp_path}/bars")
+        cli.main(["stream-online-training", "--models", dataset_path(odd, "close_models"), *places])
+    assert tuples(read_table(spark, f"{tmp_path}/output-quarantine/late"), "bar_id") == [(2,)]
+    learned = read_table(spark, f"{tmp_path}/output", forecasts.LEARNING_MODELS)
+    assert tuples(forecasts.online_errors(learned), "updates") == [(3,)]
+
+
 def test_each_response_is_published_exactly_once(spark, odd, tmp_path):
     target = FolderTopic(f"{tmp_path}/topic", "bars")
     job = partial(topic.stream_publish_responses, topic=target, quarantine=f"{tmp_path}/aside")
     responses = read_dataset(spark, odd, "bar_responses")
     run_with_a_crash(spark, tmp_path, job, shuffled_and_overlapping(responses))
-    published = tuples(target.read(spark), "msg_offset")
+    published = tuples(target.read_with_ids(spark), "message_id")
     assert published == tuples(streams.stream_publish_responses(spark, odd), "response_id")
     set_aside = tuples(read_table(spark, f"{tmp_path}/aside"), "response_id")
     assert sorted(published + set_aside) == tuples(responses, "response_id")
@@ -202,6 +240,16 @@ def test_frozen_days_still_count_but_take_no_room(spark, tmp_path):
     assert frozen_and_open_days() == [(397, 3)]
 
 
+def test_a_bar_whose_day_later_messages_froze_is_set_aside(spark, tmp_path):
+    command = "stream-retained-average", f"--memory={tmp_path}/memory", "--retention-days=2"
+    live = LiveAverages(spark, tmp_path, *command, f"--quarantine={tmp_path}/aside")
+    first = make.message(0, [make.bar(0, 2)])
+    live.send(first, make.message(2, [make.bar(9, 2)]))
+    overtaken, too_old = make.message(1, [make.bar(1, 7), make.bar(8, 5)]), [make.bar(2, 99)]
+    assert live.send(first, overtaken, make.message(3, too_old)) == [(5, 3.5), (2, 3)]
+    assert tuples(read_table(spark, f"{tmp_path}/aside/late"), "msg_offset", "close") == [(1, 7)]
+
+
 def test_a_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
     batches = []
 
@@ -219,3 +267,4 @@ def test_a_small_stream_keeps_few_partitions_and_leaves_the_session_alone(spark,
     run_streams([Sink("counts", counts, tuples)], str(tmp_path), max_partitions=2)
     assert spark.read.format("state-metadata").load(f"{tmp_path}/counts").first().numPartitions == 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert list(tmp_path.glob("counts/state/**/*.changelog"))

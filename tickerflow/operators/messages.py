@@ -27,9 +27,16 @@ def encode_bar_messages(bars: DataFrame) -> DataFrame:
     return _messages(series, "bar_id", F.to_json(F.col("days.bar")))
 
 
+def cut_out_results(inspected: DataFrame, is_sent: Column) -> DataFrame:
+    """Responses with their whole ``results`` array if they are sent, and else with their body."""
+    results = F.when(is_sent, field_text("body", "results")).alias("results")
+    body = F.when(~is_sent, F.col("body")).alias("body")
+    return inspected.select("response_id", "ticker", "status", results, body)
+
+
 def encode_response_messages(responses: DataFrame) -> DataFrame:
-    """One message per response: its whole results array. The message id is the ``response_id``."""
-    return _messages(responses, "response_id", field_text("body", "results"))
+    """One message per response that has ``results``. The message id is the ``response_id``."""
+    return _messages(responses.where(F.isnotnull("results")), "response_id", F.col("results"))
 
 
 def inspect_messages(messages: DataFrame, default_ticker: str | None = None) -> DataFrame:
@@ -88,6 +95,7 @@ def latest_closes(inspected: DataFrame) -> DataFrame:
 
 def _messages(rows: DataFrame, id_column: str, payload: Column) -> DataFrame:
     return rows.select(
+        F.lit(id_column.removesuffix("_id")).alias("producer"),
         F.col(id_column).alias("message_id"),
         F.col("ticker").cast("binary").alias("msg_key"),
         payload.cast("binary").alias("msg_value"),

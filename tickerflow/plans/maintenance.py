@@ -26,6 +26,11 @@ def export_table(spark: SparkSession, *, source: Location, folder: str) -> None:
     read_table(spark, source).write.parquet(folder)
 
 
+def locate_table(spark: SparkSession, *, table: str) -> str:
+    """Name the folder in which other tools find a table's current rows as plain Parquet."""
+    return ParquetTable(spark, table).current_folder()
+
+
 def fill_predictions(spark: SparkSession, *, predictions: Location, forecasts: str) -> DataFrame:
     """Replace each day's prediction with the newest finite logged forecast, or with null."""
     newest = newest_forecasts(read_table(spark, forecasts, schemas.FORECAST_LOG))

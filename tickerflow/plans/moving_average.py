@@ -11,7 +11,7 @@ from tickerflow.operators.responses import inspect_responses, quarantine_rows
 from tickerflow.plans.inputs import read_messages, read_responses
 from tickerflow.sources.tables import Location, overwrite_table, read_table
 from tickerflow.sources.topics import Topic
-from tickerflow.workspace import cached, materialize
+from tickerflow.workspace import cached
 
 
 def moving_average(
@@ -26,12 +26,14 @@ def moving_average(
     """Publish the watched tickers' responses, then average each ticker's first usable message."""
     watched = read_table(spark, watchlist, schemas.WATCHLIST)
     saved = read_responses(spark, responses).join(watched, "ticker", "semi")
-    has_results = F.col("bar_count").isNotNull()
-    columns = ["response_id", "ticker", "status", "bar_count", "body"]
-    judged = materialize(inspect_responses(saved).select(columns), "judged-responses")
-    overwrite_table(quarantine_rows(judged.where(~has_results)), f"{quarantine}/responses")
-    topic.publish(messages.encode_response_messages(judged.where(has_results)))
-    with cached(read_messages(spark, topic, default_ticker=None)) as inspected:
+    judged = messages.cut_out_results(inspect_responses(saved), F.isnotnull("bar_count"))
+    with cached(judged):
+        overwrite_table(quarantine_rows(judged.where("results IS NULL")), f"{quarantine}/responses")
+        topic.publish(messages.encode_response_messages(judged))
+    rejected_bytes = F.when(F.isnotnull("reason"), F.col("msg_value"))
+    inspected = read_messages(spark, topic, default_ticker=None)
+    inspected = inspected.withColumn("msg_value", rejected_bytes)
+    with cached(inspected):
         overwrite_table(messages.dead_letters(inspected), f"{quarantine}/messages")
         return overwrite_table(_first_message_averages(inspected), output)
 

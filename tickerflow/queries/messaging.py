@@ -32,7 +32,7 @@ def publish_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per bar of every usable message in the topic."""
-    distinct = _archived_topic(data_dir).read(spark).distinct()
+    distinct = _archived_topic(data_dir).read(spark).dropDuplicates(MESSAGE_KEY)
     usable = messages.usable_messages(messages.inspect_messages(distinct, KEYLESS_TICKER))
     bars = with_bar_day(messages.decode_bar_messages(usable))
     return bars.select(*MESSAGE_KEY, "pos", "ticker", "date", *BAR_FIELDS)

@@ -30,8 +30,8 @@ def stream_publish_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(topic.stream_publish_responses, topic=target, quarantine=quarantine)
     _replay(spark, data_dir, job, "bar_responses")
     payload = F.col("msg_value").cast("string")
-    return target.read(spark).select(
-        F.col("msg_offset").alias("response_id"),
+    return target.read_with_ids(spark).select(
+        F.col("message_id").alias("response_id"),
         F.col("msg_key").cast("string").alias("ticker"),
         F.json_array_length(payload).alias("bar_count"),
         payload.alias("payload"),

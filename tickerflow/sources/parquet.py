@@ -1,9 +1,9 @@
 """Parquet tables that can be replaced or updated while they are being read.
 
 Spark's overwrite mode deletes before it writes, so a job that stops halfway, or that reads the
-table it replaces, loses the table. Here each write goes to a new version folder and counts only
-once its name appears under ``_commits``. Readers see the old table or the new one, and nothing is
-ever deleted. A table has one writer at a time.
+table it replaces, loses the table. Here each write goes to a hidden folder, which no file listing
+shows, and is renamed to a new version once it is whole. Readers see the old table or the new one,
+and nothing is ever deleted. A table has one writer at a time and needs atomic renames of folders.
 """
 
 import uuid
@@ -19,6 +19,8 @@ from tickerflow.sources import files
 
 # A table is rewritten as one version once readers have to apply this many updates to it.
 COMPACT_AFTER = 24
+# The versions that bring a table's first rows or add to them, as a glob.
+ADDING_VERSIONS = "{0000000000-*-full,*-append}"
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -41,7 +43,7 @@ class ParquetTable:
         self.location = str(location).rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by)
-        self._commits = f"{self.location}/_commits"
+        self._pending = f"{self.location}/_pending"
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned frame."""
@@ -53,7 +55,7 @@ class ParquetTable:
             rows = _COMBINE[kind](rows, parts, *arguments)
         if rows is not None:
             return rows
-        if files.exists(self.spark, self._commits):
+        if self.is_versioned():
             raise FileNotFoundError(f"No write to {self.location} has finished.")
         return self._scan(self.location)
 
@@ -82,7 +84,21 @@ class ParquetTable:
 
     def versions(self) -> list[str]:
         """Names of the finished writes, oldest first."""
-        return files.child_names(self.spark, self._commits)
+        names = files.child_names(self.spark, self.location) if self.is_versioned() else []
+        return [name for name in names if name[0].isdigit()]
+
+    def is_versioned(self) -> bool:
+        """Whether the location holds versions, and not another tool's plain Parquet."""
+        return files.exists(self.spark, self._pending)
+
+    def current_folder(self) -> str:
+        """A folder in which any Parquet reader finds exactly the current rows.
+
+        If these are spread over several versions, they are first rewritten as one.
+        """
+        if len(self._live_versions()) > 1:
+            self.overwrite(self.read())
+        return "/".join([self.location, *self._live_versions()])
 
     def superseded_versions(self) -> list[str]:
         """Versions that new readers no longer use, for a retention policy to expire."""
@@ -105,8 +121,8 @@ class ParquetTable:
         number = int(live[-1].split("-")[0]) + 1 if live else 0
         version = "-".join([f"{number:010d}", uuid.uuid4().hex[:8], *operation])
         folder = f"{self.location}/{version}"
-        rows.write.parquet(folder, partitionBy=self.partition_by or None)
-        files.make_folder(self.spark, f"{self._commits}/{version}")
+        rows.write.parquet(f"{self._pending}/{version}", partitionBy=self.partition_by or None)
+        files.move(self.spark, f"{self._pending}/{version}", folder)
         updates = [name for name in (*live, version) if _operation(name)[0] in ("upsert", "range")]
         if version in updates and len(updates) >= COMPACT_AFTER:
             self.overwrite(self.read())
@@ -114,12 +130,12 @@ class ParquetTable:
 
     def _claim_location(self) -> None:
         present = files.child_names(self.spark, self.location)
-        if present and "_commits" not in present:
+        if present and "_pending" not in present:
             raise FileExistsError(
                 f"{self.location} holds files of another writer, whose readers would not see "
                 "new versions. Copy them into a new table and update that."
             )
-        files.make_folder(self.spark, self._commits)
+        files.make_folder(self.spark, self._pending)
 
 
 def _operation(version: str) -> list[str]:

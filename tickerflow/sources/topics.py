@@ -1,7 +1,8 @@
 """Message topics: Kafka, or a folder of Parquet files that behaves like it.
 
 Both are read as ``schemas.BAR_MESSAGES``. Both publish frames of ``message_id``, ``msg_key`` and
-``msg_value``, where the id is unique and gives the order in which a key's messages are sent.
+``msg_value``, and optionally the ``producer``. A producer's ids are unique and give the order in
+which a key's messages are sent.
 """
 
 from collections.abc import Mapping
@@ -12,14 +13,23 @@ from pyspark.sql import functions as F
 
 from tickerflow import schemas
 from tickerflow.sources import files
+from tickerflow.sources.parquet import ADDING_VERSIONS, ParquetTable
+from tickerflow.workspace import cached
 
 # These bound a micro-batch, and with it what one key can bring to a stateful task at a time.
 BYTES_PER_TRIGGER = 2**30
 MESSAGES_PER_TRIGGER = 1_000_000
 
+_STORED = f"{schemas.BAR_MESSAGES}, message_id bigint, digest bigint"
+
 
 def stream_folder(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """The Parquet files that arrive anywhere below a folder, as a stream."""
+    """The Parquet files that arrive anywhere below a folder, as a stream.
+
+    Of a versioned table come its first rows and all that are appended, but no rewritten ones.
+    """
+    if ParquetTable(spark, location).is_versioned():
+        location = f"{location}/{ADDING_VERSIONS}"
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     return reader.parquet(location, recursiveFileLookup=True)
 
@@ -34,7 +44,11 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages, from the earliest offset on."""
-        reader = spark.read.schema(schemas.BAR_MESSAGES).option("recursiveFileLookup", True)
+        return self.read_with_ids(spark).drop("message_id", "digest")
+
+    def read_with_ids(self, spark: SparkSession) -> DataFrame:
+        """All messages, with the ``message_id`` and ``digest`` that they were published under."""
+        reader = spark.read.schema(_STORED).option("recursiveFileLookup", True)
         return self._own(reader.parquet(self.location))
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
@@ -42,22 +56,34 @@ class FolderTopic:
         return self._own(stream_folder(spark, self.location, schemas.BAR_MESSAGES))
 
     def publish(self, messages: DataFrame) -> None:
-        """Add the messages that the topic lacks. The id is the offset, so retries add nothing."""
+        """Add the messages that the topic lacks, at offsets above all that it has.
+
+        A message is a retry only if an earlier one has the same id, key, value and producer.
+        """
         if self.name is None:
             raise ValueError("Publishing needs a topic name.")
         spark = messages.sparkSession
+        messages = messages.withColumn("digest", F.xxhash64(*sorted(messages.columns)))
+        if not files.exists(spark, self.location):
+            self._append(messages, shift=0)
+            return
+        stored = self.read_with_ids(spark)
+        with cached(messages.join(stored, ["message_id", "digest"], "anti")) as new:
+            lowest = new.agg(F.min("message_id")).first()[0]
+            highest = stored.agg(F.max("msg_offset")).first()[0]
+            self._append(new, 0 if None in (lowest, highest) else max(0, highest + 1 - lowest))
+
+    def _append(self, messages: DataFrame, shift: int) -> None:
         records = messages.select(
-            F.col("message_id").alias("msg_offset"),
+            (F.col("message_id") + shift).alias("msg_offset"),
             F.pmod(F.hash("msg_key"), F.lit(self.partitions)).alias("msg_partition"),
             F.lit(self.name).alias("topic"),
             F.current_timestamp().alias("msg_time"),
             "msg_key",
             "msg_value",
+            "message_id",
+            "digest",
         )
-        if files.exists(spark, self.location):
-            lowest = messages.agg(F.min("message_id")).first()[0]
-            recent = self.read(spark).where(F.col("msg_offset") >= F.lit(lowest))
-            records = records.join(recent, "msg_offset", "anti")
         records.write.mode("append").parquet(self.location)
 
     def _own(self, messages: DataFrame) -> DataFrame:

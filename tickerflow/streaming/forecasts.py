@@ -10,6 +10,7 @@ from tickerflow.models.scoring import score_days
 from tickerflow.models.training import Training, continue_training
 from tickerflow.operators.bars import distinct_bars, normalize_bars
 from tickerflow.operators.features import is_usable, order_series
+from tickerflow.operators.joins import join_salted
 from tickerflow.operators.keyed import latest_per_key
 from tickerflow.operators.outcomes import with_outcome
 from tickerflow.operators.predictions import distinct_forecasts
@@ -17,7 +18,7 @@ from tickerflow.operators.quotes import last_quote_per_day
 from tickerflow.schemas import DAY_KEY
 from tickerflow.sources.parquet import ParquetTable
 from tickerflow.sources.tables import read_table
-from tickerflow.streaming.runner import Sink, upsert
+from tickerflow.streaming.runner import Sink, set_aside_latecomers, upsert
 from tickerflow.workspace import cached, materialize
 
 CLOSES = f"{schemas.DAYS}, bar_id bigint, close double"
@@ -78,13 +79,15 @@ def stream_forecast_outcomes(
     return [Sink("outcomes", events, match)]
 
 
-def stream_online_training(bars: DataFrame, *, models: str, output: str) -> list[Sink]:
+def stream_online_training(
+    bars: DataFrame, *, models: str, output: str, quarantine: str | None = None
+) -> list[Sink]:
     """Let each ticker's network predict, and then learn, every bar received since it was trained.
 
     The table ``output`` starts as a copy of the current models and is all the state there is: the
     weights, the optimizer's moments, the error so far and the last bar learned. That last id makes
-    a repeated batch or bar harmless. Batches must follow the order of ``bar_id``, since a bar
-    below that id is taken for a repeat.
+    a repeated batch or bar harmless. A new bar that is delivered after a higher id was learned
+    cannot take its turn. It goes to ``late`` below ``quarantine``, by default beside ``output``.
     """
     spark = bars.sparkSession
     learning = ParquetTable(spark, output, LEARNING_MODELS)
@@ -95,11 +98,12 @@ def stream_online_training(bars: DataFrame, *, models: str, output: str) -> list
         table = ParquetTable(batch.sparkSession, output, LEARNING_MODELS)
         current = table.read()
         is_new = F.coalesce(F.col("bar_id") > F.col("last_bar_id"), F.lit(True))
-        unseen = (
-            batch.join(current.select("ticker", "trained_at", "last_bar_id"), "ticker")
-            .where(is_new & (F.col("received_at") > F.col("trained_at")))
-            .select("bar_id", *DAY_KEY, "open", "close")
-        )
+        progress = current.select("ticker", "trained_at", "last_bar_id")
+        due = join_salted(batch, progress, ["ticker"], ["bar_id"])
+        due = materialize(due.where(F.col("received_at") > F.col("trained_at")), "due-bars")
+        overtaken = due.where(~is_new).select(batch.columns)
+        set_aside_latecomers(due, overtaken, ["bar_id"], quarantine or f"{output}-quarantine")
+        unseen = due.where(is_new).select("bar_id", *DAY_KEY, "open", "close")
         with cached(distinct_bars(unseen)) as rows:
             reached = rows.groupBy("ticker").agg(F.max("bar_id").alias("last_bar_id"))
             advanced = current.drop("last_bar_id").join(reached, "ticker")
@@ -108,7 +112,7 @@ def stream_online_training(bars: DataFrame, *, models: str, output: str) -> list
 
     examples = normalize_bars(bars).where(is_usable())
     columns = ["bar_id", *DAY_KEY, "open", "close", "received_at"]
-    return [Sink("learning", examples.select(columns), learn)]
+    return [Sink("learning", examples.select(columns), learn, needs_order=True)]
 
 
 def online_errors(learning_models: DataFrame) -> DataFrame:

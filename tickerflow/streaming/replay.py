@@ -1,20 +1,17 @@
 """Replaying archived logs through a streaming job, to backfill its tables and its state."""
 
-import math
 from collections.abc import Callable, Sequence
-from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerflow.sources import files
+from tickerflow.sources.topics import stream_folder
 from tickerflow.streaming.runner import Sink, run_streams
 
-MIN_BATCHES = 3
-# This bounds a micro-batch, and with it what one key can bring to a stateful task at a time.
-MAX_BATCH_ROWS = 10_000_000
+RELEASES = 3
 
-_MIN_FILE_ROWS = 5_000
 _ROWS_PER_PARTITION = 250_000
 
 
@@ -26,36 +23,32 @@ class Log(NamedTuple):
 
 
 def replay(
-    job: Callable[..., Sequence[Sink]], folder: str, *logs: Log, batches: int = MIN_BATCHES
+    job: Callable[..., Sequence[Sink]], folder: str, *logs: Log, batches: int = RELEASES
 ) -> None:
     """Feed all rows of the logs, unchanged and in order, to a job that takes one stream per log.
 
-    Each log is cut into ranges of arrival, which are released one at a time. The job is started
-    from its checkpoint for every release and stops when it has caught up. ``folder`` must be new.
+    Each log is cut into a fixed number of ranges of arrival, whatever its size, and these are
+    copied one at a time to where the job looks for input. The job is started from its checkpoint
+    for every release and stops when it has caught up. ``folder`` must be new.
     """
     spark = logs[0].rows.sparkSession
-    sizes = [log.rows.count() for log in logs]
+    sizes, ranges = zip(*(_ranges(log, batches) for log in logs))
     partitions = max(spark.sparkContext.defaultParallelism, sum(sizes) // _ROWS_PER_PARTITION)
-    streams, releases = [], []
-    for number, log in enumerate(logs):
-        releases.append(_write_ranges(log, sizes[number], f"{folder}/waiting/{number}", batches))
-        released = f"{folder}/released/{number}"
-        files.make_folder(spark, released)
-        streams.append(spark.readStream.schema(log.rows.schema).parquet(released))
-    sinks = job(*streams)
-    for release in zip_longest(*releases, fillvalue=[]):
-        for part in (f"{number}/{name}" for number, names in enumerate(release) for name in names):
-            files.move(spark, f"{folder}/waiting/{part}", f"{folder}/released/{part}")
+    inputs = [f"{folder}/released/{number}" for number in range(len(logs))]
+    for location in inputs:
+        files.make_folder(spark, location)
+    sinks = job(*(stream_folder(spark, place, log.rows.schema) for place, log in zip(inputs, logs)))
+    for release in zip(*ranges):
+        for location, rows in zip(inputs, release):
+            rows.write.mode("append").parquet(location)
         run_streams(sinks, f"{folder}/checkpoint", max_partitions=partitions)
 
 
-def _write_ranges(log: Log, rows: int, folder: str, min_batches: int) -> list[list[str]]:
-    """Write a log as files whose names sort by arrival, and return the names of each batch."""
-    spark = log.rows.sparkSession
-    batches = max(min_batches, math.ceil(rows / MAX_BATCH_ROWS))
-    width = min(rows // batches // _MIN_FILE_ROWS + 1, spark.sparkContext.defaultParallelism)
-    ranges = log.rows.repartitionByRange(batches * width, *log.arrival)
-    ranges.write.option("maxRecordsPerFile", 0).parquet(folder)
-    parts = [name for name in files.child_names(spark, folder) if name.startswith("part-")]
-    parts.sort(key=lambda name: int(name.split("-")[1]))
-    return [parts[first : first + width] for first in range(0, len(parts), width)]
+def _ranges(log: Log, count: int) -> tuple[int, list[DataFrame]]:
+    """A log's size, and its rows between quantiles of their arrival, by filters and not a sort."""
+    arrival = F.col(log.arrival[0])
+    quantiles = (F.percentile_approx(arrival, step / count) for step in range(1, count))
+    size, *cuts = log.rows.agg(F.count("*"), *quantiles).first()
+    after = [F.lit(True), *(arrival > F.lit(cut) for cut in cuts)]
+    until = [*(arrival.isNull() | (arrival <= F.lit(cut)) for cut in cuts), F.lit(True)]
+    return size, [log.rows.where(low & high) for low, high in zip(after, until)]

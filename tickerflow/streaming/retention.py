@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tickerflow.functions.numeric import finite_or_null
 from tickerflow.operators import messages as codec
 from tickerflow.operators.bars import with_bar_day
+from tickerflow.operators.joins import join_salted
 from tickerflow.operators.ordering import up_to_current, whole_group
 from tickerflow.sources.parquet import ParquetTable
-from tickerflow.streaming.runner import Sink, upsert
+from tickerflow.streaming.runner import Sink, set_aside_latecomers, upsert
 from tickerflow.workspace import cached
 
 _MESSAGE = "struct<msg_time timestamp, msg_partition int, msg_offset bigint>"
@@ -34,11 +35,13 @@ def stream_retained_average(
     memory: str,
     retention_days: int = 30,
     default_ticker: str | None = None,
+    quarantine: str | None = None,
 ) -> list[Sink]:
     """Keep each ticker's closes and averages, ignoring bars for days past the retention period.
 
     The table ``memory`` holds a ticker's open days, and only the sum and count of its frozen ones.
-    Batches must follow the order in which the messages arrived.
+    A message may be delivered after later ones were worked off. If these have frozen its day by
+    then, its bar goes to ``late`` below ``quarantine``, which by default lies beside ``output``.
     """
     if retention_days < 0:
         raise ValueError("The retention cannot be negative.")
@@ -46,8 +49,11 @@ def stream_retained_average(
     def advance(batch: DataFrame) -> None:
         table = ParquetTable(batch.sparkSession, memory, MEMORY)
         with cached(batch):
-            arrived = _last_in_time(batch, retention_days)
-            with cached(_averaged(arrived, table.read_or_empty(), retention_days)) as days:
+            known, arrived = table.read_or_empty(), _last_in_time(batch, retention_days)
+            bars = batch.select("ticker", "day", "bar.message.*", "bar.pos", "bar.close")
+            aside = quarantine or f"{output}-quarantine"
+            set_aside_latecomers(bars, _overtaken(bars, known), codec.BAR_ORDER, aside)
+            with cached(_averaged(arrived, known, retention_days)) as days:
                 # The memory goes last: once it has advanced, repeating the batch changes nothing.
                 changed = days.where("changed").select("ticker", "date", "bar.close", "cma")
                 upsert(changed, output, ["ticker", "date"])
@@ -60,7 +66,17 @@ def stream_retained_average(
         F.unix_date("date").alias("day"),
         F.struct(message, "pos", finite_or_null("c").alias("close")).alias("bar"),
     )
-    return [Sink("averages", bars, advance)]
+    return [Sink("averages", bars, advance, needs_order=True)]
+
+
+def _overtaken(bars: DataFrame, memory: DataFrame) -> DataFrame:
+    """The bars for frozen days that were sent before the newest message in the memory."""
+    newest = F.array_max("open_days.bar.message").alias("newest")
+    reached = memory.select("ticker", "first_open_day", newest)
+    is_frozen = F.col("day") < F.col("first_open_day")
+    beside = join_salted(bars, reached, ["ticker"], codec.BAR_ORDER)
+    is_earlier = F.struct(*codec.MESSAGE_ORDER) < F.col("newest")
+    return beside.where(is_frozen & is_earlier).select(bars.columns)
 
 
 def _last_in_time(bars: DataFrame, retention: int) -> DataFrame:

@@ -1,9 +1,11 @@
 """A streaming job is a list of sinks. This module builds the common ones and runs them."""
 
-from collections.abc import Callable, Iterator, Sequence
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,17 +13,29 @@ from tickerflow.sources.parquet import ParquetTable
 
 _POLL_SECONDS = 1
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# State lies on disk and not on the heap, and a batch checkpoints only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class Sink(NamedTuple):
     """A stream, and what to do with the new or changed rows of each of its micro-batches.
 
     A batch that was cut short is run again after a restart, so ``handle`` must be safe to repeat.
+
+    A source cuts a backlog into batches by file or partition, not by the order of arrival. A sink
+    that ``needs_order`` therefore has its rows gathered in a log first. It gets all that were
+    waiting as one batch, which it orders itself.
     """
 
     name: str
     rows: DataFrame
     handle: Callable[[DataFrame], object]
+    needs_order: bool = False
 
 
 def upsert(rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
@@ -39,6 +53,21 @@ def quarantine_sink(name: str, rows: DataFrame, table: str, key: Sequence[str])
     return Sink(name, rows, lambda batch: upsert(batch.dropDuplicates(list(key)), table, key))
 
 
+def set_aside_latecomers(
+    batch: DataFrame, overtaken: DataFrame, key: Sequence[str], quarantine: str
+) -> None:
+    """Quarantine those of a batch's ``overtaken`` rows that are no redeliveries.
+
+    They go to the table ``late`` below ``quarantine``. The table ``seen`` there logs the keys of
+    all batches, and is read only when a row was overtaken. Call this before the state advances.
+    """
+    seen = ParquetTable(batch.sparkSession, f"{quarantine}/seen", batch.select(*key).schema.toDDL())
+    if not overtaken.isEmpty():
+        unseen = overtaken.join(seen.read_or_empty(), list(key), "anti")
+        upsert(unseen.dropDuplicates(list(key)), f"{quarantine}/late", key)
+    seen.append(batch.select(*key))
+
+
 def run_streams(
     sinks: Sequence[Sink],
     checkpoint: str,
@@ -51,10 +80,37 @@ def run_streams(
     Spark never merges the partitions of a stream's state, and each costs files in every batch, so
     a small job can hold their number below the session's with ``max_partitions``.
     """
+    spark = sinks[0].rows.sparkSession
+    partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    partitions = min(partitions, max_partitions or partitions)
+    settings = _STATE_SETTINGS | {_SHUFFLE_PARTITIONS: partitions}
+    if not any(sink.needs_order for sink in sinks):
+        _run_together(sinks, checkpoint, interval, settings)
+        return
+    while True:
+        gathered = [_gathered(sink, checkpoint) if sink.needs_order else sink for sink in sinks]
+        _run_together(gathered, checkpoint, None, settings)
+        if interval is None:
+            return
+        time.sleep(pd.Timedelta(interval).total_seconds())
+
+
+def _gathered(sink: Sink, checkpoint: str) -> Sink:
+    """Move all waiting rows to the sink's log, and let the sink read that without a limit."""
+    log = f"{checkpoint}/{sink.name}-log"
+    writer = sink.rows.writeStream.format("parquet").trigger(availableNow=True)
+    writer.start(f"{log}/rows", checkpointLocation=f"{log}/checkpoint").awaitTermination()
+    reader = sink.rows.sparkSession.readStream.schema(sink.rows.schema)
+    return sink._replace(rows=reader.parquet(f"{log}/rows"))
+
+
+def _run_together(
+    sinks: Sequence[Sink], checkpoint: str, interval: str | None, settings: Mapping[str, object]
+) -> None:
     running = []
     try:
         for sink in sinks:
-            with _shuffle_partitions_at_most(sink.rows.sparkSession, max_partitions):
+            with _configured(sink.rows.sparkSession, settings):
                 running.append(_start(sink, checkpoint, interval))
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
@@ -74,11 +130,16 @@ def _start(sink: Sink, checkpoint: str, interval: str | None) -> StreamingQuery:
 
 
 @contextmanager
-def _shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """Lower the session's setting for just as long as a starting stream needs to copy it."""
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), limit or int(configured)))
+def _configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change the session's settings for just as long as a starting stream needs to copy them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -17,12 +17,11 @@ def stream_publish_responses(responses: DataFrame, *, topic: Topic, quarantine:
 
     def publish(batch: DataFrame) -> None:
         with cached(batch):
-            upsert(quarantine_rows(batch.where(~is_accepted())), quarantine, ["response_id"])
-            topic.publish(codec.encode_response_messages(batch.where(is_accepted())))
+            upsert(quarantine_rows(batch.where(F.isnull("results"))), quarantine, ["response_id"])
+            topic.publish(codec.encode_response_messages(batch))
 
     inspected = inspect_responses(responses, codec.CONSUMED_FIELDS)
-    judged = inspected.select("response_id", "ticker", "status", "body")
-    return [Sink("publish", judged, publish)]
+    return [Sink("publish", codec.cut_out_results(inspected, is_accepted()), publish)]
 
 
 def stream_daily_close(
