@@ -1,7 +1,5 @@
 """Checks on the feeds: faulty bars, missing days, disagreeing providers and lost messages."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +24,6 @@ from tickerflow.schemas import BAR_FIELDS, DAY_KEY, MESSAGE_KEY
 
 LATE_AFTER_DAYS = 7
 SPIKE_FACTOR = 1.5
-RETENTION_DAYS = (1, 7, 30, 90, 365)
 
 _PRICE_FIELDS = ("o", "h", "l", "c")
 
@@ -99,19 +96,6 @@ def price_spikes(daily: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
     return days.where(all_of(map(is_price, neighbours)) & ~in_line)
 
 
-def missed_revisions(versions: DataFrame, retentions: Sequence[int] = RETENTION_DAYS) -> DataFrame:
-    """For each retention period, how many revisions of a bar came after it had run out."""
-    delay = F.date_diff(utc_date("valid_from"), "date").alias("delay")
-    delays = versions.where(F.col("version") > 1).groupBy(delay).count()
-    missed = F.when(F.col("delay") > F.col("retention_days"), F.col("count")).otherwise(0)
-    totals = (
-        delays.withColumn("retention_days", F.explode(F.lit(list(retentions))))
-        .groupBy("retention_days")
-        .agg(F.sum("count").alias("revisions"), F.sum(missed).alias("missed"))
-    )
-    return totals.withColumn("missed_share", F.col("missed") / F.col("revisions"))
-
-
 def reconcile_topic(topic_days: DataFrame, feed_days: DataFrame) -> DataFrame:
     """For each ticker, the days that only one of topic and feed has, or on which they disagree."""
     topic, feed = F.col("topic"), F.col("feed")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerflow.operators import outcomes
+from tickerflow.operators import hindsight, outcomes
 from tickerflow.operators.sketches import percentiles
 from tickerflow.queries import sql
 from tickerflow.queries.common import daily_bars
@@ -72,3 +72,26 @@ def approx_forecast_error_quantiles(spark: SparkSession, data_dir: str) -> DataF
     log = read_dataset(spark, data_dir, "forecast_log")
     errors = outcomes.relative_errors(log, daily_bars(spark, data_dir))
     return percentiles(errors, "ticker", "error", (5, 50, 95), count_as="errors")
+
+
+def forecast_input_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the bar feed knew when each forecast was issued, and how much was corrected since."""
+    forecasts, bars = (read_dataset(spark, data_dir, name) for name in ("forecast_log", "raw_bars"))
+    return hindsight.feed_at_issue(forecasts, bars)
+
+
+FORECAST_INPUT_REPLAY_SQL = f"""
+WITH {sql.BARS},
+forecasts AS (SELECT DISTINCT forecast_id, ticker, date_numeric, issued_at FROM forecast_log),
+known AS (
+    SELECT forecast_id, date, open, close, bar_id < final_id AS is_revised
+    FROM forecasts
+    JOIN (SELECT *, max(bar_id) OVER (PARTITION BY ticker, date) AS final_id FROM bars)
+        USING (ticker)
+    WHERE received_at <= issued_at
+    QUALIFY bar_id = max(bar_id) OVER (PARTITION BY forecast_id, date))
+SELECT forecast_id, ticker, date_numeric, count(date) AS known_days, max(date) AS last_date,
+       arg_max_null(CASE WHEN isfinite(open) THEN open END, date) AS open,
+       avg({sql.FINITE_CLOSE}) AS cma, count(*) FILTER (is_revised) AS revised_days
+FROM forecasts LEFT JOIN known USING (forecast_id) GROUP BY ALL
+"""

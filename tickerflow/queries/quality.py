@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerflow.operators import quality, sketches
-from tickerflow.operators.bars import bar_versions
+from tickerflow.operators import hindsight, quality, sketches
 from tickerflow.operators.history import last_row_per_day
-from tickerflow.operators.messages import inspect_messages, latest_closes
+from tickerflow.operators.messages import (
+    decode_bar_messages,
+    inspect_messages,
+    latest_closes,
+    usable_messages,
+)
 from tickerflow.operators.quotes import last_quote_per_day
 from tickerflow.queries import sql
 from tickerflow.queries.common import KEYLESS_TICKER, daily_bars
-from tickerflow.queries.maintenance import BAR_VERSION_HISTORY_SQL
 from tickerflow.sources.tables import read_dataset
 
 
@@ -129,16 +132,25 @@ QUALIFY previous_close > 0 AND next_close > 0
 
 
 def retention_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the feed's revisions each retention period would miss, to choose one."""
-    return quality.missed_revisions(bar_versions(read_dataset(spark, data_dir, "raw_bars")))
+    """How many of the topic's revisions the streaming average misses under each retention."""
+    inspected = inspect_messages(read_dataset(spark, data_dir, "bar_messages"), KEYLESS_TICKER)
+    return hindsight.missed_revisions(decode_bar_messages(usable_messages(inspected)))
 
 
 RETENTION_TRADEOFF_SQL = f"""
+WITH {sql.MESSAGE_BARS},
+closes AS (SELECT ticker, date, arrival, arg_max(c, pos) AS c FROM message_bars GROUP BY ALL),
+revisions AS (
+    SELECT max(date) OVER (PARTITION BY ticker ORDER BY arrival
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - date AS days_behind
+    FROM closes
+    QUALIFY coalesce(c <> lag(c) OVER (PARTITION BY ticker, date ORDER BY arrival),
+                     days_behind > 0))
 SELECT retention_days, count(*) AS revisions,
-       count(*) FILTER (valid_from::DATE - date > retention_days) AS missed,
-       missed / revisions AS missed_share
-FROM (SELECT *, unnest([1, 7, 30, 90, 365]) AS retention_days FROM ({BAR_VERSION_HISTORY_SQL}))
-WHERE version > 1 GROUP BY retention_days
+       count(*) FILTER (days_behind > retention_days) AS missed,
+       missed / count(*) AS missed_share
+FROM (SELECT *, unnest([1, 7, 30, 90, 365]) AS retention_days FROM revisions)
+GROUP BY retention_days
 """
 
 
