@@ -1,6 +1,7 @@
 """Training new networks: exact where the rules fix the result, by accuracy where they do not."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -11,12 +12,14 @@ from tests import builders as make
 from tests import naive
 from tests.builders import tuples
 from tickerflow.models import lstm, pooled
+from tickerflow.models.segments import map_cohorts
 from tickerflow.models.sequence import fit_sequence_models
 from tickerflow.models.training import Training, fit_close_models
 from tickerflow.operators.features import split_history
+from tickerflow.operators.history import with_row_order
 from tickerflow.plans import close_forecast, experiments, model_cycle
 from tickerflow.plans.close_forecast import LEAK_FREE, PER_SPLIT
-from tickerflow.queries import training
+from tickerflow.queries import loading, training
 from tickerflow.queries.common import working_copy
 from tickerflow.sources.tables import dataset_path, overwrite_table, read_table
 
@@ -111,6 +114,18 @@ def test_sequence_training_carries_its_state_across_segments(spark, cut_groups):
     assert weights() == pytest.approx(whole, abs=1e-4)
 
 
+def test_a_long_series_is_read_once_per_epoch_and_gets_the_same_weights(spark, cut_groups):
+    def weights():
+        split = split_history(make.history(spark, {"AAA": WAVE, "B": WAVE[:20]}))
+        return tuples(fit_close_models(split, Training(epochs=3)), "ticker", "weights")
+
+    whole = weights()
+    cut_groups(32)
+    with patch("tickerflow.models.training.map_cohorts", wraps=map_cohorts) as tasks:
+        assert weights() == whole
+    assert [call.args[0].count() for call in tasks.call_args_list] == [3, 3, 3, 1]
+
+
 def test_training_spreads_over_the_tasks_asked_for(spark, market):
     split = split_history(spark.read.parquet(dataset_path(market, "price_history")))
     models = fit_close_models(split, Training(epochs=1, tasks=8))
@@ -215,17 +230,26 @@ def test_the_pooled_network_is_as_good_as_a_plane(spark, data_dir):
     assert naive.rmse(train.output - train.target) <= 1.1 * naive.rmse(plane - examples[:, 2])
 
 
-def test_pooled_training_resumes_and_ignores_test_prices(spark, tmp_path):
+def test_pooled_training_resumes_only_its_own_run(spark, tmp_path, configure):
     def train(name, prices, rates):
         history = stored_history(spark, tmp_path / "history", {"AAA": prices, "B": WAVE[:40]})
-        pooling = pooled.Pooling(rates, shards=3, min_updates=20)
+        pooling = pooled.Pooling(rates, updates=20, shard_rows=40)
         weights = f"{tmp_path}/{name}"
         experiments.train_pooled(spark, history=history, weights=weights, pooling=pooling)
         return tuples(read_table(spark, weights), "epoch", "weights")
 
     straight = train("straight", WAVE, (0.02, 0.01))
+    # Neither the size of Arrow batches nor the test prices may change a weight.
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     assert train("stopped", OTHER_TEST_PRICES, (0.02,)) == straight[:1]
-    assert train("stopped", OTHER_TEST_PRICES, (0.5, 0.01)) == straight
+    assert train("stopped", OTHER_TEST_PRICES, (0.02, 0.01)) == straight
+    retrained = train("stopped", WAVE[::-1], (0.02,))
+    assert len([epoch for epoch in retrained if epoch not in straight]) == 1
+
+
+def test_a_loaded_history_gets_ids_that_tell_its_rows_apart(spark, odd):
+    rows = with_row_order(loading.price_etl_job(spark, odd))
+    assert rows.select("row_id").distinct().count() == rows.count()
 
 
 def test_an_overflowing_ticker_does_not_spoil_the_pooled_network(spark, tmp_path):

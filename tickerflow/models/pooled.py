@@ -1,12 +1,13 @@
 """One network for all tickers, trained in parallel by averaging the shards' weights every epoch.
 
-The rows stay on the executors. Only weight vectors move, and every finished epoch is stored, so
-training resumes after a stop. The method is that of McDonald, Hall and Mann (2010).
+Rows are dealt at random into shards of a fixed expected size, so more rows mean more shards and
+nothing else. They stay on the executors. Only weight vectors move, and every finished epoch is
+stored, so training resumes after a stop. The method is that of McDonald, Hall and Mann (2010).
 """
 
+import hashlib
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -17,53 +18,53 @@ from pyspark.sql import functions as F
 from tickerflow.functions.numeric import all_of, is_finite
 from tickerflow.models import adam, lstm
 from tickerflow.sources.parquet import ParquetTable
-from tickerflow.workspace import cached
+from tickerflow.workspace import materialize
 
-EPOCH_SCHEMA = "epoch int, hidden int, weights array<double>"
+EPOCH_SCHEMA = "run_id string, epoch int, hidden int, weights array<double>"
 
 _EXAMPLE_COLUMNS = ["date_z", "open_z", "close_scaled"]
-_ROWS_OF_A_SINGLE_SHARD = 2_500
-_MIN_BATCH_ROWS, _MAX_BATCH_ROWS = 32, 1024
+_SHARD_WEIGHTS = "index int, weight double, row_count bigint"
 
 
 @dataclass(frozen=True)
 class Pooling:
     """How to train. There is one epoch per rate, and each rate falls to zero within its epoch.
 
-    A shard makes at least ``min_updates`` updates per epoch, repeating its rows if it has too few.
+    In an epoch a shard makes ``updates`` updates of ``batch_rows`` rows, going round its rows.
+    Should it have drawn more rows than that takes, it goes on until it has seen them all.
     """
 
     rates: tuple[float, ...] = (0.03, 0.01, 0.003)
     hidden: int = lstm.HIDDEN
     seed: int = 0
-    min_updates: int = 300
-    shards: int | None = None
-
-    def shard_count(self, rows: int) -> int:
-        """By default, both the number of shards and their size grow with the root of the rows."""
-        return self.shards or math.ceil(math.sqrt(rows / _ROWS_OF_A_SINGLE_SHARD))
+    updates: int = 300
+    batch_rows: int = 64
+    shard_rows: int = 16_384
 
 
 def fit_pooled_model(scaled: DataFrame, epochs: ParquetTable, pooling: Pooling) -> np.ndarray:
-    """Train on the scaled rows from the last epoch in ``epochs`` on, and return the weights."""
-    finished, weights = _last_epoch(epochs, pooling)
-    if finished >= len(pooling.rates):
-        return weights
-    draw = F.xxhash64("ticker", "pos", F.lit(pooling.seed)).alias("draw")
+    """Train on the scaled rows and return the weights, adding each finished epoch to ``epochs``.
+
+    An epoch's ``run_id`` is a digest of the rows and the settings that led to it. A stored epoch
+    is reused only if that matches, so other rows or settings train anew.
+    """
+    draw = F.xxhash64(F.lit(pooling.seed), "ticker", "pos", "date_numeric", "open", "close")
     # One ticker whose statistics overflow must not spoil the network that all others share.
     learnable = scaled.where(all_of(map(is_finite, _EXAMPLE_COLUMNS)))
-    with cached(learnable.select(draw, *_EXAMPLE_COLUMNS)) as examples:
-        count = examples.count()
-        if count == 0:
-            return weights
-        shard_count = pooling.shard_count(count)
-        shuffled = examples.repartition(shard_count, "draw").sortWithinPartitions("draw")
-        with cached(shuffled.drop("draw")) as shards:
-            for epoch in range(finished, len(pooling.rates)):
-                train = partial(_train_shard, weights, pooling, epoch, count / shard_count)
-                trained = shards.mapInPandas(train, "index int, weight double, row_count bigint")
-                epochs.append(_averaged(trained, epoch, pooling.hidden))
-                _, weights = _last_epoch(epochs, pooling)
+    examples = materialize(learnable.select(draw.alias("draw"), *_EXAMPLE_COLUMNS), "examples")
+    count, content = examples.agg(F.count("*"), F.bit_xor("draw")).first()
+    shard = F.pmod("draw", F.lit(math.ceil(count / pooling.shard_rows)))
+    shards = examples.withColumn("shard", shard).groupBy("shard")
+    weights = lstm.initial_weights(pooling.hidden, pooling.seed)
+    for epoch, rate in enumerate(pooling.rates if count else ()):
+        so_far = replace(pooling, rates=tuple(pooling.rates[: epoch + 1]))
+        run_id = hashlib.sha256(repr((count, content, so_far)).encode()).hexdigest()
+        stored = epochs.read_or_empty().where(F.col("run_id") == run_id).first()
+        if stored is None:
+            train = partial(_train_shard, weights, pooling, rate)
+            averaged = _averaged(shards.applyInPandas(train, _SHARD_WEIGHTS), epoch, pooling.hidden)
+            stored = epochs.append(averaged.withColumn("run_id", F.lit(run_id))).first()
+        weights = np.array(stored.weights)
     return weights
 
 
@@ -77,37 +78,21 @@ def score_pooled(scaled: DataFrame, weights: np.ndarray) -> DataFrame:
     return scaled.withColumn("output", output("date_z", "open_z"))
 
 
-def _last_epoch(epochs: ParquetTable, pooling: Pooling) -> tuple[int, np.ndarray]:
-    last = epochs.read_or_empty().orderBy(F.desc("epoch")).first()
-    if last is None:
-        return 0, lstm.initial_weights(pooling.hidden, pooling.seed)
-    return last.epoch + 1, np.array(last.weights)
-
-
 def _train_shard(
-    weights: np.ndarray,
-    pooling: Pooling,
-    epoch: int,
-    expected_rows: float,
-    frames: Iterable[pd.DataFrame],
-) -> Iterator[pd.DataFrame]:
+    weights: np.ndarray, pooling: Pooling, rate: float, shard: pd.DataFrame
+) -> pd.DataFrame:
     """One epoch of mini-batch Adam over one shard."""
+    examples = shard.sort_values("draw")[_EXAMPLE_COLUMNS].to_numpy()
+    updates = max(pooling.updates, math.ceil(len(examples) / pooling.batch_rows))
+    batches = np.resize(examples, (updates, 1, 1, pooling.batch_rows, len(_EXAMPLE_COLUMNS)))
     optimizer = adam.at_rest(weights[None])
     updater = adam.Updater(optimizer)
-    batch_rows = np.clip(expected_rows // pooling.min_updates, _MIN_BATCH_ROWS, _MAX_BATCH_ROWS)
-    passes = math.ceil(pooling.min_updates / math.ceil(expected_rows / batch_rows))
-    updates = seen = 0
-    for frame in frames:
-        batches = np.array_split(frame.to_numpy(), math.ceil(len(frame) / batch_rows))
-        for batch in batches * passes:
-            step = batch[None, None]
-            networks = lstm.Networks(optimizer[0], batch=len(batch))
-            gradient = networks.gradient(step[..., :-1], step[..., -1], 1 / len(batch))
-            rate = pooling.rates[epoch] * max(1 - seen / (expected_rows * passes), 0.01)
-            updates, seen = updates + 1, seen + len(batch)
-            updater.apply(gradient, *adam.corrected(updates, rate))
+    for done, batch in enumerate(batches):
+        networks = lstm.Networks(optimizer[0], batch=pooling.batch_rows)
+        gradient = networks.gradient(batch[..., :-1], batch[..., -1], 1 / pooling.batch_rows)
+        updater.apply(gradient, *adam.corrected(done + 1, rate * (1 - done / updates)))
     indexes = np.arange(len(weights), dtype=np.int32)
-    yield pd.DataFrame({"index": indexes, "weight": optimizer[0, 0], "row_count": seen // passes})
+    return pd.DataFrame({"index": indexes, "weight": optimizer[0, 0], "row_count": len(examples)})
 
 
 def _averaged(trained: DataFrame, epoch: int, hidden: int) -> DataFrame:

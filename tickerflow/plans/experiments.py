@@ -112,13 +112,13 @@ def train_pooled(
 ) -> DataFrame:
     """Train one network on all tickers' train rows, and score every row with it.
 
-    ``weights`` gets one row per finished epoch, and a later run resumes from the last of them.
+    ``weights`` gets one row per finished epoch, from which a stopped run resumes.
     """
     scaled = scale_on_train(split_history(read_history(spark, history)))
     epochs = ParquetTable(spark, weights, pooled.EPOCH_SCHEMA)
     fitted = pooled.fit_pooled_model(scaled.where(is_train()), epochs, pooling)
     return pooled.score_pooled(scaled, fitted).select(
-        "row_id", "ticker", "split", F.col("close_scaled").alias("target"), "output"
+        "row_id", *schemas.DAY_KEY, "split", F.col("close_scaled").alias("target"), "output"
     )
 
 

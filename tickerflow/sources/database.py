@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerflow.functions.numeric import finite_or_null
 from tickerflow.workspace import materialize
 
+DAY_COLUMN = "date_numeric"
 MIN_TEXT_WIDTH = 64
 WRITE_ATTEMPTS = 3
 ROWS_PER_CALL = 10_000
@@ -28,7 +29,7 @@ class Database:
     connections: int = 8
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def table(self, name: str, split_on: str = "date_numeric") -> "DatabaseLocation":
+    def table(self, name: str, split_on: str = DAY_COLUMN) -> "DatabaseLocation":
         """The location of a table whose scans are split by ranges of an integer column."""
         return DatabaseLocation(self, name, split_on)
 
@@ -80,6 +81,12 @@ class DatabaseTable:
     def read(self) -> DataFrame:
         """Scan the table over several connections; filters and projections reach the database."""
         column = self.database.quoted(self.split_on)
+        if self.split_on == DAY_COLUMN:
+            options = self.database.jdbc_options() | {"fetchsize": str(ROWS_PER_CALL)}
+            ranges = self._day_ranges(column)
+            return self.spark.read.jdbc(
+                self.database.url, self.name, predicates=ranges, properties=options
+            )
         low, high = self._single_row(f"MIN({column}) AS low, MAX({column}) AS high", self.name)
         reader = self._reader().options(dbtable=self.name, fetchsize=ROWS_PER_CALL)
         if low is not None:
@@ -107,6 +114,19 @@ class DatabaseTable:
         """The number of rows of a table, counted by the database."""
         return self._single_row("COUNT(*) AS row_count", table)[0]
 
+    def _day_ranges(self, column: str) -> list[str]:
+        """Conditions that share the rows evenly; equal strides of yyyyMMdd fall between years."""
+        query = f"SELECT {column}, COUNT(*) AS row_count FROM {self.name} GROUP BY {column}"
+        days = self._reader().load(query=query).toDF("day", "rows")
+        tasks = self.database.connections
+        shares = [(step + 1) / tasks for step in range(tasks)]
+        ends = days.agg(F.percentile("day", shares, F.col("rows").cast("long"))).first()[0] or [0]
+        real = days.agg(*(F.max(F.when(F.col("day") <= end, F.col("day"))) for end in ends)).first()
+        cuts = sorted(set(real))[:-1]
+        after = ["1 = 1", *(f"{column} > {cut}" for cut in cuts)]
+        until = [*(f"({column} <= {cut} OR {column} IS NULL)" for cut in cuts), "1 = 1"]
+        return [f"{low} AND {high}" for low, high in zip(after, until)]
+
     def _fill(self, table: str, rows: DataFrame) -> None:
         """A task that is lost after its commit inserts its rows twice, so the count is checked."""
         texts = [name for name, kind in rows.dtypes if kind == "string"]
