@@ -38,6 +38,7 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         "prediction_days": _redelivered(draw, _prediction_days(draw)),
         "close_models": _models(draw),
         "forecast_log": _redelivered(draw, _forecasts(draw)),
+        "quote_responses": _quote_responses(),
     }
 
 
@@ -114,6 +115,22 @@ def _quotes(draw: random.Random) -> list[dict]:
     return rows
 
 
+def _quote_responses() -> list[dict]:
+    today = {"Date": "2024-02-29T00:00:00+09:00", "Open": 5, "Close": "6", "close": 7}
+    answers = [
+        ("AAA", 200, '{"rows":[{"Date":"2024-02-01","Open":1,"Close":1}]}'),
+        ("AAA", None, json.dumps({"rows": [today, None, today | {"Date": "2024-02-28"}]})),
+        ("aaa", 403, json.dumps({"rows": [today]})),
+        ("AAA ", 200, json.dumps({"rows": [today]})[:-1]),
+        ("B/Ä.Z", 200, '{"rows":[{"Date":20240229,"Open":2.5,"Close":3}]}'),
+        ("X:QUVORAUSD", 503, None),
+    ]
+    return [
+        {"answer_id": number, "ticker": ticker, "http_status": status, "body": body}
+        for number, (ticker, status, body) in enumerate(answers)
+    ]
+
+
 def _messages(draw: random.Random) -> list[dict]:
     rows = []
     for offset in draw.sample(range(300), 200):

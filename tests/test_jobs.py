@@ -1,20 +1,32 @@
 """What the batch jobs leave behind, also when they are stopped and run again."""
 
+import io
 import json
+import urllib.error
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import builders as make
 from tests.builders import frame, tuples
 from tests.compare import assert_same_rows
 from tickerflow import cli, schemas
 from tickerflow.models.training import Training
-from tickerflow.plans import close_forecast, fetch, maintenance, moving_average, price_etl
-from tickerflow.queries import averages, loading, messaging
+from tickerflow.plans import (
+    close_forecast,
+    fetch,
+    maintenance,
+    moving_average,
+    price_etl,
+    publishing,
+)
+from tickerflow.plans.inputs import in_instalments
+from tickerflow.queries import averages, loading, messaging, training
 from tickerflow.queries.common import working_copy
 from tickerflow.sources.database import embedded_database
-from tickerflow.sources.providers import WebProvider
+from tickerflow.sources.providers import SavedProvider, WebProvider
 from tickerflow.sources.tables import dataset_path, overwrite_table, read_dataset, read_table
 from tickerflow.sources.topics import FolderTopic
 
@@ -130,7 +142,8 @@ def test_a_refresh_asks_only_for_bars_that_have_not_landed(spark, tmp_path):
 
     serve_bars("A/Å ", 3)
     serve_bars("LATE", 1)
-    serve("quotes/LATE/history", [{"Date": "2023-08-28T00:00:00+09:00", "Open": 61, "Volume": 5}])
+    quote = {"Date": "2023-08-28T00:00:00+09:00", "Open": 61, "Volume": 5}
+    serve("quotes/LATE/history", {"rows": [quote]})
     tables["quotes"] = f"{tmp_path}/quotes"
     second = fetch.refresh_from_providers(spark, **tables, bar_provider=site, quote_provider=site)
     assert tuples(second, "ticker", "bar_count", "open") == [("A/Å ", 2, None), ("LATE", 1, 61.0)]
@@ -138,6 +151,101 @@ def test_a_refresh_asks_only_for_bars_that_have_not_landed(spark, tmp_path):
     assert price_etl.price_etl(spark, **tables, **outputs).count() == 4
 
 
+def test_refusals_land_as_errors_and_can_be_fetched_again(spark, odd, tmp_path):
+    class Scripted(WebProvider):
+        """Replies with the status that its made-up address ends in, and never goes online."""
+
+        def fetch(self, request):
+            status, body = int(self.address[-3:]), io.BytesIO(b'{"results":[]}')
+            refusal = urllib.error.HTTPError(request, status, "", {}, io.BytesIO(b"no"))
+            with patch("urllib.request.urlopen", side_effect=[body if status == 200 else refusal]):
+                return super().fetch(request)
+
+    def landed(status: int, **options) -> set[tuple]:
+        provider = Scripted(f"https://bars.example/{status}", connections=1)
+        answers = fetch.fetch_daily_bars(spark, **tables, provider=provider, **options)
+        return set(tuples(answers, "outcome", "http_status"))
+
+    tables = {"watchlist": dataset_path(odd, "watchlist"), "responses": str(tmp_path)}
+    with pytest.raises(fetch.AccessRefused, match="403"):
+        landed(403)
+    assert set(tuples(read_table(spark, str(tmp_path)), "outcome", "body")) == {("error", "no")}
+    assert landed(404) == landed(200) == {("error", 404)}
+    assert landed(200, retry_errors=True) == {("ok", 200)}
+
+
+def test_a_refresh_reports_what_each_tickers_quote_answer_held(spark, odd):
+    report = loading.refresh_from_live_providers(spark, odd)
+    assert tuples(report, "ticker", "quote_outcome", "quote_date", "open", "close") == [
+        ("AAA", "ok", "2024-02-29T00:00:00+09:00", 5.0, None),
+        ("AAA ", "error", None, None, None),
+        ("B/Ä.Z", "ok", None, None, None),
+        ("NO PRICES", "no_answer", None, None, None),
+        ("X:QUVORAUSD", "error", None, None, None),
+        ("aaa", "error", None, None, None),
+    ]
+    bars = report.columns[:5]
+    assert tuples(report, *bars) == tuples(loading.fetch_daily_bars(spark, odd), *bars)
+
+
+def test_a_repair_keeps_broken_bodies_and_never_asks_twice_for_a_mended_one(spark, tmp_path):
+    rows = [make.response(number, body) for number, body in enumerate(["{", None, [], "<p>"])]
+    saved, landed = f"{tmp_path}/saved", f"{tmp_path}/landed"
+    for location in (saved, landed):
+        overwrite_table(frame(spark, schemas.BAR_RESPONSES, rows), location)
+    settings = {"provider": SavedProvider(saved), "quarantine": str(tmp_path), "max_retries": 2}
+    for _ in range(2):
+        report = fetch.refetch_broken_responses(spark, responses=landed, **settings)
+    assert tuples(report, "response_id", "first_status", "retries", "source_id", "status") == [
+        (0, "not_object", 2, 2, "empty"),
+        (1, "no_body", 1, 2, "empty"),
+        (2, "empty", 0, None, "empty"),
+        (3, "not_object", 2, None, "not_object"),
+    ]
+    attempts = read_table(spark, f"{tmp_path}/attempts").where("response_id = 0")
+    assert tuples(attempts, "attempt", "body") == [(0, "{"), (1, None), (2, None)]
+    assert tuples(read_table(spark, f"{tmp_path}/unrepaired"), "response_id") == [(3,)]
+
+
+def test_a_failed_audit_is_signalled_and_keeps_the_old_rows(spark, odd, load, tmp_path):
+    def publish() -> publishing.Publication:
+        with pytest.raises(publishing.AuditFailed) as failure:
+            publishing.publish_audited_history(spark, **load, quarantine=f"{tmp_path}/aside")
+        return failure.value.publication
+
+    load["audits"] = load.pop("predictions")
+    old = {"AAA": [(1.0, 1.0)] * 150, "NO PRICES": [(2.0, 2.0)], "UNWATCHED": [(3.0, 3.0)]}
+    overwrite_table(make.history(spark, old), load["history"])
+    first, second = publish(), publish()
+    failed = tuples(first.audits.where("audit <> 'passed'"))
+    assert failed == [("AAA", "lost_days"), ("NO PRICES", "no_bars")]
+    sizes = dict(tuples(spark.read.parquet(first.folder).groupBy("ticker").count()))
+    assert (sizes["AAA"], sizes["NO PRICES"], len(sizes)) == (150, 1, 6)
+    assert_same_rows(spark.read.parquet(second.folder), spark.read.parquet(first.folder))
+
+
+def test_a_load_stores_no_bar_outside_the_look_back(spark, odd, load, tmp_path):
+    watchlist = read_dataset(spark, odd, "watchlist")
+    bars = price_etl.load_bars(spark, load["responses"], str(tmp_path), watchlist)
+    stored = spark.read.parquet(*bars.inputFiles()).where("status = 'ok'")
+    assert stored.select(F.explode("bars")).count() == bars.count()
+    assert bars.count() < loading.parse_bar_responses(spark, odd).count()
+
+
+def test_an_instalment_reads_only_its_own_files(spark):
+    parts = list(in_instalments(spark.range(100).selectExpr("string(id % 20) AS ticker"), 3))
+    names = [name for part in parts for name in part.inputFiles()]
+    assert len(names) == len(set(names))
+    assert sum(part.count() for part in parts) == 100
+
+
+def test_the_flow_through_a_database_equals_the_one_through_files(spark, odd):
+    through_files = training.etl_to_forecast_job(spark, odd)
+    through_tables = training.database_forecast_job(spark, odd)
+    assert_same_rows(through_tables.select(through_files.columns), through_files, tolerance=1e-4)
+    assert through_tables.where("isnull(close_max - close_min) <> (test_rows = 0)").isEmpty()
+
+
 def test_running_again_on_the_same_topic_changes_nothing(spark, load, tmp_path):
     topic = FolderTopic(f"{tmp_path}/topic", "bars")
     settings = {name: load[name] for name in ("watchlist", "responses")}

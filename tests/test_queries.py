@@ -19,6 +19,10 @@ ORDERING_GROUPS = [
     "feature_drift",
     "point_in_time_scoring",
     "model_promotion",
+    "backtest_stored_models",
+    "forecast_input_replay",
+    "refetch_broken_responses",
+    "retention_tradeoff",
 ]
 NETWORK_SCORED = ["backtest_stored_models", "point_in_time_scoring", "correlated_peers"]
 
@@ -69,14 +73,6 @@ def test_moving_average_reads_four_columns_and_reduces_before_it_shuffles(spark,
     assert plan.count("Exchange") == 2
 
 
-@pytest.fixture
-def no_broadcasts(spark):
-    """Plan as for tables of which no side is small."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def shuffle_keys(rows) -> set[tuple[str, ...]]:
     shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(rows))
     return {tuple(re.findall(r"(\w+)#", keys)) for keys in shuffles}
@@ -89,10 +85,30 @@ def test_ordinary_series_stay_where_one_shuffle_put_them(spark, odd, no_broadcas
     assert shuffle_keys(QUERIES[name](spark, odd)) == {("ticker",)}
 
 
-def test_a_hot_ticker_is_spread_over_tasks(spark, no_broadcasts, cut_groups, request):
+@pytest.mark.parametrize(
+    "name",
+    [
+        "normalize_lookback_bars",
+        "split_adjust_history",
+        "attach_latest_open",
+        "approx_forecast_error_quantiles",
+        "point_in_time_scoring",
+        "backtest_stored_models",
+    ],
+)
+def test_unreduced_rows_are_joined_on_a_salted_key(spark, odd, no_broadcasts, cut_groups, name):
+    cut_groups(9)
+    assert any("_salt" in keys for keys in shuffle_keys(QUERIES[name](spark, odd)))
+
+
+def test_the_look_back_reaches_the_scan(spark, odd, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    assert "GreaterThanOrEqual(t," in plan_of(QUERIES["normalize_lookback_bars"](spark, odd))
+
+
+def test_a_hot_ticker_is_spread_over_tasks(spark, no_broadcasts, cut_groups, configure):
     cut_groups(100)
-    spark.conf.set("spark.sql.adaptive.enabled", False)
-    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.enabled"))
+    configure("spark.sql.adaptive.enabled", False)
     one_day = spark.range(8000).selectExpr(
         "id AS row_id",
         "if(id < 7990, 'HOT', 'COLD') AS ticker",

@@ -8,6 +8,7 @@ import urllib.error
 import urllib.request
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pandas as pd
 import pytest
@@ -30,7 +31,7 @@ from tickerflow.sources.database import Database, DatabaseTable, embedded_databa
 from tickerflow.sources.parquet import ParquetTable
 from tickerflow.sources.providers import QUOTE_PACKAGE, WebProvider, open_provider
 from tickerflow.sources.tables import overwrite_table, read_table
-from tickerflow.sources.topics import FolderTopic, KafkaTopic, open_topic
+from tickerflow.sources.topics import FolderTopic, KafkaTopic, open_topic, stream_folder
 from tickerflow.streaming.runner import Sink, run_streams
 
 PAIRS = "id int, text string"
@@ -85,6 +86,24 @@ def test_writes_apply_in_order_and_survive_compaction(table, pairs, monkeypatch)
     assert len(table.superseded_versions()) == 5
 
 
+def test_other_tools_find_exactly_the_current_rows(spark, table, pairs):
+    table.overwrite(pairs((1, "a"), (2, "b")))
+    table.upsert(pairs((2, "c")), ["id"])
+    assert tuples(spark.read.parquet(table.current_folder())) == [(1, "a"), (2, "c")]
+    assert table.current_folder().endswith(table.versions()[2])
+
+
+def test_a_stream_sees_neither_unfinished_nor_rewritten_versions(spark, table, pairs, tmp_path):
+    table.overwrite(pairs((1, "a")))
+    with patch.object(parquet.files, "move", side_effect=OSError), pytest.raises(OSError):
+        table.append(pairs((2, "stopped before its commit")))
+    table.append(pairs((2, "b")))
+    table.overwrite(table.read())
+    streamed, rows = [], stream_folder(spark, table.location, PAIRS)
+    run_streams([Sink("rows", rows, lambda batch: streamed.extend(tuples(batch)))], str(tmp_path))
+    assert streamed == [(1, "a"), (2, "b")]
+
+
 def test_plain_parquet_is_read_but_not_written_over(table, pairs):
     pairs((1, "a")).write.parquet(table.location)
     with pytest.raises(FileExistsError):
@@ -112,6 +131,13 @@ def test_a_database_table_can_be_replaced_by_rows_read_from_it(spark):
     ]
 
 
+def test_a_database_scan_shares_the_days_evenly(spark):
+    location = embedded_database(spark, "tests").table("years")
+    stored = overwrite_table(make.history(spark, {"AAA": [(1.0, 1.0)] * 800}), location)
+    assert [n for _, n in stored.groupBy(F.spark_partition_id()).count().collect()] == [100] * 8
+    assert overwrite_table(stored.limit(0), location).isEmpty()
+
+
 def test_a_database_write_that_doubled_rows_is_repeated(spark, monkeypatch):
     counts = iter([2, 1, 2, 2, 2])
     monkeypatch.setattr(DatabaseTable, "row_count", lambda *_: next(counts))
@@ -149,6 +175,15 @@ def test_publishing_again_adds_only_new_messages(spark, tmp_path):
     assert FolderTopic(str(tmp_path)).read(spark).count() == 4
 
 
+def test_producers_with_equal_ids_all_reach_the_topic(spark, tmp_path):
+    topic, first = FolderTopic(str(tmp_path), "bars", partitions=1), outgoing(spark, 1, 2)
+    others = first.withColumn("msg_key", F.lit(b"BBB")), first.withColumn("producer", F.lit("new"))
+    for messages in (first, *others, others[0]):
+        topic.publish(messages)
+    expected = zip(range(1, 7), [1, 2] * 3, [b"AAA", b"AAA", b"BBB", b"BBB", b"AAA", b"AAA"])
+    assert tuples(topic.read_with_ids(spark), "msg_offset", "message_id", "msg_key") == [*expected]
+
+
 def test_kafka_messages_keep_their_order_and_columns(spark, tmp_path):
     class Log(DataSourceReader, DataSourceWriter):
         """Stands in for the connector, with a file for the broker."""
@@ -210,10 +245,16 @@ def test_kafka_messages_keep_their_order_and_columns(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("replies", "body"),
-    [([429, None, b"{}"], "{}"), ([404], None), ([503] * 4, None), ([b"\xff"], "�")],
+    ("replies", "answer"),
+    [
+        ([429, None, b"{}"], (200, "{}")),
+        ([404], (404, "not for ***")),
+        ([503] * 4, (503, "not for ***")),
+        ([None] * 4, (None, None)),
+        ([b"\xff"], (200, "�")),
+    ],
 )
-def test_only_passing_faults_are_retried(monkeypatch, replies, body):
+def test_only_passing_faults_are_retried(monkeypatch, replies, answer):
     asked = []
 
     def urlopen(url, timeout):
@@ -221,12 +262,13 @@ def test_only_passing_faults_are_retried(monkeypatch, replies, body):
         asked.append(url)
         if isinstance(reply, bytes):
             return io.BytesIO(reply)
-        raise urllib.error.HTTPError(url, reply, "", {}, None) if reply else TimeoutError()
+        body = io.BytesIO(b"not for k&y")
+        raise urllib.error.HTTPError(url, reply, "", {}, body) if reply else TimeoutError()
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     # The address and key are made up for this test.
     provider = WebProvider("https://bars.example/", "k&y", first_pause_seconds=0)
-    assert provider.fetch("/ticker/X:Å ?/day?sort=asc") == body
+    assert provider.fetch("/ticker/X:Å ?/day?sort=asc") == answer
     url = "https://bars.example/ticker/X:%C3%85%20%3F/day?sort=asc&apiKey=k%26y"
     assert asked == [url] * len(replies)
 
@@ -238,5 +280,5 @@ def test_the_quote_package_keeps_the_local_day_and_isolates_failures(monkeypatch
     monkeypatch.setitem(sys.modules, QUOTE_PACKAGE, SimpleNamespace(Ticker=known.__getitem__))
     provider = open_provider(QUOTE_PACKAGE)
     expected = {"Date": "2023-08-28T00:00:00+09:00", "Open": 5.0, "Volume": 7}
-    assert provider.fetch("AAA") == json.dumps([expected])
-    assert provider.fetch("UNKNOWN") is None
+    assert json.loads(provider.fetch("AAA").body) == {"rows": [expected]}
+    assert provider.fetch("UNKNOWN").body is None

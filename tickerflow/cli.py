@@ -24,6 +24,7 @@ from tickerflow.plans import (
     model_cycle,
     moving_average,
     price_etl,
+    publishing,
 )
 from tickerflow.queries.catalog import QUERIES, run_query
 from tickerflow.session import session_builder
@@ -38,7 +39,9 @@ JOBS = [
     fetch.watch_tickers,
     fetch.fetch_daily_bars,
     fetch.refresh_from_providers,
+    fetch.refetch_broken_responses,
     price_etl.price_etl,
+    publishing.publish_audited_history,
     close_forecast.close_forecast,
     close_forecast.load_and_forecast,
     moving_average.moving_average,
@@ -47,6 +50,7 @@ JOBS = [
     moving_average.collect_dead_letters,
     maintenance.copy_table,
     maintenance.export_table,
+    maintenance.locate_table,
     maintenance.fill_predictions,
     maintenance.merge_into_history,
     maintenance.store_by_month,
@@ -93,8 +97,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = options.job(**arguments)
     if isinstance(result, close_forecast.ForecastRun):
         result = result.report()
+    if isinstance(result, publishing.Publication):
+        result = result.folder
     if _is_streaming(options.job):
         run_streams(result, options.checkpoint, options.interval)
+    elif isinstance(result, str):
+        print(result)
     elif result is not None and options.result:
         overwrite_table(result, _location(options.result, options))
     elif result is not None:
@@ -124,6 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--result", help="table for the result; otherwise it is shown")
             command.add_argument("--database-url", help="JDBC address of the db: tables")
             command.add_argument("--database-user")
+            command.add_argument("--database-driver", help="class name of the JDBC driver")
     return parser
 
 
@@ -151,6 +160,9 @@ def _add_options(command: argparse.ArgumentParser, name: str, kind, default) ->
             preset = getattr(default, field, parameter.default)
             _add_options(command, field, parameter.annotation, preset)
         return
+    if kind is bool:
+        command.add_argument("--" + name.replace("_", "-"), action="store_true")
+        return
     members = typing.get_args(kind) or (kind,)
     command.add_argument(
         "--" + name.replace("_", "-"),
@@ -186,5 +198,6 @@ def _location(text: str, options: argparse.Namespace) -> Location:
     if not options.database_url:
         raise SystemExit(f"{text} needs --database-url.")
     password = os.environ.get("TICKERFLOW_DATABASE_PASSWORD")
-    database = Database(options.database_url, options.database_user, password)
+    named = {"driver": options.database_driver}
+    database = Database(options.database_url, options.database_user, password, options=named)
     return database.table(text.removeprefix(_DATABASE_PREFIX))

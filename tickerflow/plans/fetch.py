@@ -4,23 +4,44 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerflow import schemas
 from tickerflow.operators.keyed import latest_per_key, with_next_ids
+from tickerflow.operators.quotes import with_quote_day
+from tickerflow.operators.responses import inspect_responses, is_accepted
 from tickerflow.plans.inputs import in_instalments
 from tickerflow.sources.parquet import ParquetTable
-from tickerflow.sources.providers import Provider, bar_requests, read_daily_bars, read_latest_quotes
-from tickerflow.sources.tables import Location, read_table
+from tickerflow.sources.providers import (
+    Provider,
+    bar_request,
+    bar_requests,
+    outcome,
+    read_daily_bars,
+    read_latest_quotes,
+)
+from tickerflow.sources.tables import Location, overwrite_table, read_table
+from tickerflow.workspace import materialize
 
-LANDED_RESPONSES = f"{schemas.BAR_RESPONSES}, request string, outcome string, bar_count int"
+LANDED_RESPONSES = (
+    f"{schemas.BAR_RESPONSES}, request string, outcome string, bar_count int, http_status int"
+)
+ATTEMPTS = (
+    "response_id bigint, request string, attempt int, source_id bigint, status string, body string"
+)
+MAX_RETRIES = 3
 # The bar provider marks currency pairs with this prefix.
 CRYPTO_PREFIX = "X:"
 # Answers are landed after this many requests, so a stop repeats no more than that.
 REQUESTS_PER_LANDING = 100_000
 
 
+class AccessRefused(RuntimeError):
+    """A provider turned every request away as unauthorised, as it does for a wrong key."""
+
+
 def watch_tickers(
     spark: SparkSession,
     *,
@@ -51,18 +72,21 @@ def fetch_daily_bars(
     provider: Provider,
     responses: str,
     requests_per_landing: int = REQUESTS_PER_LANDING,
+    retry_errors: bool = False,
 ) -> DataFrame:
     """Request two years of daily bars for every watched ticker and land the raw answers.
 
-    A request whose answer has landed is not sent again; one that got no answer is. The result is
-    the newest landed row of each request.
+    A refusal lands as an error with its status and body. A request is sent again only if it got
+    no answer, was unauthorised or, with ``retry_errors``, got any error. If all are unauthorised,
+    they land and ``AccessRefused`` is raised. The result is the newest landed row of each request.
     """
     landing = ParquetTable(spark, responses, LANDED_RESPONSES)
     requests = bar_requests(read_table(spark, watchlist, schemas.WATCHLIST))
-    answered = landing.read_or_empty().where(F.col("outcome") != "no_answer")
+    final = ["ok"] if retry_errors else ["ok", "error"]
+    answered = landing.read_or_empty().where(F.col("outcome").isin(final) & ~_is_unauthorised())
     pending = requests.join(answered, "request", "anti")
     for part in in_instalments(pending, math.ceil(pending.count() / requests_per_landing)):
-        _land(landing, read_daily_bars(part, provider), "response_id")
+        _require_access(_land(landing, read_daily_bars(part, provider), "response_id"))
     landed = landing.read().join(requests, "request", "semi")
     return latest_per_key(landed, ["request"], ["response_id"])
 
@@ -75,20 +99,105 @@ def refresh_from_providers(
     quote_provider: Provider,
     responses: str,
     quotes: str,
+    retry_errors: bool = False,
 ) -> DataFrame:
     """Land every watched ticker's bars and current quote, and report what each ticker got.
 
     Quotes change through the day, so every run polls them again and adds them to the log.
     """
-    bars = fetch_daily_bars(spark, watchlist=watchlist, provider=bar_provider, responses=responses)
-    polled = read_latest_quotes(read_table(spark, watchlist, schemas.WATCHLIST), quote_provider)
+    bars = fetch_daily_bars(
+        spark,
+        watchlist=watchlist,
+        provider=bar_provider,
+        responses=responses,
+        retry_errors=retry_errors,
+    )
+    watched = read_table(spark, watchlist, schemas.WATCHLIST)
+    answers = materialize(read_latest_quotes(watched, quote_provider), "quote-answers")
+    _require_access(answers)
+    polled = answers.select("ticker", F.inline("quotes"))
     landed = _land(ParquetTable(spark, quotes, schemas.DAY_QUOTES), polled, "quote_id")
-    newest = latest_per_key(landed, ["ticker"], ["quote_id"])
-    return bars.select("ticker", "start_date", "end_date", "outcome", "bar_count").join(
-        newest.select("ticker", "quote_date", "open", "close"), "ticker", "left"
+    newest = latest_per_key(with_quote_day(landed), ["ticker"], ["date", "quote_id"])
+    said = answers.selectExpr("ticker", "outcome AS quote_outcome", "http_status AS quote_status")
+    return (
+        bars.select("ticker", "start_date", "end_date", "outcome", "bar_count")
+        .join(said, "ticker")
+        .join(newest.select("ticker", "quote_date", "open", "close"), "ticker", "left")
     )
 
 
+def refetch_broken_responses(
+    spark: SparkSession,
+    *,
+    responses: str,
+    provider: Provider,
+    quarantine: str,
+    max_retries: int = MAX_RETRIES,
+) -> DataFrame:
+    """Ask again for each landed answer that the load cannot use, until one comes that it can.
+
+    That one replaces the broken answer in ``responses`` at once, so a restart does not ask for it
+    again. Below ``quarantine``, ``attempts`` keeps every broken body with its status, and
+    ``unrepaired`` lists the requests that stay broken. Returns every response after the repair,
+    with its ``first_status``, the ``request`` and number of ``retries``, and the final ``status``.
+    """
+    landing = ParquetTable(spark, responses, LANDED_RESPONSES)
+    attempts = ParquetTable(spark, f"{quarantine}/attempts", ATTEMPTS)
+    asked = ["response_id", "ticker", "start_date", "end_date", "request"]
+
+    def note(answers: DataFrame) -> None:
+        kept = answers.withColumn("body", F.when(~is_accepted(), F.col("body")))
+        # Only a saved answer has a source id.
+        source = kept.source_id if "source_id" in kept.columns else F.lit(None).cast("long")
+        attempts.append(kept.withColumn("source_id", source).to(StructType.fromDDL(ATTEMPTS)))
+
+    first = {"request": bar_request(), "attempt": F.lit(0)}
+    broken = inspect_responses(landing.read()).where(~is_accepted()).withColumns(first)
+    broken = materialize(broken.drop("bars"), "broken-responses")
+    note(broken.join(attempts.read_or_empty(), "response_id", "anti"))
+    for attempt in range(1, max_retries + 1):
+        if broken.isEmpty():
+            break
+        answers = provider.answer(broken.select(*asked, F.lit(attempt).alias("attempt")))
+        answers = materialize(inspect_responses(answers).drop("bars"), "retried-responses")
+        note(answers)
+        stamps = {"outcome": outcome("bar_count"), "fetched_at": F.current_timestamp()}
+        repaired = answers.where(is_accepted()).withColumns(stamps)
+        landing.upsert(repaired.to(StructType.fromDDL(LANDED_RESPONSES)), ["response_id"])
+        broken = answers.where(~is_accepted())
+    overwrite_table(broken.select(*asked, "status"), f"{quarantine}/unrepaired")
+    return _repair_report(landing.read(), attempts.read())
+
+
+def _repair_report(responses: DataFrame, attempts: DataFrame) -> DataFrame:
+    tried = attempts.groupBy("response_id", "request").agg(
+        F.min_by("status", "attempt").alias("first_status"),
+        F.max("attempt").alias("retries"),
+        F.max(F.when(is_accepted(), F.col("source_id"))).alias("source_id"),
+    )
+    final = inspect_responses(responses.select("response_id", "ticker", "body"))
+    return final.join(tried, "response_id", "left").select(
+        "response_id",
+        "ticker",
+        F.coalesce("first_status", "status").alias("first_status"),
+        "request",
+        F.coalesce("retries", F.lit(0)).alias("retries"),
+        "source_id",
+        "status",
+        "body",
+    )
+
+
+def _is_unauthorised() -> Column:
+    return F.coalesce(F.col("http_status").isin(401, 403), F.lit(False))
+
+
+def _require_access(answers: DataFrame) -> None:
+    if answers.agg(F.bool_and(_is_unauthorised())).first()[0]:
+        refusal = answers.first()
+        raise AccessRefused(f"All requests were refused ({refusal.http_status}): {refusal.body}")
+
+
 def _land(landing: ParquetTable, answers: DataFrame, id_column: str) -> DataFrame:
     numbered = with_next_ids(answers, id_column, landing.read_or_empty())
     return landing.append(numbered.withColumn("fetched_at", F.current_timestamp()))

@@ -39,6 +39,9 @@ DAY_QUOTES = (
     "quote_id bigint, ticker string, quote_date string, open double, high double, low double, "
     "close double, volume bigint, dividends double, stock_splits double, fetched_at timestamp"
 )
+QUOTE_RESPONSES = (
+    "answer_id bigint, ticker string, fetched_at timestamp, http_status int, body string"
+)
 BAR_MESSAGES = (
     "msg_offset bigint, msg_partition int, topic string, msg_time timestamp, msg_key binary, "
     "msg_value binary"
@@ -56,6 +59,7 @@ DATASETS = {
     "bar_responses": BAR_RESPONSES,
     "raw_bars": RAW_BARS,
     "day_quotes": DAY_QUOTES,
+    "quote_responses": QUOTE_RESPONSES,
     "bar_messages": BAR_MESSAGES,
     "price_history": PRICE_HISTORY,
     "prediction_days": PREDICTION_DAYS,

@@ -4,21 +4,26 @@ import http.client
 import importlib
 import json
 import logging
+import math
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow import schemas
 from tickerflow.functions.dates import lookback_bounds
+from tickerflow.functions.payloads import read_records
+from tickerflow.operators.keyed import latest_per_key
+from tickerflow.operators.ordering import OrderedGroups, over_ordered_groups
 from tickerflow.operators.responses import inspect_responses
 from tickerflow.sources.tables import read_table
+from tickerflow.workspace import materialize
 
 # The providers' request paths. The bar provider omits the current day; the quote provider has it.
 BAR_REQUEST = "/v2/aggs/ticker/%s/range/1/day/%s/%s?adjusted=true&sort=asc"
@@ -40,10 +45,19 @@ QUOTE_FIELDS = {
 
 _TRANSIENT_STATUSES = (408, 429, 500, 502, 503, 504)
 _ANSWERS_PER_BATCH = 256
+# Saved bar responses are numbered by the first id, and saved quote answers by the second.
+_SAVED = "response_id bigint, answer_id bigint, ticker string, http_status int, body string"
 
 _log = logging.getLogger(__name__)
 
 
+class Answer(NamedTuple):
+    """What a provider said. Both parts are None if it said nothing."""
+
+    http_status: int | None = None
+    body: str | None = None
+
+
 @dataclass(frozen=True)
 class WebProvider:
     """A provider at an ``http(s):`` address, or a tree of answer files at a ``file:`` address.
@@ -59,7 +73,7 @@ class WebProvider:
     first_pause_seconds: float = 1.0
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """Add the ``body`` that answers each ``request``; null if none came."""
+        """Add the ``http_status`` and ``body`` that answer each ``request``."""
         return _fetched(requests, "request", self.fetch, self.connections)
 
     def url(self, request: str) -> str:
@@ -71,38 +85,63 @@ class WebProvider:
         key = urllib.parse.urlencode({KEY_PARAMETER: self.access_key}) if self.access_key else ""
         return f"{url}?{query}&{key}".rstrip("&")
 
-    def fetch(self, request: str) -> str | None:
-        """Ask, with growing pauses after passing faults. A failure gives None and never raises."""
-        url = self.url(request)
+    def fetch(self, request: str) -> Answer:
+        """Ask, with growing pauses after passing faults. Neither these nor a refusal raise."""
+        answer = Answer()
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
             try:
-                with urllib.request.urlopen(url, timeout=self.timeout_seconds) as reply:
-                    return reply.read().decode("utf-8", "replace")
+                answer = self._ask(request)
+                may_pass = answer.http_status in _TRANSIENT_STATUSES
             except (OSError, ValueError, http.client.HTTPException) as error:
-                _log.info("No answer to %s: %s", request, type(error).__name__)
-                if not self._may_pass(error):
-                    break
-        return None
+                _log.warning("No answer to %s: %s", request, type(error).__name__)
+                may_pass = not self.address.startswith("file:")
+            if not may_pass:
+                break
+        return answer
 
-    def _may_pass(self, error: Exception) -> bool:
-        if isinstance(error, urllib.error.HTTPError):
-            return error.code in _TRANSIENT_STATUSES
-        return not self.address.startswith("file:")
+    def _ask(self, request: str) -> Answer:
+        try:
+            with urllib.request.urlopen(self.url(request), timeout=self.timeout_seconds) as reply:
+                return Answer(200, reply.read().decode("utf-8", "replace"))
+        except urllib.error.HTTPError as refusal:
+            _log.warning("%s was refused with status %s.", request, refusal.code)
+            body = refusal.read().decode("utf-8", "replace")
+            # A refusal may quote the key, which must not be stored.
+            return Answer(refusal.code, body.replace(self.access_key or "***", "***"))
 
 
 @dataclass(frozen=True)
 class SavedProvider:
-    """A table of saved responses that answers in a provider's place, for offline runs."""
+    """A table of saved bar or quote answers that stands in a provider's place, for offline runs."""
 
     address: str
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """Add the ``body`` of each ticker's newest saved response, whatever that asked for."""
-        saved = read_table(requests.sparkSession, self.address, schemas.BAR_RESPONSES)
-        newest = saved.groupBy("ticker").agg(F.max_by("body", "response_id").alias("body"))
-        return requests.join(newest, "ticker", "left")
+        """Add a saved answer of each request's ticker, whatever that asked for, and its id.
+
+        A first request gets the newest. Retry number ``attempt`` of a saved ``response_id`` gets
+        the answer so many places after that one, or none.
+        """
+        saved = read_table(requests.sparkSession, self.address, _SAVED).select(
+            F.coalesce("response_id", "answer_id").alias("source_id"), "ticker", *Answer._fields
+        )
+        if "attempt" not in requests.columns:
+            return requests.join(latest_per_key(saved, ["ticker"], ["source_id"]), "ticker", "left")
+
+        def number(rows: DataFrame, groups: OrderedGroups) -> DataFrame:
+            return groups.scan(rows, {"place": F.lit(1)}).drop("place_total")
+
+        ids = saved.select("ticker", "source_id")
+        places = materialize(over_ordered_groups(ids, ["ticker"], ["source_id"], number), "places")
+        own_places = places.selectExpr("source_id AS response_id", "place")
+        return (
+            requests.join(own_places, "response_id", "left")
+            .withColumn("place", F.col("place") + F.col("attempt"))
+            .join(places.join(saved.drop("ticker"), "source_id"), ["ticker", "place"], "left")
+            .drop("place")
+        )
 
 
 @dataclass(frozen=True)
@@ -112,18 +151,19 @@ class QuotePackage:
     connections: int = 8
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """Add each ticker's current day as a JSON ``body``; null if there is none."""
+        """Add each ticker's current day as the ``body`` that the web provider would give."""
         return _fetched(requests, "ticker", self.fetch, self.connections)
 
-    def fetch(self, ticker: str) -> str | None:
+    def fetch(self, ticker: str) -> Answer:
         """One ticker's answer. Only a missing package raises."""
         package = importlib.import_module(QUOTE_PACKAGE)
         try:
-            days = package.Ticker(ticker).history(period="1d").to_dict("index")
+            days = package.Ticker(ticker).history(period="1d")
         except Exception as error:
-            _log.info("No quote for %s: %s", ticker, type(error).__name__)
-            return None
-        return json.dumps([{"Date": day.isoformat(), **values} for day, values in days.items()])
+            _log.warning("No quote for %s: %s", ticker, type(error).__name__)
+            return Answer()
+        rows = days.assign(Date=[day.isoformat() for day in days.index]).replace({math.nan: None})
+        return Answer(body=json.dumps({"rows": rows.to_dict("records")}))
 
 
 Provider = WebProvider | SavedProvider | QuotePackage
@@ -136,47 +176,62 @@ def open_provider(address: str, access_key: str | None = None) -> Provider:
     return QuotePackage() if address == QUOTE_PACKAGE else SavedProvider(address)
 
 
+def bar_request() -> Column:
+    """The request for the daily bars of a row's ``ticker`` from ``start_date`` to ``end_date``."""
+    days = (F.col(name).cast("string") for name in ("start_date", "end_date"))
+    return F.format_string(BAR_REQUEST, "ticker", *days)
+
+
 def bar_requests(watchlist: DataFrame) -> DataFrame:
     """One request per watched ticker, for the daily bars of its look-back period."""
     start, end = lookback_bounds("as_of")
-    request = F.format_string(BAR_REQUEST, "ticker", start.cast("string"), end.cast("string"))
-    return watchlist.select(
-        "ticker", start.alias("start_date"), end.alias("end_date"), request.alias("request")
-    )
+    periods = watchlist.select("ticker", start.alias("start_date"), end.alias("end_date"))
+    return periods.withColumn("request", bar_request())
 
 
-def read_daily_bars(requests: DataFrame, provider: Provider) -> DataFrame:
-    """Each request's raw ``body``, its ``outcome`` (ok, error or no_answer) and ``bar_count``."""
-    outcome = (
-        F.when(F.col("body").isNull(), "no_answer")
-        .when(F.col("bar_count").isNotNull(), "ok")
+def outcome(content: str) -> Column:
+    """Whether a request is ok, which its ``content`` shows, or got an error or no_answer."""
+    return (
+        F.when(F.col("http_status") >= 400, "error")
+        .when(F.col("body").isNull(), "no_answer")
+        .when(F.col(content).isNotNull(), "ok")
         .otherwise("error")
     )
-    inspected = inspect_responses(provider.answer(requests))
-    return inspected.select(*requests.columns, outcome.alias("outcome"), "bar_count", "body")
+
+
+def read_daily_bars(requests: DataFrame, provider: Provider) -> DataFrame:
+    """Each request's ``outcome`` and ``bar_count``, and its answer's status and raw body."""
+    answers = inspect_responses(provider.answer(requests))
+    answers = answers.withColumn("outcome", outcome("bar_count"))
+    return answers.select(*requests.columns, "outcome", "bar_count", *Answer._fields)
 
 
 def read_latest_quotes(watchlist: DataFrame, provider: Provider) -> DataFrame:
-    """The current day's quotes of the watched tickers, as far as their answers can be read.
+    """Each watched ticker's ``outcome`` and ``quotes``, and its answer's status and raw body.
 
-    An answer is a JSON object with the ``QUOTE_FIELDS``, or an array of such objects.
+    An answer is a JSON object whose ``rows`` are objects with the ``QUOTE_FIELDS``. A field that
+    is missing or has another type is null.
     """
     requests = watchlist.select("ticker", F.format_string(QUOTE_REQUEST, "ticker").alias("request"))
-    fields = ", ".join(f"`{name}` {kind}" for name, (_, kind) in QUOTE_FIELDS.items())
-    quotes = F.inline(F.from_json("body", f"array<struct<{fields}>>"))
-    columns = [column for column, _ in QUOTE_FIELDS.values()]
-    return provider.answer(requests).select("ticker", quotes.alias(*columns))
+    types = {name: kind for name, (_, kind) in QUOTE_FIELDS.items()}
+    columns = ", ".join(" ".join(column) for column in QUOTE_FIELDS.values())
+    parsed = F.inline(F.array(read_records("body", types, "rows", "quotes")))
+    answers = provider.answer(requests).select("*", parsed).withColumn("outcome", outcome("quotes"))
+    quotes = F.when(F.col("outcome") == "ok", F.col("quotes").cast(f"array<struct<{columns}>>"))
+    return answers.select("ticker", "outcome", quotes.alias("quotes"), *Answer._fields)
 
 
 def _fetched(
-    requests: DataFrame, column: str, fetch: Callable[[str], str | None], connections: int
+    requests: DataFrame, column: str, fetch: Callable[[str], Answer], connections: int
 ) -> DataFrame:
     def fetch_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _ANSWERS_PER_BATCH):
                 part = batch.slice(start, _ANSWERS_PER_BATCH)
-                bodies = [fetch(value) for value in part[column].to_pylist()]
+                statuses, bodies = zip(*map(fetch, part[column].to_pylist()))
+                part = part.append_column("http_status", pa.array(statuses, pa.int32()))
                 yield part.append_column("body", pa.array(bodies, pa.string()))
 
-    schema = requests.withColumn("body", F.lit(None).cast("string")).schema
+    added = {"http_status": F.lit(None).cast("int"), "body": F.lit(None).cast("string")}
+    schema = requests.withColumns(added).schema
     return requests.repartition(connections).mapInArrow(fetch_all, schema)
