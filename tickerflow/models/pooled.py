@@ -8,11 +8,10 @@ stored, so training resumes after a stop. The method is that of McDonald, Hall a
 import hashlib
 import math
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickerflow.functions.numeric import all_of, is_finite
@@ -23,7 +22,6 @@ from tickerflow.workspace import materialize
 EPOCH_SCHEMA = "run_id string, epoch int, hidden int, weights array<double>"
 
 _EXAMPLE_COLUMNS = ["date_z", "open_z", "close_scaled"]
-_SHARD_WEIGHTS = "index int, weight double, row_count bigint"
 
 
 @dataclass(frozen=True)
@@ -61,8 +59,7 @@ def fit_pooled_model(scaled: DataFrame, epochs: ParquetTable, pooling: Pooling)
         run_id = hashlib.sha256(repr((count, content, so_far)).encode()).hexdigest()
         stored = epochs.read_or_empty().where(F.col("run_id") == run_id).first()
         if stored is None:
-            train = partial(_train_shard, weights, pooling, rate)
-            averaged = _averaged(shards.applyInPandas(train, _SHARD_WEIGHTS), epoch, pooling.hidden)
+            averaged = _averaged(_trained(shards, weights, pooling, rate), epoch, pooling.hidden)
             stored = epochs.append(averaged.withColumn("run_id", F.lit(run_id))).first()
         weights = np.array(stored.weights)
     return weights
@@ -78,6 +75,13 @@ def score_pooled(scaled: DataFrame, weights: np.ndarray) -> DataFrame:
     return scaled.withColumn("output", output("date_z", "open_z"))
 
 
+def _trained(shards: GroupedData, weights: np.ndarray, pooling: Pooling, rate: float) -> DataFrame:
+    def train(shard: pd.DataFrame) -> pd.DataFrame:
+        return _train_shard(weights, pooling, rate, shard)
+
+    return shards.applyInPandas(train, "index int, weight double, row_count bigint")
+
+
 def _train_shard(
     weights: np.ndarray, pooling: Pooling, rate: float, shard: pd.DataFrame
 ) -> pd.DataFrame:
