@@ -25,7 +25,8 @@ NEIGHBOURS = 20
 PROJECTIONS = 12
 CONFIDENCE = 0.97
 SHARD_ROWS = 16_384
-BLOCK_ROWS = 1_024
+# Every shard is copied once per block of queries, so blocks are as large as shards.
+BLOCK_ROWS = 16_384
 
 _LEAF_ROWS = 64
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
