@@ -44,11 +44,10 @@ def walk_forward(
     """Test on each of a series' last tenths in turn, training anew on all rows before it."""
     if not 1 <= folds < PERIODS:
         raise ValueError(f"There can be 1 to {PERIODS - 1} folds.")
-    rows = read_history(spark, history)
+    rows = materialize(order_series(select_features(read_history(spark, history))), "ordered")
     length, period = F.col("series_rows"), F.col("fold") + (PERIODS - folds)
     copies = (
-        order_series(select_features(rows))
-        .where(length >= MIN_SERIES_ROWS)
+        rows.where(length >= MIN_SERIES_ROWS)
         .withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
         .where(F.col("pos") < whole_quotient(length * period, PERIODS))
     )
