@@ -52,7 +52,8 @@ def test_a_response_becomes_daily_closes_and_their_average(spark):
 def test_a_body_is_parsed_once_however_it_is_filtered(spark, odd):
     saved = spark.read.parquet(f"{odd}/bar_responses.parquet")
     plan = response_bars(inspect_responses(saved))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json(") == 2
+    # One typed reading, and one of four levels for the bodies in which that finds a fault.
+    assert plan.count("from_json(") == 1 + 4
 
 
 def test_the_average_skips_closes_that_are_not_finite(spark):
