@@ -33,6 +33,8 @@ SIMILARITY_PERCENT = 75
 HALVES_PER_SIDE = 14
 HASHES_PER_HALF = 2
 
+_HOLDERS_PER_SLICE = 256
+
 
 def find_near_duplicates(
     documents: DataFrame,
@@ -75,7 +77,8 @@ def find_near_duplicates(
 
     roots = connected_components(_verified(members.select("pivot", "doc_id"), sets, percent))
     unsettled = _unsettled(members, roots).join(sets, "doc_id")
-    links = _verified(_pairs_by_rare_shingles(unsettled, percent), sets, percent)
+    rare = materialize(_rare_shingles(unsettled, percent), "minhash-rare")
+    links = _verified(_pairs_across_components(rare, percent), sets, percent)
     roots = connected_components(roots.union(links).union(copies.select("doc_id", "original")))
 
     labelled = _with_component(sketches.select("doc_id", "n_shingles"), roots)
@@ -156,8 +159,8 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     return materialize(found.select("doc_id", "component_id").distinct(), "minhash-unsettled")
 
 
-def _pairs_by_rare_shingles(documents: DataFrame, percent: int) -> DataFrame:
-    """Every pair from different components that its rarest shared shingle does not rule out.
+def _rare_shingles(documents: DataFrame, percent: int) -> DataFrame:
+    """Each document's rarest shared shingles, of which it has one in common with any link.
 
     With a set's shingles ordered from rare to common, ``room`` counts those from one shingle to the
     end: the most it can share with a set that has no rarer one in common with it.
@@ -168,30 +171,41 @@ def _pairs_by_rare_shingles(documents: DataFrame, percent: int) -> DataFrame:
     shared = with_group_summary(holders, ["key"], ["doc_id"], frequency, F.col("frequency") > 1)
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "key")
     ranked = shared.withColumn("room", F.row_number().over(common_first).cast("long"))
-    rare = ranked.where(100 * F.col("room") >= percent * F.col("size")).drop("frequency")
+    return ranked.where(100 * F.col("room") >= percent * F.col("size")).drop("frequency")
+
+
+def _pairs_across_components(rare: DataFrame, percent: int) -> DataFrame:
+    """The holders of a rare shingle that lie in different components and have room for a link.
 
-    # One side of the join leaves out each shingle's largest component, which so never meets itself.
+    A shingle's holders are dealt into slices of bounded size. Only those outside its largest
+    component visit the slices, so a big group of near copies never meets itself. One of a pair must
+    be roomy, that is, able to match a set of its own size. So the roomy holders get the first
+    slices, and a visitor that is not roomy goes to those alone.
+    """
+    roomy = _is_enough(F.col("room"), 2 * F.col("size"), percent)
     summary = {
         "largest": F.mode("component_id", deterministic=True),
         "is_mixed": F.min("component_id") < F.max("component_id"),
+        "firsts": F.ceil(F.count_if(roomy) / _HOLDERS_PER_SLICE),
+        "others": F.ceil(F.count_if(~roomy) / _HOLDERS_PER_SLICE),
     }
-    rare = materialize(rare, "minhash-rare")
-    rare = with_group_summary(rare, ["key"], ["doc_id"], summary, F.col("is_mixed"))
-    holder = F.struct("doc_id", "component_id", "size", "room")
-    rare = rare.select("key", holder, F.col("component_id") == F.col("largest"))
-    rare = materialize(rare.toDF("key", "holder", "in_largest"), "minhash-contested")
-
-    # The smaller set of a pair must have room to match a set of its own size.
-    roomy = _is_enough(F.col("holder.room"), 2 * F.col("holder.size"), percent)
-    meets = F.explode(F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True])))
-    smaller = rare.where(roomy).select("key", "holder", meets).toDF("key", "other", "in_largest")
-    pairs = join_salted(rare, smaller, ["key", "in_largest"], ["holder.doc_id"])
-    one, other = F.col("holder"), F.col("other")
-    return pairs.where(
-        (one.component_id != other.component_id)
-        & (F.struct(other.size, other.doc_id) < F.struct(one.size, one.doc_id))
-        & _is_enough(F.least(one.room, other.room), one.size + other.size, percent)
-    ).select(other.doc_id, one.doc_id)
+    firsts, others, draw = F.col("firsts"), F.col("others"), F.xxhash64("doc_id")
+    rare = with_group_summary(rare, ["key"], ["doc_id"], summary, F.col("is_mixed") & (firsts > 0))
+    rare = materialize(rare, "minhash-contested")
+
+    stays = (F.col("component_id") == F.col("largest")).alias("stays")
+    holder = F.struct("doc_id", "component_id", "size", "room", stays)
+    home = F.when(roomy, F.pmod(draw, firsts)).otherwise(firsts + F.pmod(draw, others))
+    visits = F.explode(F.sequence(F.lit(0), firsts + F.when(roomy, others).otherwise(0) - 1))
+    hosts = rare.select("key", home.alias("slice"), holder.alias("host"))
+    visitors = rare.where(~stays).select("key", visits.alias("slice"), holder.alias("visitor"))
+    host, visitor = F.col("host"), F.col("visitor")
+    pairs = hosts.join(visitors, ["key", "slice"]).where(
+        (host.component_id != visitor.component_id)
+        & (host.stays | (visitor.doc_id < host.doc_id))
+        & _is_enough(F.least(host.room, visitor.room), host.size + visitor.size, percent)
+    )
+    return pairs.select(visitor.doc_id, host.doc_id)
 
 
 class Sketcher:
