@@ -8,10 +8,11 @@ similarity of 0.75 share a bucket with probability 0.99998, and more similar one
 No bucket is expanded into its pairs, and none is capped:
 
 1. Documents with equal shingle sets are reduced to one before any table is built.
-2. Each member of a bucket is verified, on the full sets, against the bucket's first member.
-3. A bucket whose members then lie in one component has no link left that matters. The members of
-   the other buckets meet again by their rarest shingles, an exact filter (Xiao et al., 2008), and
-   only pairs from different components are verified.
+2. The tables on the diagonal, which have no half in common, come first. Each member of a bucket is
+   verified, on the full sets, against the bucket's first member. That finds most components.
+3. In all the tables, a component then counts once per bucket, however many members it has there.
+   Those that still share a bucket meet by their documents' rarest shingles, an exact filter (Xiao
+   et al., 2008), and only pairs from different components are verified.
 """
 
 import numpy as np
@@ -25,7 +26,12 @@ from tickerflow.llm.batches import bounds_of, cut_list, in_slices, owners_of
 from tickerflow.llm.columns import WHITE_SPACE, text_or_empty, unused_name
 from tickerflow.llm.words import chain_hashes, split_words
 from tickerflow.operators.components import connected_components
-from tickerflow.operators.joins import broadcast_if_small, join_salted, with_group_summary
+from tickerflow.operators.joins import (
+    broadcast_if_small,
+    join_lookup,
+    join_salted,
+    with_group_summary,
+)
 from tickerflow.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -67,16 +73,14 @@ def find_near_duplicates(
 
     copies = materialize(_copies(linkable), "minhash-copies")
     originals = linkable.join(broadcast_if_small(copies), ["doc_id", "digest"], "anti")
-    members = materialize(_bucket_members(originals, halves_per_side), "minhash-buckets")
+    halves = materialize(_shared_halves(originals, halves_per_side), "minhash-halves")
 
-    wanted = members.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
-    wanted = materialize(wanted, "minhash-candidates")
     shingles = in_slices(F.col("text"), lambda: sketcher.shingle_sets, "array<long>")
-    sets = texts.join(broadcast_if_small(wanted), "doc_id", "semi")
+    sets = texts.join(broadcast_if_small(halves.select("doc_id")), "doc_id", "semi")
     sets = materialize(sets.select("doc_id", shingles.alias("shingles")), "minhash-sets")
 
-    roots = connected_components(_verified(members.select("pivot", "doc_id"), sets, percent))
-    unsettled = _unsettled(members, roots).join(sets, "doc_id")
+    roots = connected_components(_verified(_diagonal_pairs(halves), sets, percent))
+    unsettled = _unsettled(halves, roots).join(sets, "doc_id")
     rare = materialize(_rare_shingles(unsettled, percent), "minhash-rare")
     links = _verified(_pairs_across_components(rare, percent), sets, percent)
     roots = connected_components(roots.union(links).union(copies.select("doc_id", "original")))
@@ -103,31 +107,42 @@ def _copies(sketches: DataFrame) -> DataFrame:
     return groups.where(F.col("doc_id") != F.col("original")).drop("size")
 
 
-def _bucket_members(sketches: DataFrame, halves_per_side: int) -> DataFrame:
-    """The members of each ``bucket`` with several, other than its first, which is the ``pivot``.
+def _shared_halves(sketches: DataFrame, halves_per_side: int) -> DataFrame:
+    """The ``lefts`` and ``rights`` that a document shares with any other, if it has both kinds.
 
     A half that no other document has cannot be part of a shared key, so it is left out before the
     pairs are formed. Most documents then enter no table at all.
     """
     halves = sketches.select("doc_id", F.posexplode("halves").alias("place", "value")).select(
-        "doc_id",
-        (F.col("place") < halves_per_side).alias("is_left"),
-        F.xxhash64("place", "value").alias("half"),
+        "doc_id", "place", F.xxhash64("place", "value").alias("half")
     )
-    size, several = {"size": F.count("*")}, F.col("size") > 1
-    sides = (
-        with_group_summary(halves, ["half"], ["doc_id"], size, several)
-        .groupBy("doc_id")
-        .agg(
-            F.collect_set(F.when(F.col("is_left"), F.col("half"))).alias("lefts"),
-            F.collect_set(F.when(~F.col("is_left"), F.col("half"))).alias("rights"),
-        )
+    shared = with_group_summary(halves, ["half"], ["doc_id"], {"n": F.count("*")}, F.col("n") > 1)
+    is_left = F.col("place") < halves_per_side
+    half = F.struct((F.col("place") % halves_per_side).alias("place"), "half")
+    sides = shared.groupBy("doc_id").agg(
+        F.collect_set(F.when(is_left, half)).alias("lefts"),
+        F.collect_set(F.when(~is_left, half)).alias("rights"),
     )
-    tensored = F.transform("lefts", lambda a: F.transform("rights", lambda b: F.xxhash64(a, b)))
-    keys = sides.select("doc_id", F.explode(F.flatten(tensored)).alias("bucket"))
-    summary = size | {"pivot": F.min("doc_id")}
-    members = with_group_summary(keys, ["bucket"], ["doc_id"], summary, several)
-    return members.where(F.col("doc_id") != F.col("pivot"))
+    return sides.where(F.array_size("lefts") * F.array_size("rights") > 0)
+
+
+def _buckets(diagonal_only: bool) -> Column:
+    """A row for the key of each pair of a document's left and right halves."""
+
+    def keys_with(left: Column) -> Column:
+        facing = F.filter("rights", lambda right: right.place == left.place)
+        rights = facing if diagonal_only else F.col("rights")
+        return F.transform(rights, lambda right: F.xxhash64(left.half, right.half))
+
+    return F.explode(F.flatten(F.transform("lefts", keys_with))).alias("bucket")
+
+
+def _diagonal_pairs(halves: DataFrame) -> DataFrame:
+    """The first member of each bucket on the diagonal, beside each of the other members."""
+    keys = halves.select("doc_id", _buckets(diagonal_only=True))
+    summary = {"n": F.count("*"), "pivot": F.min("doc_id")}
+    members = with_group_summary(keys, ["bucket"], ["doc_id"], summary, F.col("n") > 1)
+    return members.where(F.col("doc_id") != F.col("pivot")).select("pivot", "doc_id")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -151,12 +166,13 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The documents that share a bucket with another component's member, other than the pivot."""
-    labelled = _with_component(members.where(F.col("size") > 2).select("bucket", "doc_id"), roots)
-    mixed = {"is_mixed": F.min("component_id") < F.max("component_id")}
-    found = with_group_summary(labelled, ["bucket"], ["doc_id"], mixed, F.col("is_mixed"))
-    return materialize(found.select("doc_id", "component_id").distinct(), "minhash-unsettled")
+def _unsettled(halves: DataFrame, roots: DataFrame) -> DataFrame:
+    """The documents of the components that share a bucket of any table with another component."""
+    labelled, component = _with_component(halves, roots), ["component_id"]
+    keys = labelled.select(*component, _buckets(diagonal_only=False)).distinct()
+    mixed = with_group_summary(keys, ["bucket"], component, {"n": F.count("*")}, F.col("n") > 1)
+    mixed = materialize(mixed.select(component).distinct(), "minhash-unsettled")
+    return join_lookup(labelled.select("doc_id", *component), mixed, component, ["doc_id"])
 
 
 def _rare_shingles(documents: DataFrame, percent: int) -> DataFrame:
