@@ -72,10 +72,14 @@ def fit_toxicity(
     known = materialize(known.join(texts.select("id"), "id", "semi"), "toxicity-labels")
     totals = known.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first()
 
-    # Spark keeps only each task's leading rows for a limited rank, so no class is gathered whole.
-    drawn = known.withColumn("draw", F.xxhash64(F.lit(training.seed), "id"))
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw", "id"))
-    drawn = drawn.withColumn("rank", rank).where(F.col("rank") <= training.rows_per_class)
+    def drawn_from(value: int) -> DataFrame:
+        """Each task passes on only its own leading rows, so no class is gathered whole."""
+        order = F.xxhash64(F.lit(training.seed), "id"), F.col("id")
+        leading = known.where(F.col("label") == value).sort(*order).limit(training.rows_per_class)
+        rank = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+        return leading.withColumn("rank", rank)
+
+    drawn = drawn_from(0).union(drawn_from(1))
     features = in_slices(F.col("text"), lambda: _feature_sets, "array<int>").alias("features")
     sample = texts.join(F.broadcast(drawn), "id").select("rank", "label", features)
     model = (
