@@ -34,30 +34,39 @@ _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 def encode_texts(
-    rows: DataFrame, *, text: str = "text", ranks_path: str | None = None, offsets: bool = True
+    rows: DataFrame,
+    *,
+    text: str = "text",
+    ranks_path: str | None = None,
+    offsets: bool = True,
+    decode: bool = False,
 ) -> DataFrame:
     """Add each whole text's token ``ids`` and, with ``offsets``, their ``starts`` and ``ends``.
 
     Offsets count characters from 0 and exclude the end. Tokens that share the bytes of one
-    character all cover that character. No special token is added or recognised. A null or empty
-    text has no ids. Rows are independent, so repeated rows repeat and no rows give none. Columns
-    named like a result are replaced and all others stay.
+    character all cover that character. No special token is added or recognised. With ``decode``,
+    the same pass adds the ``decoded_bytes`` of ``decode_ids``, to show that nothing was lost.
+
+    A null or empty text has no ids. Rows are independent, so repeated rows repeat and no rows give
+    none. Columns named like a result are replaced and all others stay.
     """
-    definition = rows.sparkSession.sparkContext.broadcast(definition_from_ranks(ranks_path))
-    names = ["ids", "starts", "ends"] if offsets else ["ids"]
+    definition = definition_from_ranks(ranks_path)
+    model = rows.sparkSession.sparkContext.broadcast((definition, token_bytes(definition)))
+    fields = dict.fromkeys(["ids", "starts", "ends"] if offsets else ["ids"], "array<int>")
+    fields |= {"decoded_bytes": "binary"} if decode else {}
 
     def make_step() -> Step:
-        encoder = Encoder(definition.value)
-        decoder = Decoder(token_bytes(definition.value)) if offsets else None
+        encoder, decoder = Encoder(model.value[0]), Decoder(model.value[1])
 
         def step(texts: pa.Array) -> pa.Array:
             ids = encoder.encode(texts)
-            spans = decoder.character_offsets(ids) if offsets else ()
-            return pa.StructArray.from_arrays([ids, *spans], names)
+            spans = decoder.character_offsets(ids) if offsets else []
+            decoded = [decoder.decode(ids)] if decode else []
+            return pa.StructArray.from_arrays([ids, *spans, *decoded], list(fields))
 
         return step
 
-    result_type = ", ".join(f"{name} array<int>" for name in names)
+    result_type = ", ".join(map(" ".join, fields.items()))
     return with_fields(rows, in_slices(text_or_empty(text), make_step, result_type))
 
 

@@ -56,8 +56,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again: its token count and digests of ids and bytes."""
-    encoded = byte_pairs.encode_texts(_documents(spark, data_dir), offsets=False)
-    return byte_pairs.decode_ids(encoded.select("doc_id", "ids")).select(
+    encoded = byte_pairs.encode_texts(_documents(spark, data_dir), offsets=False, decode=True)
+    return encoded.select(
         "doc_id",
         F.array_size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
