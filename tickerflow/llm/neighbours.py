@@ -29,6 +29,8 @@ SHARD_ROWS = 16_384
 BLOCK_ROWS = 16_384
 
 _LEAF_ROWS = 64
+# More than the error of one operation on unit vectors in single precision.
+_ROUNDING = 1e-6
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -107,7 +109,7 @@ class ProjectedIndex:
         self._scale = norms.max()
         lift = np.sqrt(1 - (norms / self._scale) ** 2)
         directions = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, projections))
-        self._directions = directions[:-1]
+        self._directions, self._rough = directions[:-1], (vectors / self._scale).astype(np.float32)
         self._tree = KdTree(np.column_stack([vectors / self._scale, lift]) @ directions)
 
     def search(
@@ -115,21 +117,19 @@ class ProjectedIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best ``k`` verified before the stopping test held."""
         norm = np.linalg.norm(query)
-        ids, scores = self._ids[:0], np.empty(0)
-        worst = -inf
+        unit = (query / norm).astype(np.float32)
+        ids, scores, worst = self._ids[:0], np.empty(0), -inf
         for rows, reach in self._tree.nearest_first(query / norm @ self._directions):
-            products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
-            better = (products >= worst) & (self._ids[rows] != own_id)
-            ids = np.append(ids, self._ids[rows[better]])
-            scores = np.append(scores, products[better])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(ids) == k:
-                worst = scores[-1]
-                # The small margin keeps rounding from ending the search among equal vectors.
-                squared_distance = 2 - 2 * worst / (norm * self._scale) + 1e-9
-                if reach > limit * squared_distance:
-                    break
+            # Single precision turns most rows away. Those that could count are scored exactly.
+            rows = rows[self._rough.take(rows, axis=0) @ unit >= worst - _ROUNDING * len(unit)]
+            if len(rows := rows[self._ids[rows] != own_id]):
+                ids = np.concatenate([ids, self._ids[rows]])
+                scores = np.concatenate([scores, np.einsum("ij,j->i", self._vectors[rows], query)])
+                best = np.lexsort((ids, -scores))[:k]
+                ids, scores = ids[best], scores[best]
+                worst = scores[-1] / (norm * self._scale) if len(ids) == k else -inf
+            if reach > limit * (2 - 2 * worst + _ROUNDING):
+                break
         return ids, scores
 
 
@@ -149,8 +149,8 @@ class KdTree:
         self._rows = np.array(leaves)
         # Row -1 fills the one short leaf with a point that no comparison selects.
         filled = np.vstack([points, np.full(points.shape[1], np.nan)])
-        self._points = filled.astype(np.float32)[self._rows]
-        self._low, self._high = np.nanmin(self._points, axis=1), np.nanmax(self._points, axis=1)
+        self._points = filled[self._rows].transpose(0, 2, 1).astype(np.float32, order="C")
+        self._low, self._high = np.nanmin(self._points, axis=2), np.nanmax(self._points, axis=2)
 
     def nearest_first(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
         """Batches of rows by growing distance, each with the squared distance that it reaches.
@@ -162,12 +162,12 @@ class KdTree:
         bounds = _squared(np.clip(point, self._low, self._high) - point)
         closed = np.argsort(bounds)
         rows, distances = self._rows[:0].ravel(), bounds[:0]
-        leaves_at_once, given = 2, 0
+        leaves_at_once, given = 4, 0
         while len(closed):
             opened, closed = closed[:leaves_at_once], closed[leaves_at_once:]
-            leaves_at_once *= 4
+            leaves_at_once *= 8
             rows = np.append(rows, self._rows[opened])
-            distances = np.append(distances, _squared(self._points[opened] - point))
+            distances = np.append(distances, _squared(self._points[opened] - point[:, None]))
             horizon = bounds[closed[0]] if len(closed) else inf
             ready = np.flatnonzero(distances <= horizon)
             ready = ready[np.argsort(distances[ready])]
@@ -180,7 +180,7 @@ class KdTree:
 
 
 def _squared(differences: np.ndarray) -> np.ndarray:
-    return np.einsum("...i,...i->...", differences, differences)
+    return np.einsum("li...,li...->l...", differences, differences)
 
 
 def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
