@@ -23,10 +23,18 @@ def in_slices(values: Column, make_step: Callable[[], Step], result_type: str) -
         for batch in batches:
             step = step or make_step()
             yield from map(step, _slices(batch))
+        step = batch = None
+        release_memory()
 
     return F.arrow_udf(over_slices, result_type)(values)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a worker lives on through later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts end to end, and the bounds of each text in them."""
     _, offsets, data = (texts := texts.cast(pa.large_binary())).buffers()
