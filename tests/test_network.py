@@ -5,6 +5,7 @@ import pytest
 
 from tests import naive
 from tickerflow.models import adam, lstm, stepwise
+from tickerflow.models.fitters import Fitter
 
 
 def random_rows(count: int, seed: int = 0) -> np.ndarray:
@@ -112,3 +113,23 @@ def test_a_series_gets_the_same_bits_alone_and_in_company(hidden):
     stepwise.train(alone, series[1:2], [10])
     stepwise.train(together, series, [10] * len(series))
     assert np.array_equal(alone[0].state, together[1].state)
+
+
+def test_cohorts_of_all_network_sizes_hold_equally_many_units():
+    assert len({hidden * Fitter(hidden, 0).cohort_segments for hidden in (8, 16, 32)}) == 1
+    assert Fitter(10_000, 0).cohort_segments == 1
+
+
+def test_epochs_end_at_the_same_rows_when_series_arrive_in_uneven_parts():
+    start = stepwise.FreshStart(4, seed=0)
+    series = [random_rows(count, count) for count in (1, stepwise.STRETCH, 300)]
+    learners = [start.learner(epoch_rows=len(rows)) for rows in series]
+    stepwise.train(learners, [rows[:7] for rows in series], [1] * 3)
+    stepwise.train(learners, [rows[7:] for rows in series], [1] * 3)
+    stepwise.train(learners, series, [2] * 3)
+    for learner, rows in zip(learners, series):
+        alone = start.learner()
+        assert len(learner.epochs) == 3
+        for kept in learner.epochs:
+            stepwise.train([alone], [rows], [1])
+            assert np.array_equal(kept, alone.state[0])

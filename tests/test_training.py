@@ -218,6 +218,17 @@ def test_the_size_search_stores_each_tickers_best_network(spark, market, long_se
         assert naive.rmse(naive.prices(outputs, scaler) - validation.close) == pytest.approx(lowest)
 
 
+def test_the_size_search_starts_no_more_tasks_than_it_was_given(spark, tmp_path):
+    history = stored_history(spark, tmp_path / "history", {"AAA": WAVE})
+    with patch.object(experiments, "fit_close_models", wraps=fit_close_models) as fit:
+        judged = experiments.search_hidden_size(
+            spark, history=history, models=f"{tmp_path}/models", training=Training(1, tasks=12)
+        )
+    tasks = {call.args[1].hidden: call.args[1].tasks for call in fit.call_args_list}
+    assert tasks == {8: 2, 16: 4, 32: 6}
+    assert tuples(judged, "hidden") == [(8,), (16,), (32,)]
+
+
 def test_the_pooled_network_is_as_good_as_a_plane(spark, data_dir):
     scored = training.pooled_close_model(spark, data_dir).toPandas().set_index("row_id")
     series = naive.series(naive.table(data_dir, "price_history")).values()

@@ -1,7 +1,6 @@
 """Other ways to train and to judge a close forecast, each as a job over the stored history."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,9 +33,6 @@ VALIDATION_SIZE = 0.2
 # Each walk-forward fold tests on one of this many equal periods of a series.
 PERIODS = 10
 
-# The fixed cost of a training step is about that of this many hidden units.
-_STEP_OVERHEAD_UNITS = 12
-
 
 def walk_forward(
     spark: SparkSession, *, history: Location, folds: int = 3, training: Training = Training()
@@ -73,12 +69,7 @@ def search_hidden_size(
     seen = split_history(rows).where(is_train() & (F.col("series_rows") >= MIN_SERIES_ROWS))
     shortened = seen.withColumn("series_rows", F.col("train_rows"))
     split = chronological_split(shortened, VALIDATION_SIZE)
-    sized = training.sized_for(rows)
-    work = {size: size + _STEP_OVERHEAD_UNITS for size in sizes}
-    fits = [
-        fit_close_models(split, replace(sized.share(work[size] / sum(work.values())), hidden=size))
-        for size in work
-    ]
+    fits = [fit_close_models(split, sized) for sized in training.sized_for(rows).per_size(sizes)]
     candidates = materialize(reduce(DataFrame.unionByName, fits), "size-candidates")
     best_first = Window.partitionBy("ticker").orderBy("model_rmse", "hidden")
     errors = held_out_errors(split, candidates).drop("naive_rmse")
