@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -162,6 +163,19 @@ def test_no_spread_of_ids_makes_a_block_too_large(spark, cut_groups):
     assert sizes.agg(F.max("count"), F.sum("count")).first() == (1000, 100_000)
 
 
+@pytest.mark.parametrize("limit", [4, 1000])
+def test_more_bars_are_versioned_in_more_tasks(spark, monkeypatch, cut_groups, limit):
+    monkeypatch.setattr("tickerflow.operators.ordering.ROWS_PER_TASK", 200, raising=False)
+    cut_groups(limit)
+    feed = [
+        make.bar(bar_id // 5, float(bar_id), bar_id=bar_id, ticker="AAA") for bar_id in range(4000)
+    ]
+    versions = bars.bar_versions(frame(spark, schemas.RAW_BARS, feed))
+    found = versions.select("from_bar_id", "version", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == [(bar_id, bar_id % 5 + 1) for bar_id in range(4000)]
+    assert max(Counter(task for *_, task in found).values()) < 400
+
+
 def test_salted_joins_spread_a_hot_key_and_lose_no_row(spark, no_broadcasts, configure):
     configure("spark.sql.adaptive.enabled", False)
     rows = spark.range(8000).selectExpr("id", "if(id < 7998, 0, nullif(id, 7999)) AS key")

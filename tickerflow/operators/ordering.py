@@ -7,6 +7,7 @@ spread. Each block gets its own window, and a second window over one summary row
 what came before and after it. The result is the same.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,6 +21,11 @@ MAX_GROUP_ROWS = 16_384
 MAX_GROUP_ROWS_SETTING = "spark.tickerflow.maxGroupRows"
 # A list of large groups is broadcast up to this length, and joined by a shuffle beyond it.
 MAX_BROADCAST_GROUPS = 200_000
+# Spark sizes tasks by compressed bytes, but sorts and hash tables hold each row unpacked.
+ROWS_PER_TASK = 250_000
+
+# Groups are first counted in this many buckets, whose table is small however many groups there are.
+_BUCKETS = 1 << 16
 
 
 def max_group_rows(rows: DataFrame) -> int:
@@ -122,23 +128,45 @@ def over_ordered_groups(
     ``order``, so work that counts them as one has ``merge_ties`` aggregate them first.
     """
     keys = list(keys)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    is_large = F.col("count") > max_group_rows(rows)
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    total, crowded_total, crowded = sizes.agg(
+        F.sum("count"),
+        F.sum(F.when(is_large, F.col("count"))),
+        F.collect_list(F.when(is_large, F.struct("bucket"))),
+    ).first()
 
     def on_whole(small: DataFrame) -> DataFrame:
-        return work(merge_ties(small.repartition(*keys)), OrderedGroups(keys, order))
+        together = small.repartition(*_task_count(rows, total or 0), *keys)
+        return work(merge_ties(together), OrderedGroups(keys, order))
 
-    large = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(rows)).select(keys)
-    if large.isEmpty():
+    if not crowded:
+        return on_whole(rows)
+    crowded = F.broadcast(rows.sparkSession.createDataFrame(crowded, "_bucket long"))
+    suspects = rows.join(crowded, bucket == F.col("_bucket"), "semi")
+    large = materialize(suspects.groupBy(keys).count().where(is_large).select(keys), "large-groups")
+    large_groups = large.count()
+    if not large_groups:
         return on_whole(rows)
-    large = materialize(large, "large-groups")
-    if large.count() <= MAX_BROADCAST_GROUPS:
+    if large_groups <= MAX_BROADCAST_GROUPS:
         large = F.broadcast(large)
-    blocks = _in_blocks(merge_ties(rows.join(large, keys, "semi")), [*keys, *order])
-    cut = work(blocks.repartition(*keys, "_block"), _CutGroups([*keys, "_block"], order))
+    tasks = _task_count(rows, crowded_total)
+    blocks = _in_blocks(merge_ties(rows.join(large, keys, "semi")), [*keys, *order], tasks)
+    cut = work(blocks.repartition(*tasks, *keys, "_block"), _CutGroups([*keys, "_block"], order))
     return on_whole(rows.join(large, keys, "anti")).unionByName(cut.drop("_block"))
 
 
-def _in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _task_count(rows: DataFrame, row_count: int) -> list[int]:
+    """The leading argument for repartitioning so many rows; none if they are few for the cores."""
+    spark, needed = rows.sparkSession, math.ceil(row_count / ROWS_PER_TASK)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    are_few = needed <= min(usual, spark.sparkContext.defaultParallelism)
+    return [] if are_few else [max(needed, usual)]
+
+
+def _in_blocks(rows: DataFrame, order: Sequence[str], tasks: Sequence[int]) -> DataFrame:
     """Number runs of consecutive rows. They are stored, as Spark samples its ranges anew."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = rows.repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
     block = whole_quotient(F.monotonically_increasing_id(), max_group_rows(rows))
     return materialize(in_order.withColumn("_block", block), "blocks")
