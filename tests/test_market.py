@@ -1,6 +1,9 @@
 """Correlations, groups, clusters and sketches against exact computations."""
 
+import weakref
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests import builders as make
@@ -71,6 +74,31 @@ def test_tiles_change_no_peer_and_tasks_grow_with_the_pairs_of_blocks(spark, mon
     assert f", {40 * 41 // 2 // correlation.BLOCK_PAIRS_PER_TASK})" in plan
 
 
+def test_the_second_block_of_a_pair_is_never_held_whole(monkeypatch):
+    monkeypatch.setattr(correlation, "TILE_TICKERS", 2)
+    delivered, streamed, pairs = [], [], []
+
+    def frames():
+        for number in range(24):
+            delivered.append(number)
+            series = {"ticker": f"T{number:02}", "days": np.arange(60), "moves": np.ones(60)}
+            yield pd.DataFrame([series | {"low": 0, "high": 1, "block": int(number >= 4)}])
+
+    for left, right in correlation._tile_sides(frames()):
+        streamed.append(weakref.ref(right))
+        pairs += [(one, other) for one in left.ticker for other in right.ticker]
+        assert right.ticker.iloc[-1] == f"T{delivered[-1]:02}"
+        assert all(side() is None or side() is right for side in streamed)
+    assert sorted(pairs) == [(f"T{a:02}", f"T{b:02}") for a in range(4) for b in range(4, 24)]
+
+
+def test_peers_and_groups_do_not_depend_on_where_batches_end(spark, market, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    peers, groups = market_queries.CORRELATED_PEERS_SQL, market_queries.CORRELATED_GROUPS_SQL
+    assert_same_rows(market_queries.correlated_peers(spark, market), run_sql(peers, market))
+    assert_same_rows(market_queries.correlated_groups(spark, market), run_sql(groups, market))
+
+
 def test_components_of_a_long_path_and_a_loop(spark):
     path = np.random.default_rng(0).permutation(150).tolist()
     edges = [*zip(path, path[1:]), (201, 200), (202, 201), (200, 202), (300, 300)]

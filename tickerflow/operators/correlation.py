@@ -4,13 +4,15 @@ Each pair is correlated over its own common days, so no sketch of a single serie
 out, and the arithmetic is quadratic in the tickers. To keep that cheap, tickers are hashed into
 blocks, and a series is copied once per block. A task gets a fixed number of pairs of blocks and
 works through each in *tiles*: a few matrix products of bounded size that emit a fixed number of
-rows per ticker, even where thousands move as one.
+rows per ticker, even where thousands move as one. Only the first block of a pair is held; the
+second streams past it, and each tile's rows leave the task at once.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import combinations_with_replacement, product
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -107,26 +109,46 @@ def _map_tiles(
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .repartition(tasks, "low", "high")
+        .sortWithinPartitions("low", "high", "block", F.asc_nulls_last("ticker"))
     )
 
-    def run(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("ticker")
-        sides = [
-            [block[start : start + TILE_TICKERS] for start in range(0, len(block), TILE_TICKERS)]
-            for block in (frame[frame.block == frame.low], frame[frame.block == frame.high])
-        ]
-        is_own = (frame.low == frame.high).all()
-        tiles = combinations_with_replacement(sides[0], 2) if is_own else product(*sides)
-        return pd.concat([reduce_tile(_correlate(*tile)) for tile in tiles] or [pd.DataFrame()])
+    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for left, right in _tile_sides(frames):
+            yield reduce_tile(_correlate(left, right))
 
-    return copies.groupBy("low", "high").applyInPandas(run, schema)
+    return copies.mapInPandas(run, schema)
+
+
+def _tile_sides(frames: Iterable[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, pd.DataFrame]]:
+    """The two sides of every tile, from series in the order of their pair, block and ticker."""
+    held, held_for = [], None
+    for (low, high, block), members in groupby(_each_series(frames), itemgetter(0)):
+        if held_for != (low, high):
+            held, held_for = [], (low, high)
+        while series := [member for _, member in islice(members, TILE_TICKERS)]:
+            side = pd.DataFrame(series, columns=["ticker", "days", "moves", "centre"])
+            if block == low:
+                held.append(side)
+            if block == high:
+                yield from ((left, side) for left in held)
+
+
+def _each_series(frames: Iterable[pd.DataFrame]) -> Iterator[tuple[tuple, tuple]]:
+    """Each series beside its place. Its arrays are copied, as views keep a whole batch alive."""
+    for frame in frames:
+        for row in frame.itertuples():
+            series = row.ticker, row.days.copy(), row.moves.copy(), np.median(row.moves)
+            yield (row.low, row.high, row.block), series
 
 
 def _correlate(left: pd.DataFrame, right: pd.DataFrame) -> _Tile:
     n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = _sums_over_common_days(left, right)
     with np.errstate(all="ignore"):
-        var_x, var_y = sum_xx - sum_x**2 / n, sum_yy - sum_y**2 / n
-        correlation = (sum_xy - sum_x * sum_y / n) / np.sqrt(var_x * var_y)
+        # Each result takes the place of a sum that is no longer needed.
+        correlation = np.subtract(sum_xy, sum_x * sum_y / n, sum_xy)
+        var_x = np.subtract(sum_xx, sum_x**2 / n, sum_x)
+        var_y = np.subtract(sum_yy, sum_y**2 / n, sum_y)
+        correlation /= np.sqrt(var_x * var_y)
     possible = (n >= MIN_COMMON_DAYS) & (sum_xx > 0) & (sum_yy > 0)
     if left is right:
         possible = np.triu(possible, 1)
@@ -135,16 +157,16 @@ def _correlate(left: pd.DataFrame, right: pd.DataFrame) -> _Tile:
     for row in np.flatnonzero(doubtful.any(axis=1)):
         again = doubtful[row]
         correlation[row, again] = _two_pass_correlations(left.iloc[row], right[again])
-    correlation, tickers = correlation.clip(-1, 1), left.ticker.to_numpy()
+    correlation, tickers = correlation.clip(-1, 1, correlation), left.ticker.to_numpy()
     if left is right:
         return _Tile(tickers, tickers, n, np.fmax(correlation, correlation.T))
     return _Tile(tickers, right.ticker.to_numpy(), n, correlation)
 
 
-def _sums_over_common_days(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+def _sums_over_common_days(left: pd.DataFrame, right: pd.DataFrame) -> list[np.ndarray]:
     sides = [_entries(left), _entries(right)]
     calendar = np.intersect1d(sides[0][1], sides[1][1])
-    sums = np.zeros((6, len(left), len(right)))
+    sums = [np.zeros((len(left), len(right))) for _ in range(6)]
     for start in range(0, len(calendar), _DAYS_PER_PRODUCT):
         days = calendar[start : start + _DAYS_PER_PRODUCT]
         (has_x, x), (has_y, y) = (_dense(*side, days) for side in sides)
@@ -157,8 +179,8 @@ def _sums_over_common_days(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarra
 def _entries(side: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, day and value of every move, less its ticker's median so that flat stretches are 0."""
     rows = np.repeat(np.arange(len(side)), [len(days) for days in side.days])
-    centred = [moves - np.median(moves) for moves in side.moves]
-    return rows, np.concatenate(list(side.days)), np.concatenate(centred)
+    centred = np.concatenate(list(side.moves)) - side.centre.to_numpy()[rows]
+    return rows, np.concatenate(list(side.days)), centred
 
 
 def _dense(rows: np.ndarray, days: np.ndarray, values: np.ndarray, calendar: np.ndarray):
@@ -185,9 +207,7 @@ def _two_pass_correlations(one: pd.Series, others: pd.DataFrame) -> np.ndarray:
 def _best_peers(count: int, tile: _Tile) -> pd.DataFrame:
     parts = []
     for view in tile.views():
-        # A stable sort leaves ties in ticker order and NaN at the end.
-        best = np.argsort(-view.correlation, axis=1, kind="stable")[:, :count]
-        pair = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+        pair = _highest_per_row(view.correlation, count)
         peers = {
             "ticker": view.left[pair[0]],
             "peer": view.right[pair[1]],
@@ -195,7 +215,18 @@ def _best_peers(count: int, tile: _Tile) -> pd.DataFrame:
             "correlation": view.correlation[pair],
         }
         parts.append(pd.DataFrame(peers))
-    return pd.concat(parts).dropna(subset="correlation")
+    return pd.concat(parts)
+
+
+def _highest_per_row(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each row's ``count`` highest values but NaN; ties go to the earlier column."""
+    remaining, rows = np.fmax(values, -np.inf, order="C"), np.arange(len(values))
+    chosen = np.zeros(values.shape, bool)
+    for _ in range(min(count, values.shape[1])):
+        best = rows, remaining.argmax(axis=1)
+        chosen[best] |= remaining[best] > -np.inf
+        remaining[best] = -np.inf
+    return np.nonzero(chosen)
 
 
 def _anchors(threshold: float, tile: _Tile) -> pd.DataFrame:
