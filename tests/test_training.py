@@ -5,6 +5,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from tests import builders as make
 from tests import naive
 from tests.builders import tuples
 from tickerflow.models import lstm, pooled
-from tickerflow.models.segments import map_cohorts
+from tickerflow.models.segments import _cohort_batches, map_cohorts
 from tickerflow.models.sequence import fit_sequence_models
 from tickerflow.models.training import Training, fit_close_models
 from tickerflow.operators.features import split_history
@@ -201,6 +202,24 @@ def test_walk_forward_folds_follow_each_other_and_beat_the_mean(spark, market, l
         assert measured == pytest.approx(expected, abs=1e-9, rel=1e-9)
 
 
+def test_walk_forward_tasks_follow_the_rows_of_all_folds_in_full_waves(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    history = stored_history(spark, tmp_path, {f"T{number}": WAVE for number in range(cores)})
+    with (
+        patch("tickerflow.models.training.ROWS_PER_TASK", len(WAVE)),
+        patch.object(experiments, "fit_close_models", wraps=fit_close_models) as fit,
+    ):
+        folds = experiments.walk_forward(spark, history=history, training=Training(epochs=1))
+    assert fit.call_args.args[1].tasks == 3 * cores
+    assert tuples(folds, "train_rows") == sorted([(70,), (80,), (90,)] * cores)
+
+
+def test_the_last_and_longest_series_get_full_cohorts():
+    batch = pa.record_batch({"train_rows": range(9), "resumes": [False] * 9})
+    cohorts = [part["train_rows"].to_pylist() for part in _cohort_batches([batch, batch[:0]], 4)]
+    assert cohorts == [[0], [1, 2, 3, 4], [5, 6, 7, 8]]
+
+
 def test_the_size_search_stores_each_tickers_best_network(spark, market, long_series, tmp_path):
     history = dataset_path(market, "price_history")
     judged = experiments.search_hidden_size(spark, history=history, models=str(tmp_path))

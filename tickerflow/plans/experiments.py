@@ -49,7 +49,7 @@ def walk_forward(
     )
     split = split_after(copies, whole_quotient(length * (period - 1), PERIODS))
     keys = ["ticker", "fold"]
-    models = fit_close_models(split, training.sized_for(rows), keys)
+    models = fit_close_models(split, training.sized_for(split.where(is_train())), keys)
     return held_out_errors(split, models, keys).drop("hidden")
 
 
