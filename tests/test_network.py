@@ -1,5 +1,7 @@
 """The network's arithmetic against literal equations and finite differences."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
@@ -115,6 +117,19 @@ def test_a_series_gets_the_same_bits_alone_and_in_company(hidden):
     assert np.array_equal(alone[0].state, together[1].state)
 
 
+def test_a_step_updates_each_weight_that_sees_the_data_once():
+    hidden, series = 8, [random_rows(6, seed) for seed in range(5)]
+    start = stepwise.FreshStart(hidden, seed=0)
+    learners = [start.learner() for _ in series]
+    with patch.object(adam, "Updater", wraps=adam.Updater) as updater:
+        stepwise.train(learners, series, [2] * len(series))
+    assert updater.call_args_list[0].args[0][0].size == len(series) * (13 * hidden + 1)
+    for learner, rows in zip(learners, series):
+        expected, _ = naive.train(lstm.initial_weights(hidden, 0), rows, epochs=2)
+        (weights,) = start.vectors(learner.state[:1], [learner.steps])
+        assert weights == pytest.approx(expected, abs=1e-6)
+
+
 def test_cohorts_of_all_network_sizes_hold_equally_many_units():
     assert len({hidden * Fitter(hidden, 0).cohort_segments for hidden in (8, 16, 32)}) == 1
     assert Fitter(10_000, 0).cohort_segments == 1

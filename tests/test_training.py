@@ -248,6 +248,24 @@ def test_the_size_search_starts_no_more_tasks_than_it_was_given(spark, tmp_path)
     assert tuples(judged, "hidden") == [(8,), (16,), (32,)]
 
 
+def test_a_large_size_search_runs_every_size_on_all_cores_largest_first(spark, tmp_path):
+    def search(models):
+        with patch.object(experiments, "fit_close_models", wraps=fit_close_models) as fit:
+            judged = experiments.search_hidden_size(
+                spark, history=history, models=f"{tmp_path}/{models}", training=Training(epochs=1)
+            )
+        tasks = [(call.args[1].hidden, call.args[1].tasks) for call in fit.call_args_list]
+        return tasks, tuples(judged, *judged.columns)
+
+    cores = spark.sparkContext.defaultParallelism
+    series = {f"T{number}": WAVE + WAVE[:number] for number in range(cores)}
+    history = stored_history(spark, tmp_path / "history", series)
+    shares, rows = search("side-by-side")
+    assert sum(tasks for _, tasks in shares) == max(cores, 3)
+    with patch("tickerflow.models.training.BUSY_CORE_ROWS", len(WAVE)):
+        assert search("in-turn") == ([(32, cores), (16, cores), (8, cores)], rows)
+
+
 def test_the_pooled_network_is_as_good_as_a_plane(spark, data_dir):
     scored = training.pooled_close_model(spark, data_dir).toPandas().set_index("row_id")
     series = naive.series(naive.table(data_dir, "price_history")).values()

@@ -69,7 +69,7 @@ def search_hidden_size(
     seen = split_history(rows).where(is_train() & (F.col("series_rows") >= MIN_SERIES_ROWS))
     shortened = seen.withColumn("series_rows", F.col("train_rows"))
     split = chronological_split(shortened, VALIDATION_SIZE)
-    fits = [fit_close_models(split, sized) for sized in training.sized_for(rows).per_size(sizes)]
+    fits = [fit_close_models(split, sized) for sized in training.sized_for_each(sizes, rows)]
     candidates = materialize(reduce(DataFrame.unionByName, fits), "size-candidates")
     best_first = Window.partitionBy("ticker").orderBy("model_rmse", "hidden")
     errors = held_out_errors(split, candidates).drop("naive_rmse")
