@@ -112,7 +112,9 @@ class _CutGroups(OrderedGroups):
             *(column.alias(name) for name, column in outside.items())
         )
         within = super().scan(rows, sums, neighbour, peak)
-        return within.join(summaries, self.partition).withColumns(corrected).drop(*outside)
+        # Unhinted, Spark may broadcast the rows if they are ready first, and join them in one task.
+        joined = within.join(summaries.hint("shuffle_hash"), self.partition)
+        return joined.withColumns(corrected).drop(*outside)
 
 
 def over_ordered_groups(
