@@ -250,6 +250,54 @@ def test_a_bar_whose_day_later_messages_froze_is_set_aside(spark, tmp_path):
     assert tuples(read_table(spark, f"{tmp_path}/aside/late"), "msg_offset", "close") == [(1, 7)]
 
 
+def test_a_backlog_is_logged_by_message_with_only_closes_and_times(spark, tmp_path):
+    live = LiveAverages(spark, tmp_path, "stream-retained-average", f"--memory={tmp_path}/memory")
+    assert len(live.send(make.message(0, [make.bar(number, 1) for number in range(50)]))) == 50
+    (logged,) = spark.read.parquet(f"{tmp_path}/checkpoint/averages-log/rows").collect()
+    assert logged.bars[0].asDict() == {"c": 1, "t": make.millis(0)}
+
+
+def work_off(spark, folder: Path, *messages: dict) -> None:
+    """Hand messages to the average with two days of retention, as one batch."""
+    rows = frame(spark, schemas.BAR_MESSAGES, list(messages))
+    tables = {name: f"{folder}/{name}" for name in ("output", "memory")}
+    (sink,) = retention.stream_retained_average(
+        rows, **tables, retention_days=2, default_ticker="KEYLESS"
+    )
+    sink.handle(sink.rows)
+
+
+def test_a_batch_reads_the_memory_once_and_leaves_no_cache(spark, tmp_path, monkeypatch):
+    work_off(spark, tmp_path, make.message(0, [make.bar(0, 1)]))
+    rows_read, read = spark.sparkContext.accumulator(0), ParquetTable.read
+    counted = F.udf(lambda _: rows_read.add(1) or True, "boolean")
+    monkeypatch.setattr(
+        ParquetTable, "read", lambda table: read(table).where(counted("frozen_count"))
+    )
+    caches = set(spark.sparkContext._jsc.getPersistentRDDs())
+    work_off(spark, tmp_path, make.message(1, [make.bar(1, 3)]))
+    assert rows_read.value == 1
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= caches
+
+
+def test_retention_takes_null_repeated_and_empty_messages(spark, tmp_path):
+    # Faults made up for the test: no time, no key, no bars, an endless close, a time beyond dates.
+    timeless = make.message(7, [make.bar(0, 2), make.bar(9, 4)], msg_time=None)
+    endless = f'[{{"c": 1e999, "t": {make.millis(10)}}}, {{"c": 5, "t": {2**62}}}]'.encode()
+    too_late = make.message(0, [make.bar(0, 99)])
+    work_off(spark, tmp_path, timeless, timeless, too_late, make.message(1, endless))
+    work_off(spark, tmp_path, make.message(2, []), make.message(3, None))
+    same_offset = [make.message(4, [make.bar(11, close)]) for close in (9, 3)]
+    work_off(spark, tmp_path, *same_offset, make.message(5, [make.bar(0, 6)], ticker=None))
+    assert tuples(read_table(spark, f"{tmp_path}/output")) == [
+        ("AAA", make.day(0), 2, 2),
+        ("AAA", make.day(9), 4, 3),
+        ("AAA", make.day(10), None, 3),
+        ("AAA", make.day(11), 9, 5),
+        ("KEYLESS", make.day(0), 6, 6),
+    ]
+
+
 def test_a_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
     batches = []
 

@@ -6,6 +6,8 @@ hot ticker's whole batch in one task to decide that, so here it is decided by ag
 memory is a table with one row per ticker.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,10 +48,14 @@ def stream_retained_average(
     if retention_days < 0:
         raise ValueError("The retention cannot be negative.")
 
-    def advance(batch: DataFrame) -> None:
-        table = ParquetTable(batch.sparkSession, memory, MEMORY)
-        with cached(batch):
+    def advance(waiting: DataFrame) -> None:
+        table = ParquetTable(waiting.sparkSession, memory, MEMORY)
+        with cached(_bars_of(waiting)) as batch, ExitStack() as caches:
             known, arrived = table.read_or_empty(), _last_in_time(batch, retention_days)
+            if table.versions():
+                caches.enter_context(cached(known))
+                # The next join scans the batch twice at once; each scan would fill the cache anew.
+                batch.write.format("noop").mode("append").save()
             bars = batch.select("ticker", "day", "bar.message.*", "bar.pos", "bar.close")
             aside = quarantine or f"{output}-quarantine"
             set_aside_latecomers(bars, _overtaken(bars, known), codec.BAR_ORDER, aside)
@@ -60,13 +66,19 @@ def stream_retained_average(
                 table.upsert(_remembered(days), ["ticker"])
 
     usable = codec.usable_messages(codec.inspect_messages(messages, default_ticker))
+    # These rows are logged and read back, so they stay one per message and lose the unused fields.
+    consumed = F.arrays_zip(*(F.col("bars")[name].alias(name) for name in codec.CONSUMED_FIELDS))
+    return [Sink("averages", usable.withColumn("bars", consumed), advance, needs_order=True)]
+
+
+def _bars_of(usable: DataFrame) -> DataFrame:
+    """One row per bar: its day, its place in the order of arrival and its close."""
     message = F.struct(*codec.MESSAGE_ORDER).alias("message")
-    bars = with_bar_day(codec.decode_bar_messages(usable)).select(
+    return with_bar_day(codec.decode_bar_messages(usable)).select(
         "ticker",
         F.unix_date("date").alias("day"),
         F.struct(message, "pos", finite_or_null("c").alias("close")).alias("bar"),
     )
-    return [Sink("averages", bars, advance, needs_order=True)]
 
 
 def _overtaken(bars: DataFrame, memory: DataFrame) -> DataFrame:
