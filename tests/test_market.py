@@ -1,10 +1,13 @@
 """Correlations, groups, clusters and sketches against exact computations."""
 
 import weakref
+from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import builders as make
 from tests.builders import tuples
@@ -74,6 +77,33 @@ def test_tiles_change_no_peer_and_tasks_grow_with_the_pairs_of_blocks(spark, mon
     assert f", {40 * 41 // 2 // correlation.BLOCK_PAIRS_PER_TASK})" in plan
 
 
+@pytest.mark.parametrize(("blocks", "copies"), [(3, 2), (7, 4), (15, 9)])
+def test_a_run_shares_one_copy_of_its_first_block_and_has_its_own_task(spark, blocks, copies):
+    series = spark.range(300).selectExpr("string(id) AS ticker")
+    placed = correlation._in_runs(series, blocks).withColumn("task", F.spark_partition_id())
+    rows = placed.collect()
+    assert set(Counter(row.ticker for row in rows).values()) == {copies}
+    assert len({row.task for row in rows}) == len({(row.low, row.high) for row in rows})
+
+
+@pytest.mark.parametrize("block_tickers", [1, 2, 3, 8])
+def test_every_two_tickers_meet_exactly_once(spark, block_tickers):
+    random, names = np.random.default_rng(0), [f"T{number:02}" for number in range(30)]
+    moves = moves_of(spark, {name: random.normal(size=60) for name in names})
+    peers = correlation.closest_peers(moves, count=99, block_tickers=block_tickers).collect()
+    assert sorted((row.ticker, row.peer) for row in peers) == list(permutations(names, 2))
+
+
+def test_null_and_empty_tickers_and_repeated_days_keep_their_peers(spark):
+    noise = np.random.default_rng(0).normal(size=60)
+    moves = moves_of(spark, {None: noise, "": -noise, "FLAT": np.zeros(60), "SHORT": noise[:9]})
+    assert tuples(correlation.closest_peers(moves.union(moves), block_tickers=1)) == [
+        (None, 1, "", 60, pytest.approx(-1)),
+        ("", 1, None, 60, pytest.approx(-1)),
+    ]
+    assert correlation.closest_peers(moves.limit(0)).isEmpty()
+
+
 def test_the_second_block_of_a_pair_is_never_held_whole(monkeypatch):
     monkeypatch.setattr(correlation, "TILE_TICKERS", 2)
     delivered, streamed, pairs = [], [], []

@@ -2,10 +2,10 @@
 
 Each pair is correlated over its own common days, so no sketch of a single series can rule a pair
 out, and the arithmetic is quadratic in the tickers. To keep that cheap, tickers are hashed into
-blocks, and a series is copied once per block. A task gets a fixed number of pairs of blocks and
-works through each in *tiles*: a few matrix products of bounded size that emit a fixed number of
-rows per ticker, even where thousands move as one. Only the first block of a pair is held; the
-second streams past it, and each tile's rows leave the task at once.
+blocks. A task gets a fixed number of pairs of blocks and works through each in *tiles*: a few
+matrix products of bounded size that emit a fixed number of rows per ticker, even where thousands
+move as one. Only the first block of a pair is held; the second streams past it, and each tile's
+rows leave the task at once. Pairs come in *runs* that share one copy of their first block.
 """
 
 import math
@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerflow.functions.numeric import whole_quotient
 from tickerflow.operators.components import connected_components
 from tickerflow.workspace import materialize
 
@@ -102,25 +103,41 @@ def _map_tiles(
     series = materialize(packed.where(F.size("days") >= MIN_COMMON_DAYS), "move-series")
     cores = moves.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(series.count() / block_tickers), math.ceil(math.sqrt(cores)))
-    pairs = blocks * (blocks + 1) // 2
-    tasks = max(min(pairs, 4 * cores), math.ceil(pairs / BLOCK_PAIRS_PER_TASK))
-    copies = (
-        series.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .repartition(tasks, "low", "high")
-        .sortWithinPartitions("low", "high", "block", F.asc_nulls_last("ticker"))
-    )
 
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for left, right in _tile_sides(frames):
             yield reduce_tile(_correlate(left, right))
 
-    return copies.mapInPandas(run, schema)
+    return _in_runs(series, blocks).mapInPandas(run, schema)
+
+
+def _in_runs(series: DataFrame, blocks: int) -> DataFrame:
+    """A copy of each series for every run that needs it, on that run's task.
+
+    The blocks stand in a ring. Each is paired with itself and with the half of the ring ahead of
+    it, so all have the same work. A run holds the block ``low`` and begins at the place ``high``.
+    """
+    block, other = F.col("block"), F.col("other")
+    ahead, behind = F.pmod(other - block, F.lit(blocks)), F.pmod(block - other, F.lit(blocks))
+    is_held = (ahead < behind) | ((ahead == behind) & (block <= other))
+    distance = F.least(ahead, behind)
+    low = F.when(is_held, block).otherwise(other)
+    run = whole_quotient(distance, BLOCK_PAIRS_PER_TASK)
+    pairs = blocks * (blocks + 1) // 2
+    tasks = max(blocks, math.ceil(pairs / BLOCK_PAIRS_PER_TASK))
+    return (
+        series.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .where(~is_held | (distance % BLOCK_PAIRS_PER_TASK == 0))
+        .withColumns({"low": low, "high": low + run * BLOCK_PAIRS_PER_TASK})
+        # Runs are dealt out in turn, as a hash would pile several of them on one task.
+        .repartitionById(tasks, ((run * blocks + low) % tasks).cast("int"))
+        .sortWithinPartitions("low", "high", is_held.desc(), "block", F.asc_nulls_last("ticker"))
+    )
 
 
 def _tile_sides(frames: Iterable[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, pd.DataFrame]]:
-    """The two sides of every tile, from series in the order of their pair, block and ticker."""
+    """The two sides of every tile, from series by run, block and ticker, held blocks first."""
     held, held_for = [], None
     for (low, high, block), members in groupby(_each_series(frames), itemgetter(0)):
         if held_for != (low, high):
@@ -129,8 +146,9 @@ def _tile_sides(frames: Iterable[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame,
             side = pd.DataFrame(series, columns=["ticker", "days", "moves", "centre"])
             if block == low:
                 held.append(side)
-            if block == high:
-                yield from ((left, side) for left in held)
+            if block != low or high == low:
+                # The lower block goes left, so that rounding does not depend on which is held.
+                yield from ((kept, side) if low <= block else (side, kept) for kept in held)
 
 
 def _each_series(frames: Iterable[pd.DataFrame]) -> Iterator[tuple[tuple, tuple]]:
