@@ -101,6 +101,11 @@ def test_unreduced_rows_are_joined_on_a_salted_key(spark, odd, no_broadcasts, cu
     assert any("_salt" in keys for keys in shuffle_keys(QUERIES[name](spark, odd)))
 
 
+def test_ordinary_series_meet_the_model_of_the_day_in_place(spark, odd, no_broadcasts):
+    scored = QUERIES["point_in_time_scoring"](spark, odd)
+    assert not any("_salt" in keys or len(keys) > 2 for keys in shuffle_keys(scored))
+
+
 def test_the_look_back_reaches_the_scan(spark, odd, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
     assert "GreaterThanOrEqual(t," in plan_of(QUERIES["normalize_lookback_bars"](spark, odd))

@@ -10,7 +10,7 @@ from tests import naive
 from tests.builders import frame, tuples
 from tickerflow import schemas
 from tickerflow.models import lstm, registry
-from tickerflow.models.forecasting import forecast_close
+from tickerflow.models.forecasting import forecast_close, score_as_of
 from tickerflow.models.training import Training
 from tickerflow.plans import model_cycle
 from tickerflow.queries import saved_models, streams
@@ -166,3 +166,39 @@ def test_only_degraded_models_are_replaced_and_only_by_better_ones(spark, tmp_pa
     ]
     added = read_table(spark, folders["models"], schemas.CLOSE_MODELS).where("model_id > 4")
     assert tuples(added, "ticker") == [("DRIFTED",), ("ERRING",), ("NEW",)]
+
+
+def test_only_the_recurrent_weights_are_blanked(spark):
+    vectors = [lstm.initial_weights(hidden, seed=0) for hidden in (1, 8, 16, 32)]
+    networks = frame(spark, "weights array<double>", [{"weights": each} for each in vectors])
+    blanked = [row.weights for row in registry.without_recurrence(networks).collect()]
+    for vector in vectors:
+        lstm.layers(vector).recurrent[:] = 0
+    assert blanked == [vector.tolist() for vector in vectors]
+
+
+@pytest.mark.parametrize("group_rows", [100, 2])
+def test_scoring_as_of_keeps_null_and_repeated_rows(spark, cut_groups, no_broadcasts, group_rows):
+    cut_groups(group_rows)
+    weights = lstm.initial_weights(lstm.HIDDEN, seed=0)
+    scaler = dict(zip(schemas.SCALER_FIELDS, [make.key(1), 1, 0, 1, 0, 1]))
+    model = {"model_id": 7, "trained_at": make.instant(0), "scaler": scaler, "weights": weights}
+    models = frame(spark, schemas.CLOSE_MODELS, [model | {"ticker": "AAA"}, model])
+    rows = [
+        (1, "AAA", make.key(0), 2.0),
+        (2, "AAA", make.key(1), 2.0),
+        (2, "AAA", make.key(1), 2.0),
+        (3, "AAA", None, 2.0),
+        (4, None, make.key(1), 2.0),
+        (5, "", make.key(1), 2.0),
+        (6, "AAA", make.key(1), None),
+    ]
+    names = ["row_id", *schemas.DAY_KEY, "open"]
+    history = frame(spark, schemas.PRICE_HISTORY, [dict(zip(names, row)) for row in rows])
+    (predicted,) = lstm.score_rows(weights, np.array([[0.0, 2.0]]))
+    assert tuples(score_as_of(history, models), "row_id", "model_id", "predicted") == [
+        (1, None, None),
+        *[(2, 7, predicted)] * 2,
+        *((row_id, None, None) for row_id in (3, 4, 5)),
+    ]
+    assert score_as_of(history.limit(0), models).isEmpty()

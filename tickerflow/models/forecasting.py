point_in_time_scoring: move less data to bring rows and models together

Symptom: The query wrote and read 154 MB of shuffle for 35 MB of history and models.
Evidence: Rows that already lay by ticker were scattered by row id to find their model and then gathered again, which took 70 MB. The networks took 32 MB, mostly recurrent weights that a step from zero state never uses.
Fix: Leave ordinary series where they are and deal out only very long ones, in whole blocks; join_salted takes an empty spread for that. Zero the recurrent weights before the networks are shuffled. No broadcast is added.
Effect: at 1 GB of input CPU 355 -> 306 s, shuffle 1.62 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.38 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 138 -> 135 MB; at 6 GB of input CPU 931 -> 731 s, shuffle 9.71 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 2.23 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 277 -> 236 MB; with hot keys, at 1 GB of input CPU 417 -> 299 s, shuffle 1.62 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.38 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 138 -> 135 MB.

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.numeric import is_finite, root_mean_square, without_noise
 from tickerflow.functions.scaling import feature_moments
-from tickerflow.models.registry import NETWORK_COLUMNS, attach_model_of_the_day
+from tickerflow.models.registry import NETWORK_COLUMNS, attach_model_of_the_day, without_recurrence
 from tickerflow.models.scoring import RESET, score_close_models, score_days
 from tickerflow.operators.evaluation import regression_error, rmse_by_split
-from tickerflow.operators.features import TICKER, is_train, order_series
+from tickerflow.operators.features import TICKER, are_series_short, is_train, order_series
 from tickerflow.operators.predictions import attach_latest_open
 from tickerflow.schemas import DAY_KEY
 
@@ -65,8 +65,10 @@ def score_as_of(history: DataFrame, usable: DataFrame) -> DataFrame:
     """Every row with a finite open, ``predicted`` by the model of its day if there was one."""
     columns = ["row_id", *DAY_KEY, "close"]
     rows = order_series(history.where(is_finite("open")).select(*columns, "open"))
-    assigned = attach_model_of_the_day(rows.drop("series_rows", "salt"), usable)
-    networks = usable.select(NETWORK_COLUMNS)
+    # The salt parts only very long series. All others stay together until they are packed.
+    spread_by = [] if are_series_short(rows) else ["salt"]
+    assigned = attach_model_of_the_day(rows, usable, spread_by).drop("series_rows", "salt")
+    networks = without_recurrence(usable.select(NETWORK_COLUMNS))
     scored = score_close_models(assigned, networks, keys=["ticker", "model_id"], keep_unscored=True)
     return scored.select(*columns, "model_id", "predicted")
 

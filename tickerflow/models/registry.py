@@ -50,7 +50,26 @@ def current_models(models: DataFrame, sizes: Sequence[int] = STANDARD_SIZES) ->
     return latest_per_key(usable_models(models, sizes), ["ticker"], ["model_id"])
 
 
-def attach_model_of_the_day(rows: DataFrame, usable: DataFrame) -> DataFrame:
+def without_recurrence(networks: DataFrame) -> DataFrame:
+    """The networks with zeros for their recurrent weights, which no step from zero state uses.
+
+    These are most of a network's weights, and as zeros they take almost no room in a shuffle.
+    """
+    count = F.size("weights")
+    # As in ``lstm.hidden_units`` and ``lstm.layers``.
+    hidden = F.floor((F.sqrt(16 * count + 273) - 17) / 8).cast("int")
+    inputs, recurrent = 4 * hidden * lstm.INPUTS, 4 * hidden * hidden
+    weights = F.concat(
+        F.slice("weights", 1, inputs),
+        F.array_repeat(F.lit(0.0), recurrent),
+        F.slice("weights", inputs + recurrent + 1, count),
+    )
+    return networks.withColumn("weights", weights)
+
+
+def attach_model_of_the_day(
+    rows: DataFrame, usable: DataFrame, spread_by: Sequence[str] = ("row_id",)
+) -> DataFrame:
     """Add the ``model_id`` trained last before each row's day began in UTC; null if none was."""
     first_day = date_key(F.date_add(utc_date("trained_at"), 1))
     changes = usable.groupBy("ticker", first_day.alias("_from")).agg(
@@ -58,7 +77,7 @@ def attach_model_of_the_day(rows: DataFrame, usable: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("ticker").orderBy("_from")
     until = F.lead("_from", default=_AFTER_ALL_DAYS).over(in_order)
-    return join_periods(rows, changes.withColumn("_until", until))
+    return join_periods(rows, changes.withColumn("_until", until), spread_by)
 
 
 def judge_versions(tested: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reading, extending, merging and adjusting the stored price history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,19 +104,21 @@ def adjust_for_splits(history: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
-def join_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
+def join_periods(
+    rows: DataFrame, periods: DataFrame, spread_by: Sequence[str] = ("row_id",)
+) -> DataFrame:
     """Left-join each row to the period of its ticker that holds its day.
 
     ``periods`` has ``ticker`` and the day keys ``_from`` (included) and ``_until`` (excluded). A
     ticker's periods do not overlap, so the calendar bounds them and no row is multiplied. A hot
-    ticker's rows are dealt over tasks by their ``row_id``.
+    ticker's rows are dealt over tasks by ``spread_by``.
     """
     day, values = F.col("date_numeric"), periods.drop("ticker", "_from", "_until").columns
     period = F.struct("_from", "_until", *values)
     listed = periods.groupBy("ticker").agg(F.collect_list(period).alias("_periods"))
     holding = F.filter("_periods", lambda each: (day >= each["_from"]) & (day < each["_until"]))
     own = F.get(holding, 0)
-    joined = join_salted(rows, listed, ["ticker"], ["row_id"], "left")
+    joined = join_salted(rows, listed, ["ticker"], spread_by, "left")
     return joined.select(*rows.columns, *(own[name].alias(name) for name in values))
 
 

@@ -51,8 +51,11 @@ def join_salted(
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key, dealing each key's rows by ``spread_by``.
 
-    A row of ``per_key`` is copied only for the salts that its key really has.
+    A row of ``per_key`` is copied only for the salts that its key really has. Where every key is
+    known to fit one task, leave ``spread_by`` empty: rows that lie by key then stay where they are.
     """
+    if not spread_by:
+        return rows.join(per_key, list(keys), how)
     salted = _salted(rows, spread_by)
     copies = _one_per_salt(per_key.join(salted.groupBy(*keys).agg(_salts_in_use()), list(keys)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
